@@ -17,6 +17,9 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # Placed after the text in an enclosing array: the parser reaches it only if nothing trails the value.
 _END_MARK = "end of text 6f1c2e"
 
+# A JSON string (RFC 8259). Possessive repeats keep the matcher from recursing on long texts.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body uses it."""
@@ -27,6 +30,23 @@ def opens_with(text: Column, bracket: str) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
+def plain_form(target: T.DataType) -> str:
+    """A pattern for a value as a JSON writer puts it: the declared keys in order, each with its own type or null.
+
+    Spark's own reader has nothing to forgive in such a text, and is about three times as fast as the strict route.
+    """
+    if isinstance(target, T.StructType):
+        members = ", ?".join(f'"{field.name}": ?(?:{plain_form(field.dataType)}|null)' for field in target)
+        return rf"\{{{members}\}}"
+    if isinstance(target, T.ArrayType):
+        element = f"(?:{plain_form(target.elementType)}|null)"
+        return rf"\[(?:{element}(?:, ?{element})*+)?\]"
+    if isinstance(target, T.DecimalType):
+        # One digit short of the type's limit, so that rounding up can't overflow.
+        return _whole_number(target.precision - target.scale - 1) + r"(?:\.[0-9]{1,20})?"
+    return _whole_number(18) if isinstance(target, T.LongType) else _STRING
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one complete standard JSON value."""
     framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STANDARD_JSON)
@@ -79,6 +99,10 @@ def convert(value: Column, target: T.DataType) -> Column:
     )
 
 
+def _whole_number(max_digits: int) -> str:
+    return f"-?(?:0|[1-9][0-9]{{0,{max_digits - 1}}})"
+
+
 def _with_text_leaves(target: T.DataType) -> T.DataType:
     if isinstance(target, T.StructType):
         return T.StructType([T.StructField(field.name, _with_text_leaves(field.dataType)) for field in target])

@@ -23,7 +23,7 @@ def impute_colors(catalog: DataFrame) -> DataFrame:
     """
     known_color = F.nullif(color_key(F.col("primary_color")), F.lit(NO_COLOR.lower()))
     products = materialize(current_listings(catalog).where("product_id <> ''").withColumn("known_color", known_color))
-    # The empty word belongs to every product and votes for the commonest colour.
+    # The empty word belongs to every product. Its weightless vote picks the commonest colour if no other is cast.
     vocabulary = F.concat(F.array(F.lit("")), _words("product_name"), _words("description"))
     words = products.select("product_id", "known_color", F.explode(vocabulary).alias("word"))
 
@@ -35,10 +35,11 @@ def impute_colors(catalog: DataFrame) -> DataFrame:
     choice = F.least(without_own("first"), without_own("second"))
     other_uses = F.col("uses") - F.isnotnull("known_color").cast("int")
     precision = -choice["minus_count"] / (other_uses + 1)
+    weight = F.when(F.col("word") == "", 0).otherwise(F.ceil(precision**_SHARPNESS * _VOTE_UNITS))
     votes = lookup(words, _word_colors(words), ["word"], "inner").where(choice.isNotNull())
     predictions = (
         votes.groupBy("product_id", choice["color"].alias("color"))
-        .agg(F.sum(F.ceil(precision**_SHARPNESS * _VOTE_UNITS)).alias("votes"))
+        .agg(F.sum(weight).alias("votes"))
         .groupBy("product_id")
         .agg(F.min_by("color", F.struct(-F.col("votes"), "color")).alias("voted"))
     )

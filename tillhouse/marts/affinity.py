@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.sales import product_sets
-from tillhouse.operators.baskets import cooccurrences, frequent_sets, item_counts, trim_long_baskets
-from tillhouse.operators.graphs import page_rank
+from tillhouse.operators.baskets import cooccurrences, frequent_sets, is_long, item_counts, trim_long_baskets
+from tillhouse.operators.page_rank import page_rank
 from tillhouse.operators.skew import lookup
 from tillhouse.storage.scratch import materialize
 
@@ -43,9 +43,14 @@ def frequent_itemsets(staged: DataFrame, one_in: int = 1000, min_baskets: int =
 
 
 def product_rank(staged: DataFrame) -> DataFrame:
-    """Each product's weighted PageRank in the network whose edges count shared baskets."""
-    edges = cooccurrences(materialize(product_sets(staged))).withColumnRenamed("together", "weight")
-    return page_rank(edges).withColumnRenamed("node", "product_id")
+    """Each product's weighted PageRank in the network whose edges count shared baskets.
+
+    Short baskets are summed up into edges. A long one stays whole, as a clique, and is never made into pairs.
+    """
+    baskets = materialize(product_sets(staged))
+    edges = cooccurrences(baskets.where(~is_long())).withColumnRenamed("together", "weight")
+    cliques = baskets.where(is_long()).withColumnRenamed("items", "nodes")
+    return page_rank(edges, cliques).withColumnRenamed("node", "product_id")
 
 
 def _basket_count(baskets: DataFrame) -> int:

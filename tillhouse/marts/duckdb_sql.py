@@ -53,6 +53,43 @@ FROM sales JOIN quotes quoted ON quoted.rate_date = sale_date
 JOIN quotes dollar ON dollar.rate_date = sale_date AND dollar.currency = 'cad'
 GROUP BY ALL"""
 
+_BRIDGE_PARTS = {
+    "revenue": "sum(price)",
+    "at_first_rate": "sum(constant) FILTER (is_explained)",
+    "rate_effect": "sum(expected - constant) FILTER (is_explained)",
+    "markdowns": "sum(least(price - expected, 0)) FILTER (is_explained)",
+    "overcharges": "sum(greatest(price - expected, 0)) FILTER (is_explained)",
+    "refunds": "sum(price) FILTER (price < 0)",
+    "unexplained": "sum(price) FILTER (price >= 0 AND NOT is_explained)",
+}
+
+REVENUE_BRIDGE = f"""{WITH},
+valued AS (
+    SELECT sale_date, price, round(list_price::DECIMAL(20, 2) * rate, 2) AS expected,
+           round(list_price::DECIMAL(20, 2) * (SELECT rate FROM rates ORDER BY rate_date LIMIT 1), 2) AS constant,
+           price >= 0 AND expected IS NOT NULL AS is_explained
+    FROM standing_lines LEFT JOIN listings USING (product_id) LEFT JOIN rates ON rate_date = sale_date
+    WHERE sale_date IS NOT NULL
+)
+SELECT {_MONTH} AS sale_month,
+       {", ".join(f"coalesce({part}, 0)::DECIMAL(20, 2) AS {name}" for name, part in _BRIDGE_PARTS.items())}
+FROM valued GROUP BY ALL"""
+
+REFUND_MATCHING = f"""{WITH},
+lines AS (
+    SELECT *, (sale_date, arrival_no, position) AS moment FROM standing_lines
+    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND sale_date IS NOT NULL
+)
+SELECT refund.id AS transaction_id, refund.position::INT AS position, refund.customer_id, refund.product_id,
+       refund.sale_date, -refund.price AS refunded, bought.id AS purchase_id, bought.price AS paid,
+       (refund.sale_date - bought.sale_date)::INT AS days_kept,
+       CASE WHEN paid IS NULL THEN 'no_purchase' WHEN refunded > paid THEN 'above_price' ELSE 'covered' END AS verdict
+FROM (FROM lines WHERE price < 0) refund
+LEFT JOIN (FROM lines WHERE price > 0) bought
+       ON bought.customer_id = refund.customer_id AND bought.product_id = refund.product_id
+      AND bought.moment < refund.moment
+QUALIFY row_number() OVER (PARTITION BY refund.id, refund.position ORDER BY bought.moment DESC) = 1"""
+
 TOP_PRODUCTS_BY_MONTH = f"""{WITH},
 sold AS (
     SELECT {_MONTH} AS sale_month, coalesce(category, 'unknown') AS category, product_id, count(*) AS units,

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts import affinity, customers, products, revenue, sketches
+from tillhouse.marts import affinity, customers, products, refunds, revenue, sketches
 from tillhouse.sources.inputs import CUTOVER, read_catalog, read_known_customers, read_rates, read_staged, two_loads
 from tillhouse.storage.outputs import output_table, save
 
@@ -37,6 +37,17 @@ def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_by_currency(read_staged(spark, data_dir), read_rates(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split monthly revenue into list value at a constant rate, exchange-rate effect, markdowns and refunds."""
+    staged = read_staged(spark, data_dir)
+    return revenue.revenue_bridge(staged, read_catalog(spark, data_dir), read_rates(spark, data_dir))
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each refund with the customer's latest purchase of the product, and flag those that none covers."""
+    return refunds.match_refunds(read_staged(spark, data_dir))
+
+
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five best-selling products of each category in each month."""
     return products.top_products_by_month(read_staged(spark, data_dir), read_catalog(spark, data_dir))

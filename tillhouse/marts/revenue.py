@@ -1,6 +1,6 @@
 """Revenue by day, store, area and currency.
 
-Sales are aggregated before any window or join, so those only ever see a calendar's worth of rows per key.
+Sales are aggregated before any window, so a window only ever sees a calendar's worth of rows per key.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.addresses import postal_code
 from tillhouse.functions.money import as_money, ratio, total
+from tillhouse.functions.products import convert_price
 from tillhouse.models.customers import latest_customers
-from tillhouse.models.sales import dated_sales, standing_sales
-from tillhouse.sources.rates import euro_quotes
+from tillhouse.models.products import list_prices
+from tillhouse.models.sales import dated_sales, sold_items, standing_sales
+from tillhouse.operators.skew import lookup
+from tillhouse.schemas import RATE
+from tillhouse.sources.rates import day_rates, euro_quotes
 
 
 def daily_store_revenue(staged: DataFrame) -> DataFrame:
@@ -105,3 +109,28 @@ def revenue_by_currency(staged: DataFrame, rate_documents: DataFrame) -> DataFra
             F.sum(F.col("amount") * per_dollar).alias("revenue"),
         )
     )
+
+
+def revenue_bridge(staged: DataFrame, catalog: DataFrame, rate_documents: DataFrame) -> DataFrame:
+    """Each month's revenue split into parts that add up to it, to tell real growth from a stronger rupee.
+
+    `at_first_rate` values the sales at list price and the earliest rate on record, and `rate_effect` is what
+    each day's own rate adds to that. `markdowns` and `overcharges` lead on to what was charged. `refunds`
+    and the sales without a list price or rate (`unexplained`) stand apart.
+    """
+    price, rates = F.col("price"), day_rates(rate_documents)
+    first_rate = F.lit(rates.agg(F.min_by("rate", "rate_date")).first()[0]).cast(RATE)
+    sold = sold_items(dated_sales(staged)).withColumnRenamed("sale_date", "rate_date")
+    listed = lookup(lookup(sold, rates, ["rate_date"]), list_prices(catalog), ["product_id"])
+    expected = F.when(price >= 0, convert_price(F.col("price_inr"), F.col("rate")))
+    constant = F.when(expected.isNotNull(), convert_price(F.col("price_inr"), first_rate))
+    parts = {
+        "revenue": price,
+        "at_first_rate": constant,
+        "rate_effect": expected - constant,
+        "markdowns": F.when(price < expected, price - expected),
+        "overcharges": F.when(price > expected, price - expected),
+        "refunds": F.when(price < 0, price),
+        "unexplained": F.when((price >= 0) & expected.isNull(), price),
+    }
+    return listed.groupBy("sale_month").agg(*(total(part).alias(name) for name, part in parts.items()))

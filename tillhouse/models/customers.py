@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import session
 from tillhouse.functions import contact_sql
 from tillhouse.functions.flags import varies
 from tillhouse.models.layout import ONE_LOAD, Layout
@@ -60,9 +61,10 @@ def transaction_phones(staged: DataFrame) -> DataFrame:
 
     Every row of an id chooses a form by its own phone, and then meets that form of all the id's rows.
     """
-    variants = _distinct_variants(staged)
+    variants = phone_variants(staged.where(F.col("id").isNotNull()))
     marked = F.coalesce(F.col("raw_phone").contains("x"), F.lit(False))
-    chosen = variants.groupBy("transaction_id").agg(F.bool_or(marked).alias("marked"), F.bool_or(~marked).alias("plain"))
+    choices = (F.bool_or(marked).alias("marked"), F.bool_or(~marked).alias("plain"))
+    chosen = variants.groupBy("transaction_id").agg(*choices)
     forms = F.array(
         F.struct(F.col("marked").alias("applies"), F.col("with_extension").alias("phone")),
         F.struct(F.col("plain").alias("applies"), F.col("without_extension").alias("phone")),
@@ -82,13 +84,11 @@ def customers_dim_joined(staged: DataFrame) -> DataFrame:
     mixed_ids = materialize(ids.where("mixed").select("id"))
     mixed = materialize(lookup(staged.select("id", "customer"), mixed_ids, ["id"], "left_semi").distinct())
 
-    paired = mixed.selectExpr("id AS transaction_id", *cleaned_customer_sql()).drop("phone", "extension").distinct()
-    extensions = _distinct_variants(mixed).select("transaction_id", "extension").distinct()
-    for helper in (extensions, transaction_phones(mixed)):
-        paired = salted_join(paired, helper, ["transaction_id"], "inner")
+    cleaned = mixed.selectExpr("id AS transaction_id", *cleaned_customer_sql())
+    people = cleaned.drop("phone", "extension")
+    # These few rows multiply in the joins, so they keep a fixed number of partitions however small they are.
+    paired = people.repartition(session.shuffle_partitions(staged.sparkSession), *people.columns).distinct()
+    for helper in (cleaned.select("transaction_id", "extension").distinct(), materialize(transaction_phones(mixed))):
+        paired = lookup(paired, helper, ["transaction_id"], "inner")
     # A row's own phone and extension are among its id's, so all rows can take the direct route as well.
     return staged.selectExpr(*cleaned_customer_sql(PHONE_BY_ID)).union(paired.select(*DIM_COLUMNS)).distinct()
-
-
-def _distinct_variants(staged: DataFrame) -> DataFrame:
-    return phone_variants(staged.where(F.col("id").isNotNull())).distinct()

@@ -15,23 +15,15 @@ def convert_currency(baskets: DataFrame, prices: DataFrame, rates: DataFrame) ->
     `prices` come from `list_prices` and `rates` from `day_rates`. No other day's rate stands in for a
     missing one.
     """
-    dated = baskets.select("basket_no", "product_ids", real_day(F.col("date")).alias("rate_date"))
-    items = lookup(dated, rates, ["rate_date"]).select("*", F.posexplode("product_ids").alias("index", "product_id"))
     problem = (
         F.when(F.col("rate_date").isNull(), "date")
         .when(F.col("rate").isNull(), "rate")
         .when(F.col("listed").isNull(), "product")
         .when(F.col("price_inr").isNull(), "price")
     )
-    return lookup(items, prices.withColumn("listed", F.lit(True)), ["product_id"]).select(
-        "basket_no",
-        (F.col("index") + 1).alias("position"),
-        "product_id",
-        "rate_date",
-        "price_inr",
-        "rate",
-        convert_price(F.col("price_inr"), F.col("rate")).alias("price_cad"),
-        problem.alias("problem"),
+    items = _priced_items(baskets, prices, rates).where(F.col("position").isNotNull())
+    return items.select(
+        "basket_no", "position", "product_id", "rate_date", "price_inr", "rate", "price_cad", problem.alias("problem")
     )
 
 
@@ -51,25 +43,38 @@ def price_baskets(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> Da
 
     Otherwise the status is the first that applies of 'empty', 'date', 'rate' and 'product' (some item
     is null, unlisted or has no usable price).
+
+    Baskets are shuffled once, while still whole. Each is then taken apart, priced and put together again
+    in place, its other columns riding along with its first item.
     """
-    lines = convert_currency(baskets, prices, rates).groupBy("basket_no")
-    totals = lines.agg(
-        F.max(F.col("rate_date").isNotNull()).alias("has_date"),
-        F.max(F.col("rate").isNotNull()).alias("has_rate"),
-        F.min(F.col("price_cad").isNotNull()).alias("has_prices"),
-        F.sort_array(F.collect_list(F.struct("position", "price_cad")))["price_cad"].alias("price"),
+    rider = F.when(F.zeroifnull("position") <= 1, F.struct(*baskets.columns, "rate_date", "rate"))
+    priced = (
+        _priced_items(baskets.repartition("basket_no"), prices, rates)
+        .select("basket_no", rider.alias("basket"), F.struct("position", "price_cad").alias("line"))
+        .groupBy("basket_no")
+        .agg(F.any_value("basket", True).alias("basket"), F.sort_array(F.collect_list("line")).alias("lines"))
+        .select("basket.*", F.col("lines.price_cad").alias("price"))
     )
     status = (
         F.when(unit_count(F.col("product_ids")) == 0, "empty")
-        .when(~F.col("has_date"), "date")
-        .when(~F.col("has_rate"), "rate")
-        .when(~F.col("has_prices"), "product")
+        .when(F.col("rate_date").isNull(), "date")
+        .when(F.col("rate").isNull(), "rate")
+        .when(F.exists("price", lambda price: price.isNull()), "product")
         .otherwise("priced")
     )
-    items = F.arrays_zip(F.col("product_ids").alias("product_id"), "price")
-    return baskets.join(totals, "basket_no", "left").select(
+    is_priced = F.col("status") == "priced"
+    return priced.withColumn("status", status).select(
         *baskets.columns,
-        status.alias("status"),
-        F.when(F.col("has_prices"), store_code(F.col("product_ids"))).alias("store_id"),
-        F.when(F.col("has_prices"), items).alias("items"),
+        "status",
+        F.when(is_priced, store_code(F.col("product_ids"))).alias("store_id"),
+        F.when(is_priced, F.arrays_zip(F.col("product_ids").alias("product_id"), "price")).alias("items"),
+    )
+
+
+def _priced_items(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row per item, and one with a null `position` for a basket that has none."""
+    rated = lookup(baskets.withColumn("rate_date", real_day(F.col("date"))), rates, ["rate_date"])
+    items = rated.select("*", F.posexplode_outer("product_ids").alias("index", "product_id"))
+    return lookup(items, prices.withColumn("listed", F.lit(True)), ["product_id"]).withColumns(
+        {"position": F.col("index") + 1, "price_cad": convert_price(F.col("price_inr"), F.col("rate"))}
     )

@@ -13,6 +13,11 @@ from tillhouse.storage.scratch import materialize
 _TILE = 64
 
 
+def is_long() -> Column:
+    """Whether a basket spans several tiles."""
+    return F.size("items") > _TILE
+
+
 def item_counts(baskets: DataFrame) -> DataFrame:
     """How many `baskets` hold each `item`."""
     return baskets.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(_weight("baskets"))
@@ -24,10 +29,9 @@ def cooccurrences(baskets: DataFrame) -> DataFrame:
 
 
 def trim_long_baskets(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep only the `wanted` items in baskets that span several tiles, where useless items cost the most."""
-    is_long = F.size("items") > _TILE
-    kept = lookup(_spread(baskets.where(is_long)), wanted.select("item"), ["item"], "left_semi")
-    return baskets.where(~is_long).unionByName(_regroup(kept, "basket").drop("basket"))
+    """Keep only the `wanted` items in long baskets, where useless items cost the most."""
+    kept = lookup(_spread(baskets.where(is_long())), wanted.select("item"), ["item"], "left_semi")
+    return baskets.where(~is_long()).unionByName(_regroup(kept, "basket").drop("basket"))
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -58,15 +62,14 @@ def _combinations(baskets: DataFrame) -> DataFrame:
     A long basket is first cut into tiles, which are dealt out over the cluster.
     """
     others = baskets.drop("items").columns
-    is_long = F.size("items") > _TILE
     tiles = (
-        baskets.where(is_long)
+        baskets.where(is_long())
         .withColumn("i", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(_TILE))))
         .withColumn("j", F.explode(F.sequence("i", F.size("items"), F.lit(_TILE))))
         .select(*others, F.slice("items", "i", _TILE).alias("left"), F.slice("items", "j", _TILE).alias("right"))
         .repartition(session.shuffle_partitions(baskets.sparkSession), "left", "right")
     )
-    whole = baskets.where(~is_long).select(*others, F.col("items").alias("left"), F.col("items").alias("right"))
+    whole = baskets.where(~is_long()).select(*others, F.col("items").alias("left"), F.col("items").alias("right"))
     return (
         whole.union(tiles)
         .select(*others, F.explode("left").alias("a"), "right")

@@ -1,15 +1,14 @@
-"""Connected components and PageRank over undirected edges between nodes `a` and `b`."""
+"""Connected components over undirected edges between nodes `a` and `b`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import session
-from tillhouse.operators.skew import fits_broadcast, lookup, salted_join
+from tillhouse.operators.skew import lookup, salted_join
 from tillhouse.storage.scratch import materialize
 
 # What one row of two node ids takes in a broadcast hash table, generously.
 _LABEL_BYTES = 64
-_STEPS_PER_CHECK = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,45 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, components, ["label"]).drop("label")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
-    """Each `node`'s number of `neighbours` and its PageRank `score` by the edges' `weight`; scores add up to 1.
-
-    Iteration ends once no score has moved by more than `tolerance` times the teleport share. The solution
-    is that share pushed through a non-negative operator, so every score's relative error is then within
-    `tolerance` as well.
-    """
-    arcs = _both_ways(materialize(edges), "weight")
-    degrees = (F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    nodes = materialize(arcs.groupBy("node").agg(*degrees))
-    node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-    teleport = (1 - damping) / max(node_count, 1)
-    is_small = fits_broadcast(nodes)
-
-    def step(scores: DataFrame) -> DataFrame:
-        flows = scores.select(F.col("node").alias("other"), (F.col("score") / F.col("strength")).alias("flow"))
-        incoming = arcs.join(F.broadcast(flows), "other") if is_small else salted_join(arcs, flows, ["other"], "inner")
-        score = teleport + damping * F.sum(F.col("flow") * F.col("weight"))
-        return incoming.groupBy("node").agg(*degrees, score.alias("score"))
-
-    # Without teleporting, scores would be proportional to strength, which makes a close first guess.
-    scores = nodes.withColumn("score", teleport + damping * F.col("strength") / F.lit(total_strength))
-    while True:
-        previous = scores.select("node", F.col("score").alias("previous"))
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
-        scores = materialize(scores)
-        moved = scores.join(previous, "node").agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
-        if (moved or 0) <= tolerance * teleport:
-            return scores.drop("strength")
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
     ends = (F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node, other in ("ab", "ba"))
-    return edges.select(F.inline(F.array(*ends)), *keep)
+    return edges.select(F.inline(F.array(*ends)))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

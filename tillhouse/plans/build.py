@@ -1,13 +1,15 @@
 """Building the dimension and the fact from whatever the staging table holds."""
 
 from collections.abc import Sequence
-from typing import Literal
+from functools import partial
+from typing import Literal, get_args
 
 from tillhouse.models import views
 from tillhouse.models.customers import customers_dim
 from tillhouse.models.layout import Layout
 from tillhouse.models.transactions import transactions_fact
 from tillhouse.plans.staging import RAW_DATA
+from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.tables import Load
 from tillhouse.storage.warehouse import Warehouse, quoted_name
@@ -32,13 +34,13 @@ def build_models(
     """Publish the models: as views over staging for 'dev', appended to their tables for 'prod'.
 
     Their helper models are views for either target. Without a `load`, building twice appends twice.
+    The models don't depend on each other, so they are built side by side; if one fails, the other finishes.
     """
-    if target not in ("dev", "prod") or not set(models) <= set(MODELS):
+    if target not in get_args(Target) or not set(models) <= set(MODELS):
         raise ValueError(f"can't build {list(models)} for target {target!r}")
     staging = warehouse.source_name(RAW_DATA)
-    for model in models:
-        for helper, query in _helper_views(model, quoted_name(staging), layout).items():
-            warehouse.create_view(warehouse.model_name(helper), query)
+
+    def build(model: str) -> None:
         name = warehouse.model_name(model)
         if target == "dev":
             warehouse.create_view(name, _VIEWS[model](quoted_name(staging), layout))
@@ -46,6 +48,11 @@ def build_models(
             with scratch_scope():
                 warehouse.append(name, _TABLES[model](warehouse.table(staging), layout), load)
 
+    for model in models:
+        for helper, query in _helper_views(model, quoted_name(staging), layout).items():
+            warehouse.create_view(warehouse.model_name(helper), query)
+    side_by_side(warehouse.spark, *(partial(build, model) for model in models))
+
 
 def _helper_views(model: str, staging: str, layout: Layout) -> dict[str, str]:
     if model == DIMENSION:

@@ -1,7 +1,9 @@
 """Rewriting the fact's many small appends into few files per month of sale."""
 
 import math
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,28 @@ from tillhouse.storage.tables import Table
 def compact_fact(fact: Table, target_file_bytes: int = 256 * 1024**2) -> None:
     """Rewrite the fact into one folder per `sale_month`, in files near the target size.
 
-    The lines are cut into equal ranges of sale days, so a large month or day fills as many files as it
-    needs. Readers switch only after the new files are counted; until then they get the old table.
+    Each month gets as many files as its share of the lines needs, and each file a task of its own.
+    Readers switch only after the new files are counted; until then they get the old table.
     """
-    lines = fact.read()
-    sale_date = real_day(F.col("transaction_date"))
-    files = max(1, math.ceil(fact.size() / target_file_bytes))
-    # The serial number lets a range end within a day; over stored files it is the same on every retry.
-    dated = lines.withColumns(
-        {"sale_month": F.trunc(sale_date, "month"), "_day": sale_date, "_serial": F.monotonically_increasing_id()}
+    lines = fact.read().withColumn("sale_month", F.trunc(real_day(F.col("transaction_date")), "month"))
+    # One row per month, so the calendar bounds what is collected here and broadcast below.
+    month_lines = dict(lines.groupBy("sale_month").count().collect())
+    line_count, ideal_files = sum(month_lines.values()), fact.size() / target_file_bytes
+    files = [math.ceil(ideal_files * count / line_count) for count in month_lines.values()]
+    layout = pa.table(
+        {
+            "_month": pa.array(list(month_lines), pa.date32()),
+            "_files": pa.array(files, pa.int32()),
+            "_end": pa.array(accumulate(files), pa.int32()),
+        }
     )
-    ranges = dated.repartitionByRange(files, "_day", "_serial").drop("_day", "_serial")
-    fact.replace(ranges, partition_by="sale_month", expect_rows=lines.count())
+    # Over stored files the serial number, and so a line's file, is the same on every retry.
+    dealt = lines.withColumn("_serial", F.monotonically_increasing_id()).join(
+        F.broadcast(fact.spark.createDataFrame(layout)), F.col("sale_month").eqNullSafe(F.col("_month"))
+    )
+    file_no = F.col("_end") - 1 - F.pmod(F.hash("_serial"), "_files")
+    arranged = dealt.repartitionById(max(sum(files), 1), file_no).select(*lines.columns)
+    fact.replace(arranged, partition_by="sale_month", expect_rows=line_count)
 
 
 def monthly_contents(fact: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.models.baskets import feed_documents
 from tillhouse.models.customer_ids import allocate_customer_ids
 from tillhouse.models.pricing import price_baskets
 from tillhouse.models.products import list_prices
-from tillhouse.schemas import DOCUMENT
+from tillhouse.schemas import CUSTOMER_DETAILS, DOCUMENT
 from tillhouse.sources.rates import day_rates
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Table
@@ -58,5 +58,5 @@ def flat_documents(documents: DataFrame) -> DataFrame:
         F.col("items.product_id").alias("product_ids"),
         F.col("items.price").alias("prices"),
         F.col("customer.id").alias("customer_id"),
-        *(f"customer.{field}" for field in ("name", "email", "address", "phone", "card_number")),
+        *(f"customer.{field}" for field in CUSTOMER_DETAILS),
     )

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_money, total
 from tillhouse.models.sales import deliveries
-from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import fits_broadcast
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Load, Table
 
@@ -19,17 +18,24 @@ def revenue_changes(earlier: DataFrame, arrivals: DataFrame, group: Sequence[str
     """By how much `arrivals` move each group's `transactions` and `revenue`; unmoved groups are left out.
 
     Both sides hold deliveries: `transaction_id`, `arrival_no`, `amount` and the group's columns. One that
-    supersedes an earlier delivery takes that one out of its group, so only the arriving ids' history is
-    shuffled.
+    supersedes an earlier delivery takes that one out of its group. A single aggregation finds each id's
+    newest delivery before and after the arrivals, so a stuck id shrinks before the shuffle.
     """
-    entry = F.struct("arrival_no", *group, "amount")
-
-    def winners(rows: DataFrame, name: str) -> DataFrame:
-        return latest(rows, ["transaction_id"], "arrival_no").select("transaction_id", entry.alias(name))
-
-    history = lookup(earlier, arrivals.select("transaction_id"), ["transaction_id"], "left_semi")
-    moves = winners(arrivals, "new").join(winners(history, "old"), "transaction_id", "left")
-    moves = moves.where(F.col("old").isNull() | (F.col("new.arrival_no") > F.col("old.arrival_no")))
+    arriving_ids = arrivals.select("transaction_id")
+    if fits_broadcast(arriving_ids):
+        earlier = earlier.join(F.broadcast(arriving_ids), "transaction_id", "left_semi")
+
+    def newest(order: str) -> Column:
+        entry = F.struct(*(F.max_by(name, order).alias(name) for name in (*group, "amount")))
+        return F.when(F.max(order).isNotNull(), entry)
+
+    moves = (
+        earlier.withColumn("earlier_no", F.col("arrival_no"))
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("transaction_id")
+        .agg(newest("earlier_no").alias("old"), newest("arrival_no").alias("new"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+    )
     signed = moves.select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "entry"))
     return (
         signed.where(F.col("entry").isNotNull())

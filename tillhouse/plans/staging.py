@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.documents import faulty_lines, is_faulty, parse_lines, staged_documents
+from tillhouse.sources.documents import FAULTS, faulty_lines, parse_lines, staged_documents
 from tillhouse.sources.landing import number_lines, scan_files
 from tillhouse.sources.product_csv import read_product_files
 from tillhouse.storage.scratch import materialize, scratch_scope
@@ -38,7 +38,7 @@ def load_staging(
     """Replace staging with the documents of the files below `landing`, or only of the listed ones.
 
     Files hold an object or an array of objects per line, or with `whole_files` one such value each. They
-    are parsed once, and no document is shuffled. See `stage_lines` for `on_error`. Returns the table.
+    are parsed once and never sorted. See `stage_lines` for `on_error`. Returns the table.
     """
     with scratch_scope():
         parsed = materialize(parse_lines(scan_files(warehouse.spark, landing, files, whole_files=whole_files)))
@@ -77,10 +77,10 @@ def stage_lines(
 
 
 def _file_status(parsed: DataFrame, if_faulty: str) -> DataFrame:
-    faulty_line = F.when(is_faulty(), F.col("line_no"))
-    by_outcome = parsed.groupBy("file_name", "outcome").agg(F.min(faulty_line).alias("line_no"))
-    return by_outcome.groupBy("file_name").agg(
-        F.when(F.min("line_no").isNull(), "loaded").otherwise(if_faulty).alias("status"),
-        F.min("line_no").alias("first_error_line"),
-        F.min_by("outcome", "line_no").alias("first_error"),
+    first_lines = [F.min(F.when(F.col("outcome") == fault, F.col("line_no"))) for fault in FAULTS]
+    first_line = F.least(*first_lines)
+    return parsed.groupBy("file_name").agg(
+        F.when(first_line.isNull(), "loaded").otherwise(if_faulty).alias("status"),
+        first_line.alias("first_error_line"),
+        F.coalesce(*(F.when(line == first_line, fault) for fault, line in zip(FAULTS, first_lines))).alias("first_error"),
     )

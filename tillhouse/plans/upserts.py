@@ -8,12 +8,11 @@ from tillhouse.models.customers import DIM_COLUMNS, cleaned_customer_sql, latest
 from tillhouse.models.products import current_listings
 from tillhouse.operators.latest import latest
 from tillhouse.operators.skew import lookup
+from tillhouse.schemas import CUSTOMER_DETAILS
 from tillhouse.sources.product_csv import HEADERS
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Table
 
-TRACKED_DETAILS = ("name", "email", "address", "phone", "card_number")
-
 
 def upsert_customers(staged: DataFrame, dimension: Table) -> None:
     """Let each staged customer's newest details replace all of that customer's stored rows.
@@ -36,27 +35,29 @@ def extend_history(staged: DataFrame, history: Table) -> None:
     batches up to the start of a customer's open version are ignored, so a repeated load adds nothing.
     Closed versions are only ever appended, and just the partition of open versions is rewritten.
     """
-    details = F.struct(*(f"customer.{name}" for name in TRACKED_DETAILS)).alias("details")
-    rows = staged.select(F.col("customer.id").alias("customer_id"), F.col("batch_date").alias("valid_from"), "arrival_no", details)
+    details = F.struct(*(f"customer.{name}" for name in CUSTOMER_DETAILS)).alias("details")
+    rows = staged.select(
+        F.col("customer.id").alias("customer_id"), F.col("batch_date").alias("valid_from"), "arrival_no", details
+    )
     states = latest(rows.where(F.col("customer_id").isNotNull()), ["customer_id", "valid_from"], "arrival_no")
     states = states.select("customer_id", "valid_from", "details", F.lit(None).cast("int").alias("version"))
     if history.exists():
-        open_versions = history.read([True]).withColumn("details", F.struct(*TRACKED_DETAILS))
+        open_versions = history.read([True]).withColumn("details", F.struct(*CUSTOMER_DETAILS))
         states = states.unionByName(open_versions.select(*states.columns))
 
-    # A customer has one state per day at most, so the calendar bounds this window.
-    in_time = Window.partitionBy("customer_id").orderBy("valid_from", F.asc_nulls_last("version"))
-    is_stale = F.count("version").over(in_time.rowsBetween(Window.unboundedPreceding, 0)) < F.count("version").over(
-        Window.partitionBy("customer_id")
-    )
+    # A customer has one state per day at most, so the calendar bounds these windows.
+    customer = Window.partitionBy("customer_id")
+    in_time = customer.orderBy("valid_from", F.asc_nulls_last("version"))
+    precedes_open_version = F.count("version").over(in_time) < F.count("version").over(customer)
+    first_version = F.coalesce(F.first("version").over(in_time), F.lit(1))
     versions = (
-        states.withColumn("is_stale", is_stale)
+        states.withColumn("is_stale", precedes_open_version)
         .where(~F.col("is_stale"))
         .withColumn("is_change", ~F.col("details").eqNullSafe(F.lag("details").over(in_time)))
         .where("is_change")
         .select(
             "customer_id",
-            (F.coalesce(F.first("version").over(in_time), F.lit(1)) + F.row_number().over(in_time) - 1).alias("version"),
+            (first_version + F.row_number().over(in_time) - 1).alias("version"),
             "details.*",
             "valid_from",
             F.lead("valid_from").over(in_time).alias("valid_to"),

@@ -7,10 +7,11 @@ from tillhouse.functions import contact_sql
 from tillhouse.functions.addresses import house_number, postal_code
 from tillhouse.functions.cards import compact_card
 from tillhouse.functions.flags import names_that_apply, varies
-from tillhouse.models.customers import DIM_COLUMNS, latest_customers
-from tillhouse.operators.graphs import connected_components
+from tillhouse.models.customers import DIM_COLUMNS, cleaned_customer_sql, latest_customers
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.similarity import near_texts
 from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.schemas import CUSTOMER_DETAILS
 from tillhouse.storage.scratch import materialize
 
 
@@ -97,3 +98,23 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
         F.coalesce("component", "customer_id").alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def merged_customers(staged: DataFrame) -> DataFrame:
+    """One cleaned row per identity cluster, under its least id, with how many `customer_ids` it unites.
+
+    Each detail is the newest non-empty one that any of the cluster's ids gave, so a later blank erases nothing.
+    """
+
+    def newest(name: str) -> Column:
+        detail = F.col(f"customer.{name}")
+        return F.max(F.when(detail != "", F.struct("arrival_no", detail.alias("value")))).alias(name)
+
+    per_id = staged.groupBy(F.col("customer.id").alias("customer_id")).agg(*map(newest, CUSTOMER_DETAILS))
+    people = (
+        per_id.join(identity_clusters(staged), "customer_id")
+        .groupBy(F.col("cluster_id").alias("id"))
+        .agg(F.count("*").alias("customer_ids"), *(F.max(name)["value"].alias(name) for name in CUSTOMER_DETAILS))
+    )
+    details = people.withColumn("customer", F.struct("id", *CUSTOMER_DETAILS))
+    return details.selectExpr(*cleaned_customer_sql(), "customer_ids")

@@ -1,4 +1,4 @@
-"""Checks on the journal of staged transactions: rules, profile, repeats and lateness."""
+"""Checks on the journal of staged transactions: rules, profile, repeats, lateness and gaps."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tillhouse.functions.dates import real_day
 from tillhouse.functions.flags import names_that_apply
 from tillhouse.functions.money import as_money, total
 from tillhouse.models.sales import deliveries, standing_sales
+from tillhouse.operators.calendar import every_day
 from tillhouse.operators.latest import earliest
 from tillhouse.schemas import CUSTOMER, DOCUMENT, ITEM
 
@@ -29,10 +30,10 @@ def broken_rules() -> Column:
 
 
 def validate(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The deliveries that pass, and those that don't with their `rules`; a replayed row counts once."""
+    """The rows that pass, as they are and without a shuffle, and once each those that don't, with their `rules`."""
     checked = staged.withColumn("rules", broken_rules())
     passes = F.size("rules") == 0
-    return checked.where(passes).drop("rules").distinct(), checked.where(~passes).distinct()
+    return checked.where(passes).drop("rules"), checked.where(~passes).distinct()
 
 
 def staging_profile(staged: DataFrame) -> DataFrame:
@@ -141,5 +142,34 @@ def late_arrival_profile(staged: DataFrame) -> DataFrame:
     )
 
 
+def feed_freshness(staged: DataFrame, weeks: int = 8, factor: float = 2.0) -> DataFrame:
+    """Every day from the first batch to the last, with the rows `delivered` and the newest sale among them.
+
+    `usual` is the median of the batches on the same weekday of the `weeks` before. The `status` is
+    'missing' without a batch, 'low' or 'high' if it is off the usual by more than `factor`, else 'normal'.
+    """
+    batches = deliveries(staged).groupBy("batch_date")
+    sizes = batches.agg(
+        F.count("*").alias("delivered"),
+        F.max(F.when(F.col("sale_date") <= F.col("batch_date"), F.col("sale_date"))).alias("newest_sale"),
+    )
+    delivered, earlier, usual = F.col("delivered"), F.col("earlier"), F.col("usual")
+    weeks_before = Window.partitionBy(F.weekday("batch_date")).orderBy("batch_date").rowsBetween(-weeks, -1)
+    lower, upper = (F.get(earlier, ((F.size(earlier) - back) / 2).cast("int")) for back in (1, 0))
+    status = (
+        F.when(delivered.isNull(), "missing")
+        .when(delivered * factor < usual, "low")
+        .when(delivered > usual * factor, "high")
+        .otherwise("normal")
+    )
+    return (
+        every_day(staged, "batch_date")
+        .join(sizes, "batch_date", "left")
+        .withColumn("earlier", F.sort_array(F.collect_list(delivered).over(weeks_before)))
+        .withColumn("usual", (lower + upper) / 2)
+        .select("batch_date", F.zeroifnull(delivered).alias("delivered"), "newest_sale", usual, status.alias("status"))
+    )
+
+
 def _is_missing(text: Column) -> Column:
     return text.isNull() | (text == "")

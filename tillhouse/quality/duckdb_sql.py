@@ -1,6 +1,6 @@
 """What the checks return, in plain DuckDB SQL."""
 
-from tillhouse.models.duckdb_sql import WITH, digits, month
+from tillhouse.models.duckdb_sql import WITH, cleaned_customer, digits, month
 
 _NUMBER = digits("split_part(customer.phone, 'x', 1)")
 
@@ -76,6 +76,55 @@ SELECT {month("sale_date")} AS sale_month, count(*) AS transactions, count(*) FI
        max(delay)::INT AS max_delay
 FROM first_arrivals WHERE sale_date IS NOT NULL GROUP BY sale_month"""
 
+FEED_FRESHNESS = f"""{WITH},
+batches AS (
+    SELECT batch_date, count(*) AS size, max(sale_date) FILTER (sale_date <= batch_date) AS newest_sale
+    FROM journal GROUP BY batch_date
+),
+days AS (SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE AS today FROM batches),
+expected AS (
+    SELECT today, median(size) AS usual
+    FROM days LEFT JOIN batches ON today - batch_date IN (7, 14, 21, 28, 35, 42, 49, 56) GROUP BY today
+)
+SELECT today AS batch_date, coalesce(size, 0) AS delivered, newest_sale, usual,
+       CASE WHEN size IS NULL THEN 'missing' WHEN size < usual / 2 THEN 'low' WHEN size > usual * 2 THEN 'high'
+            ELSE 'normal' END AS status
+FROM expected LEFT JOIN batches ON batch_date = today"""
+
+
+def _check(model: str, rule: str, passes: str, key: str = "true") -> str:
+    return f"""
+    SELECT '{model}' AS model, '{rule}' AS rule, count(*) AS checked_rows,
+           count(*) FILTER (passes IS NOT TRUE) AS failing_rows
+    FROM (SELECT {passes} AS passes FROM {model} own WHERE {key} IS NOT NULL)"""
+
+
+def _occurs_once(model: str, rule: str, key: str, table: str) -> str:
+    return _check(model, rule, f"(SELECT count(*) FROM {table} other WHERE other.{key} = own.{key}) = 1", key)
+
+
+_STAR_CHECKS = (
+    _check("transactions_fact", "line_key_present", "line_key IS NOT NULL"),
+    _occurs_once("transactions_fact", "line_key_unique", "line_key", "transactions_fact"),
+    _check("transactions_fact", "date_real", "sale_date IS NOT NULL"),
+    _occurs_once("transactions_fact", "one_customer", "customer_id", "customers_dim"),
+    _occurs_once("transactions_fact", "one_product", "product_id", "product_dim"),
+    _check("customers_dim", "id_present", "customer_id IS NOT NULL"),
+    _occurs_once("customers_dim", "id_unique", "customer_id", "customers_dim"),
+    _check("customers_dim", "phone_well_formed", "length(phone) = 12"),
+    _check("product_dim", "price_positive", "list_price > 0"),
+)
+
+STAR_SCHEMA_CHECKS = f"""{WITH},
+transactions_fact AS (
+    SELECT *, id || '-' || row_number() OVER (PARTITION BY batch_date, id) AS line_key FROM journal_lines
+),
+customers_dim AS (
+    SELECT DISTINCT batch_date, {cleaned_customer("if(id IS NULL, NULL, customer.phone)")} FROM staged_transactions
+),
+product_dim AS (FROM listings WHERE product_id <> '')
+{" UNION ALL ".join(_STAR_CHECKS)}"""
+
 UNKNOWN_PRODUCTS = f"""{WITH}
 SELECT product_id, count(*) AS line_count, count(DISTINCT id) AS transactions,
        coalesce(sum(price), 0)::DECIMAL(20, 2) AS revenue, min(batch_date) AS first_batch, max(batch_date) AS last_batch
@@ -141,7 +190,7 @@ SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, a.name AS name_
                    array_to_string([chr(list_position(alphabet, letter)) FOR letter IN b.letters], ''))::INT AS distance
 FROM neighbours WHERE distance <= 2"""
 
-CUSTOMER_IDENTITY_CLUSTERS = f"""{WITH},
+_CLUSTERS = f"""{WITH},
 numbers AS (
     SELECT customer_id, 'card ' || replace(customer.card_number, ' ', '') AS number
     FROM journal WHERE regexp_full_match(number, 'card [0-9]{{12,}}')
@@ -154,5 +203,17 @@ links AS (
 reached AS (
     SELECT customer_id, customer_id AS here FROM newest_customers
     UNION SELECT customer_id, there FROM reached JOIN links USING (here)
+),
+clusters AS (SELECT customer_id, min(here) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY customer_id)"""
+
+CUSTOMER_IDENTITY_CLUSTERS = f"{_CLUSTERS} SELECT * FROM clusters"
+
+_NEWEST_DETAILS = ", ".join(
+    f"'{name}': arg_max(customer.{name}, arrival_no) FILTER (customer.{name} <> '')"
+    for name in ("name", "email", "address", "phone", "card_number")
 )
-SELECT customer_id, min(here) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY customer_id"""
+
+MERGED_CUSTOMERS_DIM = f"""{_CLUSTERS}
+SELECT {cleaned_customer()}, customer_ids
+FROM (SELECT {{'id': cluster_id, {_NEWEST_DETAILS}}} AS customer, max(cluster_size) AS customer_ids
+      FROM journal JOIN clusters USING (customer_id) GROUP BY cluster_id)"""

@@ -6,7 +6,11 @@ Tables are kept below `out`, or without it in scratch space until the applicatio
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.quality import customers, deliveries, drift, prices, sharing
+from tillhouse.models.customers import customers_dim
+from tillhouse.models.layout import BY_BATCH
+from tillhouse.models.products import product_dim
+from tillhouse.models.transactions import transactions_fact
+from tillhouse.quality import constraints, customers, deliveries, drift, prices, sharing
 from tillhouse.session import CARD_SECRET
 from tillhouse.sources.inputs import (
     read_baskets,
@@ -17,6 +21,7 @@ from tillhouse.sources.inputs import (
     read_staged,
 )
 from tillhouse.storage.outputs import save
+from tillhouse.storage.scratch import materialize
 
 # Stands in for a secret in trial runs, whose table is not kept.
 _TRIAL_SECRET = "trial run"
@@ -51,6 +56,18 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_arrival_profile(read_staged(spark, data_dir))
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which no batch came, or one far smaller or larger than usual for the weekday."""
+    return deliveries.feed_freshness(read_staged(spark, data_dir))
+
+
+def star_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema as the daily appends leave it, and count the rows that break its keys and joins."""
+    staged = read_staged(spark, data_dir)
+    fact, dimension = (materialize(model(staged, BY_BATCH)) for model in (transactions_fact, customers_dim))
+    return constraints.check_star_schema(fact, dimension, product_dim(read_catalog(spark, data_dir)))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which JSON fields and types occur in landed files, and when."""
     return drift.schema_drift_report(read_input(spark, data_dir, "landed_lines"))
@@ -96,6 +113,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, out: str | No
     return save(customers.identity_clusters(read_staged(spark, data_dir)), out, "customer_clusters")
 
 
+def merged_customers_dim(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store a dimension with one row per person, from the newest details that any of their ids gave."""
+    return save(customers.merged_customers(read_staged(spark, data_dir)), out, "merged_customers")
+
+
 def customers_masked(
     spark: SparkSession, data_dir: str, out: str | None = None, secret: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ RATE = T.DecimalType(16, 12)
 
 ITEM = _struct(product_id=TEXT, price=PRICE)
 CUSTOMER = _struct(id=T.LongType(), name=TEXT, email=TEXT, address=TEXT, phone=TEXT, card_number=TEXT)
+CUSTOMER_DETAILS = tuple(name for name in CUSTOMER.names if name != "id")
 DOCUMENT = _struct(id=TEXT, date=TEXT, store_id=T.LongType(), items=T.ArrayType(ITEM), customer=CUSTOMER)
 
 INPUT_TABLES = {

@@ -1,7 +1,12 @@
 """Session defaults and the library's own settings, all of which are plain Spark configuration."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
@@ -12,6 +17,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -23,7 +30,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def hot_key_rows(spark: SparkSession) -> int:
     """From how many rows on a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -33,3 +40,32 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within the block, except those that the session already has."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, readers list their folders in one task per core rather than one task per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.baskets import amount
-from tillhouse.functions.json_values import bind, convert, is_json, json_objects, lower_keys, member
+from tillhouse.functions.json_values import bind, convert, is_json, json_objects, lower_keys, member, plain_form
 from tillhouse.schemas import DOCUMENT, MONEY
 
 FAULTS = ("syntax", "shape", "type")
@@ -36,26 +36,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Top-level keys match in any case and nested keys exactly. `documents` is empty unless the line is
     loaded, `repaired` tells whether it had invalid UTF-8, and `line` is kept only if it is faulty.
     """
-    text, parsed = F.col("_text"), F.col("_parsed")
+    text, is_plain, parsed = F.col("_text"), F.col("_is_plain"), F.col("_parsed")
     outcome = (
-        F.when(F.ltrim(text, F.lit(" \t\r")) == "", "blank")
+        F.when(is_plain, "loaded")
+        .when(F.ltrim(text, F.lit(" \t\r")) == "", "blank")
         .when(parsed.isNull(), F.when(is_json(text), "shape").otherwise("syntax"))
         .when(F.array_contains(parsed["repeats_key"], True), "shape")
         .when(F.array_contains(parsed["fits"], False), "type")
         .otherwise("loaded")
     )
+    documents = (
+        F.when(is_plain, F.array(F.from_json(text, DOCUMENT)))
+        .when(F.col("outcome") == "loaded", parsed["document"])
+        .otherwise(F.array())
+    )
     return (
         lines.withColumn("_text", line_text(F.col("line")))
-        .withColumn("_parsed", F.transform(json_objects(text), _read_document))
+        .withColumn("_is_plain", text.rlike(rf"^{plain_form(DOCUMENT)}\r?\z"))
+        .withColumn("_parsed", F.when(~is_plain, F.transform(json_objects(text), _read_document)))
         .withColumn("outcome", outcome)
         .withColumns(
             {
-                "documents": F.when(F.col("outcome") == "loaded", parsed["document"]).otherwise(F.array()),
+                "documents": documents,
                 "repaired": ~F.is_valid_utf8(F.col("line").cast("string")),
                 "line": F.when(is_faulty(), F.col("line")),
             }
         )
-        .drop("_text", "_parsed")
+        .drop("_text", "_is_plain", "_parsed")
     )
 
 

@@ -1,8 +1,7 @@
 """Landed files as numbered lines of raw bytes.
 
 A file is named by its path below the landing folder. It may also be a folder of `part-*` files, as Spark
-writes large ones; the parts then count as one file, in order. A folder `file_name=<escaped name>`, as
-`partitionBy` makes it, stands for the file of that name.
+writes large ones; the parts then count as one file, in order.
 """
 
 import re
@@ -12,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
+from tillhouse.session import listing_per_core
 from tillhouse.storage.files import SharedPath
+from tillhouse.storage.scratch import materialize
 
-_NAME_FOLDER = "file_name="
 _PART = r"/part-([0-9]+)-[0-9a-f-]{36}[^/]*\z"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def scan_files(
@@ -27,9 +28,10 @@ def scan_files(
     """
     if files is not None and not files:
         raise ValueError("the file list is empty")
-    paths = [landing] if files is None else [_locate(spark, landing, name) for name in dict.fromkeys(files)]
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    text = spark.read.text(literal_paths, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
+    paths = [landing] if files is None else [f"{landing}/{name}" for name in dict.fromkeys(files)]
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+    with listing_per_core(spark):
+        text = spark.read.text(literal_paths, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
     return with_serial(_split_lines(text))
 
 
@@ -58,8 +60,8 @@ def number_lines(lines: DataFrame, landing: str) -> DataFrame:
     starts = splits.withColumn("file_name", _file_name(F.col("path"), root)).select(
         "path", "offset", "file_name", (lines_before + 1 - F.col("first")).alias("shift")
     )
-    numbered = lookup(lines, starts, ["path", "offset"]).withColumn("line_no", F.col("serial") + F.col("shift"))
-    return numbered.drop("path", "offset", "serial", "shift")
+    located = lookup(lines, materialize(starts), ["path", "offset"])
+    return located.withColumn("line_no", F.col("serial") + F.col("shift")).drop("path", "offset", "serial", "shift")
 
 
 def _split_lines(text: DataFrame) -> DataFrame:
@@ -70,19 +72,8 @@ def _split_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _locate(spark: SparkSession, landing: str, name: str) -> str:
-    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", name)
-    for path in (f"{landing}/{name}", f"{landing}/{_NAME_FOLDER}{escaped}"):
-        if SharedPath(spark, path).exists():
-            return path
-    raise FileNotFoundError(f"{name} has not landed in {landing}")
-
-
 def _file_name(uri: Column, root: str) -> Column:
-    path = _unescape(F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", ""))
-    name = F.regexp_replace(F.substr(path, F.lit(len(root.rstrip("/")) + 2)), _PART, "")
-    return F.when(name.startswith(_NAME_FOLDER), _unescape(F.substr(name, F.lit(len(_NAME_FOLDER) + 1)))).otherwise(name)
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    escaped_path = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
+    # A URI keeps a plus as it is, but url_decode would read it as a space.
+    path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(F.substr(path, F.lit(len(root.rstrip("/")) + 2)), _PART, "")

@@ -10,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(location)
         self._fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
 

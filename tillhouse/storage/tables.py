@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.session import listing_per_core
 from tillhouse.storage.files import SharedPath
 
 PartitionValue = date | int | bool | None
@@ -174,7 +175,8 @@ class Table:
             return empty_frame(self.spark, schema)
         options = self._options | ({"basePath": self.location} if partition_by else {})
         paths = [f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
+        with listing_per_core(self.spark):
+            return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
 
     def _folders_of(self, partitions: Iterable[PartitionValue]) -> list[str]:
         names = {"__HIVE_DEFAULT_PARTITION__" if value is None else str(value).lower() for value in partitions}

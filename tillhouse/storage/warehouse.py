@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.catalog import Table as CatalogEntry
 
 from tillhouse.storage.files import SharedPath
 from tillhouse.storage.scratch import scratch_folder
@@ -53,17 +54,18 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Read a table or view by its qualified name."""
-        if not self.spark.catalog.tableExists(name):
-            return self.stored(name).read()
-        return self.spark.table(name).drop(_COMMIT)
+        entry = self._entry(name)
+        if entry and entry.description == self._label:
+            return self.spark.table(quoted_name(name)).drop(_COMMIT)
+        return self.stored(name).read()
 
     def declare(self, name: str, location: str, schema: T.StructType) -> None:
         """Give a name to Parquet files, or move the name there in one step. No file is touched."""
-        location = _literal(str(SharedPath(self.spark, location)))
-        if self._keep_entry(name, schema):
-            self.spark.sql(f"ALTER TABLE {quoted_name(name)} SET LOCATION {location}")
+        place = f"LOCATION {_literal(str(SharedPath(self.spark, location)))}"
+        if self._is_registered(name, schema):
+            self.spark.sql(f"ALTER TABLE {quoted_name(name)} SET {place}")
         else:
-            self.spark.sql(f"CREATE TABLE {quoted_name(name)} ({schema.toDDL()}) USING parquet LOCATION {location}")
+            self._create_table(name, schema, place)
 
     def replace(self, name: str, rows: DataFrame, load: Load | None = None) -> None:
         """Create or replace a table. Readers get the old rows until all new ones are written."""
@@ -78,8 +80,8 @@ class Warehouse:
         self.register_appended(name, table)
 
     def create_view(self, name: str, query: str) -> None:
-        self._create_schema(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(name)} AS {query}")
+        self._free_name(name)
+        self.spark.sql(f"CREATE VIEW {quoted_name(name)} COMMENT {_literal(self._label)} AS {query}")
 
     def register_replaced(self, name: str, table: Table) -> None:
         (folder,) = table.version.folders
@@ -87,34 +89,43 @@ class Warehouse:
 
     def register_appended(self, name: str, table: Table) -> None:
         schema = T.StructType([*table.schema, T.StructField(_COMMIT, T.StringType())])
-        if not self._keep_entry(name, schema):
-            self.spark.sql(
-                f"CREATE TABLE {quoted_name(name)} ({schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({_COMMIT}) LOCATION {_literal(table.location)}"
-            )
-        partitions = " ".join(
-            f"PARTITION ({_COMMIT} = '{folder.removeprefix('commit=')}') LOCATION {_literal(f'{table.location}/{folder}')}"
-            for folder in table.version.folders
-        )
-        self.spark.sql(f"ALTER TABLE {quoted_name(name)} ADD IF NOT EXISTS {partitions}")
-
-    def _keep_entry(self, name: str, schema: T.StructType) -> bool:
-        """Whether the catalog already has this table with these columns; otherwise make room for it."""
-        self._create_schema(name)
-        if not self.spark.catalog.tableExists(name):
-            return False
-        kind = self.spark.catalog.getTable(name).tableType
-        if kind == "MANAGED":
+        if not self._is_registered(name, schema):
+            self._create_table(name, schema, f"PARTITIONED BY ({_COMMIT}) LOCATION {_literal(table.location)}")
+        locations = {folder.removeprefix("commit="): f"{table.location}/{folder}" for folder in table.version.folders}
+        partitions = (f"PARTITION ({_COMMIT} = '{key}') LOCATION {_literal(path)}" for key, path in locations.items())
+        self.spark.sql(f"ALTER TABLE {quoted_name(name)} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+    @property
+    def _label(self) -> str:
+        """The comment on this warehouse's catalog entries, which tells them from another's of the same name."""
+        return f"Part of the warehouse at {self.root}"
+
+    def _entry(self, name: str) -> CatalogEntry | None:
+        catalog, quoted = self.spark.catalog, quoted_name(name)
+        return catalog.getTable(quoted) if catalog.tableExists(quoted) else None
+
+    def _is_registered(self, name: str, schema: T.StructType) -> bool:
+        """Whether the catalog has this warehouse's table under the name, and with these columns."""
+        entry = self._entry(name)
+        is_ours = entry is not None and entry.tableType == "EXTERNAL" and entry.description == self._label
+        return is_ours and self.spark.table(quoted_name(name)).schema.simpleString() == schema.simpleString()
+
+    def _create_table(self, name: str, schema: T.StructType, clauses: str) -> None:
+        self._free_name(name)
+        definition = f"{quoted_name(name)} ({schema.toDDL()}) USING parquet"
+        self.spark.sql(f"CREATE TABLE {definition} COMMENT {_literal(self._label)} {clauses}")
+
+    def _free_name(self, name: str) -> None:
+        """Make room for a new entry. Dropping a view or an external table deletes no files."""
+        entry = self._entry(name)
+        if entry is None:
+            schema = name.rpartition(".")[0]
+            location = _literal(str(SharedPath(self.spark, f"{self.root}/{schema}")))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(schema)} LOCATION {location}")
+        elif entry.tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table that doesn't belong to this warehouse")
-        if kind == "EXTERNAL" and self.spark.table(name).schema.simpleString() == schema.simpleString():
-            return True
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {quoted_name(name)}")
-        return False
-
-    def _create_schema(self, name: str) -> None:
-        schema = name.rpartition(".")[0]
-        location = _literal(str(SharedPath(self.spark, f"{self.root}/{schema}")))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(schema)} LOCATION {location}")
+        else:
+            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {quoted_name(name)}")
 
 
 def quoted_name(name: str) -> str:

@@ -20,6 +20,14 @@ def stream_landed_ingest(spark: SparkSession, data_dir: str, out: str | None = N
     return document_summaries(job.table(ingest.STAGING).read())
 
 
+def stream_landing_folder(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
+    """Ingest the JSON files of a landing folder continuously, quarantining faulty lines, and return staging."""
+    job = _job(spark, out, "folder_ingest")
+    ingest.ingest_folder(job, landing)
+    job.wait()
+    return job.table(ingest.STAGING).read()
+
+
 def stream_transactions_fact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append fact lines as transactions arrive, dropping replays and unchanged repeats."""
     job = _job(spark, out, "live_fact")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.session import default_settings
 from tillhouse.storage.changelog import ChangeLog
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Load, Table
@@ -84,14 +85,8 @@ class StreamJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.location}/checkpoints/{name}").trigger(**self._trigger)
         # A query copies the session's settings as it starts, so the defaults need to hold only until then.
-        unset = [key for key in _STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, _STATE_DEFAULTS[key])
-        try:
+        with default_settings(self.spark, _STATE_DEFAULTS):
             self.queries.append(writer.start())
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
 
 def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
