@@ -8,7 +8,8 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 CUSTOMER = {"id": int, "name": str, "email": str, "address": str, "phone": str, "card_number": str}
-DOCUMENT = {"id": str, "date": str, "store_id": int, "items": [{"product_id": str, "price": Decimal}], "customer": CUSTOMER}
+ITEM = {"product_id": str, "price": Decimal}
+DOCUMENT = {"id": str, "date": str, "store_id": int, "items": [ITEM], "customer": CUSTOMER}
 CSV_HEADERS = ("ProductID", "ProductName", "Brand", "Category", "Price (INR)", "Description")
 
 

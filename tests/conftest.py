@@ -5,9 +5,9 @@ import os
 import pytest
 
 from tests import odd_rows
-from tests.support import settings, write_table
+from tests.support import LARGE_DATA_ROUTES, settings, write_table
 from tillhouse.schemas import INPUT_TABLES
-from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
+from tillhouse.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -27,14 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def crowded(spark):
-    """Make small data take the routes of large data: keys are hot early, and nothing is broadcast or coalesced."""
-    large_data = {
-        HOT_KEY_ROWS: "8",
-        BROADCAST_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large_data):
+    """Make small data take the routes of large data."""
+    with settings(spark, LARGE_DATA_ROUTES):
         yield
 
 

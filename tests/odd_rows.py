@@ -12,7 +12,7 @@ NAMES = [None, "", "Jean", "Jean Roy", "jean roi", "Jéan Roy", "A B C", "A  B",
 PHONES = [None, "", "12", "x99", "555-0101", "(514) 555-0102", "1-514-555-0102 x123", "514 555-0103x1"]
 PHONES += ["514.555.0104X77", "514-555-0105x12x34", "٥١٤ 555", "22 514 555 0106", "514 555-0107 ext. 4"]
 ADDRESSES = [None, "", "12 rue A\nLaval, QC H7A 1B2", "12 rue A, Québec h7a1b2  ", "12 rue A, QC H7A 1B2\n"]
-ADDRESSES += ["3 rue B Apt. 4\nQC G1A 2B3", "Suite 9, QC", "rue C, qc G1A 2B3", "5 rue D, Que\u0301bec", "7 King St, ON"]
+ADDRESSES += ["3 rue B Apt. 4\nQC G1A 2B3", "Suite 9, QC", "rue C, qc G1A 2B3", "5 rue D, Que\u0301bec", "7 E St, ON"]
 CARDS = [None, "", "  ", "0042", "9900000000000002", "9900 0000 0000 0002", "9900000000000011", "99000000000a", "99001"]
 PRODUCT_IDS = [None, "", "p0", "p0", "p1", "p1", "p2", "p3", "p4", "P0", "p1 ", "unlisted"]
 PRICES = [None, *map(Decimal, ["0.00", "-3.50", "-20.00", "1.65", "1.66", "4.20", "16.48", "99999999.99"])]
@@ -24,7 +24,14 @@ DOCUMENT = {
     "date": "20240601",
     "store_id": 12002,
     "items": [{"product_id": "p0", "price": 2.675}, {"product_id": "p1", "price": -1}],
-    "customer": {"id": 7, "name": "Zoé Li", "email": None, "address": 'a"\\\n', "phone": "5550101x12", "card_number": "0"},
+    "customer": {
+        "id": 7,
+        "name": "Zoé Li",
+        "email": None,
+        "address": 'a"\\\n',
+        "phone": "5550101x12",
+        "card_number": "0",
+    },
 }
 
 # Lines of JSON by the outcome that they must get.
@@ -173,13 +180,13 @@ def staged_transactions():
 
 def open_baskets():
     dice = random.Random(2)
-    pick = dice.choice
+    pick, mostly_listed = dice.choice, ["p0", "p1"] * 20 + PRODUCT_IDS
     return [
         {
             "basket_no": basket_no,
             "id": pick(["stuck", f"b{basket_no}", f"b{basket_no // 2}"]),
             "date": pick(REAL_DAYS[4:7] * 10 + REAL_DAYS + BAD_DAYS),
-            "product_ids": pick([None, [], *(dice.choices(["p0", "p1"] * 20 + PRODUCT_IDS, k=n) for n in (1, 2, 3, 12))]),
+            "product_ids": pick([None, [], *(dice.choices(mostly_listed, k=n) for n in (1, 2, 3, 12))]),
             "name": pick(NAMES),
             "address": pick(ADDRESSES),
             "phone": pick(PHONES),
@@ -234,5 +241,6 @@ def rate_documents():
         "2025-01-02": (200, '{"EUR": {"cad": 1.5, "inr": 91}, "eur": {"cad": -1, "inr": 91, "usd": 1}}'),
     }
     return [
-        {"rate_date": date.fromisoformat(day), "status": status, "body": body} for day, (status, body) in answers.items()
+        {"rate_date": date.fromisoformat(day), "status": status, "body": body}
+        for day, (status, body) in answers.items()
     ]

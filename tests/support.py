@@ -1,9 +1,11 @@
 """Building input rows, and comparing results regardless of their order."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
+from inspect import signature
 from pathlib import Path
 from uuid import uuid4
 
@@ -14,6 +16,15 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.schemas import INPUT_TABLES
+from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS
+
+# With these settings, keys are hot early, and nothing is broadcast or coalesced.
+LARGE_DATA_ROUTES = {
+    HOT_KEY_ROWS: "8",
+    BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def sale(arrival_no, transaction_id, *prices, day="20240601", batch="2024-06-01", store=12001, customer=7, **details):
@@ -39,7 +50,9 @@ def write_table(folder, name, rows, files=1):
     target = Path(folder, f"{name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     for part in range(files):
-        pq.write_table(_arrow(name, rows[part::files]), target / f"{uuid4().hex}.parquet")
+        # Spark ignores the hidden draft, so a running stream never sees half a file.
+        pq.write_table(_arrow(name, rows[part::files]), target / ".draft")
+        (target / ".draft").rename(target / f"{uuid4().hex}.parquet")
 
 
 def read_table(folder, name):
@@ -70,6 +83,18 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def started_together(request, check):
+    """For a fixture: start `check` for every selected test that uses it, and yield the futures by parameters.
+
+    Jobs on tiny tables mostly wait for planning, so running several at once saves most of the time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = [tuple(test.callspec.params[name] for name in signature(check).parameters) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_rows(result, expected):
     """The DataFrame has exactly the expected rows, each as often; only doubles may differ, and only by noise."""
     found, wanted = ([_plain(row) for row in rows] for rows in (result.collect(), expected))

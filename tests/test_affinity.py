@@ -62,7 +62,8 @@ def test_rank_solves_the_equations_of_the_spelled_out_graph(staged, baskets, req
     weights = np.zeros((len(index), len(index)))
     for (a, b), count in edges.items():
         weights[index[a], index[b]] = weights[index[b], index[a]] = count
-    solution = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(0), np.full(len(index), 0.15 / len(index)))
+    teleport = np.full(len(index), 0.15 / len(index))
+    solution = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(0), teleport)
 
     ranked = affinity.product_rank(staged).collect()
     assert {row.product_id: row.neighbours for row in ranked} == dict(zip(index, (weights > 0).sum(0)))

@@ -2,29 +2,37 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_ROUTES, assert_matches_sql, started_together
 from tillhouse.cli import all_jobs
 from tillhouse.marts import duckdb_sql as marts_sql
 from tillhouse.plans import duckdb_sql as plans_sql
 from tillhouse.quality import duckdb_sql as quality_sql
 from tillhouse.streaming import duckdb_sql as streaming_sql
 
-stated_jobs = pytest.mark.parametrize(
-    "job, statement",
-    [
-        pytest.param(job, getattr(module, name.upper()), id=name)
-        for name, job in all_jobs().items()
-        for module in (plans_sql, quality_sql, marts_sql, streaming_sql)
-        if hasattr(module, name.upper())
-    ],
-)
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for name in all_jobs()
+    for module in (plans_sql, quality_sql, marts_sql, streaming_sql)
+    if hasattr(module, name.upper())
+}
 
 
-@stated_jobs
-def test_on_sample_tables(spark, small_dir, job, statement):
-    assert_matches_sql(job(spark, small_dir), statement, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir):
+    """The sample tables take the usual routes, and the odd ones the routes for large data."""
+    crowded_session = spark.newSession()
+    for key, value in LARGE_DATA_ROUTES.items():
+        crowded_session.conf.set(key, value)
+    setups = {"sample": (spark, small_dir), "odd": (crowded_session, odd_dir)}
 
+    def compare(name, tables):
+        session, folder = setups[tables]
+        assert_matches_sql(all_jobs()[name](session, folder), STATEMENTS[name], folder)
 
-@stated_jobs
-def test_on_odd_rows_by_the_routes_for_large_data(spark, odd_dir, crowded, job, statement):
-    assert_matches_sql(job(spark, odd_dir), statement, odd_dir)
+    yield from started_together(request, compare)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -37,7 +37,7 @@ def test_the_feed_is_plain_json_and_the_other_baskets_are_reported(spark, tmp_pa
     jobs.produce_transaction_feed(spark, folder, str(tmp_path))
 
     (published,) = open_feed(spark, f"{tmp_path}/feed").version.folders
-    (line,) = [line for part in Path(tmp_path, "feed", published).glob("part-*") for line in part.read_bytes().splitlines()]
+    (line,) = b"".join(part.read_bytes() for part in Path(tmp_path, "feed", published).glob("part-*")).splitlines()
     assert "Zoé".encode() in line
     contact = {"email": "ZoéLi@email.com", "address": "1 rue A, Québec", "phone": None, "card_number": None}
     assert json.loads(line) == {
@@ -93,9 +93,9 @@ def test_views_store_nothing_and_show_what_the_tables_would(spark, odd_dir, tmp_
 
     assert [table.tableType for table in spark.catalog.listTables("sandbox")] == ["VIEW"] * 7
     assert not list((tmp_path / "sandbox").iterdir())
-    for model in ("transactions_fact", "customers_dim", "flattened_items"):
+    for model in ("transactions_fact", "customers_dim", "flattened_items_array"):
         view = spark.table(f"sandbox.{model}").drop("arrival_no")
-        assert_matches_sql(view, getattr(duckdb_sql, model.upper()), odd_dir)
+        assert_matches_sql(view, getattr(duckdb_sql, model.removesuffix("_array").upper()), odd_dir)
     helpers = {
         "extensions": "extension",
         "format_phone": "phone",

@@ -35,9 +35,12 @@ def test_distinct_customers_at_every_level(spark, data_dir, visits):
     groups = defaultdict(set)
     for day, store, customer in visits:
         month = day.replace(day=1)
-        for key in [("store_month", store, month), ("store", store, None), ("month", None, month), ("total", None, None)]:
-            groups[key].add(customer)
-    assert_estimates({row[:3]: row.customers for row in jobs.approx_distinct_customers(spark, data_dir).collect()}, groups)
+        groups["store_month", store, month].add(customer)
+        groups["store", store, None].add(customer)
+        groups["month", None, month].add(customer)
+        groups["total", None, None].add(customer)
+    result = jobs.approx_distinct_customers(spark, data_dir).collect()
+    assert_estimates({row[:3]: row.customers for row in result}, groups)
 
 
 def test_active_customers_on_every_calendar_day(spark, data_dir, visits):

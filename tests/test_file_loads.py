@@ -47,7 +47,8 @@ def test_a_file_list_is_all_that_is_read_and_replaces_the_last_load(spark, landi
 
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "feed.json.gz").write_bytes(gzip.compress(b'\n{"id": "a"}'))
-    assert_rows(file_jobs.load_staging(spark, str(tmp_path)).select("file_name", "line_no", "id"), [("feed.json.gz", 2, "a")])
+    staged = file_jobs.load_staging(spark, str(tmp_path))
+    assert_rows(staged.select("file_name", "line_no", "id"), [("feed.json.gz", 2, "a")])
 
 
 def test_array_files_give_a_row_per_element(spark, tmp_path):
@@ -75,7 +76,10 @@ def test_the_daily_load_builds_both_models_and_reports_per_file(spark, landing,
 
 @pytest.mark.parametrize(
     "job, model",
-    [(file_jobs.files_to_transactions_fact, brute_force.fact), (file_jobs.files_to_customers_dim, brute_force.dimension)],
+    [
+        (file_jobs.files_to_transactions_fact, brute_force.fact),
+        (file_jobs.files_to_customers_dim, brute_force.dimension),
+    ],
 )
 def test_a_branch_appends_once_per_run_id(spark, landing, out, job, model):
     for run_id in ("monday", "tuesday", "monday"):

@@ -55,7 +55,7 @@ def test_quarantine_keeps_faulty_lines_and_stages_the_others(spark, data_dir, tm
     verdicts = [(row["file_name"], row["line_no"], *brute_force.read_line(row["line"]), row["line"]) for row in lines]
     assert_rows(
         load_with_quarantine(spark, data_dir, str(tmp_path)),
-        [(*head, len(documents), line.decode(errors="replace").encode() != line) for *head, documents, line in verdicts],
+        [(*head, len(found), line.decode(errors="replace").encode() != line) for *head, found, line in verdicts],
     )
     warehouse = Warehouse(spark, str(tmp_path))
     assert_rows(warehouse.table("staging.raw_data"), brute_force.staged(lines))
@@ -79,7 +79,7 @@ def test_drift_report_lists_every_path_and_kind(spark, data_dir):
         for found in {(path, KINDS.get(type(value), "object")) for path, value in paths(members)}:
             files[found].append(name)
     known = dict(paths(brute_force.DOCUMENT))
-    expected = [(path, kind, len(names), min(names), max(names), path in known) for (path, kind), names in files.items()]
+    expected = [(*field, len(names), min(names), max(names), field[0] in known) for field, names in files.items()]
     assert_rows(schema_drift_report(spark, data_dir), expected)
 
 

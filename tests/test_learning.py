@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests import brute_force
@@ -141,7 +140,7 @@ def test_the_forecast_repeats_the_week_and_ignores_outliers_and_later_sales(spar
     days = [start - timedelta(age) for age in range(1, 71)]
     takings = [(1, day, 10 * day.isoweekday()) for day in days] + [(1, days[3], 5600), (1, start, 999)]
     takings += [(2, day, 1) for day in days[:59]] + [(None, day, 1000) for day in days]
-    rows = [sale(n, f"t{n}", amount, day=f"{day:%Y%m%d}", store=store) for n, (store, day, amount) in enumerate(takings)]
+    rows = [sale(n, f"t{n}", paid, day=f"{day:%Y%m%d}", store=store) for n, (store, day, paid) in enumerate(takings)]
     write_table(tmp_path, "staged_transactions", [*rows, sale(-1, "junk", 7, day="20250230", store=1)])
 
     table = jobs.store_revenue_forecast(spark, str(tmp_path)).orderBy("sale_date").toPandas()
@@ -163,8 +162,9 @@ def test_most_known_colors_are_predicted(spark, small_dir):
 def test_a_products_own_color_has_no_say_in_its_prediction(spark, crowded, own_color, color):
     listings = [("a", "Ruby hat", "Red"), ("b", "Navy hat", "blue"), ("c", None, '"Blue"'), ("", "ruby", "green")]
     listings += [("d", "Navy sock", "blue"), ("d", "RUBY sock", own_color), (None, "ruby", "green")]
-    catalog = pd.DataFrame(listings, columns=["product_id", "product_name", "primary_color"], dtype=object)
-    filled = colors.impute_colors(frame(spark, "product_catalog", catalog.assign(row_no=catalog.index).to_dict("records")))
+    columns = ("product_id", "product_name", "primary_color")
+    catalog = [dict(zip(columns, listing), row_no=n) for n, listing in enumerate(listings)]
+    filled = colors.impute_colors(frame(spark, "product_catalog", catalog))
     sock = filled.where("product_id = 'd'").select("predicted_color", "color", "is_filled")
     assert_rows(sock, [("red", color, own_color != "Blue")])
 
@@ -177,12 +177,14 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark, tmp_path):
 
     planted = {
         "amount": usual(1000, *[10] * 40),
-        "price": usual(1001, 10, 10, "0.10"),
+        "giveaway": usual(1001, 10, 10, "0.10"),
+        "overcharge": usual(1004, 20),
         "product": usual(1002) | {"items": [{"product_id": "unlisted", "price": 20}]},
         "card": usual(1003, 10, 10) | {"customer": {"id": 3, "card_number": "card 4"}},
     }
     write_table(tmp_path, "staged_transactions", [*map(usual, range(600)), *planted.values()])
-    write_table(tmp_path, "product_catalog", [{"row_no": n, "product_id": f"p{n}", "price_inr": "600"} for n in range(40)])
+    catalog = [{"row_no": n, "product_id": f"p{n}", "price_inr": "600"} for n in range(40)]
+    write_table(tmp_path, "product_catalog", catalog)
     top = jobs.unusual_transactions(spark, str(tmp_path)).orderBy("score", ascending=False).limit(len(planted))
     assert_rows(top.select("transaction_id", "reason"), [(row["id"], reason) for reason, row in planted.items()])
 

@@ -74,7 +74,8 @@ def test_a_flood_of_copies_is_numbered_without_gaps_in_several_tasks(spark, crow
 
 def test_components_span_long_chains_and_wide_stars(spark):
     chain = random.Random(0).sample(range(-50, 250), 300)
-    edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (7000, 7001), (7001, 7000), (8000, 8000)]
+    star = [(1500, leaf) for leaf in range(1000, 1200)]
+    edges = [*zip(chain, chain[1:]), *star, (7000, 7001), (7001, 7000), (8000, 8000)]
     expected = [
         *((node, -50, 300) for node in chain),
         *((node, 1000, 201) for node in (1500, *range(1000, 1200))),
@@ -106,5 +107,5 @@ def test_near_texts_miss_no_pair_in_a_crowded_block(spark):
         "quiet": {"li", "lin", "jean roy"},
     }
     texts = pa.Table.from_pylist([{"block": block, "text": text} for block, names in blocks.items() for text in names])
-    pairs = ((block, a, b, distance(a, b)) for block, names in blocks.items() for a, b in combinations(sorted(names), 2))
+    pairs = ((block, *pair, distance(*pair)) for block in blocks for pair in combinations(sorted(blocks[block]), 2))
     assert_rows(near_texts(spark.createDataFrame(texts)), [pair for pair in pairs if pair[-1] <= 2])

@@ -92,7 +92,8 @@ def test_prices_convert_exactly_and_half_up(spark):
 
 
 def test_colors(spark):
-    cases = [(" Blue", " Blue", "blue"), ('"Red"', "Red", "red"), ('""', "NA", "na"), (" ", " ", "na"), (None, "NA", "na")]
+    cases = [(" Blue", " Blue", "blue"), ('"Red"', "Red", "red")]
+    cases += [('""', "NA", "na"), (" ", " ", "na"), (None, "NA", "na")]
     assert_cases(spark, cases, products.normalize_color, products.color_key)
 
 
@@ -112,4 +113,11 @@ def test_card_check_and_mask(spark):
 def test_card_token_is_an_hmac_spelled_in_letters(spark, secret):
     digest = hmac.new(secret.encode(), b"0042", hashlib.sha256).hexdigest()
     token = digest.translate(str.maketrans("0123456789", "ghijklmnop"))
-    assert_cases(spark, [("0042", token), (None, None)], lambda card: cards.card_token(card, secret))
+    assert_cases(spark, [("0042", token), (None, None)], lambda card: cards.card_token(spark, card, secret))
+
+
+def test_the_token_key_shows_in_no_plan(spark, capsys):
+    secret = "made up"
+    spark.range(1).select(cards.card_token(spark, F.col("id").cast("string"), secret)).explain(extended=True)
+    plans = capsys.readouterr().out.lower()
+    assert not any(bytes(byte ^ pad for byte in secret.encode()).hex() in plans for pad in (0, 0x36, 0x5C))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force, odd_rows
 from tests.support import assert_matches_sql, assert_rows, land, sale, write_table
 from tillhouse.sources.documents import FAULTS
+from tillhouse.sources.inputs import stream_input
 from tillhouse.storage.files import SharedPath
 from tillhouse.streaming import duckdb_sql, ingest, jobs, revenue
 from tillhouse.streaming.runtime import StreamJob
@@ -77,7 +78,8 @@ def test_lines_are_staged_or_quarantined_once_despite_a_crash(spark, folders, cr
     staged = jobs.stream_landed_ingest(spark, data_dir, out)
     assert_rows(staged, [brute_force.summary(row, *staged.columns) for row in brute_force.staged(lines)])
     quarantine = StreamJob(spark, f"{out}/landed_ingest").table(ingest.QUARANTINE).read()
-    assert_rows(quarantine.select("reason", "line"), [(fault, line) for fault in FAULTS for line in odd_rows.LINES[fault]])
+    faulty = [(fault, line) for fault in FAULTS for line in odd_rows.LINES[fault]]
+    assert_rows(quarantine.select("reason", "line"), faulty)
 
 
 def test_files_are_ingested_as_they_land(spark, tmp_path):
@@ -87,13 +89,28 @@ def test_files_are_ingested_as_they_land(spark, tmp_path):
     assert_rows(staged, brute_force.staged(TABLES["landed_lines"]))
 
 
+def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, folders):
+    data_dir, out = folders
+    job = StreamJob(spark, out, interval="100 milliseconds")
+    write_table(data_dir, "staged_transactions", [sale(1, "a", name="Old")])
+    ingest.upsert_customers(job, stream_input(spark, data_dir, "staged_transactions"))
+    (query,) = job.queries
+    try:
+        query.processAllAvailable()
+        write_table(data_dir, "staged_transactions", [sale(2, "b", name="New")])
+        query.processAllAvailable()
+    finally:
+        job.stop()
+    assert not query.isActive
+    assert_rows(ingest.current_customers(job).select("first_name"), [("New",)])
+
+
 def test_a_timely_correction_moves_a_sale_and_a_late_one_is_set_aside(spark, folders):
     data_dir, out = folders
-    increments = [
-        [sale(1, "a", 5, day="20240603", batch="2024-06-10")],
-        [sale(2, "a", 6, day="20240805", batch="2024-08-05", store=2), sale(3, "a", 9, day="20240805", batch="2024-08-13")],
-    ]
-    for rows in increments:
+    original = sale(1, "a", 5, day="20240603", batch="2024-06-10")
+    timely = sale(2, "a", 6, day="20240805", batch="2024-08-05", store=2)
+    late = sale(3, "a", 9, day="20240805", batch="2024-08-13")
+    for rows in ([original], [timely, late]):
         write_table(data_dir, "staged_transactions", rows)
         weekly = jobs.stream_store_revenue(spark, data_dir, out)
     assert_rows(weekly.withColumn("week_start", weekly.week_start.cast("string")), [("2024-08-05", 2, 1, 6)])

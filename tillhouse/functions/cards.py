@@ -2,7 +2,8 @@
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Block size of SHA-256 and the inner and outer pad bytes of HMAC (RFC 2104).
@@ -27,15 +28,19 @@ def mask_card(card: Column) -> Column:
     return F.lpad(shown, F.length(card), "*")
 
 
-def card_token(card: Column, secret: str) -> Column:
-    """HMAC-SHA-256 of the card, spelled in letters so that no part of it looks like a card."""
+def card_token(spark: SparkSession, card: Column, secret: str) -> Column:
+    """HMAC-SHA-256 of the card, spelled in letters so that no part of it looks like a card.
+
+    The key enters as data, because a literal would show in query plans and so in the event log.
+    """
     if not secret:
         raise ValueError("card tokens need a secret")
     key = secret.encode()
     key = (hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key).ljust(_BLOCK_BYTES, b"\0")
 
     def keyed_hash(pad: int, message: Column) -> Column:
-        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in key)), message), 256)
+        padded_key = spark.createDataFrame(pa.table({"key": [bytes(byte ^ pad for byte in key)]}))
+        return F.sha2(F.concat(padded_key.scalar(), message), 256)
 
     digest = keyed_hash(_OUTER_PAD, F.unhex(keyed_hash(_INNER_PAD, card.cast("binary"))))
     return F.translate(digest, "0123456789", "ghijklmnop")

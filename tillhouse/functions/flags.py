@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def names_that_apply(**conditions: Column) -> Column:
     """An array with the names of the conditions that are true, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    # Unlike array_compact, array_remove lets Spark compile the conditions instead of interpreting them.
+    return F.array_remove(F.array(*(F.when(applies, name).otherwise("") for name, applies in conditions.items())), "")
 
 
 def varies(value: Column) -> Column:

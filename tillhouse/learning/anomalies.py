@@ -1,7 +1,7 @@
 """Which transactions deserve a second look.
 
-Each sale gets four signals of oddness. A signal is turned into a surprise, the negative decimal logarithm
-of the share of sales that are at least as odd, which puts all four on one scale without any thresholds
+Each sale gets five signals of oddness. A signal is turned into a surprise, the negative decimal logarithm
+of the share of sales that are at least as odd, which puts them all on one scale without any thresholds
 (empirical tail scoring; Li et al., 2022). A surprise of 3 means one sale in a thousand.
 """
 
@@ -15,7 +15,7 @@ from tillhouse.models.sales import sold_items, standing_sales
 from tillhouse.operators.skew import lookup, salted_join
 from tillhouse.storage.scratch import materialize
 
-SIGNALS = ("amount", "price", "product", "card")
+SIGNALS = ("amount", "overcharge", "giveaway", "product", "card")
 
 # A customer's habits count in full only after well more than this many other sales.
 _PRIOR_SALES = 3
@@ -24,10 +24,11 @@ _GRADES_PER_UNIT = 10
 
 
 def score_transactions(staged: DataFrame, catalog: DataFrame, flag_from: float = 4.0) -> DataFrame:
-    """Every standing sale with its four surprises, their sum as `score`, and the greatest as `reason`.
+    """Every standing sale with its surprises, their sum as `score`, and the greatest as `reason`.
 
-    - amount: far from what this store, and this customer on other occasions, usually sees
-    - price: some item is far from its list price at the usual exchange rate, free or refunded
+    - amount: far above what this store, and this customer on other occasions, usually sees
+    - overcharge: some item costs far more than its list price at the usual exchange rate
+    - giveaway: some item costs far less, or is free or refunded; kept apart so that it can't mask an overcharge
     - product: items that the catalogue doesn't list
     - card: a card that is rare for the customer, or used by many customers
     """
@@ -35,8 +36,7 @@ def score_transactions(staged: DataFrame, catalog: DataFrame, flag_from: float =
     identity = ["transaction_id", "customer_id", "store_id", "sale_date"]
     sales = materialize(standing_sales(staged).select(*identity, as_money("amount").alias("amount"), card, "items"))
     signals = _customer_signals(sales.drop("items")).join(_basket_signals(sales, catalog), "transaction_id", "left")
-    grades = (F.floor(F.zeroifnull(f"{name}_signal") * _GRADES_PER_UNIT).alias(f"{name}_grade") for name in SIGNALS)
-    graded = materialize(signals.select(*identity, "amount", *grades))
+    graded = materialize(signals.select(*identity, "amount", *map(_grade, SIGNALS)))
 
     surprises = {name: F.col(f"{name}_surprise") for name in SIGNALS}
     score = sum(surprises.values())
@@ -47,7 +47,7 @@ def score_transactions(staged: DataFrame, catalog: DataFrame, flag_from: float =
 
 def _customer_signals(sales: DataFrame) -> DataFrame:
     """Add `amount_signal` and `card_signal` to the stored sales."""
-    size = F.asinh("amount")
+    size = F.log1p(F.abs("amount"))
     stores = sales.groupBy("store_id").agg(F.avg(size).alias("store_usual"))
     usual = F.coalesce("store_usual", F.lit(sales.agg(F.avg(size)).first()[0]))
     rows = lookup(sales, stores, ["store_id"]).withColumn("excess", size - usual)
@@ -59,24 +59,30 @@ def _customer_signals(sales: DataFrame) -> DataFrame:
     rows = salted_join(rows, habits, ["customer_id"], probe=sales)
     return salted_join(rows, cards, ["customer_id", "card"], probe=sales).select(
         *sales.columns,
-        F.abs(F.col("excess") - F.zeroifnull(habit)).alias("amount_signal"),
+        (F.col("excess") - F.zeroifnull(habit)).alias("amount_signal"),
         (F.log(F.col("sales") / F.col("count")) + F.log("holders")).alias("card_signal"),
     )
 
 
 def _basket_signals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """`price_signal` and `product_signal` of each sale that has items."""
+    """`overcharge_signal`, `giveaway_signal` and `product_signal` of each sale that has items."""
     lines = lookup(sold_items(sales), list_prices(catalog).withColumn("is_listed", F.lit(True)), ["product_id"])
     charged = F.when(F.col("price") <= 0, 0.01).otherwise(F.col("price"))
     log_rate = F.log(F.try_divide(charged, "price_inr"))
     rates = lines.groupBy((F.rint(log_rate * 100) / 100).alias("log_rate")).count().dropna()
     usual = rates.agg(F.max(F.struct("count", "log_rate"))["log_rate"]).first()[0]
     return lines.groupBy("transaction_id").agg(
-        F.max(F.abs(log_rate - F.lit(usual))).alias("price_signal"),
+        (F.max(log_rate) - F.lit(usual)).alias("overcharge_signal"),
+        (F.lit(usual) - F.min(log_rate)).alias("giveaway_signal"),
         F.log1p(F.count_if(F.isnull("is_listed"))).alias("product_signal"),
     )
 
 
+def _grade(name: str) -> Column:
+    """The signal in whole grades; 0 if it is missing or on the harmless side."""
+    return F.floor(F.greatest(f"{name}_signal", F.lit(0)) * _GRADES_PER_UNIT).alias(f"{name}_grade")
+
+
 def _surprises(graded: DataFrame) -> list[Column]:
     grades = [f"{name}_grade" for name in SIGNALS]
     histograms = graded.unpivot([], grades, "signal", "grade").groupBy("signal", "grade").count()

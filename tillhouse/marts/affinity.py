@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.sales import product_sets
 from tillhouse.operators.baskets import cooccurrences, frequent_sets, is_long, item_counts, trim_long_baskets
 from tillhouse.operators.page_rank import page_rank
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import fits_broadcast, lookup
 from tillhouse.storage.scratch import materialize
 
 
@@ -16,8 +16,9 @@ def product_pairs(staged: DataFrame, min_baskets: int = 3) -> DataFrame:
     counts = materialize(item_counts(baskets).where(F.col("baskets") >= min_baskets))
     together = F.col("together")
     pairs = cooccurrences(trim_long_baskets(baskets, counts)).where(together >= min_baskets)
+    is_small = fits_broadcast(counts)
     for side in ("a", "b"):
-        pairs = lookup(pairs, counts.toDF(side, f"baskets_{side}"), [side], "inner")
+        pairs = lookup(pairs, counts.toDF(side, f"baskets_{side}"), [side], "inner", is_small=is_small)
     confidence = together / F.col("baskets_a")
     return pairs.select(
         F.col("a").alias("product_a"),
@@ -49,8 +50,8 @@ def product_rank(staged: DataFrame) -> DataFrame:
     """
     baskets = materialize(product_sets(staged))
     edges = cooccurrences(baskets.where(~is_long())).withColumnRenamed("together", "weight")
-    cliques = baskets.where(is_long()).withColumnRenamed("items", "nodes")
-    return page_rank(edges, cliques).withColumnRenamed("node", "product_id")
+    cliques = baskets.where(is_long()).withColumnRenamed("items", "names")
+    return page_rank(edges, cliques).withColumnRenamed("name", "product_id")
 
 
 def _basket_count(baskets: DataFrame) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import session
-from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.operators.skew import lookup
 from tillhouse.storage.scratch import materialize
 
 # What one row of two node ids takes in a broadcast hash table, generously.
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels, labels_are_small = _relabel(leaders, "label", labels, labels_are_small), is_small
     labels = materialize(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, components, ["label"]).drop("label")
+    return lookup(labels, components, ["label"], is_small=labels_are_small).drop("label")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -55,5 +55,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, labels_are_small: bool) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
     labels = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    joined = rows.join(F.broadcast(labels), column, "left") if labels_are_small else salted_join(rows, labels, [column])
+    joined = lookup(rows, labels, [column], is_small=labels_are_small)
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)

@@ -2,108 +2,96 @@
 
 Everything travels through hubs. Each node has a hub of its own, to which its neighbours send, and each
 clique has one that all its members send to and listen to. A member takes its own contribution back out
-with a negative send to itself. A clique of n nodes thus costs 2n rows per step instead of n squared.
+by sending its negative to its own hub. A clique of n nodes thus costs n links instead of n squared.
 """
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import fits_broadcast, salted_join
+from tillhouse.operators.skew import fits_broadcast, lookup
 from tillhouse.storage.scratch import materialize
 
-_STEPS_PER_CHECK = 5
+_STEPS_PER_CHECK = 4
 
 
 def page_rank(edges: DataFrame, cliques: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Each `node`'s number of `neighbours` and its `score`; the scores add up to 1.
+    """Each node's `name`, number of `neighbours` and `score`; the scores add up to 1.
 
-    `edges` holds nodes `a` and `b` with a `weight`. `cliques`, which must be stored, holds arrays of two
-    or more distinct `nodes`, and adds its `weight` to the edge between any two of them.
+    `edges` holds the names `a` and `b` with a `weight`. `cliques` holds arrays of two or more distinct
+    `names`, and adds its `weight` to the edge between any two of them.
 
     Iteration ends once a step moves no score by more than `tolerance` times the teleport share. The
     solution is that share pushed through a non-negative operator, so every score's relative error is
     then within `tolerance` as well.
     """
-    arcs, members = _arcs(materialize(edges)), _members(cliques)
-    nodes = materialize(_nodes(arcs, members))
+    ends = materialize(_ends(edges, cliques))
+    nodes = materialize(_nodes(ends))
+    is_small = fits_broadcast(nodes)
+    links = materialize(_links(ends, nodes, is_small))
+    listeners = links.where((F.col("hub") == F.col("node")) | (F.col("hub") < 0)).select("hub", "node")
+
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     teleport = (1 - damping) / max(node_count, 1)
     # An undirected graph has real eigenvalues, for which this momentum is the best (Golub and Varga, 1961).
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
-
-    own_hubs = nodes.select("node", _hub_of("node"), (-F.col("clique_weight")).alias("weight"), "strength")
-    listeners = own_hubs.unionByName(members.drop("size"), allowMissingColumns=True)
-    sends = listeners.drop("strength").unionByName(arcs)
-    is_small = fits_broadcast(nodes)
-
-    def send(values: DataFrame) -> DataFrame:
-        return sends.join(F.broadcast(values), "node") if is_small else salted_join(sends, values, ["node"], "inner")
-
-    def step(scores: DataFrame) -> DataFrame:
-        flow = F.col("guess") / F.col("strength") * F.col("weight")
-        own_values = (F.max(F.when(F.col("weight") <= 0, F.col(name))).alias(name) for name in ("guess", "previous"))
-        received = send(scores).groupBy("hub").agg(F.sum(flow).alias("inflow"), *own_values)
-        score = teleport + damping * F.sum("inflow")
-        return (
-            received.join(listeners, "hub")
-            .groupBy("node")
-            .agg(
-                score.alias("score"),
-                (score + momentum * (score - F.max("previous"))).alias("guess"),
-                F.max("guess").alias("previous"),
-                F.max("strength").alias("strength"),
-            )
-        )
+    at_hub = [
+        F.sum(F.col("guess") * F.col("share")).alias("inflow"),
+        *(F.max(F.when(F.col("hub") == F.col("node"), F.col(name))).alias(name) for name in ("guess", "previous")),
+    ]
+    score = teleport + damping * F.sum("inflow")
+    at_node = [
+        score.alias("score"),
+        (score + momentum * (score - F.max("previous"))).alias("guess"),
+        F.max("guess").alias("previous"),
+    ]
 
     # Without teleporting, scores would be proportional to strength, which makes a close first guess.
     first_guess = teleport + damping * F.col("strength") / F.lit(total_strength)
     scores, moved = nodes.withColumns({"guess": first_guess, "previous": first_guess}), math.inf
     while moved > tolerance * teleport:
         for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
+            received = lookup(links, scores, ["node"], "inner", is_small=is_small).groupBy("hub").agg(*at_hub)
+            scores = received.join(listeners, "hub").groupBy("node").agg(*at_node)
         scores = materialize(scores)
         moved = scores.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0] or 0.0
-    return _neighbours(nodes, send, listeners).join(scores.select("node", "score"), "node")
+    return scores.join(nodes, "node").join(_neighbours(links, listeners), "node").select("name", "neighbours", "score")
 
 
-def _hub_of(node: str) -> Column:
-    """A node's own hub. The hubs of cliques are plain numbers, so the two kinds never meet."""
-    return F.concat(F.lit("="), node).alias("hub")
+def _ends(edges: DataFrame, cliques: DataFrame) -> DataFrame:
+    """A row per `name` and edge, with the `other` end, and per name and `clique`, which has a negative number."""
+    directions = (F.struct(F.col(name).alias("name"), F.col(other).alias("other")) for name, other in ("ab", "ba"))
+    numbered = cliques.withColumns({"clique": -1 - F.monotonically_increasing_id(), "partners": F.size("names") - 1})
+    members = numbered.select(F.explode("names").alias("name"), "clique", "weight", "partners")
+    arcs = edges.select(F.inline(F.array(*directions)), "weight", F.lit(1).alias("partners"))
+    return arcs.unionByName(members, allowMissingColumns=True)
 
 
-def _arcs(edges: DataFrame) -> DataFrame:
-    directions = (F.struct(F.col(sender).alias("node"), _hub_of(receiver)) for sender, receiver in ("ab", "ba"))
-    return edges.select(F.inline(F.array(*directions)), "weight")
-
-
-def _members(cliques: DataFrame) -> DataFrame:
-    named = cliques.withColumns({"hub": F.monotonically_increasing_id().cast("string"), "size": F.size("nodes")})
-    return named.select(F.explode("nodes").alias("node"), "hub", "weight", "size")
+def _nodes(ends: DataFrame) -> DataFrame:
+    """Each name's positive `node` number, its `strength` (total edge weight) and the `echo` of its cliques."""
+    totals = ends.groupBy("name").agg(
+        F.sum(F.col("weight") * F.col("partners")).alias("strength"),
+        F.sum(F.when(F.isnotnull("clique"), F.col("weight")).otherwise(0)).alias("echo"),
+    )
+    return totals.withColumn("node", F.monotonically_increasing_id() + 1)
 
 
-def _nodes(arcs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each node's `strength` (total edge weight), the `clique_weight` that returns to it, and a `serial` from 1."""
-    weight = F.col("weight")
-    return (
-        arcs.unionByName(members, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.sum(weight * F.coalesce(F.col("size") - 1, F.lit(1))).alias("strength"),
-            F.sum(F.when(F.col("size").isNotNull(), weight).otherwise(0)).alias("clique_weight"),
-        )
-        .withColumn("serial", F.monotonically_increasing_id() + 1)
+def _links(ends: DataFrame, nodes: DataFrame, is_small: bool) -> DataFrame:
+    """The `share` of its score that each `node` sends to a `hub`."""
+    own_hubs = nodes.selectExpr("name AS other", "node AS hub")
+    senders = lookup(ends, nodes, ["name"], is_small=is_small)
+    outward = lookup(senders, own_hubs, ["other"], is_small=is_small)
+    return outward.selectExpr("node", "coalesce(hub, clique) AS hub", "weight / strength AS share").union(
+        nodes.selectExpr("node", "node", "-echo / strength")
     )
 
 
-def _neighbours(nodes: DataFrame, send: Callable[[DataFrame], DataFrame], listeners: DataFrame) -> DataFrame:
+def _neighbours(links: DataFrame, listeners: DataFrame) -> DataFrame:
     """Every node sends one bit of a bitmap; the bits that a node hears are its neighbours' and its own."""
     return (
-        send(nodes.select("node", "serial"))
-        .groupBy("hub", F.bitmap_bucket_number("serial").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("serial")).alias("senders"))
+        links.groupBy("hub", F.bitmap_bucket_number("node").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("node")).alias("senders"))
         .join(listeners, "hub")
         .groupBy("node", "bucket")
         .agg(F.bitmap_count(F.bitmap_or_agg("senders")).alias("heard"))

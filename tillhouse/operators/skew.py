@@ -31,7 +31,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within the broadcast limit."""
-    width = sum((_variable_bytes(column) for column in table.schema), F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.schema)))
+    width = sum(map(_variable_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.schema)))
     return (table.agg(F.sum(width)).first()[0] or 0) < session.broadcast_bytes(table.sparkSession)
 
 
@@ -53,9 +53,14 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join to a table that is usually small: broadcast if it measures so, else a salted join."""
-    if fits_broadcast(table):
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, is_small: bool | None = None
+) -> DataFrame:
+    """Join to a table that is usually small: broadcast if it measures so, else a salted join.
+
+    A caller that has measured the table already, or one as large, passes the verdict as `is_small`.
+    """
+    if fits_broadcast(table) if is_small is None else is_small:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 

@@ -57,4 +57,4 @@ def build_models(
 def _helper_views(model: str, staging: str, layout: Layout) -> dict[str, str]:
     if model == DIMENSION:
         return views.phone_views(staging)
-    return {"flattened_items": views.flattened_items_view(staging, layout)}
+    return {"flattened_items_array": views.flattened_items_view(staging, layout)}

@@ -5,7 +5,6 @@ under its id therefore carries on where it stopped, and a finished run changes n
 """
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ def run_day(warehouse: Warehouse, data_dir: str, feed_location: str, run_id: str
     `data_dir` holds open_baskets, product_catalog and rate_documents. New customers continue the ids
     of the warehouse's dimension, which may be absent. Returns the fact table.
     """
-    spark, load = warehouse.spark, Load(run_id or uuid4().hex)
+    spark, load = warehouse.spark, Load.of_run(run_id)
     pending = pending_models(warehouse, load)
     if pending and not _resume_staging(warehouse, load):
         feed = open_feed(spark, feed_location)
@@ -61,7 +60,7 @@ def load_files(
     Each file is a run of its own, but all are handled in one pass. A faulty file is aborted and changes
     neither model. For 'prod' the report is also appended to the `load_report` table.
     """
-    load, report_name = Load(run_id or uuid4().hex), warehouse.model_name(LOAD_REPORT)
+    load, report_name = Load.of_run(run_id), warehouse.model_name(LOAD_REPORT)
     if not warehouse.stored(report_name).has_applied(load):
         if not _resume_staging(warehouse, load):
             load_staging(warehouse, landing, files, load=load)
@@ -80,7 +79,7 @@ def load_model(
 
     Aborted files are listed in the staging schema's `file_status`.
     """
-    load = Load(run_id or uuid4().hex)
+    load = Load.of_run(run_id)
     pending = pending_models(warehouse, load, [model])
     if pending and not _resume_staging(warehouse, load):
         load_staging(warehouse, landing, files, load=load)

@@ -49,7 +49,7 @@ def merged_lines(fact: Table) -> DataFrame:
 
 def _lines(winners: DataFrame) -> DataFrame:
     """A transaction corrected to no items keeps one keyless row, so that an old replay can't revive it."""
-    return document_lines(winners.hint("rebalance", "batch_month"), ["arrival_no", "batch_month"], keep_empty=True)
+    return document_lines(winners, ["arrival_no", "batch_month"], keep_empty=True)
 
 
 def _set_aside(rows: DataFrame, quarantine: Table) -> None:

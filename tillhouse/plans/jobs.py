@@ -36,17 +36,25 @@ from tillhouse.storage.warehouse import Warehouse
 
 
 def transactions_fact(
-    spark: SparkSession, data_dir: str, out: str | None = None, custom_schema: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    custom_schema: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Build the transaction-item fact from staging: one line per item, with a line key and the total."""
-    return _build_from_journal(Warehouse.at(spark, out, custom_schema), data_dir, FACT)
+    return _build_from_journal(Warehouse.at(spark, out, custom_schema), data_dir, FACT, run_id)
 
 
 def customers_dim(
-    spark: SparkSession, data_dir: str, out: str | None = None, custom_schema: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    custom_schema: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Build the customer dimension from staging: distinct customers with cleaned names and phones."""
-    return _build_from_journal(Warehouse.at(spark, out, custom_schema), data_dir, DIMENSION)
+    return _build_from_journal(Warehouse.at(spark, out, custom_schema), data_dir, DIMENSION, run_id)
 
 
 def flattened_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,37 +133,48 @@ def produce_transaction_feed(spark: SparkSession, data_dir: str, out: str | None
 
 
 def daily_run_end_to_end(
-    spark: SparkSession, data_dir: str, out: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    feed_location: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run the whole day, from till baskets to the fact, with a dimension that starts as the known customers."""
     warehouse = Warehouse.at(spark, out)
     daily.adopt_dimension(warehouse, read_known_customers(spark, data_dir), {"file_name": "string"})
-    return daily.run_day(warehouse, data_dir, f"{warehouse.root}/feed", run_id).select(*transactions.FACT_COLUMNS)
+    fact = daily.run_day(warehouse, data_dir, feed_location or f"{warehouse.root}/feed", run_id)
+    return fact.select(*transactions.FACT_COLUMNS)
 
 
-def load_with_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def load_with_quarantine(
+    spark: SparkSession, data_dir: str, out: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Stage the landed lines one by one, quarantining the faulty ones; returns each line's outcome."""
     parsed = materialize(parse_lines(read_input(spark, data_dir, "landed_lines")))
-    stage_lines(Warehouse.at(spark, out), parsed, on_error="quarantine")
+    stage_lines(Warehouse.at(spark, out), parsed, on_error="quarantine", load=Load.of_run(run_id))
     return parsed.select("file_name", "line_no", "outcome", F.size("documents").alias("documents"), "repaired")
 
 
 def transactions_fact_append(
-    spark: SparkSession, data_dir: str, out: str | None = None, cutover: date = CUTOVER
+    spark: SparkSession, data_dir: str, out: str | None = None, cutover: date = CUTOVER, run_id: str | None = None
 ) -> DataFrame:
     """Append every daily batch to the fact, which the first of two loads creates."""
     warehouse = Warehouse.at(spark, out)
-    for rows in two_loads(spark, data_dir, cutover):
-        warehouse.append(warehouse.model_name(FACT), transactions.transactions_fact(rows, BY_BATCH))
-    return warehouse.table(warehouse.model_name(FACT))
+    name = warehouse.model_name(FACT)
+    for number, rows in enumerate(two_loads(spark, data_dir, cutover)):
+        warehouse.append(name, transactions.transactions_fact(rows, BY_BATCH), Load.of_run(run_id, number))
+    return warehouse.table(name)
 
 
-def customers_dim_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def customers_dim_append(
+    spark: SparkSession, data_dir: str, out: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Append every daily batch's distinct customers to a dimension that starts as the known customers."""
     warehouse = Warehouse.at(spark, out)
+    name = warehouse.model_name(DIMENSION)
     daily.adopt_dimension(warehouse, read_known_customers(spark, data_dir), {"batch_date": "date"})
-    warehouse.append(warehouse.model_name(DIMENSION), customers.customers_dim(read_staged(spark, data_dir), BY_BATCH))
-    return warehouse.table(warehouse.model_name(DIMENSION))
+    warehouse.append(name, customers.customers_dim(read_staged(spark, data_dir), BY_BATCH), Load.of_run(run_id))
+    return warehouse.table(name)
 
 
 def dev_views_refresh(
@@ -272,10 +291,10 @@ def late_revenue_restatement(
     return changed.where(F.col("sale_date") < cutover)
 
 
-def _build_from_journal(warehouse: Warehouse, data_dir: str, model: str) -> DataFrame:
+def _build_from_journal(warehouse: Warehouse, data_dir: str, model: str, run_id: str | None) -> DataFrame:
     journal = "staged_transactions"
     warehouse.declare(warehouse.source_name(RAW_DATA), input_path(data_dir, journal), INPUT_TABLES[journal])
-    build_models(warehouse, ONE_LOAD, models=[model])
+    build_models(warehouse, ONE_LOAD, models=[model], load=Load.of_run(run_id))
     return warehouse.table(warehouse.model_name(model))
 
 

@@ -1,7 +1,8 @@
 """Bulk loads of landed files into the staging schema."""
 
+import logging
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ PRODUCTS = "products"
 
 OnError = Literal["abort_file", "abort_load", "quarantine"]
 
+_log = logging.getLogger(__name__)
+
 
 class FaultyFileError(RuntimeError):
     """A load that tolerates no fault met one."""
@@ -61,7 +64,7 @@ def stage_lines(
     A faulty line makes 'abort_file' leave out its whole file, 'abort_load' fail with staging unchanged,
     and 'quarantine' leave out just that line and append it to the quarantine table.
     """
-    if on_error not in ("abort_file", "abort_load", "quarantine"):
+    if on_error not in get_args(OnError):
         raise ValueError(f"unknown on_error: {on_error!r}")
     status_name = warehouse.source_name(FILE_STATUS)
     warehouse.replace(status_name, _file_status(parsed, "partial" if on_error == "quarantine" else "aborted"), load)
@@ -69,18 +72,21 @@ def stage_lines(
 
     if on_error == "quarantine":
         warehouse.append(warehouse.source_name(QUARANTINE), faulty_lines(parsed), load)
-    elif on_error == "abort_file":
+    elif first := aborted.orderBy("file_name").first():
+        fault = f"{first.first_error} fault in {first.file_name}, line {first.first_error_line}"
+        if on_error == "abort_load":
+            raise FaultyFileError(fault)
+        _log.warning("%s; %s lists all files that were left out", fault, status_name)
         parsed = lookup(parsed, aborted.select("file_name"), ["file_name"], "left_anti")
-    elif fault := aborted.orderBy("file_name").first():
-        raise FaultyFileError(f"{fault.file_name}, line {fault.first_error_line}: {fault.first_error} fault")
     warehouse.replace(warehouse.source_name(RAW_DATA), staged_documents(parsed), load)
 
 
 def _file_status(parsed: DataFrame, if_faulty: str) -> DataFrame:
     first_lines = [F.min(F.when(F.col("outcome") == fault, F.col("line_no"))) for fault in FAULTS]
     first_line = F.least(*first_lines)
+    first_fault = F.coalesce(*(F.when(line == first_line, fault) for fault, line in zip(FAULTS, first_lines)))
     return parsed.groupBy("file_name").agg(
         F.when(first_line.isNull(), "loaded").otherwise(if_faulty).alias("status"),
         first_line.alias("first_error_line"),
-        F.coalesce(*(F.when(line == first_line, fault) for fault, line in zip(FAULTS, first_lines))).alias("first_error"),
+        first_fault.alias("first_error"),
     )

@@ -4,18 +4,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.json_values import json_kind, json_objects, lower_keys, member
 from tillhouse.schemas import CUSTOMER, DOCUMENT, ITEM
-from tillhouse.sources.documents import line_text
+from tillhouse.sources.documents import is_plain_document, line_text
 from tillhouse.storage.scratch import materialize
 
-EXPECTED_PATHS = (
-    *DOCUMENT.names,
-    *(f"customer.{name}" for name in CUSTOMER.names),
-    *(f"items.{name}" for name in ITEM.names),
-)
+EXPECTED_TYPES = {
+    f"{prefix}{field.name}": field.dataType
+    for prefix, schema in (("", DOCUMENT), ("customer.", CUSTOMER), ("items.", ITEM))
+    for field in schema
+}
 
+_KINDS = {T.StringType: "string", T.StructType: "object", T.ArrayType: "array"}
 _OBJECT = "map<string,variant>"
 # In valid JSON: everything up to the next number that stands outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
@@ -23,25 +25,14 @@ _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 def schema_drift_report(lines: DataFrame) -> DataFrame:
     """Each path and JSON type, down to the keys of customer and items, with its documents and first and last file."""
-    members = F.col("members")
-    customer, items = (member(members, lower_keys(members), name) for name in ("customer", "items"))
-
-    def fields(values: Column, prefix: str) -> Column:
-        def describe(entry: Column) -> Column:
-            path = F.concat(F.lit(prefix), entry["key"]) if prefix else F.lower(entry["key"])
-            return F.struct(path.alias("path"), json_kind(entry["value"]).alias("kind"))
-
-        return F.coalesce(F.transform(F.map_entries(values), describe), F.array())
-
-    item_fields = F.transform(F.try_variant_get(items, "$", f"array<{_OBJECT}>"), lambda item: fields(item, "items."))
-    found = F.concat(
-        fields(members, ""),
-        fields(F.try_variant_get(customer, "$", _OBJECT), "customer."),
-        F.coalesce(F.flatten(item_fields), F.array()),
-    )
+    text = F.col("text")
+    # A plain document without nulls or empty items has just the expected fields, so it needn't be parsed.
+    is_as_expected = is_plain_document(text) & ~text.contains("null") & ~text.contains("[]")
+    expected = (_field(F.lit(path), F.lit(_KINDS.get(type(kind), "number"))) for path, kind in EXPECTED_TYPES.items())
+    documents = F.when(is_as_expected, F.array(F.array(*expected))).otherwise(F.transform(json_objects(text), _fields))
     return (
-        lines.select("file_name", F.explode(json_objects(line_text(F.col("line")))).alias("members"))
-        .select("file_name", F.inline(F.array_distinct(found)))
+        lines.withColumn("text", line_text(F.col("line")))
+        .select("file_name", F.inline(F.flatten(documents)))
         .groupBy("path", "kind", "file_name")
         .count()
         .groupBy("path", "kind")
@@ -50,7 +41,7 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
             F.min("file_name").alias("first_file"),
             F.max("file_name").alias("last_file"),
         )
-        .withColumn("expected", F.col("path").isin(*EXPECTED_PATHS))
+        .withColumn("expected", F.col("path").isin(*EXPECTED_TYPES))
     )
 
 
@@ -64,7 +55,7 @@ def customer_extra_fields(lines: DataFrame) -> DataFrame:
     where = ("file_name", "line_no", "place")
     text = F.col("text")
     twins = json_objects(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
-    extras = F.transform(json_objects(text), _extra_members)
+    extras = F.when(~is_plain_document(text), F.transform(json_objects(text), _extra_members))
     has_extras = F.exists("values", lambda values: F.size(values) > 0)
     objects = (
         lines.withColumn("text", line_text(F.col("line")))
@@ -96,6 +87,26 @@ def customer_extra_fields(lines: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, levels)
 
 
+def _field(path: Column, kind: Column) -> Column:
+    return F.struct(path.alias("path"), kind.alias("kind"))
+
+
+def _fields(document: Column) -> Column:
+    """The document's distinct paths and kinds."""
+
+    def listed(members: Column, prefix: str) -> Column:
+        def describe(entry: Column) -> Column:
+            path = F.concat(F.lit(prefix), entry["key"]) if prefix else F.lower(entry["key"])
+            return _field(path, json_kind(entry["value"]))
+
+        return F.coalesce(F.transform(F.map_entries(members), describe), F.array())
+
+    customer, items = (member(document, lower_keys(document), name) for name in ("customer", "items"))
+    of_items = F.transform(F.try_variant_get(items, "$", f"array<{_OBJECT}>"), lambda item: listed(item, "items."))
+    of_customer = listed(F.try_variant_get(customer, "$", _OBJECT), "customer.")
+    return F.array_distinct(F.concat(listed(document, ""), of_customer, F.coalesce(F.flatten(of_items), F.array())))
+
+
 def _extra_members(document: Column) -> Column:
     customer = F.try_variant_get(member(document, lower_keys(document), "customer"), "$", _OBJECT)
     return F.map_filter(customer, lambda key, _: ~key.isin(CUSTOMER.names))

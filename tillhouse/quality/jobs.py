@@ -11,7 +11,7 @@ from tillhouse.models.layout import BY_BATCH
 from tillhouse.models.products import product_dim
 from tillhouse.models.transactions import transactions_fact
 from tillhouse.quality import constraints, customers, deliveries, drift, prices, sharing
-from tillhouse.session import CARD_SECRET
+from tillhouse.session import CARD_SECRET, side_by_side
 from tillhouse.sources.inputs import (
     read_baskets,
     read_catalog,
@@ -30,8 +30,10 @@ _TRIAL_SECRET = "trial run"
 def transaction_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sort staged transactions into a clean table and a quarantine, and list every broken rule."""
     passing, failing = deliveries.validate(read_staged(spark, data_dir))
-    save(passing, out, "clean_transactions")
-    return save(failing, out, "quarantined_transactions").select(
+    _, quarantined = side_by_side(
+        spark, lambda: save(passing, out, "clean_transactions"), lambda: save(failing, out, "quarantined_transactions")
+    )
+    return quarantined.select(
         "arrival_no", F.explode("rules").alias("rule"), F.col("id").alias("transaction_id"), "batch_date"
     )
 

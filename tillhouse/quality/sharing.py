@@ -19,7 +19,7 @@ def mask_customers(dimension: DataFrame, secret: str) -> DataFrame:
             "customer_id",
             mask_card(card).alias("card_masked"),
             is_valid_card(card).alias("card_valid"),
-            card_token(card, secret).alias("card_token"),
+            card_token(dimension.sparkSession, card, secret).alias("card_token"),
         )
     )
 

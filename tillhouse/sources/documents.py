@@ -18,6 +18,11 @@ def line_text(line: Column) -> Column:
     return F.make_valid_utf8(line.cast("string"))
 
 
+def is_plain_document(text: Column) -> Column:
+    """Whether the text is one document exactly as the feed writes it, which most lines are."""
+    return text.rlike(rf"^{plain_form(DOCUMENT)}\r?\z")
+
+
 def is_faulty() -> Column:
     return F.col("outcome").isin(*FAULTS)
 
@@ -52,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("_text", line_text(F.col("line")))
-        .withColumn("_is_plain", text.rlike(rf"^{plain_form(DOCUMENT)}\r?\z"))
+        .withColumn("_is_plain", is_plain_document(text))
         .withColumn("_parsed", F.when(~is_plain, F.transform(json_objects(text), _read_document)))
         .withColumn("outcome", outcome)
         .withColumns(

@@ -39,6 +39,11 @@ class Load:
     name: str
     sequence: int = 0
 
+    @classmethod
+    def of_run(cls, run_id: str | None, sequence: int = 0) -> "Load":
+        """A run's load. Without an id it is unlike any other, and so is never taken for a retry."""
+        return cls(run_id or uuid4().hex, sequence)
+
 
 @dataclass(frozen=True)
 class Version:

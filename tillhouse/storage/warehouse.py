@@ -80,8 +80,8 @@ class Warehouse:
         self.register_appended(name, table)
 
     def create_view(self, name: str, query: str) -> None:
-        self._free_name(name)
-        self.spark.sql(f"CREATE VIEW {quoted_name(name)} COMMENT {_literal(self._label)} AS {query}")
+        self._free_name(name, keep_view=True)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(name)} COMMENT {_literal(self._label)} AS {query}")
 
     def register_replaced(self, name: str, table: Table) -> None:
         (folder,) = table.version.folders
@@ -115,7 +115,7 @@ class Warehouse:
         definition = f"{quoted_name(name)} ({schema.toDDL()}) USING parquet"
         self.spark.sql(f"CREATE TABLE {definition} COMMENT {_literal(self._label)} {clauses}")
 
-    def _free_name(self, name: str) -> None:
+    def _free_name(self, name: str, keep_view: bool = False) -> None:
         """Make room for a new entry. Dropping a view or an external table deletes no files."""
         entry = self._entry(name)
         if entry is None:
@@ -124,8 +124,10 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(schema)} LOCATION {location}")
         elif entry.tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table that doesn't belong to this warehouse")
-        else:
-            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {quoted_name(name)}")
+        elif entry.tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {quoted_name(name)}")
+        elif not keep_view:
+            self.spark.sql(f"DROP VIEW {quoted_name(name)}")
 
 
 def quoted_name(name: str) -> str:

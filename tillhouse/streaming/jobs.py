@@ -1,6 +1,7 @@
 """The streaming jobs over a folder of input tables. Each works off the files that have arrived and ends.
 
 With `out`, tables and checkpoints are kept there, and the next call carries on with the new files only.
+With an `interval` such as '1 minute', a job keeps looking for new files until its queries are stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,41 +13,51 @@ from tillhouse.streaming import activity, ingest, revenue
 from tillhouse.streaming.runtime import StreamJob
 
 
-def stream_landed_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_landed_ingest(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Ingest landed JSON continuously into staging, quarantining faulty lines."""
-    job = _job(spark, out, "landed_ingest")
+    job = _job(spark, out, "landed_ingest", interval)
     ingest.ingest_lines(job, stream_input(spark, data_dir, "landed_lines"))
     job.wait()
     return document_summaries(job.table(ingest.STAGING).read())
 
 
-def stream_landing_folder(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
+def stream_landing_folder(
+    spark: SparkSession, landing: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Ingest the JSON files of a landing folder continuously, quarantining faulty lines, and return staging."""
-    job = _job(spark, out, "folder_ingest")
+    job = _job(spark, out, "folder_ingest", interval)
     ingest.ingest_folder(job, landing)
     job.wait()
     return job.table(ingest.STAGING).read()
 
 
-def stream_transactions_fact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_transactions_fact(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append fact lines as transactions arrive, dropping replays and unchanged repeats."""
-    job = _job(spark, out, "live_fact")
+    job = _job(spark, out, "live_fact", interval)
     ingest.append_fact(job, stream_input(spark, data_dir, "staged_transactions"))
     job.wait()
     return job.read_files(ingest.FACT)
 
 
-def stream_customers_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_customers_upsert(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep one current, cleaned row per customer from the stream of transactions."""
-    job = _job(spark, out, "live_customers")
+    job = _job(spark, out, "live_customers", interval)
     ingest.upsert_customers(job, stream_input(spark, data_dir, "staged_transactions"))
     job.wait()
     return ingest.current_customers(job)
 
 
-def stream_basket_pricing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_basket_pricing(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Price baskets as they arrive, and hold back those that can't be priced."""
-    job = _job(spark, out, "live_pricing")
+    job = _job(spark, out, "live_pricing", interval)
     baskets = stream_input(spark, data_dir, "open_baskets")
     ingest.price_arriving_baskets(job, baskets, read_catalog(spark, data_dir), read_rates(spark, data_dir))
     job.wait()
@@ -54,29 +65,35 @@ def stream_basket_pricing(spark: SparkSession, data_dir: str, out: str | None =
     return priced.unionByName(held, allowMissingColumns=True).select("basket_no", "id", "status", "store_id", "total")
 
 
-def stream_store_revenue(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_store_revenue(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep weekly revenue per store live, applying corrections and setting aside rows over a week late."""
-    job = _job(spark, out, "live_revenue")
+    job = _job(spark, out, "live_revenue", interval)
     revenue.track_weekly_revenue(job, stream_input(spark, data_dir, "staged_transactions"))
     job.wait()
     return job.table(revenue.WEEKLY_REVENUE).read()
 
 
-def stream_card_velocity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_card_velocity(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Alert when one card pays for three or more transactions within a sliding week."""
-    job = _job(spark, out, "card_velocity")
+    job = _job(spark, out, "card_velocity", interval)
     activity.watch_card_velocity(job, stream_input(spark, data_dir, "staged_transactions"))
     job.wait()
     return activity.card_alerts(job)
 
 
-def stream_customer_spells(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_customer_spells(
+    spark: SparkSession, data_dir: str, out: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Group each customer's purchases into spells of activity, merging spells that a late sale bridges."""
-    job = _job(spark, out, "spells")
+    job = _job(spark, out, "spells", interval)
     activity.track_spells(job, stream_input(spark, data_dir, "staged_transactions"))
     job.wait()
     return activity.customer_spells(job)
 
 
-def _job(spark: SparkSession, out: str | None, name: str) -> StreamJob:
-    return StreamJob(spark, f"{output_folder(spark, out)}/{name}")
+def _job(spark: SparkSession, out: str | None, name: str, interval: str | None) -> StreamJob:
+    return StreamJob(spark, f"{output_folder(spark, out)}/{name}", interval)
