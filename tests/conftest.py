@@ -9,6 +9,18 @@ from tests.support import LARGE_DATA_ROUTES, settings, write_table
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.session import build_session
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and bookkeeping rather than into rows.
+_MANY_TINY_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms4g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,12 +29,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
-        "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish sooner with the quick compiler alone and a large cache of generated code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
-    return build_session("local[4]", conf)
+    return build_session("local[4]", conf | _MANY_TINY_JOBS)
 
 
 @pytest.fixture

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, odd_rows
 from tests.support import assert_matches_sql, assert_rows, frame, read_table, sale
+from tillhouse.marts import duckdb_sql as marts_sql
+from tillhouse.marts.jobs import refresh_marts
 from tillhouse.models.transactions import transactions_fact
 from tillhouse.plans import compaction, duckdb_sql, fact_merge, feed, jobs, restatement, upserts
 from tillhouse.sources.inputs import read_staged
@@ -115,3 +117,8 @@ def test_restating_rewrites_changed_months_and_removes_emptied_groups(table, sta
     assert_rows(restatement.restate_daily_revenue(closed, arrivals, table, Load("late")), [])
     assert_rows(table.read().select(F.month("sale_date"), "transactions", "revenue"), [(4, 1, 5), (6, 1, 8)])
     assert table.read([date(2024, 4, 1)]).inputFiles() == april
+
+
+def test_refreshed_marts_equal_the_reports_on_their_own(spark, odd_dir, tmp_path):
+    for mart, _ in refresh_marts(spark, odd_dir, str(tmp_path)).collect():
+        assert_matches_sql(Table(spark, f"{tmp_path}/{mart}").read(), getattr(marts_sql, mart.upper()), odd_dir)

@@ -9,6 +9,7 @@ from tillhouse.models import customers, pricing, products, transactions
 from tillhouse.sources.documents import parse_lines
 from tillhouse.sources.inputs import read_baskets, read_catalog, read_input, read_rates, read_staged
 from tillhouse.sources.rates import day_rates
+from tillhouse.storage.scratch import bucketed
 
 
 @pytest.fixture
@@ -52,6 +53,13 @@ def test_a_revenue_report_reads_only_the_nested_fields_it_needs(spark, small_dir
     assert steps(plan, "Sort") == 0
 
 
+def test_a_report_on_a_bucketed_journal_skips_the_shuffle_by_id(spark, small_dir, plan_of):
+    staged, by_id = read_staged(spark, small_dir), "hashpartitioning(transaction_id"
+    assert by_id in plan_of(revenue.daily_store_revenue(staged))
+    with bucketed(staged, "id") as journal:
+        assert by_id not in plan_of(revenue.daily_store_revenue(journal))
+
+
 def test_parsing_needs_neither_a_shuffle_nor_python(spark, small_dir, plan_of):
     plan = plan_of(parse_lines(read_input(spark, small_dir, "landed_lines")))
     assert "Exchange" not in plan and "Python" not in plan

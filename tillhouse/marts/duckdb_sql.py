@@ -195,3 +195,17 @@ SELECT sale.id AS transaction_id, sale.customer_id, sale.sale_date,
        if(known_on IS NULL, NULL, sale.customer.card_number IS DISTINCT FROM known.customer.card_number) AS card_changed
 FROM customer_sales sale
 ASOF LEFT JOIN records known ON known.customer_id = sale.customer_id AND sale.sale_date > known.batch_date"""
+
+_REFRESHED = {
+    "daily_store_revenue": DAILY_STORE_REVENUE,
+    "revenue_rollup": REVENUE_ROLLUP,
+    "store_revenue_trend": STORE_REVENUE_TREND,
+    "top_products_by_month": TOP_PRODUCTS_BY_MONTH,
+    "brand_color_revenue": BRAND_COLOR_REVENUE,
+    "customer_value": CUSTOMER_VALUE,
+    "cohort_retention": COHORT_RETENTION,
+}
+
+REFRESH_MARTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, count(*) AS row_count FROM ({statement})" for name, statement in _REFRESHED.items()
+)

@@ -7,11 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts import affinity, customers, products, refunds, revenue, sketches
+from tillhouse.marts import affinity, customers, products, refresh, refunds, revenue, sketches
 from tillhouse.sources.inputs import CUTOVER, read_catalog, read_known_customers, read_rates, read_staged, two_loads
 from tillhouse.storage.outputs import output_table, save
 
 
+def refresh_marts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store seven everyday reports from a single shuffle of the journal, and count their rows."""
+    return refresh.refresh_marts(read_staged(spark, data_dir), read_catalog(spark, data_dir), out)
+
+
 def daily_store_revenue(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the daily sales per store, the basic mart on the fact."""
     return save(revenue.daily_store_revenue(read_staged(spark, data_dir)), out, "daily_store_revenue")

@@ -8,7 +8,7 @@ from tillhouse.functions import contact_sql
 from tillhouse.functions.flags import varies
 from tillhouse.models.layout import ONE_LOAD, Layout
 from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.operators.skew import fits_broadcast, lookup, salted_join
 from tillhouse.storage.scratch import materialize
 
 DIM_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone", "extension", "address", "card_number")
@@ -88,7 +88,9 @@ def customers_dim_joined(staged: DataFrame) -> DataFrame:
     people = cleaned.drop("phone", "extension")
     # These few rows multiply in the joins, so they keep a fixed number of partitions however small they are.
     paired = people.repartition(session.shuffle_partitions(staged.sparkSession), *people.columns).distinct()
-    for helper in (cleaned.select("transaction_id", "extension").distinct(), materialize(transaction_phones(mixed))):
-        paired = lookup(paired, helper, ["transaction_id"], "inner")
+    # Both helpers are made of a few short columns of `mixed`, so one measurement covers them.
+    is_small = fits_broadcast(mixed)
+    for helper in (cleaned.select("transaction_id", "extension").distinct(), transaction_phones(mixed)):
+        paired = lookup(paired, helper, ["transaction_id"], "inner", is_small=is_small)
     # A row's own phone and extension are among its id's, so all rows can take the direct route as well.
     return staged.selectExpr(*cleaned_customer_sql(PHONE_BY_ID)).union(paired.select(*DIM_COLUMNS)).distinct()

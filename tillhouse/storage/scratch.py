@@ -4,9 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import is_local, shuffle_partitions
 from tillhouse.storage.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -44,11 +46,25 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The rows in a scratch table that lasts for the block, and that any query groups by `key` without a shuffle."""
+    spark, name = rows.sparkSession, f"tillhouse_{uuid4().hex}"
+    folder = _new_folder(spark)
+    try:
+        # With as many buckets as shuffle partitions, rows that were grouped by the key give one file per bucket.
+        rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=str(folder))
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        folder.remove()
+
+
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()

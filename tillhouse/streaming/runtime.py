@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import default_settings
+from tillhouse.session import default_settings, is_local
 from tillhouse.storage.changelog import ChangeLog
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Load, Table
@@ -84,8 +84,12 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.location}/checkpoints/{name}").trigger(**self._trigger)
+        defaults = dict(_STATE_DEFAULTS)
+        if is_local(self.spark):
+            # Each partition opens a state store of its own, and Spark's default of 200 swamps a single machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         # A query copies the session's settings as it starts, so the defaults need to hold only until then.
-        with default_settings(self.spark, _STATE_DEFAULTS):
+        with default_settings(self.spark, defaults):
             self.queries.append(writer.start())
 
 
