@@ -85,6 +85,22 @@ def test_a_stopped_run_is_not_finished_from_another_runs_rows(spark):
         daily.load_rows(warehouse, "monday", None, ONE_LOAD)
 
 
+def test_runs_go_on_appending_to_a_compacted_fact(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def run(run_id, *days):
+        rows = [sale(n, f"{run_id} {n}", 5, day=day) for n, day in enumerate(days)]
+        daily.load_rows(warehouse, run_id, frame(spark, "staged_transactions", rows), ONE_LOAD, models=[FACT])
+
+    run("monday", "20240601", "junk")
+    jobs.compact_warehouse_fact(spark, str(tmp_path))
+    run("tuesday", "20240602", "20240702")
+    run("monday", "20240601", "junk")
+    expected = [("monday 0", 6), ("monday 1", None), ("tuesday 0", 6), ("tuesday 1", 7)]
+    for fact in (spark.table("analytics.transactions_fact"), warehouse.stored("analytics.transactions_fact").read()):
+        assert_rows(fact.selectExpr("transaction_id", "month(sale_month)"), expected)
+
+
 def test_views_store_nothing_and_show_what_the_tables_would(spark, odd_dir, tmp_path):
     warehouse, staged = Warehouse(spark, str(tmp_path), custom_schema="sandbox"), read_staged(spark, odd_dir)
     warehouse.replace("staging.raw_data", staged.limit(0))

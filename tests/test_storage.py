@@ -49,6 +49,8 @@ def test_a_rewrite_touches_only_its_partitions(spark, table):
     assert_rows(table.read(), [(1, "a"), (2, "new")])
     assert_rows(table.read([1, 7]), [(1, "a")])
     assert before.count() == 3
+    with pytest.raises(ValueError, match="partition column key"):
+        table.append(rows(spark, "(3, 'd')").drop("key"))
 
 
 def test_replaced_folders_are_listed_but_not_deleted(spark, table):

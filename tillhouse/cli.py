@@ -26,6 +26,17 @@ _OPTION_FORMS = {
     Sequence[str] | None: {"nargs": "+"},
 }
 
+_OPTION_HELP = {
+    "out": "keep the job's tables below this folder; without it the job is a trial run",
+    "run_id": "names the run, so that starting it again adds nothing twice",
+    "files": "read only these files, named by their path below the landing folder",
+    "target": "publish the models as views (dev) or as appended tables (prod)",
+    "custom_schema": "the catalog schema for the models, instead of 'analytics'",
+    "on_error": "what a faulty line costs: its file, the whole load, or only itself",
+    "cutover": "the first day of the second load, or of the held-out sales",
+    "interval": "keep running, and look for new files this often, such as '1 minute'",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job takes a session and an input folder, and returns its result."""
@@ -67,5 +78,5 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     form = {"choices": get_args(kind)} if get_origin(kind) is Literal else _OPTION_FORMS.get(kind, {})
-    hint = None if parameter.default is None else "default: %(default)s"
+    hint = _OPTION_HELP.get(parameter.name, "") + ("" if parameter.default is None else " (default: %(default)s)")
     command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=hint, **form)

@@ -8,6 +8,7 @@ from tillhouse.models import views
 from tillhouse.models.customers import customers_dim
 from tillhouse.models.layout import Layout
 from tillhouse.models.transactions import transactions_fact
+from tillhouse.plans.compaction import with_sale_month
 from tillhouse.plans.staging import RAW_DATA
 from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import scratch_scope
@@ -35,6 +36,7 @@ def build_models(
 
     Their helper models are views for either target. Without a `load`, building twice appends twice.
     The models don't depend on each other, so they are built side by side; if one fails, the other finishes.
+    A fact that was compacted keeps its folders per month.
     """
     if target not in get_args(Target) or not set(models) <= set(MODELS):
         raise ValueError(f"can't build {list(models)} for target {target!r}")
@@ -44,9 +46,12 @@ def build_models(
         name = warehouse.model_name(model)
         if target == "dev":
             warehouse.create_view(name, _VIEWS[model](quoted_name(staging), layout))
-        else:
-            with scratch_scope():
-                warehouse.append(name, _TABLES[model](warehouse.table(staging), layout), load)
+            return
+        with scratch_scope():
+            rows = _TABLES[model](warehouse.table(staging), layout)
+            if warehouse.stored(name).version.partition_by == "sale_month":
+                rows = with_sale_month(rows).hint("rebalance", "sale_month")
+            warehouse.append(name, rows, load)
 
     for model in models:
         for helper, query in _helper_views(model, quoted_name(staging), layout).items():

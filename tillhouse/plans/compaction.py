@@ -12,13 +12,18 @@ from tillhouse.functions.money import total
 from tillhouse.storage.tables import Table
 
 
+def with_sale_month(lines: DataFrame) -> DataFrame:
+    """Add the column that a compacted fact is partitioned by; it is null unless the date is real."""
+    return lines.withColumn("sale_month", F.trunc(real_day(F.col("transaction_date")), "month"))
+
+
 def compact_fact(fact: Table, target_file_bytes: int = 256 * 1024**2) -> None:
     """Rewrite the fact into one folder per `sale_month`, in files near the target size.
 
     Each month gets as many files as its share of the lines needs, and each file a task of its own.
     Readers switch only after the new files are counted; until then they get the old table.
     """
-    lines = fact.read().withColumn("sale_month", F.trunc(real_day(F.col("transaction_date")), "month"))
+    lines = with_sale_month(fact.read())
     # One row per month, so the calendar bounds what is collected here and broadcast below.
     month_lines = dict(lines.groupBy("sale_month").count().collect())
     line_count, ideal_files = sum(month_lines.values()), fact.size() / target_file_bytes

@@ -280,6 +280,18 @@ def fact_compaction(
     return compaction.monthly_contents(fact.read())
 
 
+def compact_warehouse_fact(
+    spark: SparkSession, warehouse_dir: str, custom_schema: str | None = None, target_file_bytes: int = 256 * 1024**2
+) -> DataFrame:
+    """Compact the fact that daily runs have built in a warehouse folder; later runs go on appending to it."""
+    warehouse = Warehouse.at(spark, warehouse_dir, custom_schema)
+    name = warehouse.model_name(FACT)
+    fact = warehouse.stored(name)
+    compaction.compact_fact(fact, target_file_bytes)
+    warehouse.register_appended(name, fact)
+    return warehouse.table(name)
+
+
 def late_revenue_restatement(
     spark: SparkSession, data_dir: str, out: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:

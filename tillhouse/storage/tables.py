@@ -26,6 +26,9 @@ from tillhouse.storage.files import SharedPath
 
 PartitionValue = date | int | bool | None
 
+# What Spark calls the folder of rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "lineSep": "\n", "mode": "FAILFAST"},
@@ -124,7 +127,10 @@ class Table:
             unknown = [name for name in rows.columns if name not in self.schema.names]
             if unknown:
                 raise ValueError(f"the table at {self.location} has no columns {unknown}")
-            rows, partition_by = rows.to(self.schema), self.version.partition_by
+            partition_by = self.version.partition_by
+            if partition_by and partition_by not in rows.columns:
+                raise ValueError(f"rows for the table at {self.location} need its partition column {partition_by}")
+            rows = rows.to(self.schema)
         dropped = set(self._folders_of(partitions))
         self._commit(rows, partition_by, [folder for folder in self.version.folders if folder not in dropped], load)
 
@@ -143,11 +149,14 @@ class Table:
         """The bytes of the files in use."""
         return sum((self._root / folder).size() for folder in self.version.folders)
 
+    def commits(self) -> set[str]:
+        """The commit folders in use."""
+        return {folder.split("/")[0] for folder in self.version.folders}
+
     def obsolete_folders(self) -> list[str]:
         """Commit folders of replaced or failed writes, which no reader of this version needs."""
-        in_use = {folder.split("/")[0] for folder in self.version.folders}
-        commits = (name for name in self._root.children() if name.startswith("commit="))
-        return [f"{self.location}/{name}" for name in commits if name not in in_use]
+        written = {name for name in self._root.children() if name.startswith("commit=")}
+        return [f"{self.location}/{name}" for name in sorted(written - self.commits())]
 
     def _commit(
         self,
@@ -184,7 +193,7 @@ class Table:
             return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
 
     def _folders_of(self, partitions: Iterable[PartitionValue]) -> list[str]:
-        names = {"__HIVE_DEFAULT_PARTITION__" if value is None else str(value).lower() for value in partitions}
+        names = {NULL_PARTITION if value is None else str(value).lower() for value in partitions}
         if names and self.exists() and self.version.partition_by is None:
             raise ValueError(f"the table at {self.location} is not partitioned")
         return [folder for folder in self.version.folders if folder.rpartition("=")[2] in names]

@@ -9,7 +9,7 @@ from pyspark.sql.catalog import Table as CatalogEntry
 
 from tillhouse.storage.files import SharedPath
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.tables import Load, Table
+from tillhouse.storage.tables import NULL_PARTITION, Load, Table
 
 # Partition column of appended tables in the catalog: one partition per append.
 _COMMIT = "_commit"
@@ -88,12 +88,14 @@ class Warehouse:
         self.declare(name, f"{table.location}/{folder}", table.schema)
 
     def register_appended(self, name: str, table: Table) -> None:
-        schema = T.StructType([*table.schema, T.StructField(_COMMIT, T.StringType())])
-        if not self._is_registered(name, schema):
-            self._create_table(name, schema, f"PARTITIONED BY ({_COMMIT}) LOCATION {_literal(table.location)}")
-        locations = {folder.removeprefix("commit="): f"{table.location}/{folder}" for folder in table.version.folders}
-        partitions = (f"PARTITION ({_COMMIT} = '{key}') LOCATION {_literal(path)}" for key, path in locations.items())
-        self.spark.sql(f"ALTER TABLE {quoted_name(name)} ADD IF NOT EXISTS {' '.join(partitions)}")
+        """Add the table's new folders to its catalog entry; after a compaction, the entry starts afresh."""
+        keys = [key for key in (table.version.partition_by, _COMMIT) if key]
+        columns = sorted([*table.schema, T.StructField(_COMMIT, T.StringType())], key=lambda field: field.name in keys)
+        schema = T.StructType(columns)
+        if not (self._is_registered(name, schema) and self._lists_only_live_commits(name, table)):
+            self._create_table(name, schema, f"PARTITIONED BY ({', '.join(keys)}) LOCATION {_literal(table.location)}")
+        if partitions := " ".join(_partition(table, folder) for folder in table.version.folders):
+            self.spark.sql(f"ALTER TABLE {quoted_name(name)} ADD IF NOT EXISTS {partitions}")
 
     @property
     def _label(self) -> str:
@@ -110,6 +112,10 @@ class Warehouse:
         is_ours = entry is not None and entry.tableType == "EXTERNAL" and entry.description == self._label
         return is_ours and self.spark.table(quoted_name(name)).schema.simpleString() == schema.simpleString()
 
+    def _lists_only_live_commits(self, name: str, table: Table) -> bool:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {quoted_name(name)}").collect()
+        return {f"commit={row.partition.rpartition('=')[2]}" for row in partitions} <= table.commits()
+
     def _create_table(self, name: str, schema: T.StructType, clauses: str) -> None:
         self._free_name(name)
         definition = f"{quoted_name(name)} ({schema.toDDL()}) USING parquet"
@@ -134,5 +140,13 @@ def quoted_name(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
+def _partition(table: Table, folder: str) -> str:
+    """The DDL for one of the table's folders, `commit=<id>` or `commit=<id>/<column>=<value>`."""
+    values = dict(level.split("=") for level in folder.split("/"))
+    values[_COMMIT] = values.pop("commit")
+    spec = ", ".join(f"{key} = {'NULL' if text == NULL_PARTITION else _literal(text)}" for key, text in values.items())
+    return f"PARTITION ({spec}) LOCATION {_literal(f'{table.location}/{folder}')}"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
