@@ -1,7 +1,9 @@
 """Keeping stored tables current: merges, upserts, history, exports, compaction and restatement."""
 
+import re
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tillhouse.marts import duckdb_sql as marts_sql
 from tillhouse.marts.jobs import refresh_marts
 from tillhouse.models.transactions import transactions_fact
 from tillhouse.plans import compaction, duckdb_sql, fact_merge, feed, jobs, restatement, upserts
+from tillhouse.quality.jobs import list_price_changes
 from tillhouse.sources.inputs import read_staged
 from tillhouse.sources.product_csv import product_records
 from tillhouse.storage.tables import Load, Table
@@ -82,6 +85,24 @@ def test_an_older_csv_file_does_not_undo_a_newer_one(spark, table):
     assert_rows(table.read().select("brand"), [("from 2.csv",)])
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
+def test_price_changes_follow_each_product_through_the_files(spark, request, folder, crowded):
+    data_dir = request.getfixturevalue(folder)
+
+    def number(text):
+        return Decimal(text) if re.fullmatch(r" *[0-9]{1,8}(\.[0-9]{1,2})? *", text or "") else None
+
+    listings = sorted(read_table(data_dir, "product_catalog"), key=lambda row: row["row_no"])
+    prices, expected = {row["product_id"]: number(row["price_inr"]) for row in listings}, []
+    for name, line_no, key, *_, text, _, _ in brute_force.csv_records(read_table(data_dir, "catalog_csv_lines")):
+        if key and (new := number(text)) is not None:
+            old, prices[key] = prices.get(key), new
+            if old not in (None, new):
+                expected.append((key, name, line_no, old, new, float(new / old - 1) if old else None))
+    assert expected
+    assert_rows(list_price_changes(spark, data_dir), expected)
+
+
 def test_an_export_adds_to_or_replaces_only_its_own_batches(spark, tmp_path, staged):
     export = feed.open_feed(spark, str(tmp_path))
     feed.export_batches(staged(sale(1, "a", batch="2024-06-01"), sale(2, "b", batch="2024-06-02")), export)

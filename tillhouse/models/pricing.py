@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.baskets import store_code, unit_count
 from tillhouse.functions.dates import real_day
 from tillhouse.functions.products import convert_price
+from tillhouse.operators.latest import earliest
 from tillhouse.operators.skew import lookup
 
 
@@ -71,6 +72,18 @@ def price_baskets(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> Da
     )
 
 
+def price_at_last_rate(baskets: DataFrame, prices: DataFrame, rates: DataFrame, max_age_days: int) -> DataFrame:
+    """`price_baskets` for just the baskets of real days without a rate, using the last rate before their day.
+
+    `age_days` is that rate's age. It is null, and the basket stays unpriced, if it would exceed `max_age_days`.
+    """
+    offers = rates.withColumn("age_days", F.explode(F.sequence(F.lit(0), F.lit(max_age_days))))
+    carried = earliest(offers.withColumn("rate_date", F.date_add("rate_date", "age_days")), ["rate_date"], "age_days")
+    dated = baskets.withColumn("rate_date", real_day(F.col("date"))).where(F.col("rate_date").isNotNull())
+    held = lookup(dated, carried.drop("rate"), ["rate_date"]).where(~F.col("age_days").eqNullSafe(0))
+    return price_baskets(held.drop("rate_date"), prices, carried.drop("age_days"))
+
+
 def _priced_items(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per item, and one with a null `position` for a basket that has none."""
     rated = lookup(baskets.withColumn("rate_date", real_day(F.col("date"))), rates, ["rate_date"])

@@ -53,10 +53,11 @@ def build_models(
                 rows = with_sale_month(rows).hint("rebalance", "sale_month")
             warehouse.append(name, rows, load)
 
-    for model in models:
+    def create_helpers(model: str) -> None:
         for helper, query in _helper_views(model, quoted_name(staging), layout).items():
             warehouse.create_view(warehouse.model_name(helper), query)
-    side_by_side(warehouse.spark, *(partial(build, model) for model in models))
+
+    side_by_side(warehouse.spark, *(partial(step, model) for model in models for step in (build, create_helpers)))
 
 
 def _helper_views(model: str, staging: str, layout: Layout) -> dict[str, str]:

@@ -96,6 +96,24 @@ SELECT basket_no, position::INT AS position, product_id, rate_date, list_price A
             WHEN list_price IS NULL THEN 'price' END AS problem
 FROM basket_items"""
 
+PRICE_HELD_BASKETS = f"""{WITH},
+held AS (
+    SELECT basket_no, id, product_ids, basket.rate_date - known.rate_date AS age,
+           CASE WHEN age <= 3 THEN known.rate END AS last_rate
+    FROM (FROM dated_baskets ANTI JOIN rates USING (rate_date) WHERE rate_date IS NOT NULL) basket
+    ASOF LEFT JOIN rates known ON basket.rate_date >= known.rate_date
+),
+repriced AS (
+    SELECT basket_no, list(round(list_price::DECIMAL(20, 2) * last_rate, 2)::DECIMAL(10, 2) ORDER BY position) AS prices
+    FROM (SELECT *, generate_subscripts(product_ids, 1) AS position, unnest(product_ids) AS product_id FROM held)
+    LEFT JOIN listings USING (product_id)
+    WHERE last_rate IS NOT NULL GROUP BY basket_no HAVING count(list_price) = count(*)
+)
+SELECT basket_no, id, CASE WHEN last_rate IS NOT NULL THEN age::INT END AS age_days,
+       CASE WHEN coalesce(len(product_ids), 0) = 0 THEN 'empty' WHEN last_rate IS NULL THEN 'rate'
+            WHEN prices IS NULL THEN 'product' ELSE 'priced' END AS status, prices
+FROM held LEFT JOIN repriced USING (basket_no)"""
+
 MAX_CUSTOMER_ID = """
 SELECT coalesce(max(customer_id), 0) AS max_customer_id, max_customer_id + 1 AS next_customer_id FROM known_customers"""
 

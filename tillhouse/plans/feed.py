@@ -10,6 +10,7 @@ from tillhouse.models.customer_ids import allocate_customer_ids
 from tillhouse.models.pricing import price_baskets
 from tillhouse.models.products import list_prices
 from tillhouse.schemas import CUSTOMER_DETAILS, DOCUMENT
+from tillhouse.session import side_by_side
 from tillhouse.sources.rates import day_rates
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Table
@@ -36,9 +37,13 @@ def publish_feed(
     with scratch_scope():
         priced = materialize(price_baskets(baskets, list_prices(catalog), day_rates(rate_documents)))
         accepted = F.col("status") == "priced"
-        rejects.replace(priced.where(~accepted).select(*baskets.columns, F.col("status").alias("reason")))
-        identified = allocate_customer_ids(priced.where(accepted), dimension)
-        feed.replace(feed_documents(identified.orderBy("basket_no")))
+        rejected = priced.where(~accepted).select(*baskets.columns, F.col("status").alias("reason"))
+
+        def publish_accepted() -> None:
+            identified = allocate_customer_ids(priced.where(accepted), dimension)
+            feed.replace(feed_documents(identified.orderBy("basket_no")))
+
+        side_by_side(baskets.sparkSession, publish_accepted, lambda: rejects.replace(rejected))
 
 
 def export_batches(staged: DataFrame, export: Table, mode: Literal["replace", "append"] = "replace") -> None:

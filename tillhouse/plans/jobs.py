@@ -96,6 +96,15 @@ def convert_currency(spark: SparkSession, data_dir: str, out: str | None = None)
     return pricing.convert_currency(open_baskets, prices, day_rates)
 
 
+def price_held_baskets(spark: SparkSession, data_dir: str, out: str | None = None, max_age_days: int = 3) -> DataFrame:
+    """Give the baskets that wait for a missing rate provisional prices, at a rate a few days old."""
+    prices = products.list_prices(read_catalog(spark, data_dir))
+    day_rates = rates.day_rates(read_rates(spark, data_dir))
+    priced = pricing.price_at_last_rate(read_baskets(spark, data_dir), prices, day_rates, max_age_days)
+    provisional = save(priced, out, "provisional_baskets")
+    return provisional.select("basket_no", "id", "age_days", "status", F.col("items.price").alias("prices"))
+
+
 def max_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the greatest stored customer id, from which new ids continue; 0 without a dimension."""
     return customer_ids.max_customer_id(read_known_customers(spark, data_dir))

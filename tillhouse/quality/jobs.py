@@ -20,6 +20,7 @@ from tillhouse.sources.inputs import (
     read_rates,
     read_staged,
 )
+from tillhouse.sources.product_csv import product_records
 from tillhouse.storage.outputs import save
 from tillhouse.storage.scratch import materialize
 
@@ -90,6 +91,12 @@ def price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_audit(read_staged(spark, data_dir), read_catalog(spark, data_dir), read_rates(spark, data_dir))
 
 
+def list_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every price change in the delivered product files, for review before they are applied."""
+    records = product_records(read_input(spark, data_dir, "catalog_csv_lines"))
+    return prices.list_price_changes(records, read_catalog(spark, data_dir))
+
+
 def rate_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the last good rate forward to every sale day, and show how many baskets depend on it."""
     return prices.rate_gap_fill(read_baskets(spark, data_dir), read_rates(spark, data_dir))

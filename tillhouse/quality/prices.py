@@ -1,19 +1,20 @@
-"""Checks of sales against the catalogue and the exchange rates."""
+"""Checks of sales and deliveries against the catalogue and the exchange rates."""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
-from tillhouse.functions.products import convert_price
+from tillhouse.functions.money import ratio, total
+from tillhouse.functions.products import convert_price, list_price
 from tillhouse.models.pricing import baskets_per_day
 from tillhouse.models.products import list_prices
 from tillhouse.models.sales import dated_sales, sold_items, standing_sales
 from tillhouse.operators.calendar import every_day
-from tillhouse.operators.running import max_before, with_running_in_slices
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.running import max_before, with_running, with_running_in_slices
+from tillhouse.operators.skew import hot_keys, lookup
 from tillhouse.sources.rates import day_rates
+from tillhouse.storage.scratch import materialize
 
 
 def unknown_products(staged: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -48,6 +49,23 @@ def price_audit(
     return audited.where(F.abs("difference") > tolerance)
 
 
+def list_price_changes(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The delivered `product_records` that change a product's price, with the relative `change`.
+
+    A record is compared with the product's last numeric price, from an earlier record or else the catalogue.
+    """
+    order, new, old = ["file_name", "line_no"], F.col("price_inr"), F.col("before.price_inr")
+    delivered = records.select("product_id", *order, list_price(F.col("price_inr")).alias("price_inr"))
+    # The catalogue's rows have no file name, which sorts them before every delivery.
+    prices = delivered.unionByName(list_prices(catalog), allowMissingColumns=True)
+    timeline = materialize(prices.where((F.col("product_id") != "") & new.isNotNull()))
+    figures = {"before": max_before(F.struct(*order, new))}
+    compared = with_running(timeline, ["product_id"], order, figures, hot_keys(timeline, ["product_id"]))
+    return compared.where(new != old).select(
+        "product_id", *order, old.alias("old_price"), new.alias("new_price"), ratio(new - old, old).alias("change")
+    )
+
+
 def rate_gap_fill(baskets: DataFrame, rate_documents: DataFrame) -> DataFrame:
     """Every day from the first basket to the last, with the latest rate on or before it and that rate's age."""
     counts = baskets_per_day(baskets)
