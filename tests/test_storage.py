@@ -100,11 +100,13 @@ def test_two_warehouses_in_one_session_keep_their_rows_apart(spark, tmp_path):
     assert_rows(spark.sql("SELECT value FROM shared.numbers"), [("south",)])
 
 
-def test_a_managed_table_is_never_dropped(spark, tmp_path):
-    rows(spark, "(1, 'a')").write.saveAsTable("default.someone_elses")
+@pytest.mark.parametrize("kind, storage", [("table", "USING parquet"), ("view", "")])
+def test_someone_elses_table_or_view_is_never_dropped(spark, tmp_path, kind, storage):
+    name = f"default.someone_elses_{kind}"
+    spark.sql(f"CREATE {kind} {name} {storage} AS SELECT 'theirs' AS owner")
     with pytest.raises(ValueError, match="managed"):
-        Warehouse(spark, str(tmp_path)).replace("default.someone_elses", spark.range(1))
-    assert spark.table("default.someone_elses").count() == 1
+        Warehouse(spark, str(tmp_path)).replace(name, spark.range(1))
+    assert_rows(spark.table(name), [("theirs",)])
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark):

@@ -13,6 +13,8 @@ from tillhouse.storage.tables import NULL_PARTITION, Load, Table
 
 # Partition column of appended tables in the catalog: one partition per append.
 _COMMIT = "_commit"
+# How the comment on every catalog entry of a warehouse begins.
+_LABEL = "Part of the warehouse at "
 
 
 def resolve_schema(custom: str | None, default: str) -> str:
@@ -25,7 +27,8 @@ class Warehouse:
     """Tables under `root`, each known to the Spark catalog as `schema.table`.
 
     The files hold the truth and the catalog only points at them, so a session with an empty catalog
-    finds the tables again, and a crash between a write and its registration loses nothing.
+    finds the tables again, and a crash between a write and its registration loses nothing. If two
+    warehouses use the same schemas, a name points at the one that wrote it last.
     """
 
     spark: SparkSession
@@ -100,7 +103,7 @@ class Warehouse:
     @property
     def _label(self) -> str:
         """The comment on this warehouse's catalog entries, which tells them from another's of the same name."""
-        return f"Part of the warehouse at {self.root}"
+        return _LABEL + self.root
 
     def _entry(self, name: str) -> CatalogEntry | None:
         catalog, quoted = self.spark.catalog, quoted_name(name)
@@ -122,14 +125,14 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {definition} COMMENT {_literal(self._label)} {clauses}")
 
     def _free_name(self, name: str, keep_view: bool = False) -> None:
-        """Make room for a new entry. Dropping a view or an external table deletes no files."""
+        """Make room for a new entry. Only a warehouse's views and external tables give way, and no file is deleted."""
         entry = self._entry(name)
         if entry is None:
             schema = name.rpartition(".")[0]
             location = _literal(str(SharedPath(self.spark, f"{self.root}/{schema}")))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(schema)} LOCATION {location}")
-        elif entry.tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table that doesn't belong to this warehouse")
+        elif entry.tableType == "MANAGED" or not (entry.description or "").startswith(_LABEL):
+            raise ValueError(f"{name} is managed by something other than a warehouse; choose another schema")
         elif entry.tableType != "VIEW":
             self.spark.sql(f"DROP TABLE {quoted_name(name)}")
         elif not keep_view:
