@@ -12,9 +12,7 @@ from tillhouse.session import build_session
 # The tests run thousands of tiny jobs, whose time goes into compiling and bookkeeping rather than into rows.
 _MANY_TINY_JOBS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-Xms4g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",

@@ -33,7 +33,7 @@ def opens_with(text: Column, bracket: str) -> Column:
 def plain_form(target: T.DataType) -> str:
     """A pattern for a value as a JSON writer puts it: the declared keys in order, each with its own type or null.
 
-    Spark's own reader has nothing to forgive in such a text, and is about three times as fast as the strict route.
+    Spark's own reader has nothing to forgive in such a text, and is over twice as fast as the strict route.
     """
     if isinstance(target, T.StructType):
         members = ", ?".join(f'"{field.name}": ?(?:{plain_form(field.dataType)}|null)' for field in target)

@@ -60,7 +60,9 @@ def lookup(
 
     A caller that has measured the table already, or one as large, passes the verdict as `is_small`.
     """
-    if fits_broadcast(table) if is_small is None else is_small:
+    if is_small is None:
+        is_small = fits_broadcast(table)
+    if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
