@@ -10,23 +10,34 @@ from tillhouse import session
 
 # A key just at the threshold is expected this often in the probe.
 _PROBE_HITS = 100
-# Any key beyond the heaviest thousand holds under a thousandth of the rows, so the plain route suits it.
-_MAX_HOT_KEYS = 1000
+# A key is no burden unless it fills at least one such part of an average shuffle partition.
+_PARTITION_PARTS = 8
 _ROW_OVERHEAD_BYTES = 32
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
     """A condition on the key columns that holds for the keys with very many rows; None if there are none.
 
+    Such a key has at least the configured number of rows, and a good part of those of an average shuffle
+    partition. So the number of partitions bounds the number of hot keys, and none is left out.
+
     The sizes are estimated from a thin probe of the key columns. They only choose a key's route through
-    an operator: both routes process every row and give the same result.
+    an operator: both routes process every row and give the same result. With `weight`, a row counts as so
+    many, and the sizes are summed exactly, since a few heavy rows would slip through a probe.
     """
-    threshold = session.hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _PROBE_HITS / threshold)
-    digest = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
-    heaviest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return digest.isin([row.digest for row in heaviest]) if heaviest else None
+    spark, digest = rows.sparkSession, F.xxhash64(*keys)
+    threshold = session.hot_key_rows(spark)
+    if weight is None:
+        fraction = min(1.0, _PROBE_HITS / threshold)
+        rows, weight = rows.select(*keys).sample(fraction, seed=0), F.lit(1 / fraction)
+    sizes = rows.groupBy(digest.alias("digest")).agg(F.sum(weight).alias("size"))
+    # Keys below the threshold are summed up under a null digest, so one job gives both the keys and the total.
+    large = sizes.groupBy(F.when(F.col("size") >= threshold, F.col("digest")).alias("digest"))
+    most = _PARTITION_PARTS * session.shuffle_partitions(spark)
+    heaviest = large.agg(F.sum("size").alias("size")).orderBy(F.desc("size")).take(most + 1)
+    share = sum(row.size for row in heaviest) / most
+    hot = [row.digest for row in heaviest if row.digest is not None and row.size >= share]
+    return digest.isin(hot) if hot else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -40,15 +51,16 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of two large tables, where `rows` may have hot keys.
 
-    A hot key's rows are dealt out by the input partition they come from, and only that key's rows of
-    `other` are copied to meet them. Hot keys are sought in `rows`, or in `probe` where a stored table
-    shows the same keys more cheaply.
+    A hot key's rows are dealt out by their content and the partition they come from, and only that key's
+    rows of `other` are copied to meet them. Hot keys are sought in `rows`, or in `probe` where a stored
+    table shows the same keys more cheaply.
     """
     is_hot = hot_keys(rows if probe is None else probe, keys)
     if is_hot is None:
         return rows.join(other, list(keys), how)
     salts = session.shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), F.lit(salts)).cast("int")
+    dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -67,6 +79,12 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes neither maps nor variants, so rows that hold any are hashed as text."""
+    is_hashable = not any(kind in rows.schema.simpleString() for kind in ("map<", "variant"))
+    return F.xxhash64("*" if is_hashable else F.struct("*").cast("string"))
+
+
 def _variable_bytes(column: T.StructField) -> Column:
     value = F.col(column.name)
     if isinstance(column.dataType, (T.ArrayType, T.MapType, T.StructType)):
