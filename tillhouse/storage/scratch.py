@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,17 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free what is materialized inside the block when it ends, for work whose result is a written table."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what is materialized inside the block when it ends.
+
+    The block's result is a written table, or rows passed to the function that it gets, which materializes them
+    outside the scope.
+    """
+    outside = copy_context()
     made: list[TemporaryFolder] = []
     token = _scope.set(made)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _scope.reset(token)
         for folder in made:
