@@ -8,13 +8,15 @@ from tillhouse.functions import contact_sql
 from tillhouse.functions.flags import varies
 from tillhouse.models.layout import ONE_LOAD, Layout
 from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import fits_broadcast, lookup, salted_join
+from tillhouse.operators.skew import lookup, salted_join
 from tillhouse.storage.scratch import materialize
 
 DIM_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone", "extension", "address", "card_number")
 
 # The phone helpers are keyed by transaction id, so a transaction without one has no phone in the dimension.
 PHONE_BY_ID = "CASE WHEN id IS NOT NULL THEN customer.phone END"
+# With many salts to a task, it evens out that some of them meet in one.
+_SALTS_PER_TASK = 32
 
 
 def cleaned_customer_sql(phone: str = "customer.phone") -> list[str]:
@@ -80,17 +82,28 @@ def customers_dim_joined(staged: DataFrame) -> DataFrame:
     customers is paired with every phone and extension of the id. Only those ids go through the joins,
     and every side is made distinct first, so copies never multiply.
     """
-    ids = staged.where(F.col("id").isNotNull()).groupBy("id").agg(varies(F.col("customer.phone")).alias("mixed"))
-    mixed_ids = materialize(ids.where("mixed").select("id"))
-    mixed = materialize(lookup(staged.select("id", "customer"), mixed_ids, ["id"], "left_semi").distinct())
+    # A row's own phone and extension are among its id's, so all rows can take the direct route as well.
+    return staged.selectExpr(*cleaned_customer_sql(PHONE_BY_ID)).union(mixed_id_pairings(staged)).distinct()
+
+
+def mixed_id_pairings(staged: DataFrame) -> DataFrame:
+    """For each id whose rows differ in their phone, its customers with each of its phones and extensions.
 
-    cleaned = mixed.selectExpr("id AS transaction_id", *cleaned_customer_sql())
-    people = cleaned.drop("phone", "extension")
+    An id of n rows can give n³, so its customers are dealt to as many salts as that output needs, and its
+    phones and extensions are copied to each.
+    """
+    spark, partitions = staged.sparkSession, session.shuffle_partitions(staged.sparkSession)
+    tasks = F.least(F.pow(F.count("*"), 3) / session.hot_key_rows(spark), F.lit(partitions))
+    ids = staged.where(F.col("id").isNotNull()).groupBy("id")
+    ids = ids.agg(varies(F.col("customer.phone")).alias("mixed"), F.ceil(tasks * _SALTS_PER_TASK).alias("salts"))
+    mixed = lookup(staged.select("id", "customer"), materialize(ids.where("mixed")), ["id"], "inner")
+    mixed = materialize(mixed.select(F.struct("id", "salts").alias("id"), "customer").distinct())
+
+    cleaned, salts = mixed.selectExpr("id AS transaction_id", *cleaned_customer_sql()), F.col("transaction_id.salts")
+    people = cleaned.drop("phone", "extension").withColumn("salt", F.pmod(F.xxhash64("*"), salts))
     # These few rows multiply in the joins, so they keep a fixed number of partitions however small they are.
-    paired = people.repartition(session.shuffle_partitions(staged.sparkSession), *people.columns).distinct()
-    # Both helpers are made of a few short columns of `mixed`, so one measurement covers them.
-    is_small = fits_broadcast(mixed)
+    paired = people.repartition(partitions, "transaction_id", "salt").distinct()
     for helper in (cleaned.select("transaction_id", "extension").distinct(), transaction_phones(mixed)):
-        paired = lookup(paired, helper, ["transaction_id"], "inner", is_small=is_small)
-    # A row's own phone and extension are among its id's, so all rows can take the direct route as well.
-    return staged.selectExpr(*cleaned_customer_sql(PHONE_BY_ID)).union(paired.select(*DIM_COLUMNS)).distinct()
+        copied = helper.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        paired = paired.join(copied.hint("merge"), ["transaction_id", "salt"])
+    return paired.select(*DIM_COLUMNS)

@@ -38,13 +38,15 @@ def transactions_fact(staged: DataFrame, layout: Layout = ONE_LOAD) -> DataFrame
     and the null ids one more. Lines are numbered from 1 by position, then by the documents' order. That
     takes one shuffle, unless a stuck or null id is so large that it has to be numbered in slices.
     """
-    keys = [*layout.run, "transaction_id"]
+    keys, items = [*layout.run, "transaction_id"], flattened_items(staged, layout.columns)
+    # One narrow field of the items tells how many lines each row has.
+    probe = staged.select(*layout.run, F.col("id").alias("transaction_id"), F.explode("items.price"))
     lines = with_running(
-        flattened_items(staged, layout.columns),
+        items,
         keys,
         ["item_id", *layout.order],
         {"lines_before": count_before(), "total_price": group_sum(F.col("item_price"))},
-        hot_keys(staged.withColumnRenamed("id", "transaction_id"), keys),
+        hot_keys(probe, keys),
         has_copies=True,
     )
     keyed = lines.withColumn("transaction_item_id", _line_key(F.zeroifnull("lines_before")))

@@ -12,25 +12,25 @@ from tillhouse import session
 _PROBE_HITS = 100
 # A key is no burden unless it fills at least one such part of an average shuffle partition.
 _PARTITION_PARTS = 8
+# With several salts to a partition, it evens out that some of them meet in one.
+_SALTS_PER_PARTITION = 8
 _ROW_OVERHEAD_BYTES = 32
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for the keys with very many rows; None if there are none.
 
     Such a key has at least the configured number of rows, and a good part of those of an average shuffle
     partition. So the number of partitions bounds the number of hot keys, and none is left out.
 
     The sizes are estimated from a thin probe of the key columns. They only choose a key's route through
-    an operator: both routes process every row and give the same result. With `weight`, a row counts as so
-    many, and the sizes are summed exactly, since a few heavy rows would slip through a probe.
+    an operator: both routes process every row and give the same result.
     """
     spark, digest = rows.sparkSession, F.xxhash64(*keys)
     threshold = session.hot_key_rows(spark)
-    if weight is None:
-        fraction = min(1.0, _PROBE_HITS / threshold)
-        rows, weight = rows.select(*keys).sample(fraction, seed=0), F.lit(1 / fraction)
-    sizes = rows.groupBy(digest.alias("digest")).agg(F.sum(weight).alias("size"))
+    fraction = min(1.0, _PROBE_HITS / threshold)
+    probe = rows.select(*keys).sample(fraction, seed=0)
+    sizes = probe.groupBy(digest.alias("digest")).agg((F.count("*") / fraction).alias("size"))
     # Keys below the threshold are summed up under a null digest, so one job gives both the keys and the total.
     large = sizes.groupBy(F.when(F.col("size") >= threshold, F.col("digest")).alias("digest"))
     most = _PARTITION_PARTS * session.shuffle_partitions(spark)
@@ -58,9 +58,12 @@ def salted_join(
     is_hot = hot_keys(rows if probe is None else probe, keys)
     if is_hot is None:
         return rows.join(other, list(keys), how)
-    salts = session.shuffle_partitions(rows.sparkSession)
+    salts = _SALTS_PER_PARTITION * session.shuffle_partitions(rows.sparkSession)
     salt = F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), F.lit(salts)).cast("int")
     dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    # Hot keys are recognised by their hash, which depends on the type.
+    other_types = set(rows.select(*keys).dtypes) - set(other.dtypes)
+    other = other.withColumns({key: F.col(key).try_cast(kind) for key, kind in other_types})
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -12,8 +12,11 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.similarity import near_texts
 from tillhouse.operators.skew import lookup, salted_join
 from tillhouse.schemas import CUSTOMER_DETAILS
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
+_TILE_PEOPLE = 128
+
 
 def dimension_conflicts(dimension: DataFrame) -> DataFrame:
     """Ids with several rows, which would multiply fact rows in a join, and the columns that disagree."""
@@ -51,7 +54,11 @@ def contact_quality(staged: DataFrame) -> DataFrame:
 
 
 def similar_customers(staged: DataFrame) -> DataFrame:
-    """Pairs of ids at the same house number and postal code whose names are at most two edits apart."""
+    """Pairs of ids at the same house number and postal code whose names are at most two edits apart.
+
+    Distances are found between distinct spellings, so namesakes are compared once. The people of a spelling are
+    then cut into tiles of bounded size, and the pairs of tiles are spread over the tasks.
+    """
     address = F.col("address")
     residents = latest_customers(staged, "name", "address").select(
         F.concat(postal_code(address), house_number(address)).alias("block"),
@@ -59,15 +66,22 @@ def similar_customers(staged: DataFrame) -> DataFrame:
         F.struct("customer_id", "name").alias("person"),
     )
     residents = materialize(residents).dropna()
-    # Distances are found between distinct spellings, so namesakes are compared once.
-    namesakes = residents.groupBy("block", "text").count().where("count > 1")
-    pairs = near_texts(residents).unionByName(
-        namesakes.selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
-    )
+    spellings = materialize(residents.groupBy("block", "text").count())
+    namesakes = spellings.where("count > 1").selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
+    pairs = near_texts(spellings).unionByName(namesakes)
+
+    tile = F.pmod(F.xxhash64("person"), F.ceil(F.col("count") / _TILE_PEOPLE)).alias("tile")
+    counted = salted_join(residents, spellings, ["block", "text"], "inner")
+    tiles = materialize(counted.groupBy("block", "text", tile).agg(F.collect_list("person")))
     for side in ("a", "b"):
-        pairs = salted_join(residents.toDF("block", f"text_{side}", side), pairs, ["block", f"text_{side}"], "inner")
+        named = tiles.toDF("block", f"text_{side}", f"tile_{side}", f"people_{side}")
+        pairs = salted_join(named, pairs, ["block", f"text_{side}"], "inner")
+    pairs = pairs.where("distance > 0 OR tile_a <= tile_b").repartition(shuffle_partitions(staged.sparkSession))
+    is_one_tile = (F.col("distance") == 0) & (F.col("tile_a") == F.col("tile_b"))
+    partners = F.slice("people_b", F.when(is_one_tile, F.col("place") + 2).otherwise(1), F.size("people_b"))
+    pairs = pairs.select("distance", "tile_a", "tile_b", "people_b", F.posexplode("people_a").alias("place", "a"))
     lesser, greater = F.least("a", "b"), F.greatest("a", "b")
-    return pairs.where("distance > 0 OR a.customer_id < b.customer_id").select(
+    return pairs.withColumn("b", F.explode(partners)).select(
         lesser["customer_id"].alias("customer_a"),
         greater["customer_id"].alias("customer_b"),
         lesser["name"].alias("name_a"),
