@@ -50,6 +50,10 @@ LINES = {
         b'{"customer": {"vip": false, "gone": null, "big": 1E+3, "": "-1 \\" 2", "a.b": -0}}',
         b"[]",
         b"{}",
+        b'{"id": "a", "meta": {"k": 1, "k": 2}, "customer": {"name": "Old", "name": "New", "x": 1, "x": 2}}',
+        b'{"id": 1.50, "date": 1234567890123456789012345678901234567890, "store_id": 1.2e1}',
+        b'{"items": [{"price": 2.67499999999999999999e0}, {"price": 1e-99999}], "customer": {"id": "1200e-2"}}',
+        b'{"id": "a", "ignored": ' + b"9" * 2000 + b"}",
     ],
     "blank": [b"", b" \t\r"],
     "syntax": [
@@ -63,6 +67,7 @@ LINES = {
         b'{"id": "t1",}',
         b'{"store_id": 012}',
         b'{"store_id": NaN}',
+        b'{"id": "a", 1: 2}',
         b'{"id": "a\tb"}',
         b"plain text",
         b"\x0c",
@@ -80,6 +85,8 @@ LINES = {
         b'{"customer": {"name": ["A"]}}',
         b'{"id": true}',
         b'{"store_id": 1.5}',
+        b'{"store_id": "12.0000000000000000001"}',
+        b'{"store_id": 1e-30}',
         b'{"store_id": ""}',
         b'{"store_id": 9223372036854775808}',
         b'[{"id": "fine"}, {"date": {}}]',
@@ -134,6 +141,10 @@ def tables():
         "known_customers": known_customers(),
         "product_catalog": product_catalog(),
         "rate_documents": rate_documents(),
+        "erasure_requests": [
+            {"request_no": number, "customer_id": customer_id, "requested_on": None}
+            for number, customer_id in enumerate([1, 1, None, 5, -5, 17, 400, 999])
+        ],
         "landed_lines": numbered(JSON_FILES),
         "landed_arrays": [{"file_name": name, "content": content} for name, content in ARRAY_FILES.items()],
         "catalog_csv_lines": numbered(CSV_FILES),

@@ -8,17 +8,42 @@ import operator
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from tillhouse.functions.numbers import is_whole
+
+# The parser's own limits on the length of strings and numbers would refuse valid input.
+_UNLIMITED = str(2**31 - 1)
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
 
 # Placed after the text in an enclosing array: the parser reaches it only if nothing trails the value.
 _END_MARK = "end of text 6f1c2e"
 
 # A JSON string (RFC 8259). Possessive repeats keep the matcher from recursing on long texts.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# Everything up to the next well-formed number that stands where a value may, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a nested object repeat a key, as JSON does; the last value wins.
+
+    Tasks read this setting whenever they run, so it stays in force in the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def quote_numbers(text: Column) -> Column:
+    """The text with its numbers as strings, which VARIANT keeps as written. Faulty JSON stays faulty."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -49,14 +74,15 @@ def plain_form(target: T.DataType) -> str:
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one complete standard JSON value."""
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STANDARD_JSON)
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", STANDARD_JSON)
     return F.slice(framed, 2, 2).eqNullSafe(F.array(F.lit(_END_MARK)))
 
 
 def json_objects(text: Column) -> Column:
     """The objects, as maps from key to VARIANT, of a text that is one object or an array of objects.
 
-    Null for any other text. A key that an object repeats occurs twice in its map.
+    Null for any other text. A key that an object repeats occurs twice in its map. Without
+    `allow_repeated_keys`, a repeat further down gives null too.
     """
     is_array = opens_with(text, "[")
     listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
@@ -68,7 +94,7 @@ def json_objects(text: Column) -> Column:
         single = is_array | (F.array_size(objects) == 1)
         return F.when(complete & single & F.forall(objects, lambda found: found.isNotNull()), objects)
 
-    return bind(F.from_json(framed, "array<array<map<string,variant>>>", _STANDARD_JSON), unframe)
+    return bind(F.from_json(framed, "array<array<map<string,variant>>>", STANDARD_JSON), unframe)
 
 
 def lower_keys(members: Column) -> Column:
@@ -118,8 +144,13 @@ def _typed(text: Column, target: T.DataType) -> Column:
     if isinstance(target, T.ArrayType):
         return F.transform(text, lambda element: _typed(element, target.elementType))
     if isinstance(target, T.LongType):
-        number = text.try_cast("decimal(38,18)")
-        return F.coalesce(text.try_cast(target), F.when(number == F.floor(number), number.try_cast(target)))
+        whole = F.when(is_whole(text), text).try_cast("decimal(19,0)")
+        return F.coalesce(text.try_cast(target), whole.try_cast(target))
+    if isinstance(target, T.DecimalType):
+        # Rounding would write such an exponent's power of ten out in full.
+        return F.when(text.rlike("[eE][+-]?[0-9]{4}"), text.try_cast("double").try_cast(target)).otherwise(
+            text.try_cast(target)
+        )
     return text.try_cast(target)
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.json_values import json_kind, json_objects, lower_keys, member
+from tillhouse.functions.json_values import (
+    allow_repeated_keys,
+    json_kind,
+    json_objects,
+    lower_keys,
+    member,
+    quote_numbers,
+)
 from tillhouse.schemas import CUSTOMER, DOCUMENT, ITEM
 from tillhouse.sources.documents import is_plain_document, line_text
 from tillhouse.storage.scratch import materialize
@@ -19,8 +26,6 @@ EXPECTED_TYPES = {
 
 _KINDS = {T.StringType: "string", T.StructType: "object", T.ArrayType: "array"}
 _OBJECT = "map<string,variant>"
-# In valid JSON: everything up to the next number that stands outside a string, and that number.
-_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 
 def schema_drift_report(lines: DataFrame) -> DataFrame:
@@ -30,10 +35,10 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
     is_as_expected = is_plain_document(text) & ~text.contains("null") & ~text.contains("[]")
     expected = (_field(F.lit(path), F.lit(_KINDS.get(type(kind), "number"))) for path, kind in EXPECTED_TYPES.items())
     documents = F.when(is_as_expected, F.array(F.array(*expected))).otherwise(F.transform(json_objects(text), _fields))
+    allow_repeated_keys(lines.sparkSession)
+    fields = lines.withColumn("text", line_text(F.col("line"))).select("file_name", F.inline(F.flatten(documents)))
     return (
-        lines.withColumn("text", line_text(F.col("line")))
-        .select("file_name", F.inline(F.flatten(documents)))
-        .groupBy("path", "kind", "file_name")
+        fields.groupBy("path", "kind", "file_name")
         .count()
         .groupBy("path", "kind")
         .agg(
@@ -54,14 +59,14 @@ def customer_extra_fields(lines: DataFrame) -> DataFrame:
     """
     where = ("file_name", "line_no", "place")
     text = F.col("text")
-    twins = json_objects(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    twins = json_objects(quote_numbers(text))
     extras = F.when(~is_plain_document(text), F.transform(json_objects(text), _extra_members))
     has_extras = F.exists("values", lambda values: F.size(values) > 0)
+    allow_repeated_keys(lines.sparkSession)
+    parsed = lines.withColumn("text", line_text(F.col("line"))).withColumn("values", extras)
+    parsed = parsed.withColumn("twins", F.when(has_extras, F.transform(twins, _extra_members)))
     objects = (
-        lines.withColumn("text", line_text(F.col("line")))
-        .withColumn("values", extras)
-        .withColumn("twins", F.when(has_extras, F.transform(twins, _extra_members)))
-        .select("file_name", "line_no", F.posexplode(F.arrays_zip("values", "twins")).alias("index", "object"))
+        parsed.select("file_name", "line_no", F.posexplode(F.arrays_zip("values", "twins")).alias("index", "object"))
         .select("file_name", "line_no", (F.col("index") + 1).alias("place"), F.lit("").alias("prefix"), "object.*")
     )
     levels = []

@@ -55,4 +55,5 @@ INPUT_TABLES = {
     ),
     "catalog_csv_lines": _struct(file_name=TEXT, line_no=T.LongType(), line=TEXT),
     "rate_documents": _struct(rate_date=T.DateType(), status=T.IntegerType(), body=TEXT),
+    "erasure_requests": _struct(request_no=T.LongType(), customer_id=T.LongType(), requested_on=T.DateType()),
 }

@@ -5,13 +5,29 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.baskets import amount
-from tillhouse.functions.json_values import bind, convert, is_json, json_objects, lower_keys, member, plain_form
+from tillhouse.functions.json_values import (
+    STANDARD_JSON,
+    allow_repeated_keys,
+    bind,
+    convert,
+    is_json,
+    json_kind,
+    json_objects,
+    lower_keys,
+    member,
+    plain_form,
+    quote_numbers,
+)
 from tillhouse.schemas import DOCUMENT, MONEY
 
 FAULTS = ("syntax", "shape", "type")
 
+# The columns that a semi-structured load keeps whole, with the kind of JSON value that each must be.
+_WHOLE_COLUMNS = {"items": "array", "customer": "object"}
+
 
 def line_text(line: Column) -> Column:
     """The bytes as text, with U+FFFD for whatever is not UTF-8."""
@@ -27,19 +43,21 @@ def is_faulty() -> Column:
     return F.col("outcome").isin(*FAULTS)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *, keep_whole: bool = False) -> DataFrame:
     """Add `outcome`, `documents` and `repaired` to rows with a binary `line`; no line affects another.
 
     The outcome is the first that applies:
 
     - blank: only spaces, tabs or carriage returns
     - syntax: not exactly one standard JSON value
-    - shape: neither an object nor an array of objects, or an object that gives a key twice
+    - shape: neither an object nor an array of objects, or a top-level key given twice
     - type: a value that doesn't fit its column
     - loaded
 
     Top-level keys match in any case and nested keys exactly. `documents` is empty unless the line is
     loaded, `repaired` tells whether it had invalid UTF-8, and `line` is kept only if it is faulty.
+
+    With `keep_whole`, items and customer are VARIANT values, in which nothing is checked or dropped.
     """
     text, is_plain, parsed = F.col("_text"), F.col("_is_plain"), F.col("_parsed")
     outcome = (
@@ -50,15 +68,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.array_contains(parsed["fits"], False), "type")
         .otherwise("loaded")
     )
-    documents = (
-        F.when(is_plain, F.array(F.from_json(text, DOCUMENT)))
-        .when(F.col("outcome") == "loaded", parsed["document"])
-        .otherwise(F.array())
-    )
+    strictly_read = F.when(F.col("outcome") == "loaded", parsed["document"]).otherwise(F.array())
+    as_written = json_objects(quote_numbers(text))
+    if keep_whole:
+        plain, documents = F.lit(False), strictly_read
+        read = F.zip_with(as_written, json_objects(text), _read_document)
+    else:
+        # Should the parser ever refuse a plain document, the load fails rather than staging nulls.
+        quickly_read = F.array(F.from_json(text, DOCUMENT, STANDARD_JSON | {"mode": "FAILFAST"}))
+        plain, documents = is_plain_document(text), F.when(is_plain, quickly_read).otherwise(strictly_read)
+        read = F.transform(as_written, lambda members: _read_document(members, None))
+    allow_repeated_keys(lines.sparkSession)
     return (
         lines.withColumn("_text", line_text(F.col("line")))
-        .withColumn("_is_plain", is_plain_document(text))
-        .withColumn("_parsed", F.when(~is_plain, F.transform(json_objects(text), _read_document)))
+        .withColumn("_is_plain", plain)
+        .withColumn("_parsed", F.when(~is_plain, read))
         .withColumn("outcome", outcome)
         .withColumns(
             {
@@ -93,11 +117,33 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_faulty()).select("file_name", "line_no", F.col("outcome").alias("reason"), "line")
 
 
-def _read_document(members: Column) -> Column:
+def whole_documents(staged: DataFrame) -> DataFrame:
+    """Documents that were kept whole, as JSON texts, with the customer's keys and one value that no schema declares."""
+    tier = F.try_variant_get("customer", "$.loyalty.tier", "variant")
+    return staged.select(
+        *staged.drop(*_WHOLE_COLUMNS).columns,
+        F.to_json("customer").alias("customer_json"),
+        F.to_json("items").alias("items_json"),
+        F.sort_array(F.map_keys(F.col("customer").cast("map<string,variant>"))).alias("customer_keys"),
+        F.array_size(F.col("items").cast("array<variant>")).alias("item_count"),
+        F.when(json_kind(tier) == "string", tier.cast("string")).alias("loyalty_tier"),
+    )
+
+
+def _read_document(as_written: Column, as_delivered: Column | None) -> Column:
+    """Convert an object whose numbers are quoted. Given also the object itself, whole columns are taken from that."""
+
+    def column(keys: Column, field: T.StructField) -> Column:
+        if as_delivered is None or field.name not in _WHOLE_COLUMNS:
+            return convert(member(as_written, keys, field.name), field.dataType)
+        value = member(as_delivered, keys, field.name)
+        is_null = value.isNull() | F.is_variant_null(value)
+        fits = is_null | (json_kind(value) == _WHOLE_COLUMNS[field.name])
+        return F.struct(F.when(~is_null, value).alias("value"), fits.alias("fits"))
+
     def with_keys(keys: Column) -> Column:
-        columns = (convert(member(members, keys, field.name), field.dataType).alias(field.name) for field in DOCUMENT)
         return bind(
-            F.struct(*columns),
+            F.struct(*(column(keys, field).alias(field.name) for field in DOCUMENT)),
             lambda converted: F.struct(
                 (F.array_size(F.array_distinct(keys)) < F.array_size(keys)).alias("repeats_key"),
                 reduce(operator.and_, (converted[name]["fits"] for name in DOCUMENT.names)).alias("fits"),
@@ -105,4 +151,4 @@ def _read_document(members: Column) -> Column:
             ),
         )
 
-    return bind(lower_keys(members), with_keys)
+    return bind(lower_keys(as_written), with_keys)

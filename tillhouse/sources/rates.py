@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.json_values import json_objects, opens_with
+from tillhouse.functions.json_values import allow_repeated_keys, json_objects, opens_with, quote_numbers
+from tillhouse.functions.numbers import rounded_quotient
 from tillhouse.schemas import RATE
 from tillhouse.storage.scratch import materialize
 
 _NUMBER = r"^ *[+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-_QUOTE = "decimal(23,16)"
 
 
 def euro_quotes(documents: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def euro_quotes(documents: DataFrame) -> DataFrame:
     `problem` is 'status' or 'body' for a day whose answer can't be used at all.
     """
     body = F.when((F.col("status") == 200) & opens_with(F.col("body"), "{"), F.col("body"))
-    answers = documents.select("rate_date", "status", F.get(json_objects(body), 0).alias("answer"))
+    allow_repeated_keys(documents.sparkSession)
+    answers = documents.select("rate_date", "status", F.get(json_objects(quote_numbers(body)), 0).alias("answer"))
     listed = F.try_variant_get(F.try_element_at("answer", F.lit("eur")), "$", "map<string,string>")
     return answers.select(
         "rate_date",
@@ -30,10 +31,8 @@ def euro_quotes(documents: DataFrame) -> DataFrame:
 def cross_rates(documents: DataFrame) -> DataFrame:
     """Each day's dollars per rupee, by way of the euro, or the `problem` that leaves the day without."""
     cad, inr = (F.try_element_at("quotes", F.lit(currency)) for currency in ("cad", "inr"))
-    quoted = euro_quotes(documents).withColumns({"cad": cad.try_cast(_QUOTE), "inr": inr.try_cast(_QUOTE)})
-    # A decimal quotient would be rounded twice. Integer division gives the exact half-up result.
-    quotient = F.expr("((cad * 2e12BD + inr) DIV (inr * 2)) * 1e-12BD")
-    rate = F.when(F.col("cad") < F.col("inr") * 10_000, quotient).try_cast(RATE)
+    rate = F.col("rate")
+    quoted = euro_quotes(documents).withColumn("rate", rounded_quotient(cad, inr, RATE.scale).try_cast(RATE))
     return quoted.select(
         "rate_date",
         date_key(F.col("rate_date")).alias("date_key"),
