@@ -65,10 +65,10 @@ def test_parsing_needs_neither_a_shuffle_nor_python(spark, small_dir, plan_of):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_pricing_shuffles_the_baskets_once(spark, small_dir, plan_of):
+def test_pricing_from_a_small_catalogue_neither_shuffles_nor_splits_baskets(spark, small_dir, plan_of):
     plan = plan_of(priced_baskets(spark, small_dir))
-    assert plan.count("hashpartitioning(basket_no") == 1
-    assert steps(plan, "BroadcastHashJoin") == 2
+    assert (steps(plan, "Exchange"), steps(plan, "Generate"), steps(plan, "BroadcastHashJoin")) == (0, 0, 1)
+    assert "_price_list" not in plan
 
 
 def test_nothing_is_broadcast_beyond_the_size_limit(spark, small_dir, plan_of, crowded):

@@ -76,7 +76,7 @@ rates AS (
 dated_baskets AS (SELECT *, {real_day("date")} AS rate_date FROM open_baskets),
 basket_items AS (
     SELECT basket_no, position, product_id, rate_date, list_price, rate, row_no,
-           round(list_price::DECIMAL(20, 2) * rate, 2)::DECIMAL(10, 2) AS price
+           try_cast(round(list_price::DECIMAL(20, 2) * rate, 2) AS DECIMAL(10, 2)) AS price
     FROM (SELECT *, generate_subscripts(product_ids, 1) AS position, unnest(product_ids) AS product_id
           FROM dated_baskets)
     LEFT JOIN rates USING (rate_date) LEFT JOIN listings USING (product_id)

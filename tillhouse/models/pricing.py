@@ -1,13 +1,14 @@
 """Dollar prices for till baskets, from the catalogue's rupee prices and the rate of the sale's day."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.baskets import store_code, unit_count
 from tillhouse.functions.dates import real_day
 from tillhouse.functions.products import convert_price
 from tillhouse.operators.latest import earliest
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import fits_broadcast, lookup
 
 
 def convert_currency(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
@@ -21,6 +22,7 @@ def convert_currency(baskets: DataFrame, prices: DataFrame, rates: DataFrame) ->
         .when(F.col("rate").isNull(), "rate")
         .when(F.col("listed").isNull(), "product")
         .when(F.col("price_inr").isNull(), "price")
+        .when(F.col("price_cad").isNull(), "overflow")
     )
     items = _priced_items(baskets, prices, rates).where(F.col("position").isNotNull())
     return items.select(
@@ -45,17 +47,9 @@ def price_baskets(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> Da
     Otherwise the status is the first that applies of 'empty', 'date', 'rate' and 'product' (some item
     is null, unlisted or has no usable price).
 
-    Baskets are shuffled once, while still whole. Each is then taken apart, priced and put together again
-    in place, its other columns riding along with its first item.
+    A price list that measures small goes to every task, and no basket is shuffled or taken apart.
     """
-    rider = F.when(F.zeroifnull("position") <= 1, F.struct(*baskets.columns, "rate_date", "rate"))
-    priced = (
-        _priced_items(baskets.repartition("basket_no"), prices, rates)
-        .select("basket_no", rider.alias("basket"), F.struct("position", "price_cad").alias("line"))
-        .groupBy("basket_no")
-        .agg(F.any_value("basket", True).alias("basket"), F.sort_array(F.collect_list("line")).alias("lines"))
-        .select("basket.*", F.col("lines.price_cad").alias("price"))
-    )
+    priced = (_priced_in_place if fits_broadcast(prices) else _priced_by_join)(baskets, prices, rates)
     status = (
         F.when(unit_count(F.col("product_ids")) == 0, "empty")
         .when(F.col("rate_date").isNull(), "date")
@@ -84,10 +78,41 @@ def price_at_last_rate(baskets: DataFrame, prices: DataFrame, rates: DataFrame,
     return price_baskets(held.drop("rate_date"), prices, carried.drop("age_days"))
 
 
+def _priced_in_place(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
+    """Spark searches a map from end to end, so the price list travels as a hash table: an array of small maps."""
+    listings = prices.select(F.xxhash64("product_id"), "product_id", "price_inr").toArrow()
+    buckets = [[] for _ in range(len(listings) + 1)]
+    for digest, *listing in zip(*listings.to_pydict().values()):
+        buckets[digest % len(buckets)].append(tuple(listing))
+    table = pa.table({"buckets": pa.array([buckets], pa.list_(pa.map_(*listings.schema.types[1:])))})
+
+    def price(product_id: Column) -> Column:
+        bucket = F.col("_price_list")[F.pmod(F.xxhash64(product_id), F.lit(len(buckets))).cast("int")]
+        return convert_price(bucket[product_id], F.col("rate"))
+
+    rated = _with_rate(baskets, rates).withColumn("_price_list", baskets.sparkSession.createDataFrame(table).scalar())
+    return rated.withColumn("price", F.transform("product_ids", price)).drop("_price_list")
+
+
+def _priced_by_join(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each basket is taken apart, priced and put together again, its other columns riding with its first item."""
+    rider = F.when(F.zeroifnull("position") <= 1, F.struct(*baskets.columns, "rate_date", "rate"))
+    return (
+        _priced_items(baskets, prices, rates)
+        .select("basket_no", rider.alias("basket"), F.struct("position", "price_cad").alias("line"))
+        .groupBy("basket_no")
+        .agg(F.any_value("basket", True).alias("basket"), F.sort_array(F.collect_list("line")).alias("lines"))
+        .select("basket.*", F.col("lines.price_cad").alias("price"))
+    )
+
+
+def _with_rate(baskets: DataFrame, rates: DataFrame) -> DataFrame:
+    return lookup(baskets.withColumn("rate_date", real_day(F.col("date"))), rates, ["rate_date"])
+
+
 def _priced_items(baskets: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per item, and one with a null `position` for a basket that has none."""
-    rated = lookup(baskets.withColumn("rate_date", real_day(F.col("date"))), rates, ["rate_date"])
-    items = rated.select("*", F.posexplode_outer("product_ids").alias("index", "product_id"))
+    items = _with_rate(baskets, rates).select("*", F.posexplode_outer("product_ids").alias("index", "product_id"))
     return lookup(items, prices.withColumn("listed", F.lit(True)), ["product_id"]).withColumns(
         {"position": F.col("index") + 1, "price_cad": convert_price(F.col("price_inr"), F.col("rate"))}
     )
