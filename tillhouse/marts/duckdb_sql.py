@@ -77,17 +77,20 @@ FROM valued GROUP BY ALL"""
 
 REFUND_MATCHING = f"""{WITH},
 lines AS (
-    SELECT *, (sale_date, arrival_no, position) AS moment FROM standing_lines
-    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND sale_date IS NOT NULL
+    SELECT *, (sale_date, arrival_no, position) AS moment,
+           customer_id IS NOT NULL AND product_id IS NOT NULL AND sale_date IS NOT NULL AS is_traceable,
+           sum(sign(price)) OVER (PARTITION BY customer_id, product_id, is_traceable ORDER BY moment) AS held_after
+    FROM standing_lines WHERE price <> 0
 )
 SELECT refund.id AS transaction_id, refund.position::INT AS position, refund.customer_id, refund.product_id,
        refund.sale_date, -refund.price AS refunded, bought.id AS purchase_id, bought.price AS paid,
        (refund.sale_date - bought.sale_date)::INT AS days_kept,
-       CASE WHEN paid IS NULL THEN 'no_purchase' WHEN refunded > paid THEN 'above_price' ELSE 'covered' END AS verdict
+       CASE WHEN NOT refund.is_traceable THEN 'untraceable' WHEN paid IS NULL THEN 'no_purchase'
+            WHEN refunded > paid THEN 'above_price' ELSE 'covered' END AS verdict
 FROM (FROM lines WHERE price < 0) refund
-LEFT JOIN (FROM lines WHERE price > 0) bought
-       ON bought.customer_id = refund.customer_id AND bought.product_id = refund.product_id
-      AND bought.moment < refund.moment
+LEFT JOIN (FROM lines WHERE price > 0 AND is_traceable) bought
+       ON bought.customer_id = refund.customer_id AND bought.product_id = refund.product_id AND refund.is_traceable
+      AND bought.moment < refund.moment AND bought.held_after = refund.held_after + 1
 QUALIFY row_number() OVER (PARTITION BY refund.id, refund.position ORDER BY bought.moment DESC) = 1"""
 
 TOP_PRODUCTS_BY_MONTH = f"""{WITH},

@@ -49,7 +49,7 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each refund with the customer's latest purchase of the product, and flag those that none covers."""
+    """Match each refund with the customer's latest unrefunded purchase of the product, and flag the others."""
     return refunds.match_refunds(read_staged(spark, data_dir))
 
 

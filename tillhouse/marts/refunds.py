@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.sales import customer_sales, deliveries, sold_items
-from tillhouse.operators.running import max_before, with_running
+from tillhouse.models.sales import deliveries, sold_items, standing_sales
+from tillhouse.operators.running import max_before, sum_before, with_running
 from tillhouse.operators.skew import hot_keys, lookup
 from tillhouse.storage.scratch import materialize
 
@@ -13,28 +13,42 @@ _ORDER = ("sale_date", "arrival_no", "position")
 
 
 def match_refunds(staged: DataFrame) -> DataFrame:
-    """Each refund to a known customer, beside that customer's latest earlier purchase of the product.
+    """Every refund line, beside the customer's latest earlier purchase of the product that no refund has used yet.
 
-    The `verdict` is 'no_purchase' if there is none, 'above_price' if more came back than was paid, else 'covered'.
+    The `verdict` is 'untraceable' for a refund without a customer, product or real day, 'no_purchase' if none is
+    left, 'above_price' if more came back than was paid, and else 'covered'.
+
+    Purchases and refunds nest like brackets: a refund closes the last purchase that left the customer with as many
+    units as they hold now. So two running figures match them, for a customer of any size.
     """
-    price, purchase = F.col("price"), F.col("purchase")
-    ever_refunded = materialize(sold_items(deliveries(staged)).where(price < 0).select(*_KEY).distinct())
-    lines = sold_items(customer_sales(staged)).select(*_KEY, *_ORDER, "transaction_id", "price")
-    lines = materialize(lookup(lines, ever_refunded, _KEY, "left_semi"))
-    last_purchase = max_before(F.when(price > 0, F.struct(*_ORDER, "transaction_id", "price")))
-    verdict = F.when(purchase.isNull(), "no_purchase").when(-price > purchase["price"], "above_price")
-    return (
-        with_running(lines, _KEY, _ORDER, {"purchase": last_purchase}, hot_keys(lines, _KEY))
-        .where(price < 0)
-        .select(
-            "transaction_id",
-            "position",
-            *_KEY,
-            "sale_date",
-            (-price).alias("refunded"),
-            purchase["transaction_id"].alias("purchase_id"),
-            purchase["price"].alias("paid"),
-            F.datediff("sale_date", purchase["sale_date"]).alias("days_kept"),
-            verdict.otherwise("covered").alias("verdict"),
-        )
+    price, purchase, key = F.col("price"), F.col("purchase"), F.struct(*_KEY).alias("key")
+    ever_refunded = materialize(sold_items(deliveries(staged)).where(price < 0).select(key).distinct())
+    lines = sold_items(standing_sales(staged)).where(price != 0).select(key, *_KEY, *_ORDER, "transaction_id", "price")
+    lines = materialize(lookup(lines, ever_refunded, ["key"], "left_semi").drop("key"))
+
+    is_traceable = F.isnotnull("customer_id") & F.isnotnull("product_id") & F.isnotnull("sale_date")
+    is_hot = hot_keys(lines, _KEY)
+    held_before = {"held": sum_before(F.signum(price).cast("int"))}
+    counted = with_running(lines.where(is_traceable), _KEY, _ORDER, held_before, is_hot)
+    nested = materialize(counted.withColumn("held", F.zeroifnull("held") + (price > 0).cast("int")))
+    last_purchase = {"purchase": max_before(F.when(price > 0, F.struct(*_ORDER, "transaction_id", "price")))}
+    matched = with_running(nested, [*_KEY, "held"], _ORDER, last_purchase, is_hot)
+
+    verdict = (
+        F.when(~is_traceable, "untraceable")
+        .when(purchase.isNull(), "no_purchase")
+        .when(-price > purchase["price"], "above_price")
+        .otherwise("covered")
+    )
+    refunds = matched.unionByName(lines.where(~is_traceable), allowMissingColumns=True).where(price < 0)
+    return refunds.select(
+        "transaction_id",
+        "position",
+        *_KEY,
+        "sale_date",
+        (-price).alias("refunded"),
+        purchase["transaction_id"].alias("purchase_id"),
+        purchase["price"].alias("paid"),
+        F.datediff("sale_date", purchase["sale_date"]).alias("days_kept"),
+        verdict.alias("verdict"),
     )

@@ -3,7 +3,7 @@
 Sales are aggregated before any window, so a window only ever sees a calendar's worth of rows per key.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.addresses import postal_code
@@ -17,7 +17,7 @@ from tillhouse.schemas import RATE
 from tillhouse.sources.rates import day_rates, euro_quotes
 
 
-def daily_store_revenue(staged: DataFrame) -> DataFrame:
+def daily_store_revenue(staged: DataFrame, *more_figures: Column) -> DataFrame:
     """Sales per day and store; a late row belongs to the day of its sale."""
     days = dated_sales(staged).groupBy("sale_date", "store_id")
     return days.agg(
@@ -26,6 +26,7 @@ def daily_store_revenue(staged: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         total("amount").alias("revenue"),
         as_money(F.max("amount")).alias("largest_amount"),
+        *more_figures,
     )
 
 
