@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from tillhouse.storage.files import SharedPath
 
 # With these settings, keys are hot early, and nothing is broadcast or coalesced.
 LARGE_DATA_ROUTES = {
@@ -83,6 +84,21 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_to_publish(version):
+    """The block must fail, because storage refuses the version file whose path holds this text."""
+    publish = SharedPath.create_text
+
+    def refuse(path, text):
+        if version in str(path):
+            raise OSError("storage went away")
+        publish(path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(SharedPath, "create_text", refuse)
+        yield
+
+
 def started_together(request, check):
     """For a fixture: start `check` for every selected test that uses it, and yield the futures by parameters.
 

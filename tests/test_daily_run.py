@@ -10,7 +10,6 @@ from tests.support import assert_matches_sql, assert_rows, frame, sale, write_ta
 from tillhouse.models.layout import ONE_LOAD
 from tillhouse.plans import daily, duckdb_sql, jobs
 from tillhouse.plans.build import DIMENSION, FACT, build_models
-from tillhouse.plans.feed import open_feed
 from tillhouse.sources.inputs import read_staged
 from tillhouse.storage.files import SharedPath
 from tillhouse.storage.tables import Table
@@ -36,8 +35,7 @@ def test_the_feed_is_plain_json_and_the_other_baskets_are_reported(spark, tmp_pa
     folder = day_folder(tmp_path / "data", *({"id": reason} | flaw for reason, flaw in unpriced.items()), {"id": "a"})
     jobs.produce_transaction_feed(spark, folder, str(tmp_path))
 
-    (published,) = open_feed(spark, f"{tmp_path}/feed").version.folders
-    (line,) = b"".join(part.read_bytes() for part in Path(tmp_path, "feed", published).glob("part-*")).splitlines()
+    (line,) = b"".join(part.read_bytes() for part in Path(tmp_path, "feed").rglob("part-*")).splitlines()
     assert "Zoé".encode() in line
     contact = {"email": "ZoéLi@email.com", "address": "1 rue A, Québec", "phone": None, "card_number": None}
     assert json.loads(line) == {
@@ -74,7 +72,7 @@ def test_ids_continue_on_the_next_day_even_if_its_run_crashes_first(spark, tmp_p
         fact = jobs.daily_run_end_to_end(spark, tuesday, out, run_id="tuesday")
     assert_rows(fact.select("transaction_id", "customer_id"), [("a", 1), ("b", 2), ("c", 3), ("d", 2)])
     assert_rows(warehouse.table("analytics.customers_dim").select("customer_id"), [(1,), (2,), (3,), (2,)])
-    assert_rows(open_feed(spark, f"{out}/feed").read().select("id"), [("c",), ("d",)])
+    assert_rows(spark.read.json(f"{out}/feed").select("id"), [("c",), ("d",)])
 
 
 def test_a_stopped_run_is_not_finished_from_another_runs_rows(spark):

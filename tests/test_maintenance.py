@@ -17,6 +17,7 @@ from tillhouse.plans import compaction, duckdb_sql, fact_merge, feed, jobs, rest
 from tillhouse.quality.jobs import list_price_changes
 from tillhouse.sources.inputs import read_staged
 from tillhouse.sources.product_csv import product_records
+from tillhouse.storage.feeds import Feed
 from tillhouse.storage.tables import Load, Table
 
 
@@ -104,11 +105,11 @@ def test_price_changes_follow_each_product_through_the_files(spark, request, fol
 
 
 def test_an_export_adds_to_or_replaces_only_its_own_batches(spark, tmp_path, staged):
-    export = feed.open_feed(spark, str(tmp_path))
+    export = Feed(spark, f"{tmp_path}/export")
     feed.export_batches(staged(sale(1, "a", batch="2024-06-01"), sale(2, "b", batch="2024-06-02")), export)
     feed.export_batches(staged(sale(3, "c", batch="2024-06-01")), export, "append")
     feed.export_batches(staged(sale(4, "d", batch="2024-06-02")), export, "replace")
-    assert_rows(export.read().select(F.day("batch_date"), "id"), [(1, "a"), (1, "c"), (2, "d")])
+    assert_rows(spark.read.json(f"{tmp_path}/export").select(F.day("batch_date"), "id"), [(1, "a"), (1, "c"), (2, "d")])
 
 
 def test_compaction_fills_files_to_the_target_and_changes_no_row(spark, medium_dir, table):

@@ -14,7 +14,7 @@ from tillhouse.marts import jobs as mart_jobs
 from tillhouse.plans import file_jobs
 from tillhouse.plans import jobs as warehouse_jobs
 from tillhouse.quality import jobs as quality_jobs
-from tillhouse.session import build_session
+from tillhouse.session import build_session, card_secret
 from tillhouse.streaming import jobs as streaming_jobs
 
 _JOB_MODULES = (file_jobs, warehouse_jobs, quality_jobs, mart_jobs, streaming_jobs, learning_jobs)
@@ -23,6 +23,7 @@ _JOB_MODULES = (file_jobs, warehouse_jobs, quality_jobs, mart_jobs, streaming_jo
 _OPTION_FORMS = {
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str] | None: {"nargs": "+"},
 }
 
@@ -34,6 +35,12 @@ _OPTION_HELP = {
     "custom_schema": "the catalog schema for the models, instead of 'analytics'",
     "on_error": "what a faulty line costs: its file, the whole load, or only itself",
     "cutover": "the first day of the second load, or of the held-out sales",
+    "batch_date": "the day under which the journal records the run, instead of today",
+    "loads": "divide the new files into this many loads",
+    "first_day": "the first batch to withdraw",
+    "last_day": "the last batch to withdraw",
+    "as_of": "expect batches up to this day, so that a feed that has stopped shows",
+    "warehouse_dir": "check the tables that daily runs have stored in this folder",
     "interval": "keep running, and look for new files this often, such as '1 minute'",
 }
 
@@ -53,7 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, folder, result_folder = options.pop("job"), options.pop("folder"), options.pop("result")
     logging.basicConfig()
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = job(build_session(), folder, **options)
+    spark = build_session()
+    if result_folder and "secret" in options:
+        options["secret"] = card_secret(spark, options["secret"])
+    result = job(spark, folder, **options)
     if result_folder:
         result.write.parquet(result_folder)
     else:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.addresses import derive_email, street_address
 
 
-def feed_documents(baskets: DataFrame) -> DataFrame:
+def feed_documents(baskets: DataFrame, *more_keys: str) -> DataFrame:
     """Priced baskets with a `customer_id` as documents, with derived emails and cleaned addresses."""
     customer = F.struct(
         F.col("customer_id").alias("id"),
@@ -16,7 +16,7 @@ def feed_documents(baskets: DataFrame) -> DataFrame:
         "phone",
         "card_number",
     )
-    return baskets.select("id", "date", "store_id", "items", customer.alias("customer"))
+    return baskets.select("id", "date", "store_id", "items", customer.alias("customer"), *more_keys)
 
 
 def clean_addresses(baskets: DataFrame) -> DataFrame:

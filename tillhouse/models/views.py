@@ -33,11 +33,11 @@ def flattened_items_view(staging: str, layout: Layout) -> str:
     return f"SELECT {_list(*layout.columns, *LINE_SQL)} FROM {staging} LATERAL VIEW posexplode(items) AS item_id, item"
 
 
-def transactions_fact_view(staging: str, layout: Layout) -> str:
+def transactions_fact_view(staging: str, layout: Layout, partitions: int) -> str:
     """The fact. A view can't probe the data for hot ids, so it numbers every transaction in slices.
 
-    The join is a left join on the slices' own keys, which the optimizer removes from queries that use
-    neither the line key nor the total.
+    Exact copies of a line are counted in each input split, numbered as one row, and multiplied again after they
+    have been spread over `partitions` tasks.
     """
     transaction = _list(*layout.run, "id_key")
     in_slice = _list(transaction, "item_id", "slice")
@@ -46,9 +46,14 @@ def transactions_fact_view(staging: str, layout: Layout) -> str:
             SELECT *, coalesce('=' || transaction_id, '') AS id_key, {layout.order[0]} DIV {_SLICE_PLACES} AS slice
             FROM ({flattened_items_view(staging, layout)})
         ),
+        counted AS (
+            SELECT *, count(*) AS copies FROM (SELECT *, spark_partition_id() AS split FROM lines) GROUP BY ALL
+        ),
         numbered AS (
-            SELECT *, row_number() OVER (PARTITION BY {in_slice} ORDER BY {_list(*layout.order)}) AS slice_line
-            FROM lines
+            SELECT *, sum(copies) OVER (
+                PARTITION BY {in_slice} ORDER BY {_list(*layout.order, "split", *LINE_COLUMNS)} ROWS UNBOUNDED PRECEDING
+            ) - copies AS slice_lines_before
+            FROM counted
         ),
         slices AS (
             SELECT {in_slice},
@@ -56,11 +61,15 @@ def transactions_fact_view(staging: str, layout: Layout) -> str:
                    sum(sum(item_price)) OVER (PARTITION BY {transaction}) AS total
             FROM lines
             GROUP BY {in_slice}
+        ),
+        spread AS (
+            SELECT /*+ REPARTITION({partitions}) */ *, lines_before + slice_lines_before AS first_line
+            FROM numbered JOIN slices USING ({in_slice})
         )
-        SELECT {_list(*layout.run, "transaction_id || '-' || (lines_before + slice_line) AS transaction_item_id")},
+        SELECT {_list(*layout.run, "transaction_id || '-' || (first_line + copy_no) AS transaction_item_id")},
                {_list(*LINE_COLUMNS)},
                CAST(total AS DECIMAL(20, 2)) AS total_price
-        FROM numbered LEFT JOIN slices USING ({in_slice})
+        FROM spread LATERAL VIEW explode(sequence(1, copies)) AS copy_no
     """
 
 

@@ -1,9 +1,12 @@
 """Gap-free calendars."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def every_day(rows: DataFrame, day: str) -> DataFrame:
-    """One row per calendar day from the least to the greatest value of the column `day`."""
-    return rows.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias(day))
+def every_day(rows: DataFrame, day: str, through: date | None = None) -> DataFrame:
+    """One row per calendar day from the least value of the column `day` to its greatest, or to `through`."""
+    span = F.sequence(F.coalesce(F.min(day), F.lit(through)), F.greatest(F.max(day), F.lit(through)))
+    return rows.agg(span.alias("days")).select(F.explode("days").alias(day))

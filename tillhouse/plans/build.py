@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from functools import partial
 from typing import Literal, get_args
 
+from pyspark.sql import DataFrame
+
 from tillhouse.models import views
-from tillhouse.models.customers import customers_dim
+from tillhouse.models.customers import DIM_COLUMNS, customers_dim
 from tillhouse.models.layout import Layout
-from tillhouse.models.transactions import transactions_fact
+from tillhouse.models.transactions import FACT_COLUMNS, transactions_fact
 from tillhouse.plans.compaction import with_sale_month
 from tillhouse.plans.staging import RAW_DATA
-from tillhouse.session import side_by_side
+from tillhouse.session import shuffle_partitions, side_by_side
 from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.tables import Load
 from tillhouse.storage.warehouse import Warehouse, quoted_name
@@ -22,7 +24,7 @@ MODELS = (DIMENSION, FACT)
 Target = Literal["dev", "prod"]
 
 _TABLES = {DIMENSION: customers_dim, FACT: transactions_fact}
-_VIEWS = {DIMENSION: views.customers_dim_view, FACT: views.transactions_fact_view}
+_COLUMNS = {DIMENSION: DIM_COLUMNS, FACT: FACT_COLUMNS}
 
 
 def build_models(
@@ -45,13 +47,13 @@ def build_models(
     def build(model: str) -> None:
         name = warehouse.model_name(model)
         if target == "dev":
-            warehouse.create_view(name, _VIEWS[model](quoted_name(staging), layout))
+            warehouse.create_view(name, _view(model, quoted_name(staging), layout, shuffle_partitions(warehouse.spark)))
             return
         with scratch_scope():
             rows = _TABLES[model](warehouse.table(staging), layout)
             if warehouse.stored(name).version.partition_by == "sale_month":
                 rows = with_sale_month(rows).hint("rebalance", "sale_month")
-            warehouse.append(name, rows, load)
+            warehouse.append(name, rows, load, may_add=layout.run)
 
     def create_helpers(model: str) -> None:
         for helper, query in _helper_views(model, quoted_name(staging), layout).items():
@@ -60,6 +62,17 @@ def build_models(
     side_by_side(warehouse.spark, *(partial(step, model) for model in models for step in (build, create_helpers)))
 
 
+def read_model(warehouse: Warehouse, model: str, layout: Layout) -> DataFrame:
+    """A model with the layout's run columns. Its table also has those of any other kind of run that appended to it."""
+    return warehouse.table(warehouse.model_name(model)).select(*layout.run, *_COLUMNS[model])
+
+
+def _view(model: str, staging: str, layout: Layout, partitions: int) -> str:
+    if model == DIMENSION:
+        return views.customers_dim_view(staging, layout)
+    return views.transactions_fact_view(staging, layout, partitions)
+
+
 def _helper_views(model: str, staging: str, layout: Layout) -> dict[str, str]:
     if model == DIMENSION:
         return views.phone_views(staging)

@@ -4,17 +4,21 @@ Every table records the `run_id` in the same step that publishes the run's rows.
 under its id therefore carries on where it stopped, and a finished run changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.layout import BY_FILE, Layout
-from tillhouse.plans.build import DIMENSION, FACT, MODELS, Target, build_models
-from tillhouse.plans.feed import open_feed, publish_feed
+from tillhouse.plans.build import DIMENSION, FACT, MODELS, Target, build_models, read_model
+from tillhouse.plans.feed import publish_feed
+from tillhouse.plans.journal import extend_journal, journal_name
 from tillhouse.plans.staging import FILE_STATUS, RAW_DATA, load_staging
 from tillhouse.schemas import INPUT_TABLES, MONEY
-from tillhouse.sources.inputs import read_baskets, read_catalog, read_rates
+from tillhouse.session import side_by_side
+from tillhouse.storage.feeds import Feed
 from tillhouse.storage.tables import Load
 from tillhouse.storage.warehouse import Warehouse
 
@@ -22,29 +26,33 @@ REJECTED_BASKETS = "rejected_baskets"
 LOAD_REPORT = "load_report"
 
 
-def run_day(warehouse: Warehouse, data_dir: str, feed_location: str, run_id: str | None = None) -> DataFrame:
-    """Price the open baskets, publish them as the feed, stage it, and append dimension and fact.
+def run_day(
+    warehouse: Warehouse,
+    baskets: DataFrame,
+    catalog: DataFrame,
+    rate_documents: DataFrame,
+    *,
+    feed_location: str | None = None,
+    target: Target = "prod",
+    run_id: str | None = None,
+    batch_date: date | None = None,
+) -> None:
+    """Price the open baskets, publish them as the feed, stage it, and build dimension and fact.
 
-    `data_dir` holds open_baskets, product_catalog and rate_documents. New customers continue the ids
-    of the warehouse's dimension, which may be absent. Returns the fact table.
+    New customers continue the ids of the warehouse's stored dimension, which may be absent. Baskets that
+    can't be priced are appended to `rejected_baskets`. The journal gets the run under `batch_date`, or today.
     """
-    spark, load = warehouse.spark, Load.of_run(run_id)
-    pending = pending_models(warehouse, load)
-    if pending and not _resume_staging(warehouse, load):
-        feed = open_feed(spark, feed_location)
-        rejects = warehouse.stored(warehouse.source_name(REJECTED_BASKETS))
-        publish_feed(
-            read_baskets(spark, data_dir),
-            read_catalog(spark, data_dir),
-            read_rates(spark, data_dir),
-            warehouse.stored(warehouse.model_name(DIMENSION)).read_or_empty(INPUT_TABLES["known_customers"]),
-            feed,
-            rejects,
-        )
-        warehouse.register_replaced(warehouse.source_name(REJECTED_BASKETS), rejects)
-        load_staging(warehouse, feed.location, feed.version.folders, on_error="abort_load", load=load)
-    build_models(warehouse, BY_FILE, "prod", pending, load)
-    return warehouse.table(warehouse.model_name(FACT))
+    load, feed = Load.of_run(run_id), Feed(warehouse.spark, feed_location or f"{warehouse.root}/feed")
+
+    def report(rejected: DataFrame) -> None:
+        warehouse.append(warehouse.source_name(REJECTED_BASKETS), rejected.withColumn("run_id", F.lit(load.name)), load)
+
+    def stage() -> None:
+        dimension = warehouse.stored(warehouse.model_name(DIMENSION)).read_or_empty(INPUT_TABLES["known_customers"])
+        publish_feed(baskets, catalog, rate_documents, dimension, feed, report)
+        load_staging(warehouse, str(feed.path.parent), [feed.path.name], on_error="abort_load", load=load)
+
+    _stage_and_build(warehouse, load, stage, target, MODELS, batch_date or date.today())
 
 
 def load_files(
@@ -54,17 +62,18 @@ def load_files(
     *,
     target: Target = "prod",
     run_id: str | None = None,
+    batch_date: date | None = None,
 ) -> DataFrame:
     """Stage landed files and build the models from them. Returns the report, one row per file.
 
     Each file is a run of its own, but all are handled in one pass. A faulty file is aborted and changes
-    neither model. For 'prod' the report is also appended to the `load_report` table.
+    neither model. For 'prod' the report is also appended to the `load_report` table. In the journal,
+    `batch_date` is the day of the files that lie in no folder named for one.
     """
     load, report_name = Load.of_run(run_id), warehouse.model_name(LOAD_REPORT)
-    if not warehouse.stored(report_name).has_applied(load):
-        if not _resume_staging(warehouse, load):
-            load_staging(warehouse, landing, files, load=load)
-        build_models(warehouse, BY_FILE, target, MODELS, load)
+    if target == "dev" or not warehouse.stored(report_name).has_applied(load):
+        stage = partial(load_staging, warehouse, landing, files, load=load)
+        _stage_and_build(warehouse, load, stage, target, MODELS, batch_date, needs_staging=True)
         if target == "dev":
             return _report(warehouse, {model: warehouse.table(warehouse.model_name(model)) for model in MODELS})
         added = {model: warehouse.stored(warehouse.model_name(model)).read_load(load) for model in MODELS}
@@ -73,18 +82,21 @@ def load_files(
 
 
 def load_model(
-    warehouse: Warehouse, landing: str, model: str, files: Sequence[str] | None = None, run_id: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    model: str,
+    files: Sequence[str] | None = None,
+    target: Target = "prod",
+    run_id: str | None = None,
 ) -> DataFrame:
-    """One branch of `load_files`: stage the files and append just this model. Returns its table.
+    """One branch of `load_files`: stage the files and build just this model. Returns its table or view.
 
     Aborted files are listed in the staging schema's `file_status`.
     """
     load = Load.of_run(run_id)
-    pending = pending_models(warehouse, load, [model])
-    if pending and not _resume_staging(warehouse, load):
-        load_staging(warehouse, landing, files, load=load)
-    build_models(warehouse, BY_FILE, "prod", pending, load)
-    return warehouse.table(warehouse.model_name(model))
+    stage = partial(load_staging, warehouse, landing, files, load=load)
+    _stage_and_build(warehouse, load, stage, target, [model], None)
+    return read_model(warehouse, model, BY_FILE)
 
 
 def load_rows(
@@ -103,7 +115,8 @@ def load_rows(
 def adopt_dimension(warehouse: Warehouse, customers: DataFrame, run_columns: dict[str, str]) -> None:
     """Start the dimension, once, from an existing one. `run_columns` (name to type) are null in its rows."""
     no_run = (F.lit(None).cast(kind).alias(name) for name, kind in run_columns.items())
-    warehouse.append(warehouse.model_name(DIMENSION), customers.select(*no_run, "*"), Load("adopted"))
+    rows = customers.select(*no_run, "*")
+    warehouse.append(warehouse.model_name(DIMENSION), rows, Load("adopted"), may_add=list(run_columns))
 
 
 def pending_models(warehouse: Warehouse, load: Load, models: Sequence[str] = MODELS) -> list[str]:
@@ -119,6 +132,25 @@ def pending_models(warehouse: Warehouse, load: Load, models: Sequence[str] = MOD
     return pending
 
 
+def _stage_and_build(
+    warehouse: Warehouse,
+    load: Load,
+    stage: Callable[[], object],
+    target: Target,
+    models: Sequence[str],
+    batch_date: date | None,
+    needs_staging: bool = False,
+) -> None:
+    """Do what is left of a run. What production appends to the fact, it appends to the journal as well."""
+    pending = pending_models(warehouse, load, models) if target == "prod" else models
+    steps = [partial(build_models, warehouse, BY_FILE, target, pending, load)] if pending else []
+    if target == "prod" and FACT in models and not warehouse.stored(journal_name(warehouse)).has_applied(load):
+        steps.append(partial(extend_journal, warehouse, journal_name(warehouse), load, batch_date))
+    if (steps or needs_staging) and not _resume_staging(warehouse, load):
+        stage()
+    side_by_side(warehouse.spark, *steps)
+
+
 def _resume_staging(warehouse: Warehouse, load: Load) -> bool:
     """Whether staging still holds this run's rows; if so, make sure that the catalog shows them."""
     name = warehouse.source_name(RAW_DATA)

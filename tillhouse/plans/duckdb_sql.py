@@ -93,7 +93,7 @@ LEFT JOIN (FROM quotes WHERE currency = 'inr') inr USING (rate_date)"""
 CONVERT_CURRENCY = f"""{WITH}
 SELECT basket_no, position::INT AS position, product_id, rate_date, list_price AS price_inr, rate, price AS price_cad,
        CASE WHEN rate_date IS NULL THEN 'date' WHEN rate IS NULL THEN 'rate' WHEN row_no IS NULL THEN 'product'
-            WHEN list_price IS NULL THEN 'price' END AS problem
+            WHEN list_price IS NULL THEN 'price' WHEN price IS NULL THEN 'overflow' END AS problem
 FROM basket_items"""
 
 PRICE_HELD_BASKETS = f"""{WITH},
@@ -196,3 +196,44 @@ SELECT sale_date, store_id,
 FROM (SELECT *, true AS is_old FROM closed UNION ALL SELECT *, false FROM standing)
 WHERE sale_date < {_CUTOVER}
 GROUP BY ALL HAVING old_transactions <> new_transactions OR old_revenue <> new_revenue"""
+
+SALES_WIDE_TABLE = f"""{WITH}
+SELECT line.id AS transaction_id, position::INT AS position, line.sale_date, line.store_id, customer_id, product_id,
+       price AS item_price, product_name, brand, category,
+       split_part(buyer.customer.name, ' ', 1) AS first_name, split_part(buyer.customer.name, ' ', 2) AS last_name,
+       buyer.customer.email AS email, buyer.customer.address AS address
+FROM standing_lines line
+LEFT JOIN (FROM listings WHERE product_id <> '') USING (product_id)
+LEFT JOIN newest_customers buyer USING (customer_id)"""
+
+WITHDRAW_BATCHES = f"""{WITH},
+remaining AS (
+    SELECT DISTINCT ON (id) * FROM journal WHERE batch_date NOT BETWEEN '2024-12-01' AND '2024-12-31'
+    ORDER BY id, arrival_no DESC
+)
+SELECT id AS transaction_id,
+       CASE WHEN remaining.arrival_no = standing.arrival_no THEN 'kept'
+            WHEN remaining.arrival_no IS NULL THEN 'removed' ELSE 'restored' END AS action,
+       remaining.arrival_no, remaining.customer_id, coalesce(len(remaining.items), 0) AS line_count,
+       coalesce(remaining.amount, 0)::DECIMAL(20, 2) AS revenue
+FROM standing LEFT JOIN remaining USING (id)"""
+
+_DETAILS = ("name", "first_name", "last_name", "email", "phone", "extension", "address", "card_number")
+
+ERASE_CUSTOMERS = f"""{WITH},
+days AS (
+    SELECT DISTINCT ON (customer_id, batch_date) * FROM journal WHERE customer_id IS NOT NULL
+    ORDER BY customer_id, batch_date, arrival_no DESC
+),
+stored AS (
+    SELECT 'staging' AS table_name, customer_id, arrival_no, unnest(customer) FROM journal
+    UNION ALL BY NAME SELECT 'dimension' AS table_name, * FROM known_customers
+    UNION ALL BY NAME SELECT 'history' AS table_name, customer_id, batch_date AS valid_from, unnest(customer) FROM (
+        FROM days QUALIFY customer IS DISTINCT FROM lag(customer) OVER (PARTITION BY customer_id ORDER BY batch_date)
+    )
+    UNION ALL BY NAME SELECT 'fact' AS table_name, customer_id, coalesce(sum(price), 0)::DECIMAL(20, 2) AS revenue
+    FROM journal_lines GROUP BY customer_id
+)
+SELECT table_name, customer_id, requested IS NOT NULL AS erased,
+       arrival_no, valid_from, {", ".join(f"if(erased, NULL, {name}) AS {name}" for name in _DETAILS)}, revenue
+FROM stored LEFT JOIN (SELECT DISTINCT customer_id AS requested FROM erasure_requests) ON requested = customer_id"""

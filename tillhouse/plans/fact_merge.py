@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.transactions import FACT_COLUMNS, document_lines
 from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import fits_broadcast, lookup
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Table
 
@@ -13,33 +13,30 @@ from tillhouse.storage.tables import Table
 def merge_load(staged: DataFrame, fact: Table, quarantine: Table) -> None:
     """Merge staged rows by transaction id; the greatest `arrival_no` wins, whatever the order of the loads.
 
-    The fact is partitioned by month of delivery. Of its stored rows only the keys are read, and only the
-    months that hold a replaced transaction are rewritten. Rows without an id go to the quarantine.
+    The fact is partitioned by day of delivery. Of its stored rows only the keys are read, and unless the load
+    is huge they are matched where they lie. Only the days that hold a replaced transaction are rewritten.
+    Rows without an id go to the quarantine.
     """
     _set_aside(staged.where(F.col("id").isNull()), quarantine)
-    documents = staged.where(F.col("id").isNotNull()).withColumns(
-        {"customer": F.struct("customer.id"), "batch_month": F.trunc("batch_date", "month")}
-    )
-    winners = latest(documents.drop("batch_date"), ["id"], "arrival_no")
+    winners = newest_documents(staged)
     if not fact.exists():
-        fact.append(_lines(winners), partition_by="batch_month")
+        fact.append(stored_lines(winners), partition_by="batch_date")
         return
 
     # A document is represented by its first line, or by its only row if it has no items.
     first_lines = fact.read().where(F.coalesce(F.col("transaction_item_id").endswith("-1"), F.lit(True)))
-    stored = first_lines.select(
-        F.col("transaction_id").alias("id"),
-        F.col("arrival_no").alias("stored_no"),
-        F.col("batch_month").alias("stored_month"),
-    )
-    is_newer = F.col("stored_no").isNull() | (F.col("arrival_no") > F.col("stored_no"))
+    stored = first_lines.selectExpr("transaction_id AS id", "arrival_no AS stored_no", "batch_date AS stored_day")
+    if fits_broadcast(arriving_ids := staged.select("id")):
+        stored = stored.join(F.broadcast(arriving_ids), "id", "left_semi")
+    is_new = F.col("stored_no").isNull()
+    is_newer = F.col("arrival_no") > F.col("stored_no")
     with scratch_scope():
-        changes = materialize(winners.join(stored, "id", "left").where(is_newer))
-        months = {row.stored_month for row in changes.select("stored_month").distinct().collect()}
-        if months:
-            replaced = changes.where(F.col("stored_no").isNotNull()).select(F.col("id").alias("transaction_id"))
-            kept = lookup(fact.read(months - {None}), replaced, ["transaction_id"], "left_anti")
-            fact.rewrite(months - {None}, kept.unionByName(_lines(changes)))
+        changes = materialize(winners.join(stored, "id", "left").where(is_new | is_newer))
+        if touched := changes.select(is_new.alias("is_new"), "stored_day").distinct().collect():
+            days = [row.stored_day for row in touched if not row.is_new]
+            replaced = changes.where(~is_new).select(F.col("id").alias("transaction_id"))
+            kept = lookup(fact.read(days), replaced, ["transaction_id"], "left_anti")
+            fact.rewrite(days, kept.unionByName(stored_lines(changes)))
 
 
 def merged_lines(fact: Table) -> DataFrame:
@@ -47,9 +44,15 @@ def merged_lines(fact: Table) -> DataFrame:
     return fact.read().where(F.col("transaction_item_id").isNotNull()).select(*FACT_COLUMNS, "arrival_no")
 
 
-def _lines(winners: DataFrame) -> DataFrame:
-    """A transaction corrected to no items keeps one keyless row, so that an old replay can't revive it."""
-    return document_lines(winners, ["arrival_no", "batch_month"], keep_empty=True)
+def newest_documents(staged: DataFrame) -> DataFrame:
+    """Each non-null id's newest row, with no more of its customer than the fact needs."""
+    documents = staged.where(F.col("id").isNotNull()).withColumn("customer", F.struct("customer.id"))
+    return latest(documents, ["id"], "arrival_no")
+
+
+def stored_lines(documents: DataFrame) -> DataFrame:
+    """The rows of the merged fact. A transaction without items keeps one keyless row, so no replay can revive it."""
+    return document_lines(documents.hint("rebalance", "batch_date"), ["arrival_no", "batch_date"], keep_empty=True)
 
 
 def _set_aside(rows: DataFrame, quarantine: Table) -> None:

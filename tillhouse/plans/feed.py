@@ -1,8 +1,9 @@
 """Publishing transaction documents as line-delimited JSON: UTF-8, accents unescaped, nulls written out."""
 
+from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.baskets import feed_documents
@@ -12,13 +13,8 @@ from tillhouse.models.products import list_prices
 from tillhouse.schemas import CUSTOMER_DETAILS, DOCUMENT
 from tillhouse.session import side_by_side
 from tillhouse.sources.rates import day_rates
+from tillhouse.storage.feeds import Feed
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.tables import Table
-
-
-def open_feed(spark: SparkSession, location: str) -> Table:
-    """The JSON documents published at a location; they are read back with their declared schema."""
-    return Table(spark, location, "json")
 
 
 def publish_feed(
@@ -26,10 +22,10 @@ def publish_feed(
     catalog: DataFrame,
     rate_documents: DataFrame,
     dimension: DataFrame,
-    feed: Table,
-    rejects: Table,
+    feed: Feed,
+    report: Callable[[DataFrame], None],
 ) -> None:
-    """Replace the feed with the baskets that can be priced, and `rejects` with the others and the reason.
+    """Replace the feed with the baskets that can be priced, and `report` the others with the reason.
 
     Only accepted baskets use up customer ids. The feed's parts hold them in the till journal's order,
     which is what later orders the lines of a basket that was submitted twice.
@@ -43,17 +39,16 @@ def publish_feed(
             identified = allocate_customer_ids(priced.where(accepted), dimension)
             feed.replace(feed_documents(identified.orderBy("basket_no")))
 
-        side_by_side(baskets.sparkSession, publish_accepted, lambda: rejects.replace(rejected))
+        side_by_side(baskets.sparkSession, publish_accepted, lambda: report(rejected))
 
 
-def export_batches(staged: DataFrame, export: Table, mode: Literal["replace", "append"] = "replace") -> None:
+def export_batches(staged: DataFrame, export: Feed, mode: Literal["replace", "append"] = "replace") -> None:
     """Publish staged rows in a folder per `batch_date`, replacing or adding to those batches only."""
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown mode: {mode!r}")
-    replaced = [row.batch_date for row in staged.select("batch_date").distinct().collect()] if mode == "replace" else []
     # Rebalancing gives a small batch one file and splits a large one over many tasks.
     documents = staged.select("batch_date", *DOCUMENT.names).hint("rebalance", "batch_date")
-    export.rewrite(replaced, documents, partition_by="batch_date")
+    export.publish_batches(documents, "batch_date", replace=mode == "replace")
 
 
 def flat_documents(documents: DataFrame) -> DataFrame:

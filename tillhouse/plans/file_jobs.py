@@ -5,12 +5,15 @@ it in scratch space until the application ends. Files that are aborted appear in
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import daily, staging
+from tillhouse.plans import daily, staging, successive_runs, upserts
 from tillhouse.plans.build import DIMENSION, FACT, Target
-from tillhouse.sources.documents import document_summaries
+from tillhouse.sources.documents import document_summaries, whole_documents
+from tillhouse.sources.inputs import CATALOG
+from tillhouse.storage.outputs import output_table
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -22,9 +25,24 @@ def daily_load_run(
     target: Target = "prod",
     custom_schema: str | None = None,
     run_id: str | None = None,
+    batch_date: date | None = None,
 ) -> DataFrame:
     """Stage landed JSON files, build the dimension and the fact from them, and report on each file."""
-    return daily.load_files(Warehouse.at(spark, out, custom_schema), landing, files, target=target, run_id=run_id)
+    warehouse, day = Warehouse.at(spark, out, custom_schema), batch_date or date.today()
+    return daily.load_files(warehouse, landing, files, target=target, run_id=run_id, batch_date=day)
+
+
+def files_to_sales_report(
+    spark: SparkSession,
+    landing: str,
+    out: str | None = None,
+    loads: int = 2,
+    target: Target = "prod",
+    custom_schema: str | None = None,
+) -> DataFrame:
+    """Load the files that the warehouse hasn't seen, keep the daily sales report current, and return it."""
+    warehouse = Warehouse.at(spark, out, custom_schema)
+    return successive_runs.report_on_landed_files(warehouse, landing, loads, target).drop("largest_amount")
 
 
 def files_to_transactions_fact(
@@ -33,9 +51,11 @@ def files_to_transactions_fact(
     out: str | None = None,
     files: Sequence[str] | None = None,
     run_id: str | None = None,
+    target: Target = "prod",
+    custom_schema: str | None = None,
 ) -> DataFrame:
     """Run only the fact branch of the daily load, and return the fact."""
-    return daily.load_model(Warehouse.at(spark, out), landing, FACT, files, run_id)
+    return daily.load_model(Warehouse.at(spark, out, custom_schema), landing, FACT, files, target, run_id)
 
 
 def files_to_customers_dim(
@@ -44,9 +64,11 @@ def files_to_customers_dim(
     out: str | None = None,
     files: Sequence[str] | None = None,
     run_id: str | None = None,
+    target: Target = "prod",
+    custom_schema: str | None = None,
 ) -> DataFrame:
     """Run only the dimension branch of the daily load, and return the dimension."""
-    return daily.load_model(Warehouse.at(spark, out), landing, DIMENSION, files, run_id)
+    return daily.load_model(Warehouse.at(spark, out, custom_schema), landing, DIMENSION, files, target, run_id)
 
 
 def load_staging(
@@ -60,6 +82,18 @@ def load_staging(
     return staging.load_staging(Warehouse.at(spark, out), landing, files, on_error=on_error)
 
 
+def load_semistructured_staging(
+    spark: SparkSession,
+    landing: str,
+    out: str | None = None,
+    files: Sequence[str] | None = None,
+    on_error: staging.OnError = "abort_file",
+) -> DataFrame:
+    """Replace `staging.raw_documents`, which keeps customer and items whole, so any nested key can be queried."""
+    staged = staging.load_staging(Warehouse.at(spark, out), landing, files, keep_whole=True, on_error=on_error)
+    return whole_documents(staged)
+
+
 def load_array_files(
     spark: SparkSession, landing: str, out: str | None = None, files: Sequence[str] | None = None
 ) -> DataFrame:
@@ -73,3 +107,13 @@ def load_product_csv(
 ) -> DataFrame:
     """Replace the all-text product table from CSV files, each read by its own header, and return it."""
     return staging.load_products(Warehouse.at(spark, out), landing, files)
+
+
+def apply_product_csv(
+    spark: SparkSession, landing: str, out: str | None = None, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Load product CSV files into the warehouse's catalogue, from which later daily runs price, and return it."""
+    warehouse = Warehouse.at(spark, out)
+    catalog = output_table(spark, warehouse.root, CATALOG)
+    upserts.upsert_catalog(staging.load_products(warehouse, landing, files), catalog)
+    return catalog.read().drop("row_no")

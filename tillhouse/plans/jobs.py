@@ -3,21 +3,36 @@
 Tables are kept below `out`, or without it in scratch space until the application ends.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.models import baskets, customer_ids, customers, pricing, products, transactions
 from tillhouse.models.layout import BY_BATCH, ONE_LOAD, Layout
-from tillhouse.plans import compaction, daily, fact_merge, feed, restatement, upserts
-from tillhouse.plans.build import DIMENSION, FACT, build_models
+from tillhouse.plans import (
+    compaction,
+    daily,
+    erasure,
+    fact_merge,
+    feed,
+    restatement,
+    successive_runs,
+    upserts,
+    withdrawal,
+)
+from tillhouse.plans.build import DIMENSION, FACT, Target, build_models, read_model
 from tillhouse.plans.staging import RAW_DATA, stage_lines
-from tillhouse.schemas import INPUT_TABLES
+from tillhouse.plans.wide_table import WideTable
+from tillhouse.schemas import DOCUMENT, INPUT_TABLES
+from tillhouse.session import side_by_side
 from tillhouse.sources import rates
 from tillhouse.sources.documents import parse_lines
 from tillhouse.sources.inputs import (
+    CATALOG,
     CUTOVER,
     input_path,
     read_baskets,
@@ -29,9 +44,10 @@ from tillhouse.sources.inputs import (
     two_loads,
 )
 from tillhouse.sources.product_csv import product_records
+from tillhouse.storage.feeds import Feed
 from tillhouse.storage.outputs import output_folder, output_table, save
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import Load
+from tillhouse.storage.tables import Load, Table
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -41,9 +57,10 @@ def transactions_fact(
     out: str | None = None,
     custom_schema: str | None = None,
     run_id: str | None = None,
+    target: Target = "prod",
 ) -> DataFrame:
     """Build the transaction-item fact from staging: one line per item, with a line key and the total."""
-    return _build_from_journal(Warehouse.at(spark, out, custom_schema), data_dir, FACT, run_id)
+    return _build_from_journal(Warehouse.at(spark, out, custom_schema), data_dir, FACT, target, run_id)
 
 
 def customers_dim(
@@ -52,9 +69,10 @@ def customers_dim(
     out: str | None = None,
     custom_schema: str | None = None,
     run_id: str | None = None,
+    target: Target = "prod",
 ) -> DataFrame:
     """Build the customer dimension from staging: distinct customers with cleaned names and phones."""
-    return _build_from_journal(Warehouse.at(spark, out, custom_schema), data_dir, DIMENSION, run_id)
+    return _build_from_journal(Warehouse.at(spark, out, custom_schema), data_dir, DIMENSION, target, run_id)
 
 
 def flattened_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,16 +147,16 @@ def derive_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def produce_transaction_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the till baskets as priced JSON documents and read them back; the rest go to `rejected_baskets`."""
-    published = feed.open_feed(spark, f"{output_folder(spark, out)}/feed")
+    published = Feed(spark, f"{output_folder(spark, out)}/feed")
     feed.publish_feed(
         read_baskets(spark, data_dir),
         read_catalog(spark, data_dir),
         read_rates(spark, data_dir),
         read_known_customers(spark, data_dir),
         published,
-        output_table(spark, out, daily.REJECTED_BASKETS),
+        output_table(spark, out, daily.REJECTED_BASKETS).replace,
     )
-    return feed.flat_documents(published.read())
+    return feed.flat_documents(published.read(DOCUMENT))
 
 
 def daily_run_end_to_end(
@@ -147,12 +165,43 @@ def daily_run_end_to_end(
     out: str | None = None,
     feed_location: str | None = None,
     run_id: str | None = None,
+    target: Target = "prod",
+    custom_schema: str | None = None,
+    batch_date: date | None = None,
 ) -> DataFrame:
-    """Run the whole day, from till baskets to the fact, with a dimension that starts as the known customers."""
-    warehouse = Warehouse.at(spark, out)
+    """Run the whole day, from till baskets to the fact, with a dimension that starts as the known customers.
+
+    Prices come from the warehouse's own catalogue, once product files have been applied to it.
+    """
+    warehouse = Warehouse.at(spark, out, custom_schema)
     daily.adopt_dimension(warehouse, read_known_customers(spark, data_dir), {"file_name": "string"})
-    fact = daily.run_day(warehouse, data_dir, feed_location or f"{warehouse.root}/feed", run_id)
-    return fact.select(*transactions.FACT_COLUMNS)
+    stored_catalog = output_table(spark, warehouse.root, CATALOG)
+    daily.run_day(
+        warehouse,
+        read_baskets(spark, data_dir),
+        stored_catalog.read() if stored_catalog.exists() else read_catalog(spark, data_dir),
+        read_rates(spark, data_dir),
+        feed_location=feed_location,
+        target=target,
+        run_id=run_id,
+        batch_date=batch_date,
+    )
+    return read_model(warehouse, FACT, ONE_LOAD)
+
+
+def catalog_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    cutover: date = CUTOVER,
+    target: Target = "prod",
+    custom_schema: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Make two daily runs with the delivered product files applied between them, and store the sales report."""
+    warehouse = Warehouse.at(spark, out, custom_schema)
+    lines = successive_runs.run_around_price_change(warehouse, data_dir, cutover, target, run_id)
+    return lines.select("run_no", "transaction_id", "transaction_date", "customer_id", "product_id", "item_price")
 
 
 def load_with_quarantine(
@@ -171,8 +220,9 @@ def transactions_fact_append(
     warehouse = Warehouse.at(spark, out)
     name = warehouse.model_name(FACT)
     for number, rows in enumerate(two_loads(spark, data_dir, cutover)):
-        warehouse.append(name, transactions.transactions_fact(rows, BY_BATCH), Load.of_run(run_id, number))
-    return warehouse.table(name)
+        lines = transactions.transactions_fact(rows, BY_BATCH)
+        warehouse.append(name, lines, Load.of_run(run_id, number), may_add=BY_BATCH.run)
+    return read_model(warehouse, FACT, BY_BATCH)
 
 
 def customers_dim_append(
@@ -182,8 +232,9 @@ def customers_dim_append(
     warehouse = Warehouse.at(spark, out)
     name = warehouse.model_name(DIMENSION)
     daily.adopt_dimension(warehouse, read_known_customers(spark, data_dir), {"batch_date": "date"})
-    warehouse.append(name, customers.customers_dim(read_staged(spark, data_dir), BY_BATCH), Load.of_run(run_id))
-    return warehouse.table(name)
+    rows = customers.customers_dim(read_staged(spark, data_dir), BY_BATCH)
+    warehouse.append(name, rows, Load.of_run(run_id), may_add=BY_BATCH.run)
+    return read_model(warehouse, DIMENSION, BY_BATCH)
 
 
 def dev_views_refresh(
@@ -261,21 +312,21 @@ def customers_dim_history(
 
 def catalog_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the delivered product CSV files to the stored catalogue."""
-    catalog = output_table(spark, out, "catalog")
+    catalog = output_table(spark, out, CATALOG)
     if not catalog.exists():
         upserts.adopt_catalog(read_catalog(spark, data_dir), catalog)
     upserts.upsert_catalog(product_records(read_input(spark, data_dir, "catalog_csv_lines")), catalog)
-    return catalog.read().drop("category", "description")
+    return catalog.read().where(F.col("product_id") != "").drop("row_no", "category", "description")
 
 
 def export_transactions_ndjson(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export staging as JSON in a folder per batch, publish the latest batch again, and read everything back."""
     staged = read_staged(spark, data_dir)
-    export = feed.open_feed(spark, f"{output_folder(spark, out)}/export")
+    export = Feed(spark, f"{output_folder(spark, out)}/export")
     feed.export_batches(staged, export)
     latest_batch = staged.agg(F.max("batch_date")).first()[0]
     feed.export_batches(staged.where(F.col("batch_date") == F.lit(latest_batch)), export)
-    return feed.flat_documents(export.read())
+    return feed.flat_documents(export.read(staged.drop("arrival_no").schema))
 
 
 def fact_compaction(
@@ -304,19 +355,77 @@ def compact_warehouse_fact(
 def late_revenue_restatement(
     spark: SparkSession, data_dir: str, out: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
-    """Close the revenue table at the cutover, take in the later batches, and list the closed days that changed."""
-    revenue = output_table(spark, out, "restated_revenue")
-    closed, later = two_loads(spark, data_dir, cutover)
-    restatement.restate_daily_revenue(closed.limit(0), closed, revenue, Load(f"before {cutover}"))
-    changed = restatement.restate_daily_revenue(closed, later, revenue, Load(f"from {cutover}"))
+    """Close the revenue table at the cutover, take in the later batches, and list the closed days that changed.
+
+    Each further call on the same `out` takes in what has arrived since, and lists what that changed.
+    """
+    changed = restatement.catch_up(read_staged(spark, data_dir), output_table(spark, out, "restated_revenue"), cutover)
     return changed.where(F.col("sale_date") < cutover)
 
 
-def _build_from_journal(warehouse: Warehouse, data_dir: str, model: str, run_id: str | None) -> DataFrame:
+def sales_wide_table(spark: SparkSession, data_dir: str, out: str | None = None, cutover: date = CUTOVER) -> DataFrame:
+    """Keep one wide table of every sold item with its product and its customer's current details, in two loads."""
+    folder = output_folder(spark, out)
+    wide = WideTable(*(Table(spark, f"{folder}/sales_wide/{name}") for name in ("lines", "deliveries", "customers")))
+    for rows in two_loads(spark, data_dir, cutover):
+        wide.load(rows, read_catalog(spark, data_dir))
+    return wide.read()
+
+
+def withdraw_batches(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    first_day: date = date(2024, 12, 1),
+    last_day: date = date(2024, 12, 31),
+) -> DataFrame:
+    """Take the batches of some days back out of the journal and the merged fact, and list every transaction's fate.
+
+    Both tables start from the staged rows, unless `out` already has them.
+    """
+    folder, staged = output_folder(spark, out), read_staged(spark, data_dir)
+    journal, fact, quarantine, withdrawn = (
+        Table(spark, f"{folder}/{name}") for name in ("batches", "merged_fact", "rows_without_id", "withdrawn")
+    )
+    if not journal.exists():
+        fact_merge.merge_load(staged, fact, quarantine)
+        journal.append(staged.hint("rebalance", "batch_date"), partition_by="batch_date")
+    days = [first_day + timedelta(days=number) for number in range((last_day - first_day).days + 1)]
+    withdrawal.withdraw(days, journal, fact, withdrawn)
+    return withdrawal.withdrawal_outcomes(fact, withdrawn)
+
+
+def erase_customers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Erase the details of the customers who ask for it from stored staging, dimension and history, and show all rows.
+
+    The tables start from the input, unless `out` already has them. Files that earlier applications wrote are never
+    deleted; `erasure/folders_to_destroy` lists those that must still go.
+    """
+    folder, staged = f"{output_folder(spark, out)}/erasure", read_staged(spark, data_dir)
+    tables = {name: erasure.ErasableTable(spark, f"{folder}/{name}") for name in ("staging", "dimension", "history")}
+    fact = Table(spark, f"{folder}/fact")
+    by_month = staged.withColumn("batch_month", F.trunc("batch_date", "month")).hint("rebalance", "batch_month")
+    first_writes = {
+        tables["staging"]: lambda table: table.append(by_month, partition_by="batch_month"),
+        tables["dimension"]: lambda table: table.append(read_known_customers(spark, data_dir)),
+        tables["history"]: lambda table: upserts.extend_history(staged, table),
+        fact: lambda table: table.append(transactions.transactions_fact(staged)),
+    }
+    side_by_side(spark, *(partial(write, table) for table, write in first_writes.items() if not table.exists()))
+
+    requests = read_input(spark, data_dir, "erasure_requests")
+    left = erasure.erase(requests, list(tables.values()), fact)
+    save(spark.createDataFrame(pa.table({"folder": pa.array(left, pa.string())})), folder, "folders_to_destroy")
+    return erasure.erasure_audit(requests, tables, fact)
+
+
+def _build_from_journal(
+    warehouse: Warehouse, data_dir: str, model: str, target: Target, run_id: str | None
+) -> DataFrame:
     journal = "staged_transactions"
     warehouse.declare(warehouse.source_name(RAW_DATA), input_path(data_dir, journal), INPUT_TABLES[journal])
-    build_models(warehouse, ONE_LOAD, models=[model], load=Load.of_run(run_id))
-    return warehouse.table(warehouse.model_name(model))
+    build_models(warehouse, ONE_LOAD, target, [model], Load.of_run(run_id))
+    return read_model(warehouse, model, ONE_LOAD)
 
 
 def _view_figures(warehouse: Warehouse, load_no: int) -> DataFrame:

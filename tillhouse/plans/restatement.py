@@ -1,6 +1,7 @@
 """A revenue table that takes in late and corrected transactions without being rebuilt."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,3 +86,21 @@ def restate_daily_revenue(earlier: DataFrame, arrivals: DataFrame, daily: Table,
     rows = new_state(restated, _GROUP).withColumn("sale_month", month).hint("rebalance", "sale_month")
     daily.rewrite(months, rows, partition_by="sale_month", load=load)
     return restated.where("old_transactions <> new_transactions OR old_revenue <> new_revenue")
+
+
+def catch_up(journal: DataFrame, daily: Table, cutover: date) -> DataFrame:
+    """Close the table at the cutover if it is new, then take in whatever of the journal it hasn't seen.
+
+    The table records up to which `arrival_no` it is complete, so each call handles only later arrivals.
+    Returns what they changed.
+    """
+    is_closed, arrival_no = F.col("batch_date") < cutover, F.col("arrival_no")
+    last = journal.agg(F.max(arrival_no)).first()[0]
+    if not daily.exists():
+        restate_daily_revenue(journal.limit(0), journal.where(is_closed), daily, Load("closing", reached=last))
+    is_applied = arrival_no <= F.lit(daily.version.reached)
+    if not daily.has_applied(Load("arrivals")):
+        is_applied &= is_closed
+    is_applied = is_applied.eqNullSafe(True)
+    load = Load("arrivals", daily.version.number, last)
+    return restate_daily_revenue(journal.where(is_applied), journal.where(~is_applied), daily, load)

@@ -4,18 +4,20 @@ import logging
 from collections.abc import Sequence
 from typing import Literal, get_args
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.documents import FAULTS, faulty_lines, parse_lines, staged_documents
-from tillhouse.sources.landing import number_lines, scan_files
+from tillhouse.sources.landing import Scan, number_lines, scan_files
 from tillhouse.sources.product_csv import read_product_files
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Load
 from tillhouse.storage.warehouse import Warehouse
 
 RAW_DATA = "raw_data"
+RAW_DOCUMENTS = "raw_documents"
 FILE_STATUS = "file_status"
 QUARANTINE = "quarantine"
 PRODUCTS = "products"
@@ -35,18 +37,22 @@ def load_staging(
     files: Sequence[str] | None = None,
     *,
     whole_files: bool = False,
+    keep_whole: bool = False,
     on_error: OnError = "abort_file",
     load: Load | None = None,
 ) -> DataFrame:
     """Replace staging with the documents of the files below `landing`, or only of the listed ones.
 
     Files hold an object or an array of objects per line, or with `whole_files` one such value each. They
-    are parsed once and never sorted. See `stage_lines` for `on_error`. Returns the table.
+    are parsed once and never sorted. See `stage_lines` for `on_error`. With `keep_whole`, the table is
+    `raw_documents`, whose items and customer are VARIANT values with all their keys. Returns the table.
     """
+    table = RAW_DOCUMENTS if keep_whole else RAW_DATA
+    scan = scan_files(warehouse.spark, landing, files, whole_files=whole_files)
     with scratch_scope():
-        parsed = materialize(parse_lines(scan_files(warehouse.spark, landing, files, whole_files=whole_files)))
-        stage_lines(warehouse, number_lines(parsed, landing), on_error=on_error, load=load)
-    return warehouse.table(warehouse.source_name(RAW_DATA))
+        parsed = number_lines(materialize(parse_lines(scan.lines(), keep_whole=keep_whole)), landing)
+        stage_lines(warehouse, parsed, scan, table=table, on_error=on_error, load=load)
+    return warehouse.table(warehouse.source_name(table))
 
 
 def load_products(warehouse: Warehouse, landing: str, files: Sequence[str] | None = None) -> DataFrame:
@@ -57,17 +63,25 @@ def load_products(warehouse: Warehouse, landing: str, files: Sequence[str] | Non
 
 
 def stage_lines(
-    warehouse: Warehouse, parsed: DataFrame, *, on_error: OnError = "abort_file", load: Load | None = None
+    warehouse: Warehouse,
+    parsed: DataFrame,
+    scan: Scan | None = None,
+    *,
+    table: str = RAW_DATA,
+    on_error: OnError = "abort_file",
+    load: Load | None = None,
 ) -> None:
     """Replace staging from the stored result of `parse_lines`, and report on each file in `file_status`.
 
     A faulty line makes 'abort_file' leave out its whole file, 'abort_load' fail with staging unchanged,
-    and 'quarantine' leave out just that line and append it to the quarantine table.
+    and 'quarantine' leave out just that line and append it to the quarantine table. Given the `scan`, files
+    without a line are reported too, and those whose names hide them from Spark as 'skipped'.
     """
     if on_error not in get_args(OnError):
         raise ValueError(f"unknown on_error: {on_error!r}")
     status_name = warehouse.source_name(FILE_STATUS)
-    warehouse.replace(status_name, _file_status(parsed, "partial" if on_error == "quarantine" else "aborted"), load)
+    outcomes = parsed.unionByName(_listed_files(scan), allowMissingColumns=True) if scan else parsed
+    warehouse.replace(status_name, _file_status(outcomes, "partial" if on_error == "quarantine" else "aborted"), load)
     aborted = warehouse.table(status_name).where(F.col("status") == "aborted")
 
     if on_error == "quarantine":
@@ -78,15 +92,25 @@ def stage_lines(
             raise FaultyFileError(fault)
         _log.warning("%s; %s lists all files that were left out", fault, status_name)
         parsed = lookup(parsed, aborted.select("file_name"), ["file_name"], "left_anti")
-    warehouse.replace(warehouse.source_name(RAW_DATA), staged_documents(parsed), load)
+    warehouse.replace(warehouse.source_name(table), staged_documents(parsed), load)
+
+
+def _listed_files(scan: Scan) -> DataFrame:
+    listed = scan.file_names()
+    if not (skipped := scan.skipped_names()):
+        return listed
+    _log.warning("%d files or folders are skipped because of their names, such as %s", len(skipped), skipped[0])
+    hidden = listed.sparkSession.createDataFrame(pa.table({"file_name": skipped}))
+    return listed.unionByName(hidden.withColumn("outcome", F.lit("skipped")), allowMissingColumns=True)
 
 
 def _file_status(parsed: DataFrame, if_faulty: str) -> DataFrame:
     first_lines = [F.min(F.when(F.col("outcome") == fault, F.col("line_no"))) for fault in FAULTS]
     first_line = F.least(*first_lines)
     first_fault = F.coalesce(*(F.when(line == first_line, fault) for fault, line in zip(FAULTS, first_lines)))
+    is_skipped = F.bool_or(F.col("outcome") == "skipped")
     return parsed.groupBy("file_name").agg(
-        F.when(first_line.isNull(), "loaded").otherwise(if_faulty).alias("status"),
+        F.when(is_skipped, "skipped").when(first_line.isNull(), "loaded").otherwise(if_faulty).alias("status"),
         first_line.alias("first_error_line"),
         first_fault.alias("first_error"),
     )

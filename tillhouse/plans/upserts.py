@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.products import normalize_color
 from tillhouse.models.customers import DIM_COLUMNS, cleaned_customer_sql, latest_customers
 from tillhouse.models.products import current_listings
-from tillhouse.operators.latest import latest
 from tillhouse.operators.skew import lookup
 from tillhouse.schemas import CUSTOMER_DETAILS
 from tillhouse.sources.product_csv import HEADERS
@@ -31,23 +30,26 @@ def upsert_customers(staged: DataFrame, dimension: Table) -> None:
 def extend_history(staged: DataFrame, history: Table) -> None:
     """Add a version for every change in a customer's details, and close the version before it.
 
-    A batch counts with each customer's last row. Loads must hold whole batches and come in their order;
-    batches up to the start of a customer's open version are ignored, so a repeated load adds nothing.
+    A batch counts with each customer's last row. Loads must hold whole batches and come in their order.
+    Batches before the start of a customer's open version are ignored, so a repeated load adds nothing, and
+    the batch that started it corrects that version in place.
     Closed versions are only ever appended, and just the partition of open versions is rewritten.
     """
     details = F.struct(*(f"customer.{name}" for name in CUSTOMER_DETAILS)).alias("details")
     rows = staged.select(
         F.col("customer.id").alias("customer_id"), F.col("batch_date").alias("valid_from"), "arrival_no", details
     )
-    states = latest(rows.where(F.col("customer_id").isNotNull()), ["customer_id", "valid_from"], "arrival_no")
-    states = states.select("customer_id", "valid_from", "details", F.lit(None).cast("int").alias("version"))
+    states = rows.where(F.col("customer_id").isNotNull()).withColumn("version", F.lit(None).cast("int"))
     if history.exists():
-        open_versions = history.read([True]).withColumn("details", F.struct(*CUSTOMER_DETAILS))
-        states = states.unionByName(open_versions.select(*states.columns))
+        stored = {"details": F.struct(*CUSTOMER_DETAILS), "arrival_no": F.lit(-(2**63))}
+        states = states.unionByName(history.read([True]).withColumns(stored).select(*states.columns))
+    states = states.groupBy("customer_id", "valid_from").agg(
+        F.max_by("details", "arrival_no").alias("details"), F.max("version").alias("version")
+    )
 
     # A customer has one state per day at most, so the calendar bounds these windows.
     customer = Window.partitionBy("customer_id")
-    in_time = customer.orderBy("valid_from", F.asc_nulls_last("version"))
+    in_time = customer.orderBy("valid_from")
     precedes_open_version = F.count("version").over(in_time) < F.count("version").over(customer)
     first_version = F.coalesce(F.first("version").over(in_time), F.lit(1))
     versions = (
@@ -67,8 +69,11 @@ def extend_history(staged: DataFrame, history: Table) -> None:
 
 
 def adopt_catalog(raw_catalog: DataFrame, catalog: Table) -> None:
-    """Start the stored catalogue from the uncleaned list: one all-text row per product, as a CSV load gives it."""
-    products = current_listings(raw_catalog).where(F.col("product_id") != "").select(*HEADERS).fillna("")
+    """Start the stored catalogue from the uncleaned list: one all-text row per product, as a CSV load gives it.
+
+    It has a `row_no` too, so that it can stand wherever the uncleaned list can.
+    """
+    products = current_listings(raw_catalog).select(F.lit(0).cast("bigint").alias("row_no"), *HEADERS).fillna("")
     untouched = {
         "primary_color": normalize_color(F.col("primary_color")),
         "source_file": F.lit(None).cast("string"),
@@ -88,4 +93,5 @@ def upsert_catalog(records: DataFrame, catalog: Table) -> None:
         F.bool_or(is_stored).alias("was_stored"),
     )
     action = F.when(is_stored, "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
-    catalog.replace(winners.select("*", "winner.*").select(*HEADERS, "source_file", action.alias("action")))
+    listings = winners.select("*", "winner.*", F.lit(0).cast("bigint").alias("row_no"))
+    catalog.replace(listings.select("row_no", *HEADERS, "source_file", action.alias("action")))

@@ -1,5 +1,7 @@
 """Checks on the journal of staged transactions: rules, profile, repeats, lateness and gaps."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,8 +144,8 @@ def late_arrival_profile(staged: DataFrame) -> DataFrame:
     )
 
 
-def feed_freshness(staged: DataFrame, weeks: int = 8, factor: float = 2.0) -> DataFrame:
-    """Every day from the first batch to the last, with the rows `delivered` and the newest sale among them.
+def feed_freshness(staged: DataFrame, as_of: date | None = None, weeks: int = 8, factor: float = 2.0) -> DataFrame:
+    """Every day from the first batch to the last, or to `as_of`, with the rows `delivered` and their newest sale.
 
     `usual` is the median of the batches on the same weekday of the `weeks` before. The `status` is
     'missing' without a batch, 'low' or 'high' if it is off the usual by more than `factor`, else 'normal'.
@@ -163,7 +165,7 @@ def feed_freshness(staged: DataFrame, weeks: int = 8, factor: float = 2.0) -> Da
         .otherwise("normal")
     )
     return (
-        every_day(staged, "batch_date")
+        every_day(staged, "batch_date", as_of)
         .join(sizes, "batch_date", "left")
         .withColumn("earlier", F.sort_array(F.collect_list(delivered).over(weeks_before)))
         .withColumn("usual", (lower + upper) / 2)

@@ -121,6 +121,7 @@ transactions_fact AS (
 ),
 customers_dim AS (
     SELECT DISTINCT batch_date, {cleaned_customer("if(id IS NULL, NULL, customer.phone)")} FROM staged_transactions
+    UNION ALL BY NAME FROM known_customers
 ),
 product_dim AS (FROM listings WHERE product_id <> '')
 {" UNION ALL ".join(_STAR_CHECKS)}"""

@@ -3,6 +3,8 @@
 Tables are kept below `out`, or without it in scratch space until the application ends.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from tillhouse.models.customers import customers_dim
 from tillhouse.models.layout import BY_BATCH
 from tillhouse.models.products import product_dim
 from tillhouse.models.transactions import transactions_fact
+from tillhouse.plans.build import DIMENSION, FACT
+from tillhouse.plans.daily import adopt_dimension
 from tillhouse.quality import constraints, customers, deliveries, drift, prices, sharing
-from tillhouse.session import CARD_SECRET, side_by_side
+from tillhouse.session import CARD_SECRET, card_secret, side_by_side
 from tillhouse.sources.inputs import (
     read_baskets,
     read_catalog,
@@ -22,7 +26,7 @@ from tillhouse.sources.inputs import (
 )
 from tillhouse.sources.product_csv import product_records
 from tillhouse.storage.outputs import save
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.warehouse import Warehouse
 
 # Stands in for a secret in trial runs, whose table is not kept.
 _TRIAL_SECRET = "trial run"
@@ -59,15 +63,25 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_arrival_profile(read_staged(spark, data_dir))
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_freshness(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Find the days on which no batch came, or one far smaller or larger than usual for the weekday."""
-    return deliveries.feed_freshness(read_staged(spark, data_dir))
+    return deliveries.feed_freshness(read_staged(spark, data_dir), as_of)
 
 
-def star_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema as the daily appends leave it, and count the rows that break its keys and joins."""
-    staged = read_staged(spark, data_dir)
-    fact, dimension = (materialize(model(staged, BY_BATCH)) for model in (transactions_fact, customers_dim))
+def star_schema_checks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, custom_schema: str | None = None
+) -> DataFrame:
+    """Count the rows of a warehouse's stored fact and dimension that break their keys and joins.
+
+    Without a `warehouse_dir`, the daily appends are first made in a trial warehouse.
+    """
+    warehouse = Warehouse.at(spark, warehouse_dir, custom_schema)
+    if not warehouse_dir:
+        staged = read_staged(spark, data_dir)
+        adopt_dimension(warehouse, read_known_customers(spark, data_dir), {"batch_date": "date"})
+        warehouse.append(warehouse.model_name(DIMENSION), customers_dim(staged, BY_BATCH))
+        warehouse.append(warehouse.model_name(FACT), transactions_fact(staged, BY_BATCH))
+    fact, dimension = (warehouse.stored(warehouse.model_name(model)).read() for model in (FACT, DIMENSION))
     return constraints.check_star_schema(fact, dimension, product_dim(read_catalog(spark, data_dir)))
 
 
@@ -131,10 +145,8 @@ def customers_masked(
     spark: SparkSession, data_dir: str, out: str | None = None, secret: str | None = None
 ) -> DataFrame:
     """Publish the dimension without names, contacts or full card numbers. A kept table needs a secret."""
-    secret = secret or spark.conf.get(CARD_SECRET, None)
-    if out and not secret:
-        raise ValueError(f"pass a secret or set {CARD_SECRET}")
-    masked = sharing.mask_customers(read_known_customers(spark, data_dir), secret or _TRIAL_SECRET)
+    secret = card_secret(spark, secret) if out else secret or spark.conf.get(CARD_SECRET, None) or _TRIAL_SECRET
+    masked = sharing.mask_customers(read_known_customers(spark, data_dir), secret)
     return save(masked, out, "customers_masked")
 
 

@@ -50,6 +50,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def card_secret(spark: SparkSession, given: str | None) -> str:
+    """The key for card tokens that are kept: the given one, or else the session's."""
+    if secret := given or spark.conf.get(CARD_SECRET, None):
+        return secret
+    raise ValueError(f"card tokens are kept only with a secret: pass one or set {CARD_SECRET}")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within the block, except those that the session already has."""

@@ -1,4 +1,7 @@
-"""The input tables of a data folder: one Parquet file or folder `<name>.parquet` each."""
+"""The input tables of a data folder: one Parquet file or folder `<name>.parquet` each.
+
+A warehouse's folder serves as a data folder too, with the journal and the catalogue that its jobs keep.
+"""
 
 from datetime import date
 
@@ -7,14 +10,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.storage.files import SharedPath
-from tillhouse.storage.tables import empty_frame
+from tillhouse.storage.tables import Table, empty_frame
 
 # Unless told otherwise, jobs that work in two loads or test a model on later sales divide the data here.
 CUTOVER = date(2025, 1, 1)
 
+JOURNAL = "journal"
+CATALOG = "catalog"
+_IN_A_WAREHOUSE = {"staged_transactions": f"staging/{JOURNAL}", "product_catalog": CATALOG}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    path, schema = input_path(data_dir, name), INPUT_TABLES[name]
+    if name in _IN_A_WAREHOUSE and not SharedPath(spark, path).exists():
+        stored = Table(spark, f"{data_dir}/{_IN_A_WAREHOUSE[name]}")
+        if stored.exists():
+            return stored.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:

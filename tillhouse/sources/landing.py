@@ -6,33 +6,66 @@ writes large ones; the parts then count as one file, in order.
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
 from tillhouse.session import listing_per_core
-from tillhouse.storage.files import SharedPath
+from tillhouse.storage.files import SharedPath, literal_pattern
 from tillhouse.storage.scratch import materialize
 
 _PART = r"/part-([0-9]+)-[0-9a-f-]{36}[^/]*\z"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# The names that Spark's readers pass over, and among those the marks that its writers leave.
+_HIDDEN = re.compile(r"(_[^=]*|\..*|.*\._COPYING_)", re.DOTALL)
+_WRITER_MARK = re.compile(r"_SUCCESS|\..*\.crc")
+
+
+@dataclass(frozen=True)
+class Scan:
+    """The files that one load reads."""
+
+    landing: str
+    files: Sequence[str] | None
+    text: DataFrame
+
+    def lines(self) -> DataFrame:
+        """The `line` bytes of all files, ready for `number_lines`."""
+        return with_serial(_split_lines(self.text))
+
+    def file_names(self) -> DataFrame:
+        """The `file_name` of every file that is read, also of one without a byte, from Spark's own listing."""
+        spark = self.text.sparkSession
+        paths = spark.createDataFrame(pa.table({"path": pa.array(self.text.inputFiles(), pa.string())}))
+        root = SharedPath(spark, self.landing).without_scheme()
+        return paths.select(_file_name(F.col("path"), root).alias("file_name")).distinct()
+
+    def skipped_names(self) -> list[str]:
+        """The files and folders that a load of the whole folder passes over, because their names hide them."""
+        if self.files is not None:
+            return []
+        suspects = SharedPath(self.text.sparkSession, self.landing).find("{[_.]*,*._COPYING_}")
+        return [path for path in suspects if _is_hidden(path) and not _WRITER_MARK.fullmatch(_last_name(path))]
 
 
 def scan_files(
     spark: SparkSession, landing: str, files: Sequence[str] | None = None, *, whole_files: bool = False
-) -> DataFrame:
-    """The `line` bytes of all files below `landing`, or only of the listed ones, ready for `number_lines`.
+) -> Scan:
+    """All files below `landing`, or only the listed ones. A listed file is read, or else the scan fails.
 
     Large files are read in parallel splits. With `whole_files`, a file is one line, read by one task.
     """
     if files is not None and not files:
         raise ValueError("the file list is empty")
     paths = [landing] if files is None else [f"{landing}/{name}" for name in dict.fromkeys(files)]
-    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
     with listing_per_core(spark):
-        text = spark.read.text(literal_paths, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
-    return with_serial(_split_lines(text))
+        patterns = list(map(literal_pattern, paths))
+        text = spark.read.text(patterns, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
+    if hidden := [path for path in paths if _is_hidden(path) and SharedPath(spark, path).is_file()]:
+        raise ValueError(f"Spark can't read files whose names start with '_' or '.'; rename {', '.join(hidden)}")
+    return Scan(landing, files, text)
 
 
 def stream_files(spark: SparkSession, landing: str, increment_bytes: int = 64 * 1024**3) -> DataFrame:
@@ -76,4 +109,13 @@ def _file_name(uri: Column, root: str) -> Column:
     escaped_path = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
     # A URI keeps a plus as it is, but url_decode would read it as a space.
     path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(F.substr(path, F.lit(len(root.rstrip("/")) + 2)), _PART, "")
+    below_root = F.nullif(F.substr(path, F.lit(len(root.rstrip("/")) + 2)), F.lit(""))
+    return F.coalesce(F.regexp_replace(below_root, _PART, ""), F.lit(_last_name(root)))
+
+
+def _last_name(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[2]
+
+
+def _is_hidden(path: str) -> bool:
+    return bool(_HIDDEN.fullmatch(_last_name(path)))

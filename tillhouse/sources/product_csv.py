@@ -4,6 +4,7 @@ Spark's CSV reader applies one header to all files and knows no line numbers, so
 lines, and each record is matched with its own file's header.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,10 @@ HEADERS = {
 
 def read_product_files(spark: SparkSession, landing: str, files: Sequence[str] | None = None) -> DataFrame:
     """The `product_records` of the CSV files below `landing`, or only of the listed ones."""
-    lines = number_lines(materialize(scan_files(spark, landing, files)), landing)
+    scan = scan_files(spark, landing, files)
+    if skipped := scan.skipped_names():
+        logging.getLogger(__name__).warning("skipped because of their names: %s", ", ".join(skipped))
+    lines = number_lines(materialize(scan.lines()), landing)
     return product_records(lines.withColumn("line", line_text(F.col("line"))))
 
 

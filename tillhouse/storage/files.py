@@ -1,10 +1,17 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
+import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A path on the cluster's storage."""
 
@@ -20,17 +27,41 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self._spark, self._path.getParent().toString())
+
     def without_scheme(self) -> str:
         return self._path.toUri().getPath()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def children(self, prefix: str = "") -> list[str]:
+        """The sorted names in this folder that start with the prefix; none if it doesn't exist."""
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path)) if self.exists() else ()
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def find(self, name_pattern: str) -> list[str]:
+        """The relative paths of the files and folders, at any depth, whose name matches a glob pattern."""
+        found, level = [], literal_pattern(str(self))
+        while len(self._glob(f"{level}/*")):
+            found += [status.getPath().toString() for status in self._glob(f"{level}/{name_pattern}")]
+            level += "/*"
+        return sorted(path.removeprefix(f"{self}/") for path in found)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder. The target must not exist yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"can't move {self} to {target}")
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""
@@ -54,15 +85,32 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(SharedPath(self._spark, pattern)._path) or ()
 
-class TemporaryFolder(SharedPath):
-    """A new folder with a random name, gone when the application ends; the only kind that can be removed."""
+
+class OwnFolder(SharedPath):
+    """A folder that is made here, under a random name; the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex[:16]}")
         self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_child(self, name: str) -> None:
+        if name in self.children():
+            self._fs.delete((self / name)._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is gone when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)
+        super().remove()

@@ -4,7 +4,7 @@ Spark's overwrite mode deletes the old files before the new ones exist, and an a
 adds its rows twice. So every change here is an ordinary Spark write into a new folder, followed by one
 small version file that lists the folders which now make up the table:
 
-    <location>/commit=000002-1f0c9a3e/[<column>=<value>/]part-*
+    <location>/commit=000002-<random>/[<column>=<value>/]part-*
     <location>/_versions/000002.json
 
 Readers follow the newest version file, so they never see a write that failed. Nothing is ever deleted;
@@ -12,7 +12,8 @@ Readers follow the newest version file, so they never see a write that failed. N
 """
 
 import json
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
@@ -22,25 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.session import listing_per_core
-from tillhouse.storage.files import SharedPath
+from tillhouse.storage.files import OwnFolder, SharedPath
 
 PartitionValue = date | int | bool | None
 
 # What Spark calls the folder of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "lineSep": "\n", "mode": "FAILFAST"},
-}
-
 
 @dataclass(frozen=True)
 class Load:
-    """Names a write so that a retry can be recognised: a run, or a stream and its increment."""
+    """Names a write so that a retry can be recognised: a run, or a stream and its increment.
+
+    `reached` is the place in the journal up to which the table is complete with this write, if it tracks that.
+    """
 
     name: str
     sequence: int = 0
+    reached: int | None = None
 
     @classmethod
     def of_run(cls, run_id: str | None, sequence: int = 0) -> "Load":
@@ -57,6 +57,7 @@ class Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, tuple[int, str]] = field(default_factory=dict)
+    reached: int | None = None
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -65,17 +66,15 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 class Table:
-    """A Parquet or line-delimited JSON table at a location.
+    """A Parquet table at a location.
 
     A handle shows the version that was newest when it was opened, and then follows its own writes.
     A table has one writer at a time: a write fails if another handle has published in between.
     """
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._root = SharedPath(spark, location)
-        self._format = file_format
-        self._options = _FORMAT_OPTIONS[file_format]
         self.location = str(self._root)
         self.version = self._newest_version()
 
@@ -108,9 +107,20 @@ class Table:
         """The rows that this load wrote, without reading any others."""
         return self._scan(self._folders_from(load), self.schema, self.version.partition_by)
 
-    def append(self, rows: DataFrame, *, partition_by: str | None = None, load: Load | None = None) -> None:
-        """Add rows, matching columns by name; creates the table. A load that was applied adds nothing."""
-        self.rewrite([], rows, partition_by=partition_by, load=load)
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: str | None = None,
+        load: Load | None = None,
+        may_add: Sequence[str] = (),
+    ) -> None:
+        """Add rows, matching columns by name; creates the table. A load that was applied adds nothing.
+
+        The table gains the columns in `may_add` if it lacks them; they are null in its earlier rows.
+        """
+        if not (load and self.has_applied(load)):
+            self._commit(*self._conformed(rows, partition_by, may_add), self.version.folders, load)
 
     def rewrite(
         self,
@@ -119,20 +129,13 @@ class Table:
         *,
         partition_by: str | None = None,
         load: Load | None = None,
+        expect_rows: int | None = None,
     ) -> None:
         """Drop the given partitions and add `rows` in one step; `partition_by` lays out a new table."""
-        if load and self.has_applied(load):
-            return
-        if self.exists():
-            unknown = [name for name in rows.columns if name not in self.schema.names]
-            if unknown:
-                raise ValueError(f"the table at {self.location} has no columns {unknown}")
-            partition_by = self.version.partition_by
-            if partition_by and partition_by not in rows.columns:
-                raise ValueError(f"rows for the table at {self.location} need its partition column {partition_by}")
-            rows = rows.to(self.schema)
-        dropped = set(self._folders_of(partitions))
-        self._commit(rows, partition_by, [folder for folder in self.version.folders if folder not in dropped], load)
+        if not (load and self.has_applied(load)):
+            dropped = set(self._folders_of(partitions))
+            kept = [folder for folder in self.version.folders if folder not in dropped]
+            self._commit(*self._conformed(rows, partition_by), kept, load, expect_rows)
 
     def replace(
         self,
@@ -154,9 +157,27 @@ class Table:
         return {folder.split("/")[0] for folder in self.version.folders}
 
     def obsolete_folders(self) -> list[str]:
-        """Commit folders of replaced or failed writes, which no reader of this version needs."""
-        written = {name for name in self._root.children() if name.startswith("commit=")}
-        return [f"{self.location}/{name}" for name in sorted(written - self.commits())]
+        """The folders of replaced or failed writes, which no reader of this version needs."""
+        commits, in_use = self.commits(), set(self.version.folders)
+        obsolete = [name for name in self._root.children("commit=") if name not in commits]
+        if column := self.version.partition_by:
+            written = (f"{commit}/{name}" for commit in commits for name in (self._root / commit).children(column))
+            obsolete += [folder for folder in written if folder not in in_use]
+        return [f"{self.location}/{folder}" for folder in sorted(obsolete)]
+
+    def _conformed(
+        self, rows: DataFrame, partition_by: str | None, may_add: Sequence[str] = ()
+    ) -> tuple[DataFrame, str | None]:
+        """The rows and the partition column as the table has them, if it exists."""
+        if not self.exists():
+            return rows, partition_by
+        added = [column for column in rows.schema if column.name not in self.schema.names]
+        if unknown := [column.name for column in added if column.name not in may_add]:
+            raise ValueError(f"the table at {self.location} has no columns {unknown}")
+        partition_by = self.version.partition_by
+        if partition_by and partition_by not in rows.columns:
+            raise ValueError(f"rows for the table at {self.location} need its partition column {partition_by}")
+        return rows.to(T.StructType(added + self.schema.fields)), partition_by
 
     def _commit(
         self,
@@ -167,30 +188,32 @@ class Table:
         expect_rows: int | None = None,
     ) -> None:
         number = self.version.number + 1
-        commit = f"commit={number:06d}-{uuid4().hex[:8]}"
+        commit = self._new_commit(number)
         schema = rows.schema.toNullable()
         written = self._write(rows, commit, partition_by)
         if expect_rows is not None and (found := self._scan(written, schema, partition_by).count()) != expect_rows:
             raise RuntimeError(f"wrote {found} rows instead of {expect_rows}; {self.location} is unchanged")
-        loads = self.version.loads | ({load.name: (load.sequence, commit)} if load else {})
-        version = Version(number, schema.jsonValue(), partition_by, kept + written, loads)
+        loads = self.version.loads | ({load.name: (load.sequence, commit.name)} if load else {})
+        reached = load.reached if load and load.reached is not None else self.version.reached
+        version = Version(number, schema.jsonValue(), partition_by, kept + written, loads, reached)
         self._version_file(number).create_text(json.dumps(asdict(version)))
         self.version = version
 
-    def _write(self, rows: DataFrame, commit: str, partition_by: str | None) -> list[str]:
-        target = self._root / commit
-        rows.write.options(**self._options).save(str(target), self._format, partitionBy=partition_by)
-        if partition_by is None:
-            return [commit]
-        return [f"{commit}/{name}" for name in target.children() if name.startswith(f"{partition_by}=")]
+    def _new_commit(self, number: int) -> OwnFolder:
+        return OwnFolder(self.spark, self.location, f"commit={number:06d}")
+
+    def _write(self, rows: DataFrame, commit: OwnFolder, partition_by: str | None) -> list[str]:
+        rows.write.parquet(str(commit), "append", partition_by)
+        name = commit.name
+        return [f"{name}/{child}" for child in commit.children(f"{partition_by}=")] if partition_by else [name]
 
     def _scan(self, folders: list[str], schema: T.StructType, partition_by: str | None) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        options = self._options | ({"basePath": self.location} if partition_by else {})
+        options = {"basePath": self.location} if partition_by else {}
         paths = [f"{self.location}/{folder}" for folder in folders]
         with listing_per_core(self.spark):
-            return self.spark.read.load(paths, self._format, schema, **options).select(*schema.names)
+            return self.spark.read.load(paths, "parquet", schema, **options).select(*schema.names)
 
     def _folders_of(self, partitions: Iterable[PartitionValue]) -> list[str]:
         names = {NULL_PARTITION if value is None else str(value).lower() for value in partitions}
@@ -208,6 +231,13 @@ class Table:
         return self._root / f"_versions/{number:06d}.json"
 
     def _newest_version(self) -> Version:
-        names = (self._root / "_versions").children()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return Version(**json.loads(self._version_file(max(numbers)).read_text())) if numbers else Version()
+        """Versions are numbered without gaps, so a few probes find the last, however many a stream has written."""
+
+        def is_absent(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+        return Version(**json.loads(self._version_file(last).read_text())) if last else Version()

@@ -1,6 +1,8 @@
 """Named tables and views: the catalog side of the warehouse."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from tillhouse.storage.tables import NULL_PARTITION, Load, Table
 _COMMIT = "_commit"
 # How the comment on every catalog entry of a warehouse begins.
 _LABEL = "Part of the warehouse at "
+# The property of a catalog entry that tells how many of the table's folders it lists, and which.
+_LISTED = "tillhouse.listedFolders"
 
 
 def resolve_schema(custom: str | None, default: str) -> str:
@@ -76,10 +80,10 @@ class Warehouse:
         table.replace(rows, load=load)
         self.register_replaced(name, table)
 
-    def append(self, name: str, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, load: Load | None = None, may_add: Sequence[str] = ()) -> None:
         """Add rows by column name, creating the table if it is absent. A load is added only once."""
         table = self.stored(name)
-        table.append(rows, load=load)
+        table.append(rows, load=load, may_add=may_add)
         self.register_appended(name, table)
 
     def create_view(self, name: str, query: str) -> None:
@@ -95,10 +99,14 @@ class Warehouse:
         keys = [key for key in (table.version.partition_by, _COMMIT) if key]
         columns = sorted([*table.schema, T.StructField(_COMMIT, T.StringType())], key=lambda field: field.name in keys)
         schema = T.StructType(columns)
-        if not (self._is_registered(name, schema) and self._lists_only_live_commits(name, table)):
+        folders = table.version.folders
+        listed = self._listed_folders(name, folders) if self._is_registered(name, schema) else None
+        if listed is None:
             self._create_table(name, schema, f"PARTITIONED BY ({', '.join(keys)}) LOCATION {_literal(table.location)}")
-        if partitions := " ".join(_partition(table, folder) for folder in table.version.folders):
-            self.spark.sql(f"ALTER TABLE {quoted_name(name)} ADD IF NOT EXISTS {partitions}")
+        if partitions := " ".join(_partition(table, folder) for folder in folders[listed:]):
+            alter = f"ALTER TABLE {quoted_name(name)}"
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partitions}")
+            self.spark.sql(f"{alter} SET TBLPROPERTIES ('{_LISTED}' = '{_fingerprint(folders)}')")
 
     @property
     def _label(self) -> str:
@@ -115,9 +123,11 @@ class Warehouse:
         is_ours = entry is not None and entry.tableType == "EXTERNAL" and entry.description == self._label
         return is_ours and self.spark.table(quoted_name(name)).schema.simpleString() == schema.simpleString()
 
-    def _lists_only_live_commits(self, name: str, table: Table) -> bool:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {quoted_name(name)}").collect()
-        return {f"commit={row.partition.rpartition('=')[2]}" for row in partitions} <= table.commits()
+    def _listed_folders(self, name: str, folders: list[str]) -> int | None:
+        """How many of the first folders the entry lists; None if it may list any others."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {quoted_name(name)}").collect())
+        count = int(properties.get(_LISTED, "0").split()[0])
+        return count if properties.get(_LISTED) == _fingerprint(folders[:count]) else None
 
     def _create_table(self, name: str, schema: T.StructType, clauses: str) -> None:
         self._free_name(name)
@@ -151,5 +161,9 @@ def _partition(table: Table, folder: str) -> str:
     return f"PARTITION ({spec}) LOCATION {_literal(f'{table.location}/{folder}')}"
 
 
+def _fingerprint(folders: list[str]) -> str:
+    return f"{len(folders)} {sha256(' '.join(folders).encode()).hexdigest()}"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

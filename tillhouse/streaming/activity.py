@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cards import compact_card
 from tillhouse.models.sales import deliveries
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Load
-from tillhouse.streaming.runtime import StreamJob, first_seen, thin_out
+from tillhouse.streaming.runtime import StreamJob, first_seen
 
 ALERTS = "card_alerts"
+CARD_SALES = "card_sales"
 SPELLS = "customer_spells"
 _REDATED = "redated_transactions"
 _ALERT_KEY = ("card", "window_start")
@@ -24,21 +26,34 @@ _ALL_PERIODS = 10_000 * 366 // _PERIOD_DAYS
 def watch_card_velocity(job: StreamJob, staged: DataFrame, window_days: int = 7, min_transactions: int = 3) -> None:
     """Keep an alert for each card and sliding window with `min_transactions` distinct ids or more.
 
-    Streams can't count distinct values, so a transaction id and a customer id each pass de-duplication
-    once per card and window, and what passes is counted. No state row grows with a busy card.
+    The query has no state. Each increment adds one row per sale to a table partitioned by month, and recounts
+    only the windows that it touches, from those cards' sales on the days around its own.
     """
-    sales = _dated(staged).withColumn("card", compact_card(F.col("card_number")))
-    members = F.posexplode(F.array("transaction_id", F.col("customer_id").cast("string")))
-    seen = sales.select("card", "sale_date", members.alias("role", "member")).dropna()
-    starts = F.explode(F.sequence(F.date_sub("sale_date", window_days - 1), "sale_date"))
-    counts = (
-        thin_out(seen, seen.columns)
-        .select("card", starts.alias("window_start"), "role", "member")
-        .dropDuplicates()
-        .groupBy(*_ALERT_KEY)
-        .agg(F.count_if(F.col("role") == 0).alias("transactions"), F.count_if(F.col("role") == 1).alias("customers"))
-    )
-    job.upsert(ALERTS, counts.where(F.col("transactions") >= min_transactions), _ALERT_KEY)
+    reach = window_days - 1
+
+    def days_from(first: int, last: int) -> Column:
+        return F.explode(F.sequence(F.date_add("sale_date", first), F.date_add("sale_date", last)))
+
+    def recount(increment: DataFrame, load: Load) -> None:
+        stored, month = job.table(CARD_SALES), F.trunc("sale_date", "month")
+        rows = increment.distinct().withColumn("sale_month", month).hint("rebalance", "sale_month")
+        stored.append(rows, partition_by="sale_month", load=load)
+
+        days = materialize(increment.select("card", "sale_date").distinct())
+        nearby = days.select("card", days_from(-reach, reach).alias("sale_date"))
+        months = [row[0] for row in nearby.select(month).distinct().collect()]
+        sales = lookup(stored.read(months), nearby, ["card", "sale_date"], "left_semi")
+        windows = sales.withColumn("window_start", days_from(-reach, 0)).groupBy(*_ALERT_KEY)
+        counts = windows.agg(
+            F.count_distinct("transaction_id").alias("transactions"), F.count_distinct("customer_id").alias("customers")
+        )
+        touched = days.select("card", days_from(-reach, 0).alias("window_start"))
+        alerts = counts.where(F.col("transactions") >= min_transactions).join(touched, list(_ALERT_KEY), "left_semi")
+        job.changelog(ALERTS, _ALERT_KEY).upsert(alerts, load)
+
+    card = compact_card(F.col("card_number")).alias("card")
+    sales = _dated(staged).select(card, "sale_date", "transaction_id", "customer_id")
+    job.for_each_increment(CARD_SALES, sales.where(F.col("card").isNotNull()), recount)
 
 
 def card_alerts(job: StreamJob) -> DataFrame:

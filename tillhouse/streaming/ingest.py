@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.baskets import amount, document_digest
+from tillhouse.models.baskets import feed_documents
+from tillhouse.models.customer_ids import allocate_customer_ids
 from tillhouse.models.customers import cleaned_customer_sql
 from tillhouse.models.pricing import price_baskets
 from tillhouse.models.products import list_prices
 from tillhouse.models.transactions import document_lines
-from tillhouse.schemas import MONEY
+from tillhouse.schemas import DOCUMENT, MONEY
 from tillhouse.sources.documents import faulty_lines, parse_lines, staged_documents
 from tillhouse.sources.landing import number_lines, stream_files, with_serial
 from tillhouse.sources.rates import day_rates
@@ -23,6 +26,7 @@ ROWS_WITHOUT_ID = "rows_without_id"
 DIMENSION = "customers_dim"
 FEED = "feed"
 HELD_BASKETS = "held_baskets"
+_NEW_CUSTOMERS = "new_customers"
 
 
 def ingest_lines(job: StreamJob, lines: DataFrame) -> None:
@@ -71,20 +75,41 @@ def current_customers(job: StreamJob) -> DataFrame:
     return job.changelog(DIMENSION, ["customer_id"]).read()
 
 
-def price_arriving_baskets(job: StreamJob, baskets: DataFrame, catalog: DataFrame, rate_documents: DataFrame) -> None:
-    """Append priced baskets to a JSON feed and hold the others back; catalogue and rates are read at the start."""
+def price_arriving_baskets(
+    job: StreamJob, baskets: DataFrame, catalog: DataFrame, rate_documents: DataFrame, dimension: DataFrame
+) -> None:
+    """Append priced baskets to the feed, a folder per increment, and hold the others back.
+
+    The documents are those of the daily feed, with their `basket_no` as one more key. Customer ids continue
+    from the `dimension` and from earlier increments. Catalogue and rates are read at the start.
+    """
     prices, rates = materialize(list_prices(catalog)), day_rates(rate_documents)
-    is_priced = F.col("status") == "priced"
+    known, is_priced = dimension.select("customer_id", "card_number"), F.col("status") == "priced"
 
     def publish(increment: DataFrame, load: Load) -> None:
+        # The new ids are stored last, so a replayed increment either gives the same ones or has nothing left to do.
+        new_ids = job.table(_NEW_CUSTOMERS)
+        if new_ids.has_applied(load):
+            return
         judged = materialize(price_baskets(increment, prices, rates))
-        priced = judged.where(is_priced).drop("product_ids").withColumn("total", amount(F.col("items")).cast(MONEY))
-        job.table(FEED, "json").append(priced, load=load)
         job.table(HELD_BASKETS).append(judged.where(~is_priced).drop("store_id", "items"), load=load)
+        identified = allocate_customer_ids(judged.where(is_priced), known.union(new_ids.read_or_empty(known.schema)))
+        identified = materialize(identified)
+        documents = feed_documents(identified, "basket_no").withColumn("increment", F.lit(f"{load.sequence:09d}"))
+        job.feed(FEED).publish_batches(documents, "increment", replace=True)
+        new_ids.append(identified.where(F.col("origin") == "new").select(*known.columns), load=load)
 
     job.for_each_increment("pricing", baskets, publish)
 
 
+def pricing_outcomes(job: StreamJob) -> DataFrame:
+    """Every basket so far with its `status`, and for those in the feed their `store_id` and `total`."""
+    documents = job.feed(FEED).read(T.StructType([*DOCUMENT, T.StructField("basket_no", T.LongType())]))
+    priced = documents.withColumns({"status": F.lit("priced"), "total": amount(F.col("items")).cast(MONEY)})
+    outcomes = priced.unionByName(job.table(HELD_BASKETS).read(), allowMissingColumns=True)
+    return outcomes.select("basket_no", "id", "status", "store_id", "total")
+
+
 def _stage(job: StreamJob, parsed: DataFrame, load: Load) -> None:
     job.table(STAGING).append(staged_documents(parsed), load=load)
     job.table(QUARANTINE).append(faulty_lines(parsed), load=load)

@@ -7,7 +7,7 @@ With an `interval` such as '1 minute', a job keeps looking for new files until i
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.documents import document_summaries
-from tillhouse.sources.inputs import read_catalog, read_rates, stream_input
+from tillhouse.sources.inputs import read_catalog, read_known_customers, read_rates, stream_input
 from tillhouse.storage.outputs import output_folder
 from tillhouse.streaming import activity, ingest, revenue
 from tillhouse.streaming.runtime import StreamJob
@@ -59,10 +59,10 @@ def stream_basket_pricing(
     """Price baskets as they arrive, and hold back those that can't be priced."""
     job = _job(spark, out, "live_pricing", interval)
     baskets = stream_input(spark, data_dir, "open_baskets")
-    ingest.price_arriving_baskets(job, baskets, read_catalog(spark, data_dir), read_rates(spark, data_dir))
+    catalog, rates = read_catalog(spark, data_dir), read_rates(spark, data_dir)
+    ingest.price_arriving_baskets(job, baskets, catalog, rates, read_known_customers(spark, data_dir))
     job.wait()
-    priced, held = job.table(ingest.FEED, "json").read(), job.table(ingest.HELD_BASKETS).read()
-    return priced.unionByName(held, allowMissingColumns=True).select("basket_no", "id", "status", "store_id", "total")
+    return ingest.pricing_outcomes(job)
 
 
 def stream_store_revenue(

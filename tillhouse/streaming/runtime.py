@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import default_settings, is_local
 from tillhouse.storage.changelog import ChangeLog
+from tillhouse.storage.feeds import Feed
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Load, Table
 
@@ -34,8 +35,11 @@ class StreamJob:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self.queries: list[StreamingQuery] = []
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        return Table(self.spark, f"{self.location}/{name}", file_format)
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.location}/{name}")
+
+    def feed(self, name: str) -> Feed:
+        return Feed(self.spark, f"{self.location}/{name}")
 
     def changelog(self, name: str, keys: Sequence[str]) -> ChangeLog:
         return ChangeLog(self.table(name), keys)
@@ -93,11 +97,7 @@ class StreamJob:
             self.queries.append(writer.start())
 
 
-def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop repeats of a key per salt, so that a flood of copies is spread out before exact de-duplication."""
-    return rows.withColumn("_salt", F.spark_partition_id() % _SALTS).dropDuplicates([*keys, "_salt"]).drop("_salt")
-
-
 def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's first row, however much later its repeats come."""
-    return thin_out(rows, keys).dropDuplicates(list(keys))
+    """Each key's first row, however much later its repeats come. A flood of copies is first thinned out per salt."""
+    thinned = rows.withColumn("_salt", F.spark_partition_id() % _SALTS).dropDuplicates([*keys, "_salt"])
+    return thinned.drop("_salt").dropDuplicates(list(keys))
