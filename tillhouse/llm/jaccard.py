@@ -89,16 +89,18 @@ def _subtree_pairs(hopeful: DataFrame, texts: DataFrame, similarity: Similarity,
     weights = {"before": sum_before(F.col("size") + _TEXT_WEIGHT)}
     members = with_running(members, ["group"], ["size", "node"], weights, hot_keys(members, ["group"]))
     members = materialize(members.withColumn("subtree", F.floor(F.coalesce("before", F.lit(0)) / subtree_weight)))
-    roots = members.groupBy("group", "subtree").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    lower = roots.select("group", F.col("subtree").alias("lower"), "largest")
+    roots = members.groupBy("group", "subtree").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("texts")
+    )
+    lower = roots.select("group", F.col("subtree").alias("lower"), "largest", "texts")
     upper = roots.select("group", F.col("subtree").alias("upper"), "smallest")
     sizes_meet = 100.0 * F.col("largest") >= float(similarity.min_percent) * F.col("smallest")
-    meetings = lower.join(upper, "group").where((F.col("lower") <= F.col("upper")) & sizes_meet)
+    meetings = lower.join(upper, "group").where(sizes_meet).where("lower < upper OR lower = upper AND texts > 1")
     pair = ["group", "lower", "upper"]
     calls = meetings.select(*pair, F.explode(F.array_distinct(F.array("lower", "upper"))).alias("subtree"))
     earlier = F.filter("groups", lambda group: group < F.col("group")).alias("earlier_groups")
-    called = members.join(texts, "node").join(calls, ["group", "subtree"])
-    called = called.select(*pair, "subtree", "node", "copies", earlier, "text")
+    called = members.join(calls, ["group", "subtree"]).select(*pair, "subtree", "node", "copies", earlier)
+    called = called.join(texts, "node")
     return called.repartition(shuffle_partitions(texts.sparkSession), *pair).sortWithinPartitions(*pair, "subtree")
 
 

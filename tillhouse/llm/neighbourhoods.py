@@ -3,7 +3,8 @@
 Put all shingles in one order, rare ones first. Two similar sets then share several of their first few shingles
 (Wang, Li and Feng, 2012). A text whose first shingles are mostly its own therefore has no partner, which settles
 most of a corpus without moving any text. For the others, all holders of a shingle join the group of the least
-among them, so near copies meet in a few groups and not once for each shingle that they share.
+among them, so near copies meet in a few groups and not once for each shingle that they share. Last, a text leaves the
+groups that only a stray shingle ties it to.
 """
 
 from collections.abc import Iterator
@@ -41,7 +42,7 @@ class Similarity(NamedTuple):
         return min(smallest_partner, self._surplus(smallest_partner))
 
     def _surplus(self, size: int) -> int:
-        return 3 + size * (100 - self.min_percent) // 500
+        return 7 + size * (100 - self.min_percent) // 500
 
 
 def neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -52,7 +53,13 @@ def neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
     postings = materialize(lookup(shared, hopeful, ["tag"], "semi"))
     blocks = postings.groupBy("shingle").agg(F.min("tag").alias("group"), F.count("*").alias("holders"))
     members = salted_join(postings, blocks.where("holders > 1"), ["shingle"], "inner")
-    return members.groupBy("tag").agg(F.max("size").alias("size"), F.sort_array(F.collect_set("group")).alias("groups"))
+    ties = members.groupBy("tag", "group").agg(
+        F.count("*").alias("shingles"), F.max("size").alias("size"), F.min("needed").alias("needed")
+    )
+    # Similar texts share `needed` shingles. If each gives up fewer than half as many, they still meet through one.
+    weakest_first = Window.partitionBy("tag").orderBy("shingles", F.desc("group"))
+    strong = ties.withColumn("given_up", F.sum("shingles").over(weakest_first)).where("2 * given_up >= needed")
+    return strong.groupBy("tag").agg(F.max("size").alias("size"), F.sort_array(F.collect_list("group")).alias("groups"))
 
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
