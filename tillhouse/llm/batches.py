@@ -7,8 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column, SparkSession
+
+from tillhouse.llm.expressions import whole_text
 
 _SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -19,12 +23,24 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def bounded_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of about equal size that exceed `max_bytes` by one text at most, to bound a task's memory."""
+def batched_text(text: Column | str = "text") -> Column:
+    """The `whole_text`, for handing to task code.
+
+    Spark's batches of 64 MB exist several times over on their way to Python, outside the heap. So unless the
+    session has chosen a size, it gets one that just fits a slice.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, str(_SLICE_BYTES * 7 // 8))
+    return whole_text(text)
+
+
+def bounded_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive runs of a few megabytes, and one text more at most, to bound a task's memory."""
     if not len(texts):
         return
     starts = offsets_of(pc.binary_length(texts).to_numpy())
-    parts = starts[-1] // max_bytes + 1
+    parts = starts[-1] // _SLICE_BYTES + 1
     cuts = np.searchsorted(starts[:-1], np.arange(parts) * starts[-1] // parts)
     cuts = np.unique(np.append(cuts, len(texts))).tolist()
     yield from map(slice, cuts, cuts[1:])

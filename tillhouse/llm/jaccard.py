@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import bounded_slices, runs
+from tillhouse.llm.batches import batched_text, bounded_slices, runs
 from tillhouse.llm.expressions import WORD, whole_text
 from tillhouse.llm.neighbourhoods import Similarity, neighbourhoods
 from tillhouse.llm.shingles import shingle_count, shingle_sets
@@ -71,7 +71,7 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, subtree_weight: int)
     """By `digest`, the texts whose rows have links: `component_id`, `n_links`, and if it `is_first` in its class."""
     if similarity.width < 1 or not 0 < similarity.min_percent <= 100:
         raise ValueError("shingles need a word or more, and the threshold is a percentage from 1 to 100")
-    text = whole_text()
+    text = batched_text()
     texts = docs.where(text.rlike(WORD)).select("doc_id", text.alias("text"))
     texts = texts.select("*", _digest(), F.xxhash64("text").alias("tag"))
     with scratch_scope() as keep:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import whole_text
+from tillhouse.llm.batches import batched_text
 
 # The kinds that are recognised by their form alone. The others need a scheme or a cue word.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -39,7 +39,7 @@ def personal_spans(text: Column | str) -> Column:
         for texts in batches:
             yield pa.array([_spans(anchors, one.as_py()) for one in texts], pa.list_(_SPAN))
 
-    return find(whole_text(text))
+    return find(batched_text(text))
 
 
 def redact(text: Column | str) -> Column:
@@ -54,7 +54,7 @@ def redact(text: Column | str) -> Column:
         for texts in batches:
             yield pa.array([_redacted(anchors, one.as_py()) for one in texts], pa.string())
 
-    return F.coalesce(rewrite(whole_text(text)), text)
+    return F.coalesce(rewrite(batched_text(text)), text)
 
 
 class _Item(NamedTuple):

@@ -13,10 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import as_bytes, bounded_slices, owners, reduce_segments, runs, split_words
+from tillhouse.llm.batches import as_bytes, batched_text, bounded_slices, owners, reduce_segments, runs, split_words
 from tillhouse.llm.corpus import agreed_labels
 from tillhouse.llm.discriminant import fit_discriminant
-from tillhouse.llm.expressions import whole_text
 from tillhouse.operators.skew import salted_join
 from tillhouse.storage.scratch import materialize
 
@@ -66,7 +65,7 @@ def text_statistics(text: Column | str) -> Column:
                 values = _statistics(texts[part]).ravel()
                 yield pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(STATISTICS), dtype=np.int32), values)
 
-    return measure(whole_text(text))
+    return measure(batched_text(text))
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:

@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import bounded_slices, hash_strings, runs, scramble, split_words
-from tillhouse.llm.expressions import whole_text
+from tillhouse.llm.batches import batched_text, bounded_slices, hash_strings, runs, scramble, split_words
 
 _ASCII_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
@@ -42,7 +41,7 @@ def shingle_count(text: Column | str, width: int) -> Column:
         sizes = [len(one) for part in bounded_slices(texts) for one in shingle_sets(texts[part], width)]
         return pa.array(sizes, pa.int64())
 
-    return count(whole_text(text))
+    return count(batched_text(text))
 
 
 def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:

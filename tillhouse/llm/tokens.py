@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import as_bytes, bounded_slices, from_bytes, offsets_of, owners, places
-from tillhouse.llm.expressions import whole_text
+from tillhouse.llm.batches import as_bytes, batched_text, bounded_slices, from_bytes, offsets_of, owners, places
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 TOKEN_ID = np.dtype("<u4")
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# The more text is encoded at once, the smaller is the share of its words that are distinct.
-_SLICE_BYTES = 16 << 20
+_REMEMBERED_CHUNKS = 200_000
 _CHUNKS_PER_CALL = 256
 # First bytes of letters and digits in ASCII, and of the UTF-8 ranges that hold no white space.
 _WORD_STARTS = ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xE0), (0xE4, 0xF4))
@@ -35,17 +33,20 @@ def token_pieces(docs: DataFrame, capacity: int, *, tokenizer_file: str | None =
     A null or empty text is one piece that holds `end_id`. Every row is encoded, also a repeated one or one
     with a null id. Other columns are ignored, and no rows give no pieces.
     """
-    definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER)).read_text("utf-8")
+    file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER))
+    encoder = _Encoder(file.read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
-            encoder = encoder or _Encoder(definition)
-            for part in bounded_slices(batch["text"], _SLICE_BYTES):
+            for part in bounded_slices(batch["text"]):
                 ids, offsets = encoder.encode(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")).mapInArrow(cut, PIECES)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), batched_text().alias("text"))
+    return texts.mapInArrow(cut, PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -73,8 +74,7 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._chunks, self._chunk_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -94,10 +94,17 @@ class _Encoder:
         is_cut = self._word_spaces(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        id_bytes, id_offsets = as_bytes(self._encode_chunks(chunks.dictionary).take(chunks.indices))
+        id_bytes, id_offsets = as_bytes(self._ids_of(from_bytes(data, cuts, pa.large_string())))
         return id_bytes.view(TOKEN_ID), id_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids. A task remembers those of the first chunks that it meets, which hold the common ones."""
+        known = len(self._chunks)
+        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        ids = pa.concat_arrays([self._chunk_ids, self._encode_chunks(coded.dictionary[known:])])
+        self._chunks, self._chunk_ids = coded.dictionary[:_REMEMBERED_CHUNKS], ids[:_REMEMBERED_CHUNKS]
+        return ids.take(coded.indices[known:])
+
     def _word_spaces(self, data: np.ndarray) -> np.ndarray:
         found = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, bounded_slices, owners
+from tillhouse.llm.batches import Words, batched_text, bounded_slices, owners
 from tillhouse.llm.corpus import agreed_labels
 from tillhouse.llm.cues import choose_features, copy_weights
 from tillhouse.llm.expressions import whole_text
@@ -57,7 +57,7 @@ class ToxicityModel(NamedTuple):
                 for part in bounded_slices(texts):
                     yield pa.array(_score_texts(self, texts[part]))
 
-        return score_batches(whole_text(text))
+        return score_batches(batched_text(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
