@@ -1,34 +1,25 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Equal texts are merged first. The distinct ones are dealt into `neighbourhoods`, and each of those is one signature
-tree. Its top level is a Spark table: a row per subtree of bounded weight, with the range of its sizes. Pairs of
-subtrees whose ranges meet are spread over the cluster, and each task carries the dual traversal down to single
-texts. It reports only how many links each text has and a forest that spans them, so a group of near copies gives
-rows in proportion to its members and not to their pairs.
-"""
+Equal texts are merged first. The distinct ones are dealt into `neighbourhoods`, each of which is one signature tree
+whose `subtrees` are traversed in pairs.
 
-from collections.abc import Iterator
+Counting the links within a crowd of near copies takes time in the square of its distinct texts, evenly spread over
+the tasks. Finding only the classes doesn't: a first traversal of adjacent subtrees unites most of a crowd, and after
+that only its strays are compared with the others.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import batched_text, bounded_slices, runs
+from tillhouse.llm.batches import batched_text
 from tillhouse.llm.expressions import WORD, whole_text
 from tillhouse.llm.neighbourhoods import Similarity, neighbourhoods
-from tillhouse.llm.shingles import shingle_count, shingle_sets
-from tillhouse.llm.signature_tree import bitmaps, common_bits, similar_pairs
+from tillhouse.llm.shingles import shingle_count
+from tillhouse.llm.subtrees import SUBTREE_WEIGHT, adjacent_pairs, cut_subtrees, meeting_pairs, traverse
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.running import sum_before, with_running
-from tillhouse.operators.skew import hot_keys, lookup, salted_join
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.skew import lookup, salted_join
 from tillhouse.storage.scratch import materialize, scratch_scope
 
-# A subtree weighs about so much: its shingles, and this much more for each text.
-SUBTREE_WEIGHT = 400_000
-_TEXT_WEIGHT = 500
-
 
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), subtree_weight: int = SUBTREE_WEIGHT
@@ -43,7 +34,8 @@ def similarity_classes(
     are ignored, and no rows give no rows.
     """
     counted = docs.select("doc_id", _digest(), shingle_count("text", similarity.width).alias("n_shingles"))
-    return lookup(materialize(counted), _linked_texts(docs, similarity, subtree_weight), ["digest"]).select(
+    classes = _linked_texts(docs, similarity, subtree_weight, count_links=True)
+    return lookup(materialize(counted), classes, ["digest"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -51,12 +43,14 @@ def similarity_classes(
     )
 
 
-def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def keep_one_per_class(
+    docs: DataFrame, similarity: Similarity = Similarity(), subtree_weight: int = SUBTREE_WEIGHT
+) -> DataFrame:
     """Of each of the `similarity_classes`, exactly one row with the least `doc_id`, with its columns unchanged.
 
     Null ids come last, and rows that tie are told apart by hashes. Texts without words are alone, so all stay.
     """
-    classes = _linked_texts(docs, similarity, SUBTREE_WEIGHT)
+    classes = _linked_texts(docs, similarity, subtree_weight, count_links=False)
     rows = lookup(docs.select(F.struct("*").alias("row"), _digest()), classes, ["digest"])
     is_first = F.col("is_first") & F.col("row.doc_id").eqNullSafe(F.col("component_id"))
     firsts = rows.where(is_first).groupBy("digest").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
@@ -67,100 +61,52 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
-def _linked_texts(docs: DataFrame, similarity: Similarity, subtree_weight: int) -> DataFrame:
-    """By `digest`, the texts whose rows have links: `component_id`, `n_links`, and if it `is_first` in its class."""
+def _linked_texts(docs: DataFrame, similarity: Similarity, weight: int, *, count_links: bool) -> DataFrame:
+    """By `digest`, the texts whose rows have links: `component_id`, `n_links`, and if it `is_first` in its class.
+
+    Without `count_links`, `n_links` is only a lower bound.
+    """
     if similarity.width < 1 or not 0 < similarity.min_percent <= 100:
         raise ValueError("shingles need a word or more, and the threshold is a percentage from 1 to 100")
-    text = batched_text()
-    texts = docs.where(text.rlike(WORD)).select("doc_id", text.alias("text"))
-    texts = texts.select("*", _digest(), F.xxhash64("text").alias("tag"))
+    rows = docs.select("doc_id", batched_text().alias("text")).where(F.col("text").rlike(WORD))
+    rows = rows.select("*", _digest(), F.xxhash64("text").alias("tag"))
     with scratch_scope() as keep:
-        merged = texts.groupBy("digest", "tag").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        merged = rows.groupBy("digest", "tag").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         distinct = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
-        hopeful = materialize(distinct.join(neighbourhoods(texts.select("tag", "text"), similarity), "tag"))
-        spelled = lookup(texts.select("digest", "text"), hopeful.select("digest", "node"), ["digest"], "inner")
-        pairs = _subtree_pairs(hopeful, spelled.select("node", "text").dropDuplicates(["node"]), similarity, subtree_weight)
-        return keep(_classes(distinct, materialize(_traverse(pairs, similarity))))
-
-
-def _subtree_pairs(hopeful: DataFrame, texts: DataFrame, similarity: Similarity, subtree_weight: int) -> DataFrame:
-    """The members of the pairs of subtrees that can hold a link. Each pair's rows are together, lower subtree first."""
-    members = hopeful.select("node", "size", "copies", "groups", F.explode("groups").alias("group"))
-    weights = {"before": sum_before(F.col("size") + _TEXT_WEIGHT)}
-    members = with_running(members, ["group"], ["size", "node"], weights, hot_keys(members, ["group"]))
-    members = materialize(members.withColumn("subtree", F.floor(F.coalesce("before", F.lit(0)) / subtree_weight)))
-    roots = members.groupBy("group", "subtree").agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("texts")
-    )
-    lower = roots.select("group", F.col("subtree").alias("lower"), "largest", "texts")
-    upper = roots.select("group", F.col("subtree").alias("upper"), "smallest")
-    sizes_meet = 100.0 * F.col("largest") >= float(similarity.min_percent) * F.col("smallest")
-    meetings = lower.join(upper, "group").where(sizes_meet).where("lower < upper OR lower = upper AND texts > 1")
-    pair = ["group", "lower", "upper"]
-    calls = meetings.select(*pair, F.explode(F.array_distinct(F.array("lower", "upper"))).alias("subtree"))
-    earlier = F.filter("groups", lambda group: group < F.col("group")).alias("earlier_groups")
-    called = members.join(calls, ["group", "subtree"]).select(*pair, "subtree", "node", "copies", earlier)
-    called = called.join(texts, "node")
-    return called.repartition(shuffle_partitions(texts.sparkSession), *pair).sortWithinPartitions(*pair, "subtree")
-
-
-def _traverse(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per pair of subtrees, each linked `node` with the `root` of its local component and its `links` to rows."""
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in _whole_pairs(batches):
-            sets = shingle_sets(table["text"].combine_chunks(), similarity.width)
-            subtree, nodes, copies, earlier = (
-                table[name].to_numpy() for name in ("subtree", "node", "copies", "earlier_groups")
-            )
-            roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-            for part in map(slice, cuts, cuts[1:]):
-                split = np.searchsorted(subtree[part], subtree[part][-1]) or None
-                a, b = _new_links(sets[part], list(earlier[part]), split, similarity.min_percent)
-                roots[part] = part.start + _roots(a, b, part.stop - part.start)
-                np.add.at(links[part], np.append(a, b), copies[part][np.append(b, a)])
-            yield pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
-
-    return pairs.mapInArrow(traverse, "node long, root long, links long")
-
-
-def _new_links(sets: list, earlier_groups: list, split: int | None, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A pair that meets in several groups is counted in the first of them."""
-    a, b = similar_pairs(sets, split, min_percent)
-    met = bitmaps(earlier_groups)
-    is_new = common_bits(met, a, met, b) == 0
-    return a[is_new], b[is_new]
-
-
-def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
-    """The rows in bounded tables that cut no pair of subtrees, with the offsets of the pairs."""
-    held = None
-    for batch in batches:
-        for part in bounded_slices(batch["text"]):
-            table = pa.Table.from_batches([*(held.to_batches() if held else ()), batch[part]])
-            cuts = np.unique(np.concatenate([runs(table[key].to_numpy()) for key in ("group", "lower", "upper")]))
-            held = table[cuts[-2] :]
-            if cuts[-2]:
-                yield table[: cuts[-2]], cuts[:-1].tolist()
-    if held:
-        yield held, [0, len(held)]
-
-
-def _roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """The least member of each member's component, by hooking and pointer jumping."""
-    roots = np.arange(count)
-    while len(a):
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[a] != roots[b]
-        a, b = roots[a[apart]], roots[b[apart]]
-    return roots
+        hopeful = materialize(distinct.join(neighbourhoods(rows.select("tag", "text"), similarity), "tag"))
+        texts = lookup(rows.select("digest", "text"), hopeful.select("digest", "node"), ["digest"], "inner")
+        texts = texts.select("node", "text").dropDuplicates(["node"])
+
+        members = hopeful.select("node", "size", "copies", "groups", F.explode("groups").alias("group"))
+        members = cut_subtrees(members.withColumn("settled", F.lit(False)), weight)
+        if count_links:
+            found = traverse(meeting_pairs(members, similarity), members, texts, similarity)
+        else:
+            found = _spanning_links(members, texts, similarity, weight)
+        return keep(_classes(distinct, found))
+
+
+def _spanning_links(members: DataFrame, texts: DataFrame, similarity: Similarity, weight: int) -> DataFrame:
+    """Enough links to give the same classes as all of them. Only pairs already known to be in one class go unseen."""
+    found = traverse(adjacent_pairs(members), members, texts, similarity)
+    large = members.where("subtree > 1").select("group").distinct()
+    if large.isEmpty():
+        return found
+    crowds = lookup(members, large, ["group"], "semi").join(_components(found), "node", "left")
+    crowds = materialize(crowds)
+    sizes = crowds.where(F.col("component").isNotNull()).groupBy("group", "component").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    is_settled = (F.col("component") == F.col("largest")).eqNullSafe(True)
+    crowds = cut_subtrees(lookup(crowds, largest, ["group"]).withColumn("settled", is_settled), weight)
+    return found.union(traverse(meeting_pairs(crowds, similarity), crowds, texts, similarity))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))).drop("size")
 
 
 def _classes(distinct: DataFrame, found: DataFrame) -> DataFrame:
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("node").agg(F.sum("links").alias("links")).join(components.drop("size"), "node")
+    links = found.groupBy("node").agg(F.sum("links").alias("links")).join(_components(found), "node")
     linked = distinct.join(links, "node", "left").select(
         "digest",
         "doc_id",
