@@ -158,8 +158,8 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
         def stands_at(start: Column) -> Column:
             return reduce(and_, (F.get(words, start + step) == token for step, token in enumerate(tokens)))
 
-        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), stands_at)
-        found = F.transform(starts, lambda start: F.struct(start.cast("long").alias("start"), F.lit(label).alias("label")))
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), stands_at).cast("array<long>")
+        found = F.transform(starts, lambda start: F.struct(start.alias("start"), F.lit(label).alias("label")))
         return F.when(F.array_contains(words, max(tokens, key=len)), found).otherwise(nowhere)
 
     nowhere = constant([], "array<struct<start: long, label: string>>")

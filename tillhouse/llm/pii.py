@@ -172,7 +172,7 @@ def _street_address(text: str, start: int, end: int, floor: int) -> _Item | None
 
 
 # Words for a street in English and French, and the endings of German street names.
-_STREET_WORDS = ("street", "st.", "avenue", "ave.", "road", "rd.", "boulevard", "blvd", "lane", "drive", "rue", "chemin")
+_STREET_WORDS = tuple("street st. avenue ave. road rd. boulevard blvd lane drive rue chemin".split())
 _STREET_SUFFIXES = ("straße", "strasse", "gasse", "allee", "platz", "weg")
 
 # Every kind, in the order of the results, with its anchors and its parser.
@@ -204,8 +204,9 @@ _KINDS: dict[str, tuple[tuple[str, ...], _Parser]] = {
 def _anchors() -> ahocorasick.Automaton:
     users = defaultdict(list)
     for kind, (anchors, parse) in _KINDS.items():
-        for spelling in {change(anchor) for anchor in anchors for change in (str, str.upper, str.title, str.capitalize)}:
-            users[spelling].append((kind, parse))
+        for anchor in anchors:
+            for spelling in {anchor, anchor.upper(), anchor.title(), anchor.capitalize()}:
+                users[spelling].append((kind, parse))
     automaton = ahocorasick.Automaton()
     for spelling, parsers in users.items():
         automaton.add_word(spelling, (len(spelling), parsers))

@@ -4,6 +4,7 @@ A host whose pages mostly break the rules is not trusted with the rest either. A
 little, so every rate is shrunk towards a beta prior that is estimated from all hosts (empirical Bayes).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -145,10 +146,13 @@ def _repeat_words(text_words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_equal(values: Column, key) -> Column:
+def _with_equal(values: Column, key: Callable[[Column], Column]) -> Column:
     """The elements that share their key with another. Elements must sort by that key."""
 
     def keep(ordered: Column) -> Column:
-        return F.filter(ordered, lambda x, i: (key(x) == key(F.get(ordered, i - 1))) | (key(x) == key(F.get(ordered, i + 1))))
+        def has_twin(value: Column, place: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(values), keep)

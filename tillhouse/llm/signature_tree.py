@@ -85,7 +85,9 @@ def _child_pairs(i: np.ndarray, j: np.ndarray, ours: int, theirs: int) -> tuple[
 def _promising(ours: Level, i: np.ndarray, theirs: Level, j: np.ndarray, min_percent: int) -> tuple[np.ndarray, ...]:
     """The node pairs below which a similar pair can lie, judged first by sizes and then by the bitmaps."""
     least = ours.smallest[i], theirs.smallest[j]
-    needed = np.maximum(-(-min_percent * sum(least) // (100 + min_percent)), -(-min_percent * np.maximum(*least) // 100))
+    # For two single sets, the first bound is exactly the overlap that the threshold asks for.
+    needed = -(-min_percent * sum(least) // (100 + min_percent))
+    needed = np.maximum(needed, -(-min_percent * np.maximum(*least) // 100))
     sizes_meet = (100 * ours.largest[i] >= min_percent * least[1]) & (100 * theirs.largest[j] >= min_percent * least[0])
     possible = sizes_meet & (np.minimum(ours.most_bits[i], theirs.most_bits[j]) >= needed)
     i, j = i[possible], j[possible]

@@ -125,7 +125,9 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     return table["text"].combine_chunks(), table["label"].to_numpy()
 
 
-def _draw_batches(windows: Windows, labels: np.ndarray, suspicion: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _draw_batches(
+    windows: Windows, labels: np.ndarray, suspicion: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     """A row of windows per step, the first half from clean texts and the second from toxic ones."""
     text = owners(windows.offsets)
     suspicion = suspicion + 1e-9
