@@ -1,5 +1,6 @@
 """Joins that neither broadcast a table of unknown size nor send a hot key to one task."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,6 @@ from tillhouse import session
 _PROBE_HITS = 100
 # A key is no burden unless it fills at least one such part of an average shuffle partition.
 _PARTITION_PARTS = 8
-# With several salts to a partition, it evens out that some of them meet in one.
-_SALTS_PER_PARTITION = 8
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -26,18 +25,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     The sizes are estimated from a thin probe of the key columns. They only choose a key's route through
     an operator: both routes process every row and give the same result.
     """
-    spark, digest = rows.sparkSession, F.xxhash64(*keys)
-    threshold = session.hot_key_rows(spark)
-    fraction = min(1.0, _PROBE_HITS / threshold)
-    probe = rows.select(*keys).sample(fraction, seed=0)
-    sizes = probe.groupBy(digest.alias("digest")).agg((F.count("*") / fraction).alias("size"))
-    # Keys below the threshold are summed up under a null digest, so one job gives both the keys and the total.
-    large = sizes.groupBy(F.when(F.col("size") >= threshold, F.col("digest")).alias("digest"))
-    most = _PARTITION_PARTS * session.shuffle_partitions(spark)
-    heaviest = large.agg(F.sum("size").alias("size")).orderBy(F.desc("size")).take(most + 1)
-    share = sum(row.size for row in heaviest) / most
-    hot = [row.digest for row in heaviest if row.digest is not None and row.size >= share]
-    return digest.isin(hot) if hot else None
+    parts = _hot_key_parts(rows, keys)
+    return F.xxhash64(*keys).isin(list(parts)) if parts else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -51,21 +40,22 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of two large tables, where `rows` may have hot keys.
 
-    A hot key's rows are dealt out by their content and the partition they come from, and only that key's
-    rows of `other` are copied to meet them. Hot keys are sought in `rows`, or in `probe` where a stored
-    table shows the same keys more cheaply.
+    A hot key's rows are dealt to as many salts as their number asks for, by their content and the partition
+    they come from, and only that key's rows of `other` are copied to meet them. Hot keys are sought in `rows`,
+    or in `probe` where a stored table shows the same keys more cheaply.
     """
-    is_hot = hot_keys(rows if probe is None else probe, keys)
-    if is_hot is None:
+    by_salts = defaultdict(list)
+    for digest, parts in _hot_key_parts(rows if probe is None else probe, keys).items():
+        by_salts[1 << parts.bit_length()].append(digest)
+    if not by_salts:
         return rows.join(other, list(keys), how)
-    salts = _SALTS_PER_PARTITION * session.shuffle_partitions(rows.sparkSession)
-    salt = F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), F.lit(salts)).cast("int")
-    dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    salts = F.coalesce(*(F.when(F.xxhash64(*keys).isin(hot), count) for count, hot in by_salts.items()), F.lit(1))
+    salt = F.when(salts > 1, F.pmod(F.hash(_row_hash(rows), F.spark_partition_id()), salts)).otherwise(0)
     # Hot keys are recognised by their hash, which depends on the type.
     other_types = set(rows.select(*keys).dtypes) - set(other.dtypes)
     other = other.withColumns({key: F.col(key).try_cast(kind) for key, kind in other_types})
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -82,7 +72,21 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
-def row_hash(rows: DataFrame) -> Column:
+def _hot_key_parts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By its hash, how many parts of a shuffle partition each hot key fills."""
+    threshold = session.hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _PROBE_HITS / threshold)
+    probe = rows.select(*keys).sample(fraction, seed=0)
+    sizes = probe.groupBy(F.xxhash64(*keys).alias("digest")).agg((F.count("*") / fraction).alias("size"))
+    # Keys below the threshold are summed up under a null digest, so one query gives both the keys and the total.
+    large = sizes.groupBy(F.when(F.col("size") >= threshold, F.col("digest")).alias("digest"))
+    parts = _PARTITION_PARTS * session.shuffle_partitions(rows.sparkSession)
+    heaviest = large.agg(F.sum("size").alias("size")).orderBy(F.desc("size")).take(parts + 1)
+    part = sum(row.size for row in heaviest) / parts
+    return {row.digest: int(row.size / part) for row in heaviest if row.digest is not None and row.size >= part}
+
+
+def _row_hash(rows: DataFrame) -> Column:
     """A hash of all columns. Spark hashes neither maps nor variants, so rows that hold any are hashed as text."""
     is_hashable = not any(kind in rows.schema.simpleString() for kind in ("map<", "variant"))
     return F.xxhash64("*" if is_hashable else F.struct("*").cast("string"))
