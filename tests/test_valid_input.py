@@ -77,3 +77,10 @@ def test_undeclared_keys_can_be_read_back_from_semistructured_staging(spark, tmp
     assert_rows(spark.sql(month), [(5,)])
     aborted = Warehouse(spark, out).table("staging.file_status").where("status = 'aborted'")
     assert_rows(aborted.select("file_name", "first_error_line"), [("text.json", 2), ("object.json", 1)])
+
+
+def test_semistructured_staging_rounds_no_number(spark, tmp_path):
+    items = f'[1e400,2.67499999999999999999e0,{"7" * 40},"1e5"]'
+    landing = land(tmp_path, {"a.json": [f'[{{}}, {{"customer": null, "ITEMS": {items}}}]']})
+    staged = file_jobs.load_semistructured_staging(spark, landing)
+    assert_rows(staged.select("customer_json", "items_json"), [(None, None), (None, items)])

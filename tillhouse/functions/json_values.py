@@ -5,7 +5,7 @@ quotes, ignore whatever follows the first value, and turn objects into text. The
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, SparkSession
@@ -25,6 +25,8 @@ STANDARD_JSON = {
 
 # Placed after the text in an enclosing array: the parser reaches it only if nothing trails the value.
 _END_MARK = "end of text 6f1c2e"
+# Opens a quoted number, to tell it from a string.
+_NUMBER_MARK = "number 6f1c2e "
 
 # A JSON string (RFC 8259). Possessive repeats keep the matcher from recursing on long texts.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -41,9 +43,27 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def quote_numbers(text: Column) -> Column:
+def quote_numbers(text: Column, mark: str = "") -> Column:
     """The text with its numbers as strings, which VARIANT keeps as written. Faulty JSON stays faulty."""
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{mark}$2"')
+
+
+def exact_members(text: Column, names: Iterable[str]) -> Column:
+    """For each of the `json_objects`, the named members as JSON texts with their numbers as written.
+
+    Null unless VARIANT would round some number to a double: one with an exponent, or with more than 38 digits.
+    """
+
+    def as_texts(members: Column) -> Column:
+        quoted = {name: F.to_json(member(members, lower_keys(members), name)) for name in names}
+        texts = {name: F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"', "$1") for name, value in quoted.items()}
+        return F.struct(*(F.when(value != "null", value).alias(name) for name, value in texts.items()))
+
+    def if_rounded(marked: Column) -> Column:
+        is_rounded = marked.rlike(f'"{_NUMBER_MARK}([^"]*[eE]|[^"]{{39}})')
+        return F.when(is_rounded, F.transform(json_objects(marked), as_texts))
+
+    return bind(quote_numbers(text, _NUMBER_MARK), if_rounded)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

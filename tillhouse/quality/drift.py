@@ -65,10 +65,8 @@ def customer_extra_fields(lines: DataFrame) -> DataFrame:
     allow_repeated_keys(lines.sparkSession)
     parsed = lines.withColumn("text", line_text(F.col("line"))).withColumn("values", extras)
     parsed = parsed.withColumn("twins", F.when(has_extras, F.transform(twins, _extra_members)))
-    objects = (
-        parsed.select("file_name", "line_no", F.posexplode(F.arrays_zip("values", "twins")).alias("index", "object"))
-        .select("file_name", "line_no", (F.col("index") + 1).alias("place"), F.lit("").alias("prefix"), "object.*")
-    )
+    found = parsed.select("*", F.posexplode(F.arrays_zip("values", "twins")).alias("index", "object"))
+    objects = found.selectExpr("file_name", "line_no", "index + 1 AS place", "'' AS prefix", "object.*")
     levels = []
     while True:
         nodes = materialize(

@@ -13,6 +13,7 @@ from tillhouse.functions.json_values import (
     allow_repeated_keys,
     bind,
     convert,
+    exact_members,
     is_json,
     json_kind,
     json_objects,
@@ -57,7 +58,8 @@ def parse_lines(lines: DataFrame, *, keep_whole: bool = False) -> DataFrame:
     Top-level keys match in any case and nested keys exactly. `documents` is empty unless the line is
     loaded, `repaired` tells whether it had invalid UTF-8, and `line` is kept only if it is faulty.
 
-    With `keep_whole`, items and customer are VARIANT values, in which nothing is checked or dropped.
+    With `keep_whole`, items and customer are VARIANT values, in which nothing is checked or dropped. Where
+    VARIANT can't hold one of the line's numbers exactly, `exact_json` has the two as text as well.
     """
     text, is_plain, parsed = F.col("_text"), F.col("_is_plain"), F.col("_parsed")
     outcome = (
@@ -71,7 +73,7 @@ def parse_lines(lines: DataFrame, *, keep_whole: bool = False) -> DataFrame:
     strictly_read = F.when(F.col("outcome") == "loaded", parsed["document"]).otherwise(F.array())
     as_written = json_objects(quote_numbers(text))
     if keep_whole:
-        plain, documents = F.lit(False), strictly_read
+        plain, documents = F.lit(False), _with_exact_json(strictly_read, text)
         read = F.zip_with(as_written, json_objects(text), _read_document)
     else:
         # Should the parser ever refuse a plain document, the load fails rather than staging nulls.
@@ -121,15 +123,21 @@ def whole_documents(staged: DataFrame) -> DataFrame:
     """Documents that were kept whole, as JSON texts, with the customer's keys and one value that no schema declares."""
     tier = F.try_variant_get("customer", "$.loyalty.tier", "variant")
     return staged.select(
-        *staged.drop(*_WHOLE_COLUMNS).columns,
-        F.to_json("customer").alias("customer_json"),
-        F.to_json("items").alias("items_json"),
+        *staged.drop(*_WHOLE_COLUMNS, "exact_json").columns,
+        *(F.coalesce(f"exact_json.{name}", F.to_json(name)).alias(f"{name}_json") for name in ("customer", "items")),
         F.sort_array(F.map_keys(F.col("customer").cast("map<string,variant>"))).alias("customer_keys"),
         F.array_size(F.col("items").cast("array<variant>")).alias("item_count"),
         F.when(json_kind(tier) == "string", tier.cast("string")).alias("loyalty_tier"),
     )
 
 
+def _with_exact_json(documents: Column, text: Column) -> Column:
+    return bind(
+        exact_members(text, _WHOLE_COLUMNS),
+        lambda exact: F.transform(documents, lambda document, i: document.withField("exact_json", F.get(exact, i))),
+    )
+
+
 def _read_document(as_written: Column, as_delivered: Column | None) -> Column:
     """Convert an object whose numbers are quoted. Given also the object itself, whole columns are taken from that."""
 
