@@ -28,7 +28,7 @@ def test_a_stopped_withdrawal_is_finished_and_days_may_go_in_any_order(spark, tm
     rows += [sale(4, "only bad", 4, batch="2024-06-02"), sale(5, "mended", 5, batch="2024-06-03")]
     write_table(tmp_path, "staged_transactions", [*rows, sale(6, "mended", batch="2024-06-04")])
     arguments = spark, str(tmp_path), str(tmp_path / "out")
-    with failing_to_publish("batches/_versions/000002"):
+    with failing_to_publish("journal/_versions/000002"):
         jobs.withdraw_batches(*arguments, date(2024, 6, 3), date(2024, 6, 3))
     for day in (3, 2):
         jobs.withdraw_batches(*arguments, date(2024, 6, day), date(2024, 6, day))
@@ -38,7 +38,7 @@ def test_a_stopped_withdrawal_is_finished_and_days_may_go_in_any_order(spark, tm
     assert versions_below(tmp_path) == versions
     restored = ("twice corrected", "restored", 1, 1, 2, 2)
     assert_rows(outcomes, [restored, ("only bad", "removed", None, None, 0, 0), ("mended", "kept", 6, 7, 0, 0)])
-    assert_rows(Table(spark, f"{tmp_path}/out/batches").read().select("arrival_no"), [(1,), (6,)])
+    assert_rows(spark.table("staging.journal").select("arrival_no"), [(1,), (6,)])
 
 
 def test_erased_details_stay_in_no_file_that_the_application_wrote(spark, tmp_path, monkeypatch):
@@ -56,15 +56,16 @@ def test_erased_details_stay_in_no_file_that_the_application_wrote(spark, tmp_pa
     assert files_that_mention(out, "Asks")
     assert_matches_sql(jobs.erase_customers(spark, folder, out), duckdb_sql.ERASE_CUSTOMERS, folder)
     assert not files_that_mention(out, "Asks")
-    versions = versions_below(f"{out}/erasure/staging")
+    assert_rows(spark.table("staging.journal").select("customer.name").dropna(), [("Bob Later",)])
+    versions = versions_below(f"{out}/staging")
     jobs.erase_customers(spark, folder, out)
-    assert versions_below(f"{out}/erasure/staging") == versions
+    assert versions_below(f"{out}/staging") == versions
 
     # To a later application, all stored files are another's.
     monkeypatch.setattr(ErasableTable, "_made", {})
     write_table(tmp_path, "erasure_requests", [{"request_no": 2, "customer_id": 2}])
     assert_matches_sql(jobs.erase_customers(spark, folder, out), duckdb_sql.ERASE_CUSTOMERS, folder)
-    listed = {row.folder for row in Table(spark, f"{out}/erasure/folders_to_destroy").read().collect()}
+    listed = {row.folder for row in Table(spark, f"{out}/folders_to_destroy").read().collect()}
     assert listed and all(f"file:{path}".startswith(tuple(listed)) for path in files_that_mention(out, "Later"))
 
 

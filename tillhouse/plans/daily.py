@@ -24,6 +24,7 @@ from tillhouse.storage.warehouse import Warehouse
 
 REJECTED_BASKETS = "rejected_baskets"
 LOAD_REPORT = "load_report"
+ADOPTION = Load("adopted")
 
 
 def run_day(
@@ -116,7 +117,7 @@ def adopt_dimension(warehouse: Warehouse, customers: DataFrame, run_columns: dic
     """Start the dimension, once, from an existing one. `run_columns` (name to type) are null in its rows."""
     no_run = (F.lit(None).cast(kind).alias(name) for name, kind in run_columns.items())
     rows = customers.select(*no_run, "*")
-    warehouse.append(warehouse.model_name(DIMENSION), rows, Load("adopted"), may_add=list(run_columns))
+    warehouse.append(warehouse.model_name(DIMENSION), rows, ADOPTION, may_add=list(run_columns))
 
 
 def pending_models(warehouse: Warehouse, load: Load, models: Sequence[str] = MODELS) -> list[str]:

@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
@@ -53,13 +54,8 @@ def requested_ids(requests: DataFrame) -> DataFrame:
     return requests.select("customer_id", F.lit(True).alias("erased")).dropna().distinct()
 
 
-def erase(requests: DataFrame, tables: Sequence[ErasableTable], fact: Table) -> list[str]:
-    """Null the requested customers' details in the tables, and destroy the files that held them.
-
-    A rewrite reaches readers only if it has as many rows as before. Nothing that an earlier application wrote is
-    ever deleted by this library: such folders are logged and returned, and the erasure is complete once whoever
-    owns the storage has removed them.
-    """
+def erase(requests: DataFrame, tables: Sequence[Table], fact: Table) -> None:
+    """Null the requested customers' details. A rewrite reaches readers only if it has as many rows as before."""
     totals = _totals(fact)
     with scratch_scope():
         ids = materialize(requested_ids(requests))
@@ -67,10 +63,18 @@ def erase(requests: DataFrame, tables: Sequence[ErasableTable], fact: Table) ->
             _erase_in(table, ids)
     if _totals(Table(fact.spark, fact.location)) != totals:
         raise RuntimeError(f"the fact at {fact.location} changed during the erasure")
+
+
+def destroy_old_versions(spark: SparkSession, tables: Sequence[ErasableTable]) -> DataFrame:
+    """Remove the tables' replaced and failed writes, and return each `folder` that had to stay.
+
+    This library never deletes what an earlier application wrote. The erasure is complete once whoever owns the
+    storage has removed those folders.
+    """
     left = [folder for table in tables for folder in table.purge()]
     if left:
-        _log.warning("erased details remain until these folders of earlier runs are removed: %s", ", ".join(left))
-    return left
+        _log.warning("erased details remain until %d older folders are removed, such as %s", len(left), left[0])
+    return spark.createDataFrame(pa.table({"folder": pa.array(left, pa.string())}))
 
 
 def erasure_audit(requests: DataFrame, tables: Mapping[str, Table], fact: Table) -> DataFrame:

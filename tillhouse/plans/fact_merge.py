@@ -39,6 +39,12 @@ def merge_load(staged: DataFrame, fact: Table, quarantine: Table) -> None:
             fact.rewrite(days, kept.unionByName(stored_lines(changes)))
 
 
+def merge_new_arrivals(journal: DataFrame, fact: Table, quarantine: Table) -> None:
+    """Merge the journal's rows that are newer than any in the fact."""
+    newest = fact.read().agg(F.max("arrival_no")).first()[0] if fact.exists() else None
+    merge_load(journal if newest is None else journal.where(F.col("arrival_no") > newest), fact, quarantine)
+
+
 def merged_lines(fact: Table) -> DataFrame:
     """The merged fact's lines, each with the `arrival_no` of the delivery that it comes from."""
     return fact.read().where(F.col("transaction_item_id").isNotNull()).select(*FACT_COLUMNS, "arrival_no")

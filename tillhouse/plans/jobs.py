@@ -4,9 +4,7 @@ Tables are kept below `out`, or without it in scratch space until the applicatio
 """
 
 from datetime import date, timedelta
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from tillhouse.plans import (
     withdrawal,
 )
 from tillhouse.plans.build import DIMENSION, FACT, Target, build_models, read_model
+from tillhouse.plans.journal import adopt_journal, journal_name
 from tillhouse.plans.staging import RAW_DATA, stage_lines
 from tillhouse.plans.wide_table import WideTable
 from tillhouse.schemas import DOCUMENT, INPUT_TABLES
@@ -50,6 +49,12 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Load, Table
 from tillhouse.storage.warehouse import Warehouse
 
+_MERGED_FACT = "merged_fact"
+_ROWS_WITHOUT_ID = "rows_without_id"
+_CURRENT_CUSTOMERS = "current_customers"
+_HISTORY = "customer_history"
+_WIDE = "sales_wide"
+
 
 def transactions_fact(
     spark: SparkSession,
@@ -284,7 +289,7 @@ def transactions_fact_merge(
     spark: SparkSession, data_dir: str, out: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
     """Merge two loads into the fact by transaction id, then the first once more, which changes nothing."""
-    fact, quarantine = (output_table(spark, out, name) for name in ("merged_fact", "rows_without_id"))
+    fact, quarantine = (output_table(spark, out, name) for name in (_MERGED_FACT, _ROWS_WITHOUT_ID))
     first, second = two_loads(spark, data_dir, cutover)
     for rows in (first, second, first):
         fact_merge.merge_load(rows, fact, quarantine)
@@ -293,7 +298,7 @@ def transactions_fact_merge(
 
 def customers_dim_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Upsert each staged customer's latest details into a dimension that starts as the known customers."""
-    dimension = output_table(spark, out, "current_customers")
+    dimension = output_table(spark, out, _CURRENT_CUSTOMERS)
     if not dimension.exists():
         dimension.replace(read_known_customers(spark, data_dir))
     upserts.upsert_customers(read_staged(spark, data_dir), dimension)
@@ -304,7 +309,7 @@ def customers_dim_history(
     spark: SparkSession, data_dir: str, out: str | None = None, cutover: date = CUTOVER
 ) -> DataFrame:
     """Keep every version of each customer's details with the days on which it was valid, in two loads."""
-    history = output_table(spark, out, "customer_history")
+    history = output_table(spark, out, _HISTORY)
     for rows in two_loads(spark, data_dir, cutover):
         upserts.extend_history(rows, history)
     return history.read()
@@ -366,7 +371,7 @@ def late_revenue_restatement(
 def sales_wide_table(spark: SparkSession, data_dir: str, out: str | None = None, cutover: date = CUTOVER) -> DataFrame:
     """Keep one wide table of every sold item with its product and its customer's current details, in two loads."""
     folder = output_folder(spark, out)
-    wide = WideTable(*(Table(spark, f"{folder}/sales_wide/{name}") for name in ("lines", "deliveries", "customers")))
+    wide = WideTable(*(Table(spark, f"{folder}/{_WIDE}/{name}") for name in ("lines", "deliveries", "customers")))
     for rows in two_loads(spark, data_dir, cutover):
         wide.load(rows, read_catalog(spark, data_dir))
     return wide.read()
@@ -381,42 +386,50 @@ def withdraw_batches(
 ) -> DataFrame:
     """Take the batches of some days back out of the journal and the merged fact, and list every transaction's fate.
 
-    Both tables start from the staged rows, unless `out` already has them.
+    The journal is that of the warehouse at `out`, and starts from the staged rows if there is none.
     """
-    folder, staged = output_folder(spark, out), read_staged(spark, data_dir)
-    journal, fact, quarantine, withdrawn = (
-        Table(spark, f"{folder}/{name}") for name in ("batches", "merged_fact", "rows_without_id", "withdrawn")
+    warehouse = Warehouse.at(spark, out)
+    journal = warehouse.stored(journal_name(warehouse))
+    fact, quarantine, withdrawn = (
+        output_table(spark, warehouse.root, name) for name in (_MERGED_FACT, _ROWS_WITHOUT_ID, "withdrawn_transactions")
     )
-    if not journal.exists():
-        fact_merge.merge_load(staged, fact, quarantine)
-        journal.append(staged.hint("rebalance", "batch_date"), partition_by="batch_date")
+    adopt_journal(journal, read_staged(spark, data_dir))
+    fact_merge.merge_new_arrivals(journal.read(), fact, quarantine)
     days = [first_day + timedelta(days=number) for number in range((last_day - first_day).days + 1)]
     withdrawal.withdraw(days, journal, fact, withdrawn)
+    warehouse.register_appended(journal_name(warehouse), journal)
     return withdrawal.withdrawal_outcomes(fact, withdrawn)
 
 
 def erase_customers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Erase the details of the customers who ask for it from stored staging, dimension and history, and show all rows.
 
-    The tables start from the input, unless `out` already has them. Files that earlier applications wrote are never
-    deleted; `erasure/folders_to_destroy` lists those that must still go.
+    The tables are those of the warehouse at `out`, and start from the input where it has none. Its latest load,
+    upserted dimension and wide table are erased too; feeds, quarantines and reports are not. Files that earlier
+    applications wrote are never deleted: the table `folders_to_destroy` lists those that must still go.
     """
-    folder, staged = f"{output_folder(spark, out)}/erasure", read_staged(spark, data_dir)
-    tables = {name: erasure.ErasableTable(spark, f"{folder}/{name}") for name in ("staging", "dimension", "history")}
-    fact = Table(spark, f"{folder}/fact")
-    by_month = staged.withColumn("batch_month", F.trunc("batch_date", "month")).hint("rebalance", "batch_month")
+    warehouse, staged = Warehouse.at(spark, out), read_staged(spark, data_dir)
+    journal, raw_data = journal_name(warehouse), warehouse.source_name(RAW_DATA)
+    dimension, fact = warehouse.model_name(DIMENSION), warehouse.model_name(FACT)
+    names = journal, raw_data, dimension, _HISTORY, _CURRENT_CUSTOMERS, f"{_WIDE}/lines", f"{_WIDE}/customers"
+    tables = {name: erasure.ErasableTable(spark, warehouse.location(name)) for name in names}
     first_writes = {
-        tables["staging"]: lambda table: table.append(by_month, partition_by="batch_month"),
-        tables["dimension"]: lambda table: table.append(read_known_customers(spark, data_dir)),
-        tables["history"]: lambda table: upserts.extend_history(staged, table),
-        fact: lambda table: table.append(transactions.transactions_fact(staged)),
+        journal: lambda: adopt_journal(tables[journal], staged),
+        dimension: lambda: tables[dimension].append(read_known_customers(spark, data_dir), load=daily.ADOPTION),
+        _HISTORY: lambda: upserts.extend_history(staged, tables[_HISTORY]),
+        fact: lambda: warehouse.append(fact, transactions.transactions_fact(staged)),
     }
-    side_by_side(spark, *(partial(write, table) for table, write in first_writes.items() if not table.exists()))
-
-    requests = read_input(spark, data_dir, "erasure_requests")
-    left = erasure.erase(requests, list(tables.values()), fact)
-    save(spark.createDataFrame(pa.table({"folder": pa.array(left, pa.string())})), folder, "folders_to_destroy")
-    return erasure.erasure_audit(requests, tables, fact)
+    side_by_side(spark, *(write for name, write in first_writes.items() if not warehouse.stored(name).exists()))
+
+    requests, stored = read_input(spark, data_dir, "erasure_requests"), list(filter(Table.exists, tables.values()))
+    erasure.erase(requests, stored, warehouse.stored(fact))
+    for name in (journal, dimension):
+        warehouse.register_appended(name, tables[name])
+    if tables[raw_data].exists():
+        warehouse.register_replaced(raw_data, tables[raw_data])
+    save(erasure.destroy_old_versions(spark, stored), warehouse.root, "folders_to_destroy")
+    shown = {"staging": tables[journal], "dimension": tables[dimension], "history": tables[_HISTORY]}
+    return erasure.erasure_audit(requests, shown, warehouse.stored(fact))
 
 
 def _build_from_journal(

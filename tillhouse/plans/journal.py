@@ -1,5 +1,6 @@
-"""The journal: every document that a warehouse ever staged, in the form that the sales reports read."""
+"""The journal: every document that a warehouse ever staged, by day of delivery, as the sales reports read it."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import accumulate
 
@@ -12,8 +13,9 @@ from tillhouse.models.layout import BY_FILE
 from tillhouse.operators.skew import lookup
 from tillhouse.plans.staging import RAW_DATA
 from tillhouse.schemas import INPUT_TABLES
+from tillhouse.session import broadcast_bytes
 from tillhouse.sources.inputs import JOURNAL
-from tillhouse.storage.tables import Load
+from tillhouse.storage.tables import Load, Table
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -22,6 +24,13 @@ def journal_name(warehouse: Warehouse, target: str = "prod") -> str:
     return warehouse.source_name(JOURNAL if target == "prod" else f"{target}_{JOURNAL}")
 
 
+def adopt_journal(journal: Table, staged: DataFrame) -> None:
+    """Start the journal from the rows of an existing one, unless it has started."""
+    if not journal.exists():
+        load = Load("adopted", reached=staged.agg(F.max("arrival_no")).first()[0])
+        journal.append(staged.hint("rebalance", "batch_date"), partition_by="batch_date", load=load)
+
+
 def extend_journal(warehouse: Warehouse, name: str, load: Load, batch_date: date | None) -> None:
     """Append what staging holds, once per load, numbered after all earlier arrivals by file, line and place.
 
@@ -32,15 +41,16 @@ def extend_journal(warehouse: Warehouse, name: str, load: Load, batch_date: date
         day = F.coalesce(_folder_day(F.col("file_name")), F.lit(batch_date))
         staged = warehouse.table(warehouse.source_name(RAW_DATA))
         rows, last = _numbered(staged, journal.version.reached or 0, batch_date=day)
-        journal.append(rows, load=Load(load.name, load.sequence, last))
+        journal.append(rows, partition_by="batch_date", load=replace(load, reached=last), may_add=BY_FILE.columns)
     warehouse.register_appended(name, journal)
 
 
-def renumber_by_file(warehouse: Warehouse, name: str) -> None:
-    """Put the whole journal in the order of its file names, after a file has come later than its name says."""
+def renumber_by_file(warehouse: Warehouse, name: str, files: DataFrame) -> None:
+    """Put the deliveries of these `file_name`s in the names' order, after a file has come later than its name says."""
     journal = warehouse.stored(name)
-    rows, last = _numbered(journal.read(), 0)
-    journal.replace(rows, load=Load("renumbered", reached=last))
+    named, others = (lookup(journal.read(), files, ["file_name"], how) for how in ("left_semi", "left_anti"))
+    rows, last = _numbered(named, journal.version.reached)
+    journal.replace(rows.unionByName(others), partition_by="batch_date", load=Load("renumbered", reached=last))
     warehouse.register_appended(name, journal)
 
 
@@ -55,7 +65,8 @@ def _numbered(staged: DataFrame, after: int, **per_file: Column) -> tuple[DataFr
     *starts, last = accumulate(sizes, initial=after)
     ranges = staged.sparkSession.createDataFrame(files.append_column("start", pa.array(starts, pa.int64())))
     arrival_no = F.col("start") + (F.col("line_no") - 1) * F.col("places") + F.col("place")
-    rows = lookup(staged, ranges, ["file_name"]).withColumn("arrival_no", arrival_no)
+    is_small = files.nbytes < broadcast_bytes(staged.sparkSession)
+    rows = lookup(staged, ranges, ["file_name"], is_small=is_small).withColumn("arrival_no", arrival_no)
     return rows.select(*INPUT_TABLES["staged_transactions"].names, *BY_FILE.columns), last
 
 

@@ -72,7 +72,7 @@ def report_on_landed_files(warehouse: Warehouse, landing: str, loads: int, targe
                 warehouse.append(warehouse.model_name(f"dev_{daily.LOAD_REPORT}"), statuses, load)
                 extend_journal(warehouse, journal, load, None)
             if first_name < last_so_far:
-                renumber_by_file(warehouse, journal)
+                renumber_by_file(warehouse, journal, plan.read())
             warehouse.replace(report, _sales_report(warehouse, journal), reported)
         last_so_far = max(last_so_far, last_name)
     if not warehouse.stored(report).exists():

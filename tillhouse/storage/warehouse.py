@@ -55,9 +55,12 @@ class Warehouse:
     def model_name(self, model: str) -> str:
         return f"{resolve_schema(self.custom_schema, self.default_schema)}.{model}"
 
+    def location(self, name: str) -> str:
+        return f"{self.root}/{name.replace('.', '/')}"
+
     def stored(self, name: str) -> Table:
         """The files behind a qualified name."""
-        return Table(self.spark, f"{self.root}/{name.replace('.', '/')}")
+        return Table(self.spark, self.location(name))
 
     def table(self, name: str) -> DataFrame:
         """Read a table or view by its qualified name."""
