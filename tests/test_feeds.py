@@ -2,11 +2,14 @@
 
 import pytest
 
-from tests.support import assert_rows, land, write_table
+from tests.support import assert_rows, land, settings, write_table
 from tests.test_daily_run import day_folder
 from tillhouse.plans import file_jobs, jobs
+from tillhouse.plans.staging import stage_feed
 from tillhouse.storage.feeds import Feed
 from tillhouse.storage.files import SharedPath
+from tillhouse.storage.tables import Load
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.jobs import stream_basket_pricing
 
 
@@ -40,6 +43,17 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes" / "todo.txt").exists()
 
 
+def test_staging_keeps_the_feeds_order_across_parts_and_splits_or_fails_whole(spark, tmp_path):
+    warehouse, feed = Warehouse(spark, str(tmp_path)), Feed(spark, f"{tmp_path}/feed")
+    feed.replace(spark.range(3000, numPartitions=12).toDF("store_id"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+        stage_feed(warehouse, feed, Load("good"))
+    feed.replace(spark.range(1).selectExpr("'no number' AS store_id"))
+    with pytest.raises(Exception, match="type fault"):
+        stage_feed(warehouse, feed, Load("faulty"))
+    assert [row.store_id for row in spark.table("staging.raw_data").orderBy("line_no").collect()] == list(range(3000))
+
+
 def test_streamed_documents_load_with_their_customers(spark, tmp_path):
     folder, usual = day_folder(tmp_path / "data"), {"date": "20241230", "product_ids": ["p0"], "name": "Zoé Li"}
     write_table(folder, "known_customers", [{"customer_id": 5, "card_number": "11"}])

@@ -15,7 +15,7 @@ from tillhouse.models.layout import BY_FILE, Layout
 from tillhouse.plans.build import DIMENSION, FACT, MODELS, Target, build_models, read_model
 from tillhouse.plans.feed import publish_feed
 from tillhouse.plans.journal import extend_journal, journal_name
-from tillhouse.plans.staging import FILE_STATUS, RAW_DATA, load_staging
+from tillhouse.plans.staging import FILE_STATUS, RAW_DATA, load_staging, stage_feed
 from tillhouse.schemas import INPUT_TABLES, MONEY
 from tillhouse.session import side_by_side
 from tillhouse.storage.feeds import Feed
@@ -51,7 +51,7 @@ def run_day(
     def stage() -> None:
         dimension = warehouse.stored(warehouse.model_name(DIMENSION)).read_or_empty(INPUT_TABLES["known_customers"])
         publish_feed(baskets, catalog, rate_documents, dimension, feed, report)
-        load_staging(warehouse, str(feed.path.parent), [feed.path.name], on_error="abort_load", load=load)
+        stage_feed(warehouse, feed, load)
 
     _stage_and_build(warehouse, load, stage, target, MODELS, batch_date or date.today())
 

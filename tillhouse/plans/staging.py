@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.documents import FAULTS, faulty_lines, parse_lines, staged_documents
-from tillhouse.sources.landing import Scan, number_lines, scan_files
+from tillhouse.sources.documents import FAULTS, faulty_lines, is_faulty, parse_lines, staged_documents
+from tillhouse.sources.landing import Scan, lines_in_order, number_lines, scan_files
 from tillhouse.sources.product_csv import read_product_files
+from tillhouse.storage.feeds import Feed
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Load
 from tillhouse.storage.warehouse import Warehouse
@@ -55,6 +56,14 @@ def load_staging(
     return warehouse.table(warehouse.source_name(table))
 
 
+def stage_feed(warehouse: Warehouse, feed: Feed, load: Load) -> None:
+    """Replace staging from a feed of this library's own, in one pass. Any fault fails the load and changes nothing."""
+    parsed = parse_lines(lines_in_order(warehouse.spark, feed.path))
+    complaint = F.raise_error(F.concat("outcome", F.lit(f" fault in the feed at {feed.path}")))
+    checked = parsed.withColumn("documents", F.when(is_faulty(), complaint).otherwise(F.col("documents")))
+    warehouse.replace(warehouse.source_name(RAW_DATA), staged_documents(checked), load)
+
+
 def load_products(warehouse: Warehouse, landing: str, files: Sequence[str] | None = None) -> DataFrame:
     """Replace the all-text product table with the records of CSV files, and return it."""
     with scratch_scope():

@@ -18,6 +18,9 @@ from tillhouse.storage.files import SharedPath, literal_pattern
 from tillhouse.storage.scratch import materialize
 
 _PART = r"/part-([0-9]+)-[0-9a-f-]{36}[^/]*\z"
+# More bytes than one task ever writes to a part, and the bits of a serial number that count within a task.
+_PART_STRIDE = 1 << 36
+_SERIAL_IN_TASK = (1 << 33) - 1
 # The names that Spark's readers pass over, and among those the marks that its writers leave.
 _HIDDEN = re.compile(r"(_[^=]*|\..*|.*\._COPYING_)", re.DOTALL)
 _WRITER_MARK = re.compile(r"_SUCCESS|\..*\.crc")
@@ -97,6 +100,18 @@ def number_lines(lines: DataFrame, landing: str) -> DataFrame:
     return located.withColumn("line_no", F.col("serial") + F.col("shift")).drop("path", "offset", "serial", "shift")
 
 
+def lines_in_order(spark: SparkSession, folder: SharedPath) -> DataFrame:
+    """The lines of one folder of parts, with a `line_no` that keeps their order but has gaps, and so needs no count.
+
+    A task reads fewer lines than a split has bytes, so counting on from a split's byte offset never reaches the next.
+    """
+    part = F.regexp_extract("path", _PART, 1).cast("bigint")
+    in_task = F.col("serial").bitwiseAND(_SERIAL_IN_TASK)
+    line_no = part * _PART_STRIDE + F.col("offset") + in_task + 1
+    lines = scan_files(spark, str(folder)).lines()
+    return lines.select(F.lit(folder.name).alias("file_name"), line_no.alias("line_no"), "line")
+
+
 def _split_lines(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("path"),
