@@ -33,7 +33,7 @@ class Running:
 
     def combine(self, carried: Column, local: Column) -> Column:
         if self.whole_group:
-            return carried
+            return F.coalesce(carried, local)
         return F.coalesce(carried + local, carried, local) if self.kind == "sum" else F.greatest(carried, local)
 
 
@@ -85,7 +85,7 @@ def with_running(
 def with_running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], figures: dict[str, Running]
 ) -> DataFrame:
-    """Add the named figures where there are only a few, large groups; no keys make all rows one group."""
+    """Add the named figures with all rows cut into even slices, whatever the groups. No keys make one group."""
     # Stored, because the summaries and the rows must agree on where the slices were cut.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     group = F.struct(*keys, "_slice")
@@ -94,12 +94,13 @@ def with_running_in_slices(
     )
     carries = summaries.select(
         group.alias("_group"),
+        F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
         *(figure.over(F.col(name), keys, ["_slice"]).alias(f"_{name}") for name, figure in figures.items()),
     )
     local = {name: figure.over(figure.value, [*keys, "_slice"], order) for name, figure in figures.items()}
     types = sliced.withColumns(local).schema
-    # Slices are consecutive, so there is at most one carry per shuffle partition and one more per group.
-    return sliced.join(F.broadcast(carries), group == F.col("_group")).select(
+    # Slices are consecutive, so at most two groups of each go on in another and need a carry.
+    return sliced.join(F.broadcast(carries.where("_slices > 1")), group == F.col("_group"), "left").select(
         *rows.columns,
         *(
             figure.combine(F.col(f"_{name}"), local[name]).cast(types[name].dataType).alias(name)
