@@ -27,11 +27,12 @@ def test_a_price_change_reaches_the_next_run_and_the_reports(spark, tmp_path):
     for number, price in ((1, 100), (2, 200)):
         landing = land(tmp_path / "products", {f"{number}.csv": ["Price (INR),ProductID", f"{price},p0"]})
         file_jobs.apply_product_csv(spark, landing, out, [f"{number}.csv"])
-        jobs.daily_run_end_to_end(spark, day_folder(tmp_path / f"day {number}", {"id": f"t{number}"}), out)
-    expected = [(date(2024, 12, 30), 12001, 2, 2, 2, Decimal("4.95"), Decimal("3.30"))]
+        folder = day_folder(tmp_path / f"day {number}", {"id": f"t{number}", "product_ids": ["p0", "never sold"]})
+        jobs.daily_run_end_to_end(spark, folder, out)
+    expected = [(date(2024, 12, 30), 12002, 2, 4, 2, Decimal("4.95"), Decimal("3.30"))]
     assert_rows(daily_store_revenue(spark, out), expected)
-    checks = star_schema_checks(spark, out, warehouse_dir=out).where("model = 'transactions_fact'")
-    assert_rows(checks.select("checked_rows", "failing_rows").distinct(), [(2, 0)])
+    checks = star_schema_checks(spark, folder, warehouse_dir=out).where("model = 'transactions_fact'")
+    assert_rows(checks.select("checked_rows", "failing_rows").distinct(), [(4, 0)])
 
 
 @pytest.mark.parametrize("target", ["prod", "dev"])

@@ -96,7 +96,7 @@ def load_model(
     """
     load = Load.of_run(run_id)
     stage = partial(load_staging, warehouse, landing, files, load=load)
-    _stage_and_build(warehouse, load, stage, target, [model], None)
+    _stage_and_build(warehouse, load, stage, target, [model], date.today())
     return read_model(warehouse, model, BY_FILE)
 
 

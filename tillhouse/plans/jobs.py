@@ -36,6 +36,7 @@ from tillhouse.sources.inputs import (
     input_path,
     read_baskets,
     read_catalog,
+    read_current_catalog,
     read_input,
     read_known_customers,
     read_rates,
@@ -176,15 +177,14 @@ def daily_run_end_to_end(
 ) -> DataFrame:
     """Run the whole day, from till baskets to the fact, with a dimension that starts as the known customers.
 
-    Prices come from the warehouse's own catalogue, once product files have been applied to it.
+    Products that files have put into the warehouse's own catalogue are priced from there.
     """
     warehouse = Warehouse.at(spark, out, custom_schema)
     daily.adopt_dimension(warehouse, read_known_customers(spark, data_dir), {"file_name": "string"})
-    stored_catalog = output_table(spark, warehouse.root, CATALOG)
     daily.run_day(
         warehouse,
         read_baskets(spark, data_dir),
-        stored_catalog.read() if stored_catalog.exists() else read_catalog(spark, data_dir),
+        read_current_catalog(spark, data_dir, warehouse.root),
         read_rates(spark, data_dir),
         feed_location=feed_location,
         target=target,

@@ -12,6 +12,9 @@ from tillhouse.sources.product_csv import HEADERS
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Table
 
+# The `row_no` of every stored product, by which it replaces any listing of an uncleaned catalogue.
+_LAST_ROW = 2**63 - 1
+
 
 def upsert_customers(staged: DataFrame, dimension: Table) -> None:
     """Let each staged customer's newest details replace all of that customer's stored rows.
@@ -69,11 +72,8 @@ def extend_history(staged: DataFrame, history: Table) -> None:
 
 
 def adopt_catalog(raw_catalog: DataFrame, catalog: Table) -> None:
-    """Start the stored catalogue from the uncleaned list: one all-text row per product, as a CSV load gives it.
-
-    It has a `row_no` too, so that it can stand wherever the uncleaned list can.
-    """
-    products = current_listings(raw_catalog).select(F.lit(0).cast("bigint").alias("row_no"), *HEADERS).fillna("")
+    """Start the stored catalogue from the uncleaned list: one all-text row per product, as a CSV load gives it."""
+    products = current_listings(raw_catalog).select(F.lit(_LAST_ROW).alias("row_no"), *HEADERS).fillna("")
     untouched = {
         "primary_color": normalize_color(F.col("primary_color")),
         "source_file": F.lit(None).cast("string"),
@@ -93,5 +93,5 @@ def upsert_catalog(records: DataFrame, catalog: Table) -> None:
         F.bool_or(is_stored).alias("was_stored"),
     )
     action = F.when(is_stored, "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
-    listings = winners.select("*", "winner.*", F.lit(0).cast("bigint").alias("row_no"))
+    listings = winners.select("*", "winner.*", F.lit(_LAST_ROW).alias("row_no"))
     catalog.replace(listings.select("row_no", *HEADERS, "source_file", action.alias("action")))

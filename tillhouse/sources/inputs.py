@@ -48,6 +48,16 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "product_catalog")
 
 
+def read_current_catalog(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """The listings of the data folder and of the warehouse's stored catalogue, which win. One may be absent."""
+    stored = Table(spark, f"{warehouse_dir}/{CATALOG}")
+    if not stored.exists():
+        return read_catalog(spark, data_dir)
+    listings = stored.read().select(*INPUT_TABLES["product_catalog"].names)
+    has_list = SharedPath(spark, input_path(data_dir, "product_catalog")).exists()
+    return listings.union(read_catalog(spark, data_dir)) if has_list else listings
+
+
 def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "rate_documents")
 

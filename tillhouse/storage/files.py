@@ -31,10 +31,6 @@ class SharedPath:
     def name(self) -> str:
         return self._path.getName()
 
-    @property
-    def parent(self) -> "SharedPath":
-        return SharedPath(self._spark, self._path.getParent().toString())
-
     def without_scheme(self) -> str:
         return self._path.toUri().getPath()
 
