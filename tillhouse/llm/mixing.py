@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import SYMBOL, let, share, whole_text, words
-from tillhouse.operators.running import count_before, sum_before, with_running, with_running_in_slices
-from tillhouse.operators.skew import hot_keys, lookup
+from tillhouse.operators.running import count_before, sum_before, with_running_in_slices
+from tillhouse.operators.skew import lookup
 from tillhouse.storage.scratch import materialize
 
 _LEAST_QUALITY = 1e-6
@@ -112,8 +112,7 @@ def _cutoffs(draws: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source its size, target and complete `epochs`, and the `last_key` of the incomplete one, if any."""
     targets = _targets(draws, recipe)
     steps = draws.groupBy("origin", "key").agg(F.sum("size").alias("size"))
-    is_large = hot_keys(draws, ["origin"])
-    steps = with_running(steps, ["origin"], ["key"], {"before": sum_before(F.col("size"))}, is_large)
+    steps = with_running_in_slices(steps, ["origin"], ["key"], {"before": sum_before(F.col("size"))})
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     gets_nearer = F.coalesce("before", F.lit(0)) + F.col("size") / 2 < rest
     last = lookup(steps, targets, ["origin"]).where(gets_nearer).groupBy("origin").agg(F.max("key").alias("last_key"))
