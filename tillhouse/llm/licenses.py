@@ -25,6 +25,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PARAGRAPH_BREAK = r"[.!?\n][ \t\r]*+\n"
 
 Templates = Sequence[tuple[str, str]]
+_Worded = list[tuple[str, list[str]]]
 
 
 def scan_licenses(
@@ -39,15 +40,17 @@ def scan_licenses(
     A null or empty text has no words, no labels and null places. Repeated rows and null ids each get their own
     text's result. A block exactly at the threshold matches. Other columns are ignored, and no rows give no rows.
     """
+    worded = _worded(templates, min_percent)
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
-    matched = matching_blocks(keyed, templates, min_percent).groupBy("doc_id")
-    found = materialize(matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("best")))
-    tokens = keyed.select("doc_id", _words(whole_text()).alias("words"))
-    literal = tokens.select(
+    literal = keyed.select("doc_id", _words(whole_text()).alias("words")).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         let(F.col("words"), lambda words: _phrase_places(words, phrases)).alias("places"),
+        _template_words(F.col("words"), worded),
     )
+    literal = materialize(literal)
+    matched = _matches(keyed, worded, _rarest_first(literal, worded), min_percent).groupBy("doc_id")
+    found = materialize(matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("best")))
     base_labels = F.array_distinct("places.label")
     return lookup(literal, found, ["doc_id"]).select(
         "doc_id.doc_id",
@@ -68,10 +71,19 @@ def matching_blocks(docs: DataFrame, templates: Templates = TEMPLATES, min_perce
     of them wherever it stands and however its lines are wrapped. A match yields to another in its block that has all
     its words and more, as the General Public License does to the Lesser one.
     """
+    worded = _worded(templates, min_percent)
+    order = _rarest_first(docs.select(_template_words(_words(whole_text()), worded)), worded)
+    return _matches(docs, worded, order, min_percent)
+
+
+def _worded(templates: Templates, min_percent: int) -> _Worded:
     worded = [(label, _tokens(text)) for label, text in templates]
     if not worded or not all(tokens for _, tokens in worded) or not 0 < min_percent <= 100:
         raise ValueError("the scan needs templates with words, and a percentage from 1 to 100")
-    order = _rarest_first(docs, sorted({token for _, tokens in worded for token in tokens}))
+    return worded
+
+
+def _matches(docs: DataFrame, worded: _Worded, order: list[str], min_percent: int) -> DataFrame:
     entries = _prefix_entries(worded, order, min_percent)
     entry_type = "array<struct<token: string, place: int, label: string, template: array<string>, needed: int>>"
     # The index holds only what the caller passed in, so its size is known.
@@ -99,14 +111,22 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def _rarest_first(docs: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The templates' words by the number of documents that hold them. No other word can add to an overlap."""
-    present = F.array_intersect(_words(whole_text()), constant(vocabulary, "array<string>"))
-    counts = dict(docs.select(F.explode(present).alias("token")).groupBy("token").count().collect())
-    return sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
+def _vocabulary(worded: _Worded) -> list[str]:
+    return sorted({token for _, tokens in worded for token in tokens})
+
+
+def _template_words(words: Column, worded: _Worded) -> Column:
+    """No other word can add to an overlap, so only these need an order."""
+    return F.array_intersect(words, constant(_vocabulary(worded), "array<string>")).alias("template_words")
+
+
+def _rarest_first(docs: DataFrame, worded: _Worded) -> list[str]:
+    """The templates' words by the number of documents that hold them."""
+    counts = dict(docs.select(F.explode("template_words").alias("token")).groupBy("token").count().collect())
+    return sorted(_vocabulary(worded), key=lambda token: counts.get(token, 0))
 
 
-def _prefix_entries(worded: list[tuple[str, list[str]]], order: list[str], min_percent: int) -> list[dict]:
+def _prefix_entries(worded: _Worded, order: list[str], min_percent: int) -> list[dict]:
     rank = {token: place for place, token in enumerate(order)}
     entries = []
     for label, tokens in worded:
