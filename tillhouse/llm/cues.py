@@ -9,9 +9,9 @@ for the n-grams that merely overlap it.
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.batches import Words, offsets_of, owners, runs
+from tillhouse.llm.batches import Words, bounded_slices, offsets_of, owners, runs
 from tillhouse.llm.shingles import shingle_sets
-from tillhouse.llm.word_inputs import feature_keys, find_features
+from tillhouse.llm.word_inputs import feature_keys, find_features, in_parts
 
 _MAX_CUES = 2000
 _SUSPECTS_PER_KIND = 2000
@@ -24,7 +24,7 @@ _SKETCH_SHINGLES = 9
 
 def copy_weights(texts: pa.Array) -> np.ndarray:
     """About 1/k for each of k near copies, lest the ordinary words of a much-copied text pass for cues."""
-    sketches = [shingles[:_SKETCH_SHINGLES] for shingles in shingle_sets(texts, 4)]
+    sketches = [one[:_SKETCH_SHINGLES] for part in bounded_slices(texts) for one in shingle_sets(texts[part], 4)]
     _, shingle, holders = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
     per_text = np.split(holders[shingle], offsets_of([len(sketch) for sketch in sketches])[1:-1])
     return np.array([1 / np.median(counts) if len(counts) else 1 for counts in per_text])
@@ -39,7 +39,7 @@ def choose_features(words: Words, labels: np.ndarray, weights: np.ndarray) -> tu
     base_share = toxic.sum() / max(seen.sum(), 1)
     evidence = toxic * np.log(_CUE_ODDS) - seen * np.log1p(base_share * (_CUE_ODDS - 1))
 
-    suspects = np.concatenate([_suspects(keys, evidence[holder]) for holder, keys in feature_keys(words.vocabulary)])
+    suspects = _suspects(words.vocabulary, evidence)
     found = find_features(words.vocabulary, suspects)
     shares = {}
     while len(shares) < min(_MAX_CUES, len(suspects)):
@@ -56,8 +56,20 @@ def choose_features(words: Words, labels: np.ndarray, weights: np.ndarray) -> tu
     return np.fromiter(shares, np.uint64), np.fromiter(shares.values(), float)
 
 
-def _suspects(keys: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+def _suspects(vocabulary: pa.Array, evidence: np.ndarray) -> np.ndarray:
+    """Of each kind of feature, the keys whose words have the most evidence together."""
+    parts = [
+        [_totals(keys, evidence[start + word]) for word, keys in feature_keys(part)]
+        for start, part in in_parts(vocabulary)
+    ]
+    suspects = []
+    for kind in zip(*parts):
+        keys, totals = _totals(*map(np.concatenate, zip(*kind)))
+        strongest = np.argsort(-totals, kind="stable")[:_SUSPECTS_PER_KIND]
+        suspects.append(keys[strongest[totals[strongest] >= _LEAST_EVIDENCE]])
+    return np.concatenate(suspects)
+
+
+def _totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     coded = pa.array(keys).dictionary_encode()
-    totals = np.bincount(coded.indices.to_numpy(), evidence)
-    strongest = np.argsort(-totals, kind="stable")[:_SUSPECTS_PER_KIND]
-    return coded.dictionary.to_numpy()[strongest[totals[strongest] >= _LEAST_EVIDENCE]]
+    return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), values)

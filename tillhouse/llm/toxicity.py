@@ -91,7 +91,8 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Toxicity
         verdict = np.array([np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)), 0, 0, 0])
         return ToxicityModel(np.empty(0, np.uint64), np.empty((0, _EMBEDDING), np.float32), network, verdict)
 
-    words, weights = read_words(texts), copy_weights(texts)
+    weights, words = copy_weights(texts), read_words(texts)
+    pa.default_memory_pool().release_unused()
     windows = cut_windows(words)
     features, shares = choose_features(words, labels, weights)
     embeddings = random.normal(0, 0.02, (len(features), _EMBEDDING)).astype(np.float32)

@@ -12,6 +12,7 @@ from tillhouse.llm.batches import Words, as_bytes, hash_strings, offsets_of, own
 
 WINDOW_WORDS = 32
 _STRIDE_WORDS = 24
+_WORDS_AT_ONCE = 16_384
 # In bytes, the n-grams that count anywhere in a word, and those that count at its start.
 _GRAM_BYTES = (5, 4)
 _STEM_BYTES = range(12, 5, -1)
@@ -86,13 +87,20 @@ def feature_keys(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield word, keys(offsets[word] + places(grams), length)
 
 
+def in_parts(vocabulary: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Parts of a vocabulary with their starts. The n-grams of all its words would take too much room at once."""
+    for start in range(0, max(1, len(vocabulary)), _WORDS_AT_ONCE):
+        yield start, vocabulary[start : start + _WORDS_AT_ONCE]
+
+
 def find_features(vocabulary: pa.Array, known: np.ndarray) -> Occurrences:
     """Which of the `known` keys each word has."""
-    words, features = [], []
-    for word, keys in feature_keys(vocabulary):
-        place = pc.index_in(keys, pa.array(known, pa.uint64())).fill_null(-1).to_numpy()
-        words.append(word[place >= 0])
-        features.append(place[place >= 0])
+    words, features = [np.empty(0, int)], [np.empty(0, int)]
+    for start, part in in_parts(vocabulary):
+        for word, keys in feature_keys(part):
+            place = pc.index_in(keys, pa.array(known, pa.uint64())).fill_null(-1).to_numpy()
+            words.append(start + word[place >= 0])
+            features.append(place[place >= 0])
     return Occurrences(np.concatenate(words), np.concatenate(features))
 
 
