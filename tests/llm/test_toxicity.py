@@ -85,6 +85,13 @@ def test_training_on_next_to_nothing_gives_a_finite_model(texts):
     assert np.isfinite(toxicity.fit_toxicity(pa.array(texts), np.array([0, 1])).verdict).all()
 
 
+def test_a_model_that_saw_only_short_texts_finds_one_insult_at_the_end_of_a_long_one(spark):
+    texts = [f"{prose(n, 20)} {'wretch' if n % 2 else 'friend'}" for n in range(60)]
+    short_sighted = toxicity.fit_toxicity(pa.array(texts), np.arange(60) % 2)
+    docs = documents(spark, rows_of(f"{prose(99, 10_000)} {word}" for word in ("friend", "wretch")))
+    assert_rows(drop_toxic(docs, short_sighted, 0.7).select("doc_id"), [(0,)])
+
+
 def test_the_sample_keeps_to_its_bounds_however_rows_are_partitioned(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, labels, seed: texts.to_pylist())
     rows, labels = labelled_rows(300)

@@ -38,6 +38,8 @@ _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_LABEL = 3, 60, 48
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.3
 _CUE_SCALE = 3.0
 _NEWTON_STEPS, _RIDGE = 25, 1.0
+# Unless the examples teach otherwise, a text is as toxic as its worst window.
+_PRIOR_VERDICT = (0, 1, 0, 0)
 
 
 class ToxicityModel(NamedTuple):
@@ -107,12 +109,14 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Toxicity
             _learn(model, optimiser, window_words(words, windows, chosen), found, len(words.vocabulary))
         logits = _window_logits(model, words, windows, found)
         suspicion = sigmoid(logits)
-    return model._replace(verdict=_logistic_regression(_summaries(logits, windows), labels, weights))
+    return model._replace(verdict=_logistic_regression(_summaries(logits, windows), labels, weights / weights.mean()))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    usable = agreed_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
+
     def first(label: int, count: int) -> DataFrame:
-        return agreed_labels(labels).where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(count)
+        return usable.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(count)
 
     chosen = F.broadcast(first(1, max_examples // 3).union(first(0, max_examples - max_examples // 3)))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select(whole_text().alias("text"), "label")
@@ -198,5 +202,6 @@ def _logistic_regression(inputs: np.ndarray, labels: np.ndarray, weights: np.nda
     for _ in range(_NEWTON_STEPS):
         fitted = sigmoid(inputs @ solution)
         curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + ridge
-        solution -= np.linalg.solve(curvature, inputs.T @ (weights * (fitted - labels)) + ridge @ solution)
+        slope = inputs.T @ (weights * (fitted - labels)) + ridge @ (solution - _PRIOR_VERDICT)
+        solution -= np.linalg.solve(curvature, slope)
     return solution
