@@ -10,7 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.samples import documents, odd_rows, prose, rows_of
-from tests.support import assert_rows, read_table
+from tests.support import assert_rows, read_table, settings
+from tillhouse.llm import tokens
 from tillhouse.llm.packing import OpenSequences, assemble_sequences, pack_documents, place_pieces
 from tillhouse.llm.queries import packing_plan
 from tillhouse.llm.tokens import token_pieces
@@ -42,11 +43,19 @@ def assert_gapless(pieces, capacity):
 def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
     dice = random.Random(0)
     parts = [" ", " ", "  ", "\n", "\t", "a", "the", "'s", "'", "7", ".", "é", "中", " ", "　", "\x85", "<|endoftext|>"]
+    parts += [",", "!", "'ll"]
     rows = odd_rows() + rows_of("".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(1500))
     pieces = token_pieces(documents(spark, rows), 16, tokenizer_file=tokenizer_file(name))
     assert_rows(pieces, expected_pieces(rows, 16, tokenizer_file(name)))
 
 
+def test_remembered_chunks_give_the_same_ids_in_later_batches(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_CHUNKS", 100)
+    rows = rows_of(prose(n, 60) for n in range(80))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_rows(token_pieces(documents(spark, rows, partitions=1), 64), expected_pieces(rows, 64))
+
+
 def test_sequences_give_the_pieces_back(spark):
     rows = odd_rows() + rows_of(prose(n, 5 + n) for n in range(60))
     found = []

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,6 +22,8 @@ _REMEMBERED_CHUNKS = 200_000
 _CHUNKS_PER_CALL = 256
 # First bytes of letters and digits in ASCII, and of the UTF-8 ranges that hold no white space.
 _WORD_STARTS = ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xE0), (0xE4, 0xF4))
+_STOPS = ".,!\n"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def token_pieces(docs: DataFrame, capacity: int, *, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
@@ -69,8 +72,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 class _Encoder:
     """Gives the tokenizer's ids for many texts, and where it can, shows it each distinct word only once.
 
-    Byte-level BPE never merges across a space that starts a word. Texts are cut into chunks at those spaces,
-    and their ids are put together from the ids of the distinct chunks. Any other tokenizer gets whole texts.
+    Byte-level BPE never merges across a space that starts a word, or a stop that ends one. Texts are cut into chunks
+    there, and their ids are put together from the ids of the distinct chunks. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -82,7 +85,7 @@ class _Encoder:
         for low, high in _WORD_STARTS:
             self._starts_word[low : high + 1] = True
         spec = json.loads(definition)
-        self._widths = _token_widths(spec) if _splits_at_spaces(spec) else None
+        self._widths = _token_widths(spec) if _splits_at_word_edges(spec) else None
         for token in spec["added_tokens"]:
             self._starts_word[token["content"].encode()[0]] = False
 
@@ -91,7 +94,7 @@ class _Encoder:
         if self._widths is None:
             return self._encode_each(texts)
         data, offsets = as_bytes(texts)
-        is_cut = self._word_spaces(data)
+        is_cut = self._word_edges(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         id_bytes, id_offsets = as_bytes(self._ids_of(from_bytes(data, cuts, pa.large_string())))
@@ -105,16 +108,19 @@ class _Encoder:
         self._chunks, self._chunk_ids = coded.dictionary[:_REMEMBERED_CHUNKS], ids[:_REMEMBERED_CHUNKS]
         return ids.take(coded.indices[known:])
 
-    def _word_spaces(self, data: np.ndarray) -> np.ndarray:
+    def _word_edges(self, data: np.ndarray) -> np.ndarray:
         found = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         found[spaces] = self._starts_word[data[spaces + 1]]
+        for stop in _STOPS.encode():
+            before = np.flatnonzero(data[1:] == stop)
+            found[before + 1] = _IS_LETTER[data[before]]
         return found
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """Each chunk's ids. Many chunks share a call, and the tokens' widths in bytes tell their ids apart."""
         data, offsets = as_bytes(chunks)
-        follows_safely = self._word_spaces(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
+        follows_safely = self._word_edges(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
         follows_safely[::_CHUNKS_PER_CALL] = False
         ids, _ = self._encode_each(from_bytes(data, offsets[~follows_safely], pa.large_string()))
         id_offsets = np.searchsorted(offsets_of(self._widths[ids]), offsets)
@@ -126,7 +132,7 @@ class _Encoder:
         return np.concatenate([np.empty(0, TOKEN_ID), *ids]), offsets_of([len(part) for part in ids])
 
 
-def _splits_at_spaces(spec: dict) -> bool:
+def _splits_at_word_edges(spec: dict) -> bool:
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     return (
         spec["normalizer"] is None
@@ -135,7 +141,8 @@ def _splits_at_spaces(spec: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in spec["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
+        and not any(set(token["content"]) & {" ", *_STOPS} for token in spec["added_tokens"])
     )
 
 
