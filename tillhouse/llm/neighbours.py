@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import offsets_of, owners, runs
 from tillhouse.llm.expressions import constant
 from tillhouse.llm.kmeans_tree import KMeansTree
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 _HITS = "query_id long, vec_id long, score double, leaf int"
 _CELLS_AT_ONCE = 1 << 21
+_LEAST_SHARD_ROWS = 512
 # A matrix product rounds differently from row to row, so all within this of the best are measured again.
 _ROUNDING = 1e-9
 
@@ -101,7 +103,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int, shard_by
     those hold too few candidates.
     """
     tree, offsets, width = index.tree, index.leaf_offsets, index.width
-    shard_rows = max(1, shard_bytes // (8 * width))
+    partitions = shuffle_partitions(queries.sparkSession)
+    # Shards are as large as memory allows, unless that would leave tasks idle.
+    shard_rows = min(max(1, shard_bytes // (8 * width)), max(_LEAST_SHARD_ROWS, -(-int(offsets[-1]) // partitions)))
 
     @F.arrow_udf("array<struct<shard: long, leaves: array<int>>>")
     def route(arrays: pa.Array) -> pa.Array:
@@ -118,7 +122,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int, shard_by
     visitors = queries.select("vec_id", "vector", F.inline(route("vector")))
     # Sorted so, a shard's bounded members come first, and any number of queries can stream past them.
     meetings = index.vectors.withColumn("shard", shard).unionByName(visitors, allowMissingColumns=True)
-    ordered = meetings.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_last("leaf"))
+    dealt = meetings.repartitionById(partitions, (F.col("shard") % partitions).cast("int"))
+    ordered = dealt.sortWithinPartitions("shard", F.asc_nulls_last("leaf"))
     return _ranked(ordered.mapInArrow(search_shard, _HITS), k).select("query_id", "rank", "vec_id", "score")
 
 
