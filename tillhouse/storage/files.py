@@ -96,8 +96,10 @@ class OwnFolder(SharedPath):
         self._fs.delete(self._path, True)
 
     def remove_child(self, name: str) -> None:
-        if name in self.children():
-            self._fs.delete((self / name)._path, True)
+        child = (self / name)._path
+        if not self._path.equals(child.getParent()):
+            raise ValueError(f"{name} is not in {self}")
+        self._fs.delete(child, True)
 
 
 class TemporaryFolder(OwnFolder):
