@@ -60,6 +60,18 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
     assert_rows(mixed.select("doc_id"), [(row.doc_id,) for row in plan_mix(docs).collect() for _ in range(row.copies)])
 
 
+def test_a_source_meets_its_target_although_most_of_it_is_one_repeated_row(spark):
+    (repeated,) = rows_of([prose(0, 20)], 500, "web")
+    repeats = [repeated | {"lang": lang} for lang in ("en", "fr", None) for _ in range(100)]
+    rows = rows_of((prose(n, 20) for n in range(1, 41)), 0, "web") + repeats
+    plan = plan_mix(documents(spark, rows)).collect()
+    assert_mixed(plan, rows)
+    mixed = mix(documents(spark, rows)).select("doc_id", "lang").collect()
+    assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    with settings(spark, LARGE_DATA_ROUTES):
+        assert_rows(mix(documents(spark, rows[::-1], partitions=5)).select("doc_id", "lang"), mixed)
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.range(8000).selectExpr("id doc_id", "'' text", "string(id DIV 2) source")
     measure = F.struct(F.lit(10).alias("size"), (1 + 2 * (F.col("doc_id") % 2)).alias("quality"))

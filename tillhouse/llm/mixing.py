@@ -18,6 +18,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.storage.scratch import materialize
 
 _LEAST_QUALITY = 1e-6
+_TICKET = ["origin", "ticket"]
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe(), measure: Column | None
     however the rows are partitioned.
 
     A null text has size 0, and a null source is a source like any other. A source without words gets no copies.
-    Rows that agree in source, id and text draw the same key, and are taken or left together like one document.
+    Rows that agree in source, id and text each draw a key of their own, however many they are.
     A null or non-positive quality comes last. Other columns are ignored, and no rows give no rows.
     """
-    draws = materialize(_draws(docs, F.col("doc_id"), recipe, measure))
+    measured = materialize(_measured(docs, F.col("doc_id"), recipe, measure))
+    draws = _draws(measured, _shared_tickets(measured))
     return _with_copies(draws, _cutoffs(draws, recipe)).select(
         F.col("row").alias("doc_id"),
         "size",
@@ -79,30 +81,54 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe(), measure: Column | None
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe(), measure: Column | None = None) -> DataFrame:
     """The rows of `docs`, with all their columns unchanged, each as many times as `plan_mix` takes it."""
-    draws = _draws(docs, F.struct("*"), recipe, measure)
-    counted = _with_copies(draws, _cutoffs(materialize(draws.drop("row")), recipe))
+    measured = _measured(docs, F.struct("*"), recipe, measure)
+    figures = materialize(measured.drop("row"))
+    shared = _shared_tickets(figures)
+    counted = _with_copies(_draws(measured, shared), _cutoffs(_draws(figures, shared), recipe))
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
-def _draws(docs: DataFrame, carried: Column, recipe: Recipe, measure: Column | None) -> DataFrame:
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", whole_text()), 12)
+def _measured(docs: DataFrame, carried: Column, recipe: Recipe, measure: Column | None) -> DataFrame:
+    """Each row's `origin`, `size` and `quality`, and as its `ticket` the random bits that it draws with."""
     measured = docs.select(
         carried.alias("row"),
         # As a struct, the null source joins and sorts like the others.
         F.struct(F.isnull("source").alias("unnamed"), F.col("source").cast("string").alias("source")).alias("origin"),
-        (-F.log((random_bits + 0.5) / 2.0**52)).alias("exponential"),
+        F.xxhash64(F.lit(recipe.seed), "doc_id", whole_text()).alias("ticket"),
         (measure_text() if measure is None else measure).alias("measure"),
     )
     quality = F.greatest(F.nanvl(F.col("measure.quality").cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
     return measured.select(
         "row",
-        "origin",
+        *_TICKET,
         F.greatest(F.col("measure.size").cast("long"), F.lit(0)).alias("size"),
         quality.alias("quality"),
-        (F.col("exponential") / quality).alias("key"),
     )
 
 
+def _shared_tickets(measured: DataFrame) -> DataFrame | None:
+    """The tickets that repeated rows have in common, or None if no row repeats."""
+    shared = materialize(measured.groupBy(*_TICKET).count().where("count > 1").drop("count"))
+    return None if shared.isEmpty() else shared
+
+
+def _draws(measured: DataFrame, shared: DataFrame | None) -> DataFrame:
+    """Add the exponential `key`. Rows with a `shared` ticket are numbered first, to give each one of its own."""
+    if shared is not None:
+        repeats = _told_apart(lookup(measured, shared, _TICKET, "semi"))
+        measured = lookup(measured, shared, _TICKET, "left_anti").unionByName(repeats)
+    uniform = (F.shiftrightunsigned("ticket", 12) + 0.5) / 2.0**52
+    return measured.withColumn("key", -F.log(uniform) / F.col("quality"))
+
+
+def _told_apart(repeats: DataFrame) -> DataFrame:
+    # The serial number only decides between rows that are equal throughout, so a rerun gives the same mix.
+    marks = {"content": F.xxhash64(F.to_json(F.struct("*"))), "serial": F.monotonically_increasing_id()}
+    marked, order = materialize(repeats.withColumns(marks)), ["size", "quality", *marks]
+    numbered = with_running_in_slices(marked, _TICKET, order, {"earlier": count_before()})
+    return numbered.withColumn("ticket", F.xxhash64("ticket", "earlier")).select(*repeats.columns)
+
+
 def _with_copies(draws: DataFrame, cutoffs: DataFrame) -> DataFrame:
     drawn = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
     return lookup(draws, cutoffs, ["origin"]).withColumn("copies", F.col("epochs") + drawn)
