@@ -16,8 +16,8 @@ from tillhouse.llm.batches import bounded_slices, runs
 from tillhouse.llm.neighbourhoods import Similarity
 from tillhouse.llm.shingles import shingle_sets
 from tillhouse.llm.signature_tree import bitmaps, common_bits, similar_pairs
-from tillhouse.operators.running import sum_before, with_running
-from tillhouse.operators.skew import hot_keys, salted_join
+from tillhouse.operators.running import sum_before, with_running_in_slices
+from tillhouse.operators.skew import salted_join
 from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
@@ -30,7 +30,7 @@ _PAIR = ("group", "lower", "upper")
 def cut_subtrees(members: DataFrame, weight: int) -> DataFrame:
     """Give each `node` of a `group` its `subtree`. Members that are `settled` get negative ones of their own."""
     keys, weights = ["group", "settled"], {"before": sum_before(F.col("size") + _TEXT_WEIGHT)}
-    weighed = with_running(members, keys, ["size", "node"], weights, hot_keys(members, keys))
+    weighed = with_running_in_slices(members, keys, ["size", "node"], weights)
     number = F.floor(F.coalesce("before", F.lit(0)) / weight)
     subtree = F.when(F.col("settled"), -1 - number).otherwise(number)
     return materialize(weighed.withColumn("subtree", subtree).drop("before"))
