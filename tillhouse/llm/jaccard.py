@@ -17,7 +17,7 @@ from tillhouse.llm.neighbourhoods import Similarity, neighbourhoods
 from tillhouse.llm.shingles import shingle_count
 from tillhouse.llm.subtrees import SUBTREE_WEIGHT, adjacent_pairs, cut_subtrees, meeting_pairs, traverse
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.operators.skew import lookup
 from tillhouse.storage.scratch import materialize, scratch_scope
 
 
@@ -115,7 +115,7 @@ def _classes(distinct: DataFrame, found: DataFrame) -> DataFrame:
     )
     linked = materialize(linked.where("n_links > 0"))
     firsts = linked.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"))
-    return salted_join(linked, firsts, ["component"], "inner").select(
+    return lookup(linked, firsts, ["component"], "inner").select(
         "digest",
         F.col("first.doc_id").alias("component_id"),
         "n_links",
