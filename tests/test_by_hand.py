@@ -91,3 +91,92 @@ def test_card_tokens_are_not_written_as_a_result_without_a_secret(spark, odd_dir
     with pytest.raises(ValueError, match="secret"):
         main(["customers_masked", odd_dir, "--result", f"{tmp_path}/result"])
     assert not (tmp_path / "result").exists()
+
+
+def test_the_parts_of_the_bridge_add_up_to_the_revenue(run):
+    rates = [rate("2024-05-01", 1, 50), rate("2024-06-01", 3, 100)]
+    tables = {"product_catalog": listings(*["100"] * 4), "rate_documents": rates}
+    bridge = run(marts.revenue_bridge, [sale(1, "a", 3, 2.5, 4, -1, 7)], **tables)
+    assert_rows(bridge, [(date(2024, 6, 1), Decimal("15.5"), 6, 3, Decimal("-0.5"), 1, -1, 7)])
+
+
+def test_subtotals_count_a_customer_once_and_differ_from_the_null_store(run):
+    rows = [sale(1, "a", 9), sale(2, "a", 1), sale(3, "b", 2, store=None)]
+    rows += [sale(4, "c", 4, day="20250101", customer=None), sale(5, "d", 8), sale(6, "d", 8, day="20240230")]
+    stores = [("store", 2024, 6, 12001, 1, 1, 1), ("store", 2024, 6, None, 1, 1, 2), ("store", 2025, 1, 12001, 1, 0, 4)]
+    months = [("month", 2024, 6, None, 2, 1, 3), ("month", 2025, 1, None, 1, 0, 4)]
+    years = [("year", 2024, None, None, 2, 1, 3), ("year", 2025, None, None, 1, 0, 4)]
+    assert_rows(run(marts.revenue_rollup, rows), [*stores, *months, *years, ("total", None, None, None, 3, 1, 7)])
+
+
+def test_a_sale_moves_to_the_previous_week_after_seven_days(run):
+    trend = run(marts.store_revenue_trend, [sale(1, "a", 10, day="20240531"), sale(2, "b", 5, day="20240607")])
+    idle = [(date(2024, 6, day), 0, 10, 0, 0, None) for day in range(1, 7)]
+    ends = [(date(2024, 5, 31), 10, 10, 0, 10, None), (date(2024, 6, 7), 5, 5, 10, 5, 0.5)]
+    assert_rows(trend.drop("store_id"), idle + ends)
+
+
+def test_a_product_that_starts_exactly_at_a_boundary_is_in_the_lower_class(run):
+    classes = run(marts.product_abc, [sale(1, "a", 80, 15, 5, 0)], product_catalog=listings(*["1"] * 5))
+    earning = [("p0", 1, 80, 0.8, "A"), ("p1", 1, 15, 0.95, "B"), ("p2", 1, 5, 1.0, "C")]
+    assert_rows(classes, [*earning, ("p3", 1, 0, None, "no_revenue"), ("p4", 0, 0, None, "unsold")])
+
+
+def test_a_cohort_goes_by_the_earliest_sale_and_by_calendar_months(run):
+    rows = [sale(1, "a", 2, day="20250101"), sale(2, "b", 1, day="20241231")]
+    cohorts = run(marts.cohort_retention, [*rows, sale(3, "c", 4, day="20241201", customer=8)])
+    assert_rows(cohorts, [(date(2024, 12, 1), 0, 2, 2, 5, 1.0), (date(2024, 12, 1), 1, 2, 1, 2, 0.5)])
+
+
+def test_only_the_first_sale_of_an_unknown_customer_is_new(run):
+    rows = [sale(1, "z", 1), sale(2, "a", 2), sale(3, "b", 4, customer=8), sale(4, "c", 8, customer=None)]
+    split = run(marts.new_vs_returning, rows, known_customers=[{"customer_id": 8}] * 2).drop("sale_month")
+    assert_rows(split, [("new", 1, 1, 0.25), ("returning", 2, 6, 0.5), ("anonymous", 1, 8, 0.25)])
+
+
+def test_a_late_sale_takes_its_place_by_its_day(run):
+    rows = [sale(1, "z", 1, day="20240605"), sale(2, "a", 2, day="20240605"), sale(3, "late")]
+    gaps = run(marts.repeat_purchase_gaps, rows).drop("customer_id", "sale_date")
+    assert_rows(gaps, [("late", 1, None, 0, 0), ("z", 2, 4, 1, 1), ("a", 3, 0, 2, 3)])
+
+
+def test_products_that_tie_for_the_last_place_go_by_their_id(run):
+    top = run(marts.top_products_by_month, [sale(1, "a", 1, 1, 1, 1, 1, 2)], product_catalog=listings("1"))
+    places = [("unknown", place, product) for place, product in enumerate(["p5", "p0", "p1", "p2", "p3"], 1)]
+    assert_rows(top.select("category", "place", "product_id"), places)
+
+
+def repeated_deliveries():
+    first = [*[sale(1, "a", 1)] * 2, sale(2, "b", 2), sale(3, "c", 4, 8), sale(4, None, 16)]
+    return [*first, sale(5, "b", 2, batch="2024-06-02"), sale(6, "c", 8, 4, batch="2024-06-02")]
+
+
+def test_replays_resent_rows_and_corrections_are_told_apart(run):
+    repeats = run(quality.duplicate_deliveries, repeated_deliveries()).drop("first_batch", "last_batch")
+    assert_rows(repeats, [("a", 2, 1, 1, "replayed", 1), ("b", 2, 2, 1, "resent", 2), ("c", 2, 2, 2, "corrected", 12)])
+
+
+def test_every_delivered_row_is_accounted_for_once(run):
+    batches = run(quality.batch_reconciliation, repeated_deliveries())
+    assert_rows(batches, [(date(2024, 6, 1), 5, 1, 1, 2, 1, 6, 32, 1), (date(2024, 6, 2), 2, 0, 0, 0, 2, 3, 14, 14)])
+
+
+def test_lateness_goes_by_the_first_delivery_and_a_week_has_seven_days(run):
+    days = [9, *[10] * 17, 17, 18]
+    rows = [sale(n, f"t{n}", day="20240610", batch=f"2024-06-{day:02d}") for n, day in enumerate(days)]
+    profile = run(quality.late_arrival_profile, [*rows, sale(99, "t1", day="20240610", batch="2024-12-01")])
+    assert_rows(profile, [(date(2024, 6, 1), 20, 1, 17, 1, 1, 7, 8)])
+
+
+def test_a_rate_is_carried_forward_and_never_back(run):
+    baskets = [{"basket_no": n, "id": "a", "date": day} for n, day in enumerate(["20240601", "20240603", "junk"])]
+    rates = [rate("2024-05-30", 1, 50), rate("2024-06-02", 0, 50), rate("2024-06-03", 1, 25)]
+    filled = run(quality.rate_gap_fill, open_baskets=baskets, rate_documents=rates)
+    expected = [(1, Decimal("0.02"), 2, 1), (2, Decimal("0.02"), 3, 0), (3, Decimal("0.04"), 0, 1)]
+    assert_rows(filled.selectExpr("day(sale_date)", "rate", "age_days", "baskets"), expected)
+
+
+def test_the_postal_area_comes_from_the_end_of_the_latest_address(run):
+    rows = [sale(1, "a", 1, address="old G1A 2B3"), sale(2, None, address="new h2x1y4  ")]
+    rows += [sale(3, "b", 2, customer=8, address="G1A 2B3 QC"), sale(4, "c", 4, customer=None)]
+    assert_rows(run(marts.revenue_by_postal_area, rows), [("H2X", 1, 1, 1), ("unknown", 1, 2, 6)])
