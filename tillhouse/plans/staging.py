@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
+from tillhouse.session import whole_file_bytes
+from tillhouse.sources.arrays import parse_in_sections
 from tillhouse.sources.documents import FAULTS, faulty_lines, is_faulty, parse_lines, staged_documents
 from tillhouse.sources.landing import Scan, lines_in_order, number_lines, scan_files
 from tillhouse.sources.product_csv import read_product_files
@@ -44,15 +46,19 @@ def load_staging(
 ) -> DataFrame:
     """Replace staging with the documents of the files below `landing`, or only of the listed ones.
 
-    Files hold an object or an array of objects per line, or with `whole_files` one such value each. They
-    are parsed once and never sorted. See `stage_lines` for `on_error`. With `keep_whole`, the table is
+    Files hold an object or an array of objects per line, or with `whole_files` one such value each. They are parsed
+    once, and only large arrays are ever sorted. See `stage_lines` for `on_error`. With `keep_whole`, the table is
     `raw_documents`, whose items and customer are VARIANT values with all their keys. Returns the table.
     """
     table = RAW_DOCUMENTS if keep_whole else RAW_DATA
     scan = scan_files(warehouse.spark, landing, files, whole_files=whole_files)
     with scratch_scope():
-        parsed = number_lines(materialize(parse_lines(scan.lines(), keep_whole=keep_whole)), landing)
-        stage_lines(warehouse, parsed, scan, table=table, on_error=on_error, load=load)
+        # The quarantine keeps a faulty array in one piece.
+        if whole_files and on_error != "quarantine":
+            parsed = _parse_arrays(scan, keep_whole)
+        else:
+            parsed = materialize(parse_lines(scan.lines(), keep_whole=keep_whole))
+        stage_lines(warehouse, number_lines(parsed, landing), scan, table=table, on_error=on_error, load=load)
     return warehouse.table(warehouse.source_name(table))
 
 
@@ -104,6 +110,17 @@ def stage_lines(
     warehouse.replace(warehouse.source_name(table), staged_documents(parsed), load)
 
 
+def _parse_arrays(scan: Scan, keep_whole: bool) -> DataFrame:
+    """Parse each small file in one task, and the large ones in sections."""
+    spark = scan.text.sparkSession
+    is_large = F.col("_metadata.file_size") > whole_file_bytes(spark)
+    small = materialize(parse_lines(scan.lines(~is_large), keep_whole=keep_whole))
+    large = scan_files(spark, scan.landing, scan.files).lines(is_large)
+    if large.isEmpty():
+        return small
+    return small.unionByName(parse_in_sections(large, keep_whole=keep_whole), allowMissingColumns=True)
+
+
 def _listed_files(scan: Scan) -> DataFrame:
     listed = scan.file_names()
     if not (skipped := scan.skipped_names()):

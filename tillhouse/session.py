@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
 BROADCAST_BYTES = "spark.tillhouse.broadcastBytes"
+WHOLE_FILE_BYTES = "spark.tillhouse.wholeFileBytes"
 CARD_SECRET = "spark.tillhouse.cardSecret"
 
 _DEFAULTS = {
@@ -42,6 +43,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The greatest size at which a file that holds one JSON array is parsed by a single task."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(16 * 1024 * 1024)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

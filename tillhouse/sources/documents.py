@@ -99,8 +99,10 @@ def parse_lines(lines: DataFrame, *, keep_whole: bool = False) -> DataFrame:
 
 def staged_documents(parsed: DataFrame) -> DataFrame:
     """One row per loaded document, located by `file_name`, `line_no` and its `place` in the line."""
-    found = parsed.select("file_name", "line_no", F.posexplode("documents").alias("index", "document"))
-    return found.select("file_name", "line_no", (F.col("index") + 1).alias("place"), "document.*")
+    before = (F.zeroifnull("documents_before") if "documents_before" in parsed.columns else F.lit(0)).alias("before")
+    found = parsed.select("file_name", "line_no", before, F.posexplode("documents").alias("index", "document"))
+    place = (F.col("before") + F.col("index") + 1).cast("int")
+    return found.select("file_name", "line_no", place.alias("place"), "document.*")
 
 
 def document_summaries(staged: DataFrame) -> DataFrame:

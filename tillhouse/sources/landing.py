@@ -34,9 +34,9 @@ class Scan:
     files: Sequence[str] | None
     text: DataFrame
 
-    def lines(self) -> DataFrame:
-        """The `line` bytes of all files, ready for `number_lines`."""
-        return with_serial(_split_lines(self.text))
+    def lines(self, of_files: Column | None = None) -> DataFrame:
+        """The `line` bytes of all files, or of those whose `_metadata` meets a condition, ready for `number_lines`."""
+        return with_serial(_split_lines(self.text if of_files is None else self.text.where(of_files)))
 
     def file_names(self) -> DataFrame:
         """The `file_name` of every file that is read, also of one without a byte, from Spark's own listing."""
@@ -88,7 +88,8 @@ def number_lines(lines: DataFrame, landing: str) -> DataFrame:
     Only the splits are counted and put in order. That takes two passes over `lines`, which must
     therefore be stored.
     """
-    splits = lines.groupBy("path", "offset").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+    first, last = F.min("serial"), F.max("serial")
+    splits = lines.groupBy("path", "offset").agg((last - first + 1).alias("lines"), first.alias("first"))
     part = F.regexp_extract("path", _PART, 1).try_cast("bigint")
     in_file = Window.partitionBy("file_name").orderBy(part, "path", "offset")
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
