@@ -7,7 +7,7 @@ from tests.support import assert_rows, frame, sale, settings
 from tillhouse.models import customers
 from tillhouse.models.layout import ONE_LOAD
 from tillhouse.models.views import transactions_fact_view
-from tillhouse.operators.skew import hot_keys, salted_join
+from tillhouse.operators.skew import hot_keys, lookup, salted_join
 from tillhouse.quality.customers import similar_customers
 from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tillhouse.storage.scratch import materialize
@@ -34,6 +34,16 @@ def test_a_hot_key_that_lies_in_one_partition_is_split(spark, crowded):
         assert_even(salted_join(rows, spark.range(2).toDF("key"), ["key"], "inner").drop("unhashable"), 8000)
 
 
+@pytest.mark.parametrize("hot_rows", ["8", "20000"], ids=["salted", "plain"])
+def test_a_table_that_measures_large_is_not_broadcast_for_its_small_files(spark, capsys, hot_rows):
+    table = materialize(spark.range(10)).selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS key")
+    with settings(spark, {BROADCAST_BYTES: "100000", HOT_KEY_ROWS: hot_rows}):
+        found = lookup(spark.range(100).selectExpr("id % 2 - 1 AS key"), table, ["key"], "left_semi")
+        found.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert_rows(found, [(0,)] * 50)
+
+
 def test_more_than_a_thousand_keys_can_be_hot(spark):
     rows = spark.range(15_000).selectExpr("id % 1500 AS key")
     with settings(spark, {HOT_KEY_ROWS: "8", "spark.sql.shuffle.partitions": "200"}):

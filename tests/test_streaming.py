@@ -1,14 +1,17 @@
 """Streams end up with the same tables however their input is divided, and whenever they are interrupted."""
 
+from datetime import date
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, odd_rows
-from tests.support import assert_matches_sql, assert_rows, land, sale, write_table
+from tests.support import assert_matches_sql, assert_rows, land, sale, settings, write_table
+from tillhouse.session import BROADCAST_BYTES
 from tillhouse.sources.documents import FAULTS
 from tillhouse.sources.inputs import stream_input
+from tillhouse.storage.changelog import ChangeLog
 from tillhouse.storage.files import SharedPath
 from tillhouse.streaming import duckdb_sql, ingest, jobs, revenue
 from tillhouse.streaming.runtime import StreamJob
@@ -60,6 +63,19 @@ def test_a_crashed_increment_is_neither_lost_nor_doubled(spark, folders, crash,
     assert_matches_sql(job(spark, *folders), getattr(duckdb_sql, job.__name__.upper()), data_dir)
 
 
+def test_card_velocity_broadcasts_nothing_beyond_the_limit(spark, folders, monkeypatch, capsys):
+    # The card numbers are made up for the test. Both pay on three days, but the second for only two ids.
+    paid = [("41", "a"), ("41", "b"), ("41", "c"), ("42", "d"), ("42", "e"), ("42", "e")]
+    rows = [sale(n, name, day=f"2024060{1 + n % 3 * 3}", card_number=card) for n, (card, name) in enumerate(paid)]
+    write_table(folders[0], "staged_transactions", rows)
+    upsert = ChangeLog.upsert
+    monkeypatch.setattr(ChangeLog, "upsert", lambda log, alerts, load: alerts.explain() or upsert(log, alerts, load))
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        assert_rows(jobs.stream_card_velocity(spark, *folders), [("41", date(2024, 6, 1), 3, 1)])
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_the_live_fact_recognises_repeats_after_a_restart(spark, folders):
     (data_dir, out), rows = folders, TABLES["staged_transactions"]
     for increment in (rows[::2], rows):

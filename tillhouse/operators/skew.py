@@ -69,7 +69,8 @@ def lookup(
         is_small = fits_broadcast(table)
     if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    # Without the hint Spark may broadcast the table after all: it goes by file sizes, however far the rows expand.
+    return salted_join(rows, table.hint("merge"), keys, how)
 
 
 def _hot_key_parts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

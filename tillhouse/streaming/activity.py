@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cards import compact_card
 from tillhouse.models.sales import deliveries
-from tillhouse.operators.skew import lookup, salted_join
+from tillhouse.operators.skew import fits_broadcast, lookup, salted_join
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Load
 from tillhouse.streaming.runtime import StreamJob, first_seen
@@ -15,6 +15,7 @@ CARD_SALES = "card_sales"
 SPELLS = "customer_spells"
 _REDATED = "redated_transactions"
 _ALERT_KEY = ("card", "window_start")
+_CARD_DAY = ("card", "sale_date")
 
 MAX_GAP_DAYS = 14
 # Two days of one period are never further apart than the gap, so a period belongs to one spell.
@@ -27,29 +28,25 @@ def watch_card_velocity(job: StreamJob, staged: DataFrame, window_days: int = 7,
     """Keep an alert for each card and sliding window with `min_transactions` distinct ids or more.
 
     The query has no state. Each increment adds one row per sale to a table partitioned by month, and recounts
-    only the windows that it touches, from those cards' sales on the days around its own.
+    only the windows that it touches. Ids are compared only in those that hold enough sales for an alert.
     """
     reach = window_days - 1
 
-    def days_from(first: int, last: int) -> Column:
-        return F.explode(F.sequence(F.date_add("sale_date", first), F.date_add("sale_date", last)))
-
     def recount(increment: DataFrame, load: Load) -> None:
         stored, month = job.table(CARD_SALES), F.trunc("sale_date", "month")
         rows = increment.distinct().withColumn("sale_month", month).hint("rebalance", "sale_month")
         stored.append(rows, partition_by="sale_month", load=load)
 
-        days = materialize(increment.select("card", "sale_date").distinct())
-        nearby = days.select("card", days_from(-reach, reach).alias("sale_date"))
-        months = [row[0] for row in nearby.select(month).distinct().collect()]
-        sales = lookup(stored.read(months), nearby, ["card", "sale_date"], "left_semi")
-        windows = sales.withColumn("window_start", days_from(-reach, 0)).groupBy(*_ALERT_KEY)
+        nearby = increment.select("sale_date").distinct().select(_days("sale_date", -reach, reach).alias("sale_date"))
+        sales = stored.read([row[0] for row in nearby.select(month).distinct().collect()])
+        if fits_broadcast(cards := increment.select("card")):
+            sales = lookup(sales, cards, ["card"], "left_semi", is_small=True)
+        busy = lookup(sales, materialize(_busy_days(sales, increment, reach, min_transactions)), _CARD_DAY, "inner")
+        windows = busy.withColumn("window_start", F.explode("window_starts")).groupBy(*_ALERT_KEY)
         counts = windows.agg(
             F.count_distinct("transaction_id").alias("transactions"), F.count_distinct("customer_id").alias("customers")
         )
-        touched = days.select("card", days_from(-reach, 0).alias("window_start"))
-        alerts = counts.where(F.col("transactions") >= min_transactions).join(touched, list(_ALERT_KEY), "left_semi")
-        job.changelog(ALERTS, _ALERT_KEY).upsert(alerts, load)
+        job.changelog(ALERTS, _ALERT_KEY).upsert(counts.where(F.col("transactions") >= min_transactions), load)
 
     card = compact_card(F.col("card_number")).alias("card")
     sales = _dated(staged).select(card, "sale_date", "transaction_id", "customer_id")
@@ -91,6 +88,25 @@ def _dated(staged: DataFrame) -> DataFrame:
     return deliveries(staged).where("transaction_id IS NOT NULL AND sale_date IS NOT NULL")
 
 
+def _days(origin: str, first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.date_add(origin, first), F.date_add(origin, last)))
+
+
+def _busy_days(sales: DataFrame, increment: DataFrame, reach: int, min_sales: int) -> DataFrame:
+    """By card and day, the `window_starts` of its windows that the increment touches and that hold `min_sales` rows.
+
+    A window has no more distinct ids than rows, so no other can raise an alert or change one.
+    """
+    held = sales.select(*_CARD_DAY, F.lit(1).alias("sales"), F.lit(False).alias("is_touched"))
+    totals = F.sum("sales").alias("sales"), F.max("is_touched").alias("is_touched")
+    daily = held.union(increment.select(*_CARD_DAY, F.lit(0), F.lit(True))).groupBy(*_CARD_DAY).agg(*totals)
+    # The calendar bounds a card's days. Once they lie together, its windows are summed without a further shuffle.
+    windows = daily.repartition("card").withColumn("window_start", _days("sale_date", -reach, 0))
+    busy = windows.groupBy(*_ALERT_KEY).agg(*totals).where(F.col("is_touched") & (F.col("sales") >= min_sales))
+    days = busy.withColumn("sale_date", _days("window_start", 0, reach))
+    return days.groupBy(*_CARD_DAY).agg(F.collect_list("window_start").alias("window_starts"))
+
+
 def _period(day: Column) -> Column:
     return F.floor(F.unix_date(day) / _PERIOD_DAYS)
 
