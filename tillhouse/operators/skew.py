@@ -36,32 +36,46 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", *, probe: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    probe: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of two large tables, where `rows` may have hot keys.
 
     A hot key's rows are dealt to as many salts as their number asks for, by their content and the partition
     they come from, and only that key's rows of `other` are copied to meet them. Hot keys are sought in `rows`,
     or in `probe` where a stored table shows the same keys more cheaply.
+
+    Spark sizes a join's tasks by what they read. Where the result is much wider, `tasks` says how many make it.
     """
     by_salts = defaultdict(list)
     for digest, parts in _hot_key_parts(rows if probe is None else probe, keys).items():
         by_salts[1 << parts.bit_length()].append(digest)
     if not by_salts:
-        return rows.join(other, list(keys), how)
+        return _join(rows, other, keys, how, tasks)
     salts = F.coalesce(*(F.when(F.xxhash64(*keys).isin(hot), count) for count, hot in by_salts.items()), F.lit(1))
     salt = F.when(salts > 1, F.pmod(F.hash(_row_hash(rows), F.spark_partition_id()), salts)).otherwise(0)
     # Hot keys are recognised by their hash, which depends on the type.
     other_types = set(rows.select(*keys).dtypes) - set(other.dtypes)
     other = other.withColumns({key: F.col(key).try_cast(kind) for key, kind in other_types})
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _join(rows.withColumn("_salt", salt), copied, [*keys, "_salt"], how, tasks).drop("_salt")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, is_small: bool | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    is_small: bool | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Join to a table that is usually small: broadcast if it measures so, else a salted join.
+    """Join to a table that is usually small: broadcast if it measures so, else a salted join, which takes `tasks`.
 
     A caller that has measured the table already, or one as large, passes the verdict as `is_small`.
     """
@@ -70,7 +84,15 @@ def lookup(
     if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
     # Without the hint Spark may broadcast the table after all: it goes by file sizes, however far the rows expand.
-    return salted_join(rows, table.hint("merge"), keys, how)
+    return salted_join(rows, table.hint("merge"), keys, how, tasks=tasks)
+
+
+def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, tasks: int | None) -> DataFrame:
+    if tasks is None:
+        return rows.join(other, list(keys), how)
+    # Spark never merges a stated number of partitions, but raises one that is below the session's.
+    partitions = max(tasks, session.shuffle_partitions(rows.sparkSession))
+    return rows.repartition(partitions, *keys).join(other, list(keys), how).coalesce(tasks)
 
 
 def _hot_key_parts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -1,6 +1,8 @@
 """One wide table for analysts: every sold item with its product and its customer's current details."""
 
 from dataclasses import dataclass
+from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from tillhouse.functions import contact_sql
 from tillhouse.models.products import product_dim
 from tillhouse.models.sales import sold_items, standing_sales
 from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import fits_broadcast, lookup
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Table
 
@@ -17,6 +19,8 @@ _SALE = ("transaction_id", "position", "sale_date", "store_id", "customer_id", "
 _PRODUCT = ("product_name", "brand", "category")
 _CUSTOMER = ("first_name", "last_name", "email", "address")
 WIDE_COLUMNS = (*_SALE, *_PRODUCT, *_CUSTOMER)
+# A task sorts its wide lines by month before it writes them, and this many fit its memory.
+_LINES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -38,23 +42,26 @@ class WideTable:
         """
         with scratch_scope():
             products = materialize(product_dim(catalog).select("product_id", *_PRODUCT))
-            buyers, changes = self._update_customers(staged), self._newer_sales(staged)
-            new_lines = sold_items(changes).withColumnRenamed("price", "item_price").select(*_SALE, "batch_month")
-            touched = changes.select(F.explode(F.array("batch_month", "stored_month")).alias("batch_month"))
-            if self.lines.exists():
-                touched = touched.union(self._outdated(buyers, "customer_id"))
-                touched = touched.union(self._outdated(products, "product_id"))
-            # The calendar bounds the months.
-            months = [row.batch_month for row in touched.distinct().collect()]
+            self._update_customers(staged)
+            changes = self._newer_sales(staged)
+            changed_months = _months(changes.select(F.explode(F.array("batch_month", "stored_month"))))
+            months = changed_months | self._outdated_months(staged, products, changed_months)
             if months or not self.lines.exists():
-                lines = lookup(_merged(self.lines, months, new_lines, changes), products, ["product_id"])
-                lines = lookup(lines, self.customers.read(), ["customer_id"])
-                _rewrite(self.lines, months, lines.select(*WIDE_COLUMNS, "batch_month"))
+                corrections = changes.where("is_correction")
+                # Once a load has stopped between the two tables, there may be lines whose delivery is not recorded.
+                is_in_step = self.lines.version.number == self.deliveries.version.number
+                new_lines = sold_items(changes).withColumnRenamed("price", "item_price").select(*_SALE, "batch_month")
+                lines = _merged(self.lines, months, new_lines, corrections if is_in_step else changes)
+                lines = _widened(lines, {"product_id": products, "customer_id": self._customer_details()})
+                _rewrite(self.lines, months, lines)
                 arrived = changes.select("transaction_id", "arrival_no", "batch_month")
-                _rewrite(self.deliveries, months, _merged(self.deliveries, months, arrived, changes))
+                standing = _merged(self.deliveries, changed_months, arrived, corrections)
+                _rewrite(self.deliveries, changed_months, standing)
 
-    def _update_customers(self, staged: DataFrame) -> DataFrame:
-        """Returns the current details of the load's customers."""
+    def _customer_details(self) -> DataFrame:
+        return self.customers.read().drop("arrival_no")
+
+    def _update_customers(self, staged: DataFrame) -> None:
         given = staged.where(F.col("customer.id").isNotNull()).selectExpr(
             "customer.id AS customer_id",
             "arrival_no",
@@ -63,38 +70,82 @@ class WideTable:
             "customer.email",
             "customer.address",
         )
-        arrived = materialize(latest(given, ["customer_id"], "arrival_no"))
-        stored = self.customers.read_or_empty(arrived.schema)
+        arrived = latest(given.select("customer_id", "arrival_no"), ["customer_id"], "arrival_no")
+        stored = self.customers.read_or_empty(given.schema)
         is_known = (arrived.customer_id == stored.customer_id) & (arrived.arrival_no <= stored.arrival_no)
         if not self.customers.exists() or not arrived.join(stored, is_known, "left_anti").isEmpty():
-            self.customers.replace(latest(stored.unionByName(arrived), ["customer_id"], "arrival_no"))
-        return materialize(self.customers.read().join(arrived, "customer_id", "left_semi").drop("arrival_no"))
+            self.customers.replace(latest(stored.unionByName(given), ["customer_id"], "arrival_no"))
 
     def _newer_sales(self, staged: DataFrame) -> DataFrame:
         sales = standing_sales(staged).withColumn("batch_month", F.trunc("batch_date", "month"))
         keys = ["transaction_id", "arrival_no", "batch_month"]
         stored = self.deliveries.read_or_empty(sales.select(*keys).schema).toDF("transaction_id", "stored_no", "month")
-        stored = lookup(stored, sales.select("transaction_id"), ["transaction_id"], "left_semi")
+        stored = _narrowed(stored, staged.selectExpr("id AS transaction_id"))
         is_new = F.col("stored_no").isNull()
         newer = sales.join(stored, "transaction_id", "left").where(is_new | (F.col("arrival_no") > F.col("stored_no")))
         stored_month = F.when(is_new, F.col("batch_month")).otherwise(F.col("month")).alias("stored_month")
-        return materialize(newer.select(*keys, stored_month, "sale_date", "store_id", "customer_id", "items"))
+        replaces = stored_month, (~is_new).alias("is_correction")
+        return materialize(newer.select(*keys, *replaces, "sale_date", "store_id", "customer_id", "items"))
+
+    def _outdated_months(self, staged: DataFrame, products: DataFrame, known: set[date]) -> set[date]:
+        """Besides the `known` ones, the months that show outdated details of a product or of the load's customers."""
+        if not self.lines.exists():
+            return set()
+        lines = self.lines.read().where(~F.col("batch_month").isin(known))
+        buyers = _narrowed(self._customer_details(), staged.selectExpr("customer.id AS customer_id"))
+        # A transaction's lines are written together, so its first shows the customer details of them all.
+        moved = _outdated(lines.where("position = 1"), buyers, "customer_id")
+        relisted = _outdated(lines.select("product_id", *_PRODUCT, "batch_month").distinct(), products, "product_id")
+        return _months(moved.union(relisted))
+
+
+def _months(rows: DataFrame) -> set[date]:
+    """The distinct values of a column of months, which the calendar bounds."""
+    return {row[0] for row in rows.distinct().collect()}
+
 
-    def _outdated(self, current: DataFrame, key: str) -> DataFrame:
-        """The month of every line that shows other values than the `current` ones of its key."""
-        values = F.struct(*current.drop(key).columns)
-        shown = self.lines.read().select(key, "batch_month", values.alias("shown"))
-        compared = lookup(shown, current.select(key, values.alias("current")), [key], "inner")
-        return compared.where(F.col("shown") != F.col("current")).select("batch_month")
+def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of these keys where they can be picked without a shuffle, and otherwise all rows."""
+    return lookup(rows, keys, keys.columns, "left_semi", is_small=True) if fits_broadcast(keys) else rows
 
 
-def _merged(table: Table, months: list, new_rows: DataFrame, changes: DataFrame) -> DataFrame:
+def _outdated(lines: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """The month of every line that shows other values than the `current` ones of its key."""
+    values = F.struct(*current.drop(key).columns)
+    shown = lines.select(key, "batch_month", values.alias("shown"))
+    compared = lookup(shown, current.select(key, values.alias("current")), [key], "inner")
+    return compared.where(F.col("shown") != F.col("current")).select("batch_month")
+
+
+def _merged(table: Table, months: set[date], new_rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The table's rows of these months, with `new_rows` in place of those of the changed transactions."""
     if not table.exists():
         return new_rows
-    stored = table.read(months).select(*new_rows.columns)
-    return lookup(stored, changes.select("transaction_id"), ["transaction_id"], "left_anti").unionByName(new_rows)
-
-
-def _rewrite(table: Table, months: list, rows: DataFrame) -> None:
-    table.rewrite(months, rows.hint("rebalance", "batch_month"), partition_by="batch_month")
+    stored, replaced = table.read(months).select(*new_rows.columns), changes.select("transaction_id")
+    if not fits_broadcast(replaced):
+        # Most of a large load is new. Comparing ids alone usually leaves so few that the stored rows needn't move.
+        replaced = materialize(lookup(replaced, stored.select("transaction_id"), ["transaction_id"], "left_semi"))
+    return lookup(stored, replaced, ["transaction_id"], "left_anti").unionByName(new_rows)
+
+
+def _widened(lines: DataFrame, details: dict[str, DataFrame]) -> DataFrame:
+    """Add the details of each key. Those that can be broadcast come last, so that lines are shuffled while narrow.
+
+    A shuffled join leaves tasks of even size, and each key's lines side by side, where they compress well. So
+    only lines that needed no such join are gathered by month.
+    """
+    small = [key for key, table in details.items() if fits_broadcast(table)]
+    large = [key for key in details if key not in small]
+    if large:
+        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, ceil(lines.count() / _LINES_PER_TASK))
+        for key in large:
+            lines = lookup(lines, details[key], [key], is_small=False, tasks=tasks)
+    else:
+        lines = lines.hint("rebalance", "batch_month")
+    for key in small:
+        lines = lookup(lines, details[key], [key], is_small=True)
+    return lines.select(*WIDE_COLUMNS, "batch_month")
+
+
+def _rewrite(table: Table, months: set[date], rows: DataFrame) -> None:
+    table.rewrite(months, rows, partition_by="batch_month")
